@@ -45,7 +45,7 @@ def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
         "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no",
         """CASE WHEN uploads_playlist_id IS NULL THEN 'NOT_FOUND'
                 WHEN coalesce(dangling, true) AND enough IS NULL THEN 'FAILED' ELSE 'SAVED' END AS status""",
-        "quota_used", "videos",
+        "coalesce(quota_used, 1) AS quota_used", "videos",
     )
 
 

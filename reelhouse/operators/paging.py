@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import latest
-from reelhouse.operators.timeline import Timeline, has_hot_key, position
+from reelhouse.operators.timeline import Timeline, has_hot_key, hot_key_rows, position
 from reelhouse.session import materialize
 
 # The API lists at most this many ids on a page and takes as many in a detail call.
@@ -44,7 +44,7 @@ class Listing:
         return timeline.add(list_pos=position(first=0)).rows
 
 
-def page_chains(pages: DataFrame, stop_after_empty: bool = False, max_in_row: int = MAX_PAGES_IN_ROW) -> Listing:
+def page_chains(pages: DataFrame, stop_after_empty: bool = False) -> Listing:
     """The pages reached from each request's first page, numbered from 1 in `page_no`.
 
     Of several fetches of a page the last counts. A chain ends without a next token, at a token it has followed
@@ -59,6 +59,7 @@ def page_chains(pages: DataFrame, stop_after_empty: bool = False, max_in_row: in
         f"if({goes_on}, nullif(next_page_token, ''), NULL) AS next_token",
         "coalesce(video_ids, array()) AS video_ids",
     )
+    max_in_row = min(MAX_PAGES_IN_ROW, hot_key_rows(pages.sparkSession))
     if not has_hot_key(links, ["request_id"], limit=max_in_row):
         return Listing(_walk_in_row(links), skewed=False)
     links = materialize(latest(links, _PAGE, ["page_fetch_id"]))
@@ -105,13 +106,13 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     )
 
 
-def listed_ids(requests: DataFrame, pages: DataFrame, max_in_row: int = MAX_PAGES_IN_ROW) -> Listing:
+def listed_ids(requests: DataFrame, pages: DataFrame) -> Listing:
     """The ids that each request gets from as many pages as its wish takes, cut to that wish, with `list_pos`."""
     default = f"if(origin = 'schedule', {SCHEDULE_DEFAULT_VIDEOS}, {SERVICE_DEFAULT_VIDEOS})"
     wishes = requests.where("uploads_playlist_id IS NOT NULL").selectExpr(
         "request_id", f"coalesce(max_results, {default}) AS wanted"
     )
-    chains = page_chains(pages, max_in_row=max_in_row)
+    chains = page_chains(pages)
     read = chains.rows.join(wishes, "request_id").where(f"(page_no - 1L) * {PAGE_SIZE} < wanted")
     kept = chains.with_rows(read).ids().numbered().where("list_pos < wanted")
     return chains.with_rows(kept.select("request_id", "list_pos", "page_no", "page_pos", "video_id"))

@@ -10,8 +10,7 @@ from reelhouse.functions.names import archive_file_name, channel_slug, extractio
 from reelhouse.functions.text import or_empty, or_no_entries
 from reelhouse.functions.timestamps import utc_time, written_time
 from reelhouse.operators.keyed import once
-from reelhouse.schemas import COUNT_FIELDS, SAVE_ORDER
-from reelhouse.sources.tables import JSON_OPTIONS
+from reelhouse.schemas import COUNT_FIELDS, JSON_OPTIONS, SAVE_ORDER
 
 
 def distinct_results(results: DataFrame) -> DataFrame:

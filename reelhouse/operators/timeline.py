@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelhouse.functions.text import as_column
 from reelhouse.operators.keyed import once
+from reelhouse.schemas import JSON_OPTIONS
 from reelhouse.session import materialize
 
 HOT_KEY_SETTING = "spark.reelhouse.hotKeyRows"
@@ -23,8 +25,10 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # A key this many times larger than the setting is hot even if it is a small share of the table.
 _ALWAYS_HOT_FACTOR = 50
 _SAMPLES_PER_HOT_KEY = 100
-# Bounds both broadcasts of the split plan: this many cut points, and twice as many block summaries.
-_MAX_CUTS = 2**15 - 1
+# Blocks vary in size; several to a shuffle partition even that out.
+_BLOCKS_PER_TASK = 8
+# Bounds what the split plan sends to all tasks: this many cut points, and twice as many block summaries.
+_MAX_CUTS = 2**14 - 1
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -32,6 +36,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
     """Whether some key has more than about `limit` rows or, without a limit, more than one task's share."""
     spark = rows.sparkSession
@@ -41,7 +49,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
     largest, total = ((n or 0) / fraction for n in sizes.selectExpr("max(count)", "sum(count)").first())
     if limit:
         return largest > limit
-    share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = total / _shuffle_partitions(spark)
     return largest > min(max(share, least), least * _ALWAYS_HOT_FACTOR)
 
 
@@ -208,19 +216,26 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     Rows picked by hash serve as cut points, so a key gets cuts in proportion to its size, however its rows are
     spread in time. Any set of cuts gives right results, which is why their number can be limited.
     """
+    spark = rows.sparkSession
     rows = materialize(rows).withColumn("_key", F.struct(*keys))
-    block_rows = max(2, hot_key_rows(rows.sparkSession) // 10, 2 * rows.count() // _MAX_CUTS)
-    place = F.struct(*order)
-    cuts = materialize(
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(block_rows)) == 0)
-        .limit(_MAX_CUTS)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-    )
-    rows = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_block", F.when(F.isnotnull("_cuts"), 0))
-    # Binary search for the number of cuts at or before the row, one halving step per projection.
-    block = F.col("_block")
-    for step in (2**bit for bit in reversed(range(_MAX_CUTS.bit_length()))):
-        passed = F.get("_cuts", block + (step - 1)) <= place
-        rows = rows.withColumn("_block", F.when(passed, block + step).otherwise(block))
-    return rows.drop("_cuts")
+    max_cuts = min(2 * _BLOCKS_PER_TASK * _shuffle_partitions(spark) - 1, _MAX_CUTS)
+    block_rows = max(2, hot_key_rows(spark) // 10, 2 * rows.count() // max_cuts)
+    place = F.struct("_key", *order)
+    picked = rows.where(F.pmod(F.xxhash64(place), F.lit(block_rows)) == 0).select("_key", *order).limit(max_cuts)
+    cuts = _as_sorted_constant(picked)
+
+    def halve(block: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, block + step - 1) <= place, block + step).otherwise(block)
+
+    def unless_whole(block: Column) -> Column:
+        return F.when(F.col("_key").isin(F.get(cuts, block - 1)["_key"], F.get(cuts, block)["_key"]), block)
+
+    # A binary search for the number of cuts at or before the row.
+    steps = F.lit([2**bit for bit in reversed(range(max_cuts.bit_length()))])
+    return rows.withColumn("_block", F.aggregate(steps, F.lit(0), halve, unless_whole))
+
+
+def _as_sorted_constant(rows: DataFrame) -> Column:
+    """A bounded number of rows as a constant array. As one JSON text they cost one literal, not one per value."""
+    text = rows.select(F.to_json(F.collect_list(F.struct("*")), JSON_OPTIONS)).first()[0]
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(rows.schema), JSON_OPTIONS))

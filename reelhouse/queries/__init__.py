@@ -7,8 +7,25 @@ keyword arguments with fixed defaults, so that results are repeatable.
 A module `x_sql` states the queries of module `x` once more in DuckDB's SQL, and the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 # The first refresh after the stored tables were taken, and the end of the period that the other tables cover.
 FIRST_REFRESH = datetime(2025, 3, 1)
 PERIOD_END = datetime(2025, 4, 12)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    topics = [f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")]
+    return {
+        name: query
+        for topic in topics
+        for name, query in inspect.getmembers(importlib.import_module(topic), inspect.isfunction)
+        if query.__module__ == topic and not name.startswith("_")
+    }

@@ -83,12 +83,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     A file is well-formed if it is one JSON object whose `videos` is missing, null or a list of objects.
     `field_names` lists the fields that each record spells out. It tells an explicit null from a missing field,
-    so it is only worked out, by a second parse, for bodies that contain a null at all.
+    so it is only worked out, by a second parse, for bodies that contain a null or tags that are read as one.
     """
     videos = F.transform(
         or_no_entries("document.videos"), lambda video: video.withField("tags", video["tags"].try_cast("array<string>"))
     )
     spelled_out = F.from_json("body", "videos array<map<string, string>>", _STANDARD_JSON)["videos"]
+    has_nulls = F.expr("""well_formed AND (contains(body, 'null')
+        OR exists(document.videos.tags, tags -> tags IS NOT NULL AND try_cast(tags AS array<string>) IS NULL))""")
     return _documents(files, f"{_HEADER}, videos array<{_RECORD}>").select(
         *[name for name in files.columns if name != "body"],
         "well_formed",
@@ -98,9 +100,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
             "if(schema_of_variant(document.total_videos) = 'BIGINT', CAST(document.total_videos AS bigint), NULL)"
         ).alias("declared_videos"),
         F.when(F.col("well_formed"), videos).alias("videos"),
-        F.when(F.expr("well_formed AND contains(body, 'null')"), F.transform(spelled_out, F.map_keys)).alias(
-            "field_names"
-        ),
+        F.when(has_nulls, F.transform(spelled_out, F.map_keys)).alias("field_names"),
     )
 
 

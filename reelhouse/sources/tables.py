@@ -20,15 +20,13 @@ from pyspark.sql.types import StructType
 from reelhouse.errors import EmptyInputError, WriteConflictError
 from reelhouse.functions.timestamps import utc_day
 from reelhouse.operators.keyed import replace_keys, without_keys
+from reelhouse.schemas import JSON_OPTIONS
 from reelhouse.session import small_frame
 from reelhouse.sources.files import Folder
 
 MAIN = "main"
 PATCHES = "patches"
 
-# Without these, JSON would lose microseconds and could not show that a field is null.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
-
 Notes = dict[str, Any]
 
 

@@ -19,14 +19,15 @@ OPEN = "open"
 CLOSED = "closed"
 
 # The loads that opened and closed a version, and the service result it came from. Null in adopted rows.
-_LINEAGE = "opened_by_load bigint, closed_by_load bigint, result_id bigint, list_pos int"
+_LINEAGE = {"opened_by_load": "bigint", "closed_by_load": "bigint", "result_id": "bigint", "list_pos": "int"}
+_HISTORY_SCHEMA = ", ".join([TABLES["video_history"], *map(" ".join, _LINEAGE.items())])
 
 
 class HistoryTable(Table):
     """The type 2 history. Closed versions never change, so a load reads and rewrites only the open ones."""
 
     def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, f"{TABLES['video_history']}, {_LINEAGE}", **options)
+        super().__init__(spark, path, _HISTORY_SCHEMA, **options)
 
     @property
     def next_load(self) -> int:
@@ -109,8 +110,8 @@ class Warehouse:
         return getattr(self, dict(zip(STORED_TABLES, ("staging", "core", "history")))[name])
 
     def read_stored(self) -> dict[str, DataFrame]:
-        """The rows of staging, core and history, by table name."""
-        return {name: self.stored(name).read() for name in STORED_TABLES}
+        """The rows of staging, core and history by table name, without the warehouse's own lineage columns."""
+        return {name: self.stored(name).read().drop(*_LINEAGE) for name in STORED_TABLES}
 
     def adopt(self, data_dir: str, *tables: str) -> Warehouse:
         """Start the named stored tables, by default all three, from those of an input folder."""
