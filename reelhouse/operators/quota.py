@@ -129,6 +129,19 @@ def estimate_fetches(requests: DataFrame, calls: DataFrame, limit: int = DAILY_L
     )
 
 
+def reserve(requests: DataFrame, calls: DataFrame, cost: Column, limit: int = DAILY_LIMIT) -> DataFrame:
+    """Add `reserved`: whether a request's `cost` fits its account's day after the logged calls and earlier requests.
+
+    An account stops at the first request that doesn't fit. One that would not even fit alone holds up no other.
+    """
+    priced = with_usage_before(requests, calls).withColumn("_cost", F.when(F.col("used_before") + cost <= limit, cost))
+    dated = priced.withColumn("day", F.expr("date(requested_at)"))
+    queue = Timeline.of(dated, BUDGET, ["requested_at", "request_id"], skewed=has_hot_key(requests, ["account_id"]))
+    return queue.add(_ahead=sum_before("_cost")).rows.selectExpr(
+        *requests.columns, f"coalesce(used_before + _ahead + _cost <= {limit}, false) AS reserved"
+    )
+
+
 def spend_by_channel(calls: DataFrame, requests: DataFrame) -> DataFrame:
     """Billed calls, units and accounts per channel and endpoint. Calls of no known request have a null channel."""
     per_request = billed_attempts(calls, "request_id", "endpoint").groupBy("request_id", "endpoint", "account_id").agg(

@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and small helpers for running jobs on it."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import threading
@@ -28,6 +29,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, small inputs should still use all cores.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 _SCRATCH_LOCK = threading.Lock()
 
 
@@ -37,6 +44,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, by default on all its cores, set up for small data."""
+    cores = cores or os.cpu_count()
+    local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`.
 
