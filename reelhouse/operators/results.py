@@ -10,7 +10,7 @@ from reelhouse.functions.names import archive_file_name, channel_slug, extractio
 from reelhouse.functions.text import or_empty, or_no_entries
 from reelhouse.functions.timestamps import utc_time, written_time
 from reelhouse.operators.keyed import once
-from reelhouse.schemas import COUNT_FIELDS, JSON_OPTIONS, SAVE_ORDER
+from reelhouse.schemas import COUNT_FIELDS, JSON_OPTIONS, SAVE_ORDER, TABLES
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
@@ -108,3 +108,8 @@ def raw_rows(results: DataFrame, source: str = "service") -> DataFrame:
         F.to_json(F.struct(*results.columns), JSON_OPTIONS).alias("raw_data"),
         F.lit(source).alias("data_source"),
     )
+
+
+def from_raw_rows(raw: DataFrame) -> DataFrame:
+    """The results in rows of the raw extraction table. The generator keeps later filters from parsing them again."""
+    return raw.select(F.inline_outer(F.array(F.from_json("raw_data", TABLES["service_extractions"], JSON_OPTIONS))))

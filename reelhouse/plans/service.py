@@ -11,13 +11,15 @@ from reelhouse.errors import JOB_ERRORS
 from reelhouse.functions.names import extraction_key
 from reelhouse.operators import fetch, history, results, upsert
 from reelhouse.plans.archive import Archive
-from reelhouse.plans.loads import Load, Run, publish_upsert, publish_versions
+from reelhouse.plans.loads import Load, publish_upsert, publish_versions
 from reelhouse.session import in_parallel, materialize
-from reelhouse.sources.tables import Table
+from reelhouse.sources.tables import Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FOLLOWED_NOTE = "raw_extractions_version"
+
 
 def raw_extractions(warehouse: Warehouse) -> Table:
     """Every stored result, whole. The table is apart from staging and only ever grows."""
@@ -34,36 +36,37 @@ def set_skipped_aside(warehouse: Warehouse, distinct: DataFrame) -> None:
     warehouse.table("skipped_results").append_new(distinct.where(~results.all_readable()), ["result_id"])
 
 
-def replace_in_core(warehouse: Warehouse, distinct: DataFrame, run: Run | None = None) -> Load:
+def replace_in_core(warehouse: Warehouse, distinct: DataFrame, notes: Notes | None = None) -> Load:
     """Let the videos of the readable results replace their core rows."""
     core = warehouse.core
-    if run and (counts := run.counts_in(core)):
-        return Load(counts)
-    return publish_upsert(core, upsert.replace_core(core.read(), results.entries(distinct)), run=run)
+    return publish_upsert(core, upsert.replace_core(core.read(), results.entries(distinct)), notes)
 
 
-def version_in_history(warehouse: Warehouse, distinct: DataFrame, run: Run | None = None) -> Load:
+def version_in_history(warehouse: Warehouse, distinct: DataFrame, notes: Notes | None = None) -> Load:
     """Version the videos of the readable results in the history."""
-    table = warehouse.history
-    if run and (counts := run.counts_in(table)):
-        return Load(counts)
-    return publish_versions(table, lambda stored, load: history.apply_results(stored, results.entries(distinct), load), run=run)
+    entries = results.entries(distinct)
+    return publish_versions(warehouse.history, lambda stored, load: history.apply_results(stored, entries, load), notes)
 
 
-def store_results(warehouse: Warehouse, batch: DataFrame, run_id: str | None = None) -> DataFrame:
+def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Store a batch of results in the raw, core and history tables, and return each result's status and counters.
 
-    A result is EMPTY without videos, REJECTED with an unreadable count, and otherwise STORED; all three are appended
-    raw. With a `run_id`, a restart redoes only the tables that weren't finished.
+    A result is EMPTY without videos, REJECTED with an unreadable count, and otherwise STORED; all are appended raw.
+    The raw table takes each result once, and core and history note how far they have followed it. So a result is
+    applied exactly once, even if batches overlap or a run stops between the tables.
     """
-    run = Run("store_results", run_id) if run_id else None
-    distinct = materialize(results.distinct_results(batch))
+    distinct = results.distinct_results(batch)
+    in_parallel(warehouse.spark, partial(append_raw, warehouse, distinct), partial(set_skipped_aside, warehouse, distinct))
+    raw = raw_extractions(warehouse)
+
+    def follow(write: Callable[..., Load], table: Table) -> Load:
+        waiting = results.from_raw_rows(raw.read_since(table.notes.get(_FOLLOWED_NOTE, 0)))
+        return write(warehouse, waiting, {_FOLLOWED_NOTE: raw.version})
+
     in_parallel(
         warehouse.spark,
-        partial(append_raw, warehouse, distinct),
-        partial(set_skipped_aside, warehouse, distinct),
-        partial(replace_in_core, warehouse, distinct, run),
-        partial(version_in_history, warehouse, distinct, run),
+        partial(follow, replace_in_core, warehouse.core),
+        partial(follow, version_in_history, warehouse.history),
     )
     inserted = warehouse.history.read().where("result_id IS NOT NULL").groupBy("result_id").count()
     status = F.when(results.videos_count() == 0, "EMPTY").when(results.all_readable(), "STORED").otherwise("REJECTED")
@@ -79,12 +82,7 @@ def store_results(warehouse: Warehouse, batch: DataFrame, run_id: str | None = N
 
 
 def serve_requests(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    pages: DataFrame,
-    details: DataFrame,
-    calls: DataFrame,
-    run_id: str | None = None,
+    warehouse: Warehouse, requests: DataFrame, pages: DataFrame, details: DataFrame, calls: DataFrame
 ) -> DataFrame:
     """Answer a batch of service requests, then archive and store the successful ones as their options ask.
 
@@ -99,7 +97,7 @@ def serve_requests(
     archived, stored = in_parallel(
         warehouse.spark,
         partial(_succeeds, partial(Archive(warehouse).save, succeeded("save_to_file"))),
-        partial(store_results, warehouse, succeeded("save_to_store"), run_id),
+        partial(store_results, warehouse, succeeded("save_to_store")),
     )
     return answers.join(stored, "result_id", "left").selectExpr(
         "result_id AS request_id",

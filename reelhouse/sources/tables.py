@@ -120,11 +120,13 @@ class Table:
         self.version, self._state = self.version + 1, state
 
     def adopt(self, path: str, parts: Sequence[str] = (MAIN,)) -> None:
-        """Make existing files the table's content, without copying or ever changing them."""
+        """Make existing files the content of a new table, without copying or ever changing them."""
+        if self.version:
+            raise WriteConflictError(f"{self.path} exists already")
         source = Folder(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(source.path)
-        self.publish(Draft(dict.fromkeys(parts, source.path), self._schema()), drop=self.parts)
+        self.publish(Draft(dict.fromkeys(parts, source.path), self._schema()))
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows."""

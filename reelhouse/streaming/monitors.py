@@ -1,6 +1,6 @@
 """Streams that watch the feed's quality and freshness, and the accounts' quota."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class FreshnessGaps(StreamJob):
     arrival = "landed_at"
     columns = ("channel_handle", "extracted_at", "landed_at")
 
-    def __init__(self, warehouse: Warehouse, horizon: datetime, limits: Thresholds = Thresholds()):
+    def __init__(self, warehouse: Warehouse, horizon: datetime | None = None, limits: Thresholds = Thresholds()):
         super().__init__(warehouse)
         self.horizon = horizon
         self.hours = limits.freshness_hours
@@ -91,7 +91,7 @@ class FreshnessGaps(StreamJob):
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
         # No gap fits within a period as long as the limit, so a channel's first and last extraction in each such
         # period say it all. That bounds the windows below by the calendar, whatever the channel's size.
-        period = F.floor(seconds_between("extracted_at", instant(self.horizon)) / (self.hours * 3600))
+        period = F.floor(seconds_between(instant(datetime(1970, 1, 1)), "extracted_at") / (self.hours * 3600))
         arrived = batch.groupBy("channel_handle", period.alias("period")).agg(
             F.min("extracted_at").alias("active_from"), F.max("extracted_at").alias("last_seen_at")
         )
@@ -108,8 +108,8 @@ class FreshnessGaps(StreamJob):
         table.patch(spans.withColumn("resumed_at", F.lead("active_from").over(in_time)).drop("span"), notes)
 
     def result(self) -> DataFrame:
-        """The horizon applies on reading, so a job that runs for ever can be asked about any moment."""
-        horizon = instant(self.horizon)
+        """The horizon, by default the present, applies on reading, so a job can be asked about any moment."""
+        horizon = instant(self.horizon or datetime.now(timezone.utc))
         gaps = self.table.read().select(
             "channel_handle",
             "last_seen_at",

@@ -4,7 +4,7 @@ import pytest
 
 from reelhouse.operators.timeline import HOT_KEY_SETTING
 from reelhouse.schemas import TABLES
-from reelhouse.session import build_session
+from reelhouse.session import local_session
 from reelhouse.sources.warehouse import Warehouse
 from tests.helpers import write_tables
 from tests.odd_tables import OddTables
@@ -19,12 +19,11 @@ def pytest_addoption(parser):
 def spark():
     """The session's zone has daylight saving on purpose: no result may depend on it."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

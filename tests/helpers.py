@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 from functools import cache
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.schemas import TABLES
 from reelhouse.session import small_frame
+from reelhouse.sources.tables import Table
 
 
 def write_tables(folder, tables):
@@ -32,6 +34,47 @@ def frame(spark, table, *rows):
     return small_frame(spark, rows, TABLES[table])
 
 
+def video(video_id, views=10, **fields):
+    """A raw record that passes all checks."""
+    return {
+        "video_id": video_id, "title": "Plain", "published_at": "2025-01-01T00:00:00Z", "duration": "PT5M",
+        "view_count": str(views), "like_count": "1", "comment_count": "0", "channel_handle": "Chan", **fields,
+    }
+
+
+def record(extraction_id, video_id, views, extracted_at, landed_at=None, **fields):
+    """A row of the feed."""
+    times = {"extracted_at": extracted_at, "landed_at": landed_at or extracted_at}
+    return video(video_id, views, **{"extraction_id": extraction_id, "list_pos": 0, **times, **fields})
+
+
+def march(day, hour=0, minute=0):
+    return datetime(2025, 3, day, hour, minute)
+
+
+def stage(warehouse, *videos):
+    """Make the given raw records a warehouse's staging table."""
+    rows = [{"ingested_at": march(1), **fields} for fields in videos]
+    warehouse.staging.overwrite(frame(warehouse.spark, "staging_videos", *rows))
+
+
+def fail_once(monkeypatch, table_name):
+    """Make the next commit to a table fail, as if the job had died just before it."""
+    publish, armed = Table.publish, [True]
+
+    def failing(table, *args, **kwargs):
+        if table.path.endswith(table_name) and armed and armed.pop():
+            raise OSError("made-up outage")
+        publish(table, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "publish", failing)
+
+
+def tuples(rows, *names):
+    """The set of value combinations in some columns."""
+    return {tuple(row[name] for name in names) for row in dicts(rows)}
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 
