@@ -34,18 +34,24 @@ def measured_count(text: Column | str) -> Column:
     return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("bigint"))
 
 
-def exact_sum(count: Column | str) -> Column:
-    """Aggregate: the sum of the non-null counts, 0 if there are none, null if it doesn't fit 64 bits.
+def wide_sum(count: Column | str) -> Column:
+    """Aggregate: the sum of the non-null counts, 0 if there are none, as a decimal that cannot overflow."""
+    return F.zeroifnull(F.sum(as_column(count).cast("decimal(28,0)")))
 
-    It is added up in decimals, so one absurd count can neither stop the job nor wrap around.
-    """
-    return F.coalesce(F.sum(as_column(count).cast("decimal(28,0)")), F.lit(0)).try_cast("bigint")
+
+def wide_list_sum(counts: Column | str) -> Column:
+    """`wide_sum` over the entries of a list; null for a null list."""
+    return F.aggregate(counts, F.lit(0).cast("decimal(38,0)"), lambda total, count: total + F.zeroifnull(count))
+
+
+def exact_sum(count: Column | str) -> Column:
+    """Aggregate: `wide_sum` as a bigint, null if it doesn't fit. One absurd count neither stops a job nor wraps."""
+    return wide_sum(count).try_cast("bigint")
 
 
 def exact_list_sum(counts: Column | str) -> Column:
     """`exact_sum` over the entries of a list; null for a null list."""
-    zero = F.lit(0).cast("decimal(38,0)")
-    return F.aggregate(counts, zero, lambda total, count: total + F.zeroifnull(count)).try_cast("bigint")
+    return wide_list_sum(counts).try_cast("bigint")
 
 
 def floor_divide(dividend: Column, divisor: Column | int) -> Column:

@@ -65,9 +65,18 @@ def hour_start(time: Column | str) -> Column:
     return utc_day(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def _exact_seconds(start: Column | str, end: Column | str) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from `start` to `end`, with fraction."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+    return _exact_seconds(start, end).cast("double")
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from `start` to `end`, with fraction. Dividing whole microseconds rounds only once."""
+    return (_exact_seconds(start, end) * 1_000_000).cast("bigint") / 3_600_000_000
 
 
 def day_stamp(time: Column | str) -> Column:

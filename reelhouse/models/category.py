@@ -89,7 +89,8 @@ def suggest_categories(warehouse: Warehouse, test_from: datetime) -> DataFrame:
     model = warehouse.path(f"models/category-{uuid.uuid4().hex}")
     train(videos.where("role = 'train'"), model)
     table = warehouse.table("category_suggestions")
-    draft = table.draft(predict(videos, model).select("video_id", "category_id", "role", "predicted_category", "confidence"))
+    suggestions = predict(videos, model).select("video_id", "category_id", "role", "predicted_category", "confidence")
+    draft = table.draft(suggestions)
     scores = evaluate(table.read_draft(draft)).first().asDict()
     log.info("category model %s: %s", model, scores)
     table.publish(draft, drop=table.parts, notes={"model": model, "scores": scores})

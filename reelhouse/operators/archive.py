@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelhouse.functions import names
 from reelhouse.functions.timestamps import day_stamp, utc_day
 from reelhouse.operators.keyed import latest, stack, top
-from reelhouse.operators.results import distinct_results, videos_count, with_archive_names, with_statistics
-from reelhouse.operators.timeline import Timeline, has_hot_key, position, previous
+from reelhouse.operators.results import as_sheets, distinct_results, first_sheets, with_archive_names
+from reelhouse.operators.skew import HotKeys, find_hot_keys
+from reelhouse.operators.timeline import Timeline, position, previous
 from reelhouse.schemas import SAVE_ORDER
 
 # A manifest remembers this many of its channel's results.
@@ -26,20 +27,19 @@ _INDEX_COLUMNS = (
 )
 
 
-def describe(results: DataFrame) -> DataFrame:
-    """Add to each result its archive names, day, size and statistics."""
-    described = with_statistics(with_archive_names(results))
-    return described.withColumns({"day": utc_day("saved_at"), "videos_count": videos_count()})
+def describe(sheets: DataFrame) -> DataFrame:
+    """Add to each sheet of a result its archive names and day."""
+    return with_archive_names(sheets).withColumn("day", utc_day("saved_at"))
 
 
 def index_entries(described: DataFrame) -> DataFrame:
-    """The index rows of described results."""
-    return described.select(*_INDEX_COLUMNS)
+    """The index rows of described sheets."""
+    return first_sheets(described).select(*_INDEX_COLUMNS)
 
 
 def build_index(results: DataFrame) -> DataFrame:
     """The index of the distinct results. Copies are dropped after the lists, so only narrow rows are shuffled."""
-    return distinct_results(index_entries(describe(results)))
+    return distinct_results(index_entries(describe(as_sheets(results))))
 
 
 def channel_files(index: DataFrame) -> DataFrame:
@@ -55,13 +55,14 @@ def file_names(index: DataFrame) -> DataFrame:
     )
 
 
-def channel_listing(index: DataFrame, skewed: bool | None = None) -> DataFrame:
+def channel_listing(index: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every channel's files, newest first, each with the channel's number of files and last extraction date."""
     files = channel_files(index.select(*CHANNEL_FILE, *SAVE_ORDER, "videos_count", "extraction_date"))
     headlines = files.groupBy("channel").agg(
-        F.count("*").alias("extractions_count"), F.max_by("extraction_date", F.struct(*SAVE_ORDER)).alias("last_extraction")
+        F.count("*").alias("extractions_count"),
+        F.max_by("extraction_date", F.struct(*SAVE_ORDER)).alias("last_extraction"),
     )
-    ranked = Timeline.of(files, ["channel"], SAVE_ORDER, skewed=skewed).add(newest_rank=position().backward()).rows
+    ranked = Timeline.of(files, ["channel"], SAVE_ORDER, hot=hot).add(newest_rank=position().backward()).rows
     return ranked.join(headlines, "channel").selectExpr(
         *CHANNEL_FILE, "result_id", "saved_at AS modified_at", "videos_count", "newest_rank",
         "extractions_count", "last_extraction",
@@ -71,7 +72,7 @@ def channel_listing(index: DataFrame, skewed: bool | None = None) -> DataFrame:
 def daily_listing(daily_files: DataFrame, index: DataFrame) -> DataFrame:
     """Every day's files, newest first, each with the number of results it has `replaced`."""
     files = daily_files.select(*DAILY_FILE, *SAVE_ORDER, "videos_count")
-    timeline = Timeline.of(files, ["day"], SAVE_ORDER, skewed=has_hot_key(index, ["day"]))
+    timeline = Timeline.of(files, ["day"], SAVE_ORDER, hot=find_hot_keys(index, ["day"]))
     writes = index.groupBy(*DAILY_FILE).agg(F.expr("count(*) - 1 AS replaced"))
     return timeline.add(day_rank=position().backward()).rows.join(writes, list(DAILY_FILE)).select(
         *DAILY_FILE, names.daily_file_name("channel", "day").alias("file_name"),
@@ -82,23 +83,31 @@ def daily_listing(daily_files: DataFrame, index: DataFrame) -> DataFrame:
 def manifests(index: DataFrame, history: int = MANIFEST_HISTORY) -> DataFrame:
     """Per channel: its last result's date, quota and summary, its number of files, and its recent results."""
     recent = top(index, ["channel"], [F.desc(name) for name in SAVE_ORDER], history, "age")
+    headline = F.struct(
+        "channel_handle",
+        F.col("extraction_date").alias("last_extraction"),
+        "daily_usage",
+        "statistics.total_videos",
+        "statistics.total_views",
+        "statistics.most_viewed_video",
+    )
+    entry = F.struct("extraction_date", "videos_count", "file_name").alias("entry")
     summaries = recent.groupBy("channel").agg(
-        F.expr("""min_by(struct(channel_handle, extraction_date AS last_extraction, daily_usage, statistics.total_videos,
-                                statistics.total_views, statistics.most_viewed_video), age) AS last"""),
-        F.expr("""sort_array(collect_list(struct(age, struct(extraction_date, videos_count, file_name) AS entry)),
-                             false).entry AS extraction_history"""),
+        F.min_by(headline, "age").alias("last"),
+        F.sort_array(F.collect_list(F.struct("age", entry)), asc=False)["entry"].alias("extraction_history"),
     )
     files = index.groupBy("channel").agg(F.count_distinct("file_name").alias("total_extractions"))
     return summaries.join(files, "channel").select("channel", "last.*", "total_extractions", "extraction_history")
 
 
-def log_entries(index: DataFrame, logged: DataFrame | None = None, skewed: bool | None = None) -> DataFrame:
+def log_entries(index: DataFrame, logged: DataFrame | None = None) -> DataFrame:
     """Log entries for new results, numbered within their day after the entries `logged` already."""
-    rows = Timeline.of(index, ["day"], SAVE_ORDER, skewed=skewed).add(entry_no=position()).rows
+    rows = Timeline.of(index, ["day"], SAVE_ORDER).add(entry_no=position()).rows
     if logged is not None:
         # One row per calendar day, so it is safe to broadcast.
         last = logged.groupBy(F.col("log_day").alias("day")).agg(F.max("entry_no").alias("last_no"))
-        rows = rows.join(F.broadcast(last), "day", "left").withColumn("entry_no", F.expr("entry_no + zeroifnull(last_no)"))
+        rows = rows.join(F.broadcast(last), "day", "left")
+        rows = rows.withColumn("entry_no", F.expr("entry_no + zeroifnull(last_no)"))
     files_saved = F.struct(
         names.channel_path("channel", "file_name").alias("channel_file"),
         names.daily_path("channel", "day").alias("daily_file"),
@@ -115,7 +124,9 @@ def statistics(index: DataFrame) -> DataFrame:
     channels = index.groupBy("channel").agg(
         F.count_distinct("file_name").alias("files"), F.max("saved_at").alias("last_saved_at")
     )
-    days = index.groupBy("day").agg(F.count_distinct("channel").alias("files"), F.max("saved_at").alias("last_saved_at"))
+    days = index.groupBy("day").agg(
+        F.count_distinct("channel").alias("files"), F.max("saved_at").alias("last_saved_at")
+    )
     return stack(
         channels.selectExpr("'channel' AS scope", "channel AS name", "files", "1L AS channels", "last_saved_at"),
         days.withColumn("name", day_stamp("day")).selectExpr(
@@ -128,10 +139,12 @@ def statistics(index: DataFrame) -> DataFrame:
     )
 
 
-def views_timeline(index: DataFrame, skewed: bool | None = None) -> DataFrame:
+def views_timeline(index: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each channel's total views from one archived file with statistics to the next."""
-    totals = index.select(*CHANNEL_FILE, *SAVE_ORDER, "extraction_date", "statistics.total_videos", "statistics.total_views")
-    points = Timeline.of(channel_files(totals).where("total_videos IS NOT NULL"), ["channel"], SAVE_ORDER, skewed=skewed)
+    totals = index.select(
+        *CHANNEL_FILE, *SAVE_ORDER, "extraction_date", "statistics.total_videos", "statistics.total_views"
+    )
+    points = Timeline.of(channel_files(totals).where("total_videos IS NOT NULL"), ["channel"], SAVE_ORDER, hot=hot)
     return points.add(point_no=position(), views_before=previous("total_views")).rows.selectExpr(
         "channel", "point_no", "result_id", "extraction_date", "total_videos", "total_views",
         "try_subtract(total_views, views_before) AS views_change",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.counts import counts_readable
 from reelhouse.operators.keyed import stack
+from reelhouse.operators.skew import find_hot_keys
 from reelhouse.operators.standardize import convert, standardize
-from reelhouse.operators.timeline import Timeline, following, has_hot_key, last_known_before
+from reelhouse.operators.timeline import Timeline, following, last_known_before
 from reelhouse.schemas import ARRIVAL_ORDER, RAW_FIELDS, STAGING_COLUMNS
 
 
@@ -19,12 +20,14 @@ def staging_states(staging: DataFrame, records: DataFrame, first_day: date) -> D
     `next_day` is the day of its next state, null for the last.
     """
     stored = staging.select(*STAGING_COLUMNS).withColumn("day", F.lit(first_day))
-    landed = records.selectExpr(*RAW_FIELDS, "channel_handle", "landed_at AS ingested_at", "date(landed_at) AS day", *ARRIVAL_ORDER)
+    landed = records.selectExpr(
+        *RAW_FIELDS, "channel_handle", "landed_at AS ingested_at", "date(landed_at) AS day", *ARRIVAL_ORDER
+    )
     values = RAW_FIELDS[1:]
-    skewed = has_hot_key(records, ["video_id"])
-    # The stored row has no arrival and so comes first. Copies repeat a state, which only matters for skew.
+    hot = find_hot_keys(records, ["video_id"])
+    # The stored row has no arrival and so comes first.
     timeline = (
-        Timeline.of(stack(stored, landed), ["video_id"], ARRIVAL_ORDER, skewed=skewed, drop_copies=skewed)
+        Timeline.of(stack(stored, landed), ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=True)
         .add(next_day=following("day"), **{f"_{name}": last_known_before(name) for name in values})
         .where("NOT next_day <=> day")
         .derive(**{name: F.coalesce(name, f"_{name}") for name in values})

@@ -34,14 +34,14 @@ def recent_videos(core: DataFrame, n: int = 10, channel: str | None = None) -> D
     handle = F.col("channel_handle")
     rows = core.where(handle.isNotNull() if channel is None else handle == channel)
     ranked = top(rows, ["channel_handle"], [F.desc("created_at"), F.asc_nulls_last("video_id")], n, "recency_rank")
-    return ranked.select("channel_handle", "recency_rank", "video_id", "title", "published_at", "view_count", "created_at")
+    return ranked.select(
+        "channel_handle", "recency_rank", "video_id", "title", "published_at", "view_count", "created_at"
+    )
 
 
 def tag_reach(core: DataFrame) -> DataFrame:
     """Per tag: its videos, channels and views, and its most viewed video."""
-    tagged = core.select(
-        F.explode(distinct_tags("tags")).alias("tag"), "channel_handle", "video_id", F.zeroifnull("view_count").alias("views")
-    )
+    tagged = core.withColumns({"tag": F.explode(distinct_tags("tags")), "views": F.zeroifnull("view_count")})
     # The bitwise complement turns the order of views around without overflowing at the least bigint.
     return tagged.groupBy("tag").agg(
         F.count("*").alias("videos"),

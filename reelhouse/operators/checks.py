@@ -61,7 +61,9 @@ def _suite(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
         "total_records",
         f"{verdict(' + '.join(checks) + ' > 0')} AS suite_status",
     )
-    return rows.selectExpr("check_name", "bad_rows", "total_records", f"{verdict('bad_rows > 0')} AS status", "suite_status")
+    return rows.selectExpr(
+        "check_name", "bad_rows", "total_records", f"{verdict('bad_rows > 0')} AS status", "suite_status"
+    )
 
 
 def validation_counts(staging: DataFrame) -> DataFrame:
@@ -79,6 +81,17 @@ def validate_staging(staging: DataFrame) -> DataFrame:
     return _suite(validation_counts(staging), validation_checks())
 
 
+def channel_verdicts(staging: DataFrame) -> DataFrame:
+    """Per channel: its rows, those that fail validation, and the `status` with which a load of them would end."""
+    counted = staging.groupBy("channel_handle").agg(
+        F.count("*").alias("total_records"),
+        F.count_if(fails_validation()).alias("bad_rows"),
+        F.bool_and(counts_readable()).alias("readable"),
+    )
+    status = "CASE WHEN bad_rows > 0 THEN 'VALIDATION_FAILED' WHEN readable THEN 'SUCCESS' ELSE 'SAVE_FAILED' END"
+    return counted.selectExpr("channel_handle", f"{status} AS status", "total_records", "bad_rows")
+
+
 def completeness(core: DataFrame) -> DataFrame:
     """The completeness suite: rows without a required value, and ids that occur more than once."""
     missing = {
@@ -186,7 +199,9 @@ def reconcile_layers(staging: DataFrame, core: DataFrame, history: DataFrame) ->
     return (
         staged.join(typed, "video_id", "full")
         .join(versioned, "video_id", "full")
-        .selectExpr("video_id", f"stack({len(issues)}, {pairs}) AS (issue, applies)", "zeroifnull(versions) AS versions")
+        .selectExpr(
+            "video_id", f"stack({len(issues)}, {pairs}) AS (issue, applies)", "zeroifnull(versions) AS versions"
+        )
         .where("applies")
         .drop("applies")
     )

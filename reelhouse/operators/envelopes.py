@@ -1,6 +1,6 @@
 """Envelopes: the records of one extraction nested under its header.
 
-An extraction with more than `RECORDS_PER_ENVELOPE` records continues in further envelopes, told apart by
+An extraction with more than `RECORDS_PER_SHEET` records continues in further envelopes, told apart by
 `sheet_no`, so that no single document or task has to hold an outsized extraction.
 """
 
@@ -14,7 +14,7 @@ from reelhouse.functions.timestamps import iso_text
 from reelhouse.operators.keyed import once
 from reelhouse.schemas import RAW_FIELDS, RAW_VIDEO, RECORD_KEY
 
-RECORDS_PER_ENVELOPE = 10_000
+RECORDS_PER_SHEET = 10_000
 
 EXTRACTION = ("extraction_id", "channel_handle", "extracted_at")
 ENVELOPE_KEY = (*EXTRACTION, "sheet_no")
@@ -23,11 +23,16 @@ ENVELOPE_SCHEMA = f"""
     extraction_date string, total_videos bigint, quota_used bigint, videos array<{RAW_VIDEO}>"""
 
 
-def sheets(records: DataFrame, keys: Sequence[str], size: int = RECORDS_PER_ENVELOPE) -> DataFrame:
+def in_list_order(video: Column) -> Column:
+    """Aggregate: the videos of one sheet as a list, ordered by `list_pos`."""
+    return F.sort_array(F.collect_list(F.struct("list_pos", video.alias("video"))))["video"]
+
+
+def sheets(records: DataFrame, keys: Sequence[str], size: int = RECORDS_PER_SHEET) -> DataFrame:
     """Nest the raw fields of distinct records as `videos`, in `list_pos` order, at most `size` to a row."""
     video = F.struct(*[name if name == "tags" else F.col(name).cast("string").alias(name) for name in RAW_FIELDS])
-    placed = F.sort_array(F.collect_list(F.struct("list_pos", video.alias("video"))))
-    return records.groupBy(*keys, F.floor(F.col("list_pos") / size).alias("sheet_no")).agg(placed["video"].alias("videos"))
+    sheet_no = F.floor(F.col("list_pos") / size).alias("sheet_no")
+    return records.groupBy(*keys, sheet_no).agg(in_list_order(video).alias("videos"))
 
 
 def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFrame:
@@ -42,7 +47,7 @@ def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFram
     )
 
 
-def nest_feed(feed: DataFrame, size: int = RECORDS_PER_ENVELOPE) -> DataFrame:
+def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
     """The feed as envelopes."""
     return with_header(sheets(once(feed, RECORD_KEY), EXTRACTION, size))
 

@@ -1,13 +1,13 @@
 """Quality of the scheduled feed, per channel and per day."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_missing
-from reelhouse.functions.timestamps import instant, seconds_between, utc_day
+from reelhouse.functions.timestamps import hours_between, instant, seconds_between, utc_day
 from reelhouse.operators.checks import quarantine_faults, verdict
 from reelhouse.schemas import RECORD_KEY, REQUIRED_FIELDS
 
@@ -23,23 +23,28 @@ class Thresholds:
 
 
 def threshold_profile(feed: DataFrame, now: datetime, limits: Thresholds = Thresholds()) -> DataFrame:
-    """Four checks per channel: volume, nulls in its worst required field, duplicates, and age of its last extraction."""
+    """Four checks per channel: volume, nulls in its worst required field, duplicates, and freshness."""
     per_listing = feed.groupBy("channel_handle", "extraction_id", "video_id").agg(
         F.count("*").alias("n_rows"),
         F.max("extracted_at").alias("extracted_at"),
-        *[F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in REQUIRED_FIELDS],
+        *[F.count_if(F.isnull(name)).alias(f"null_{name}") for name in REQUIRED_FIELDS],
     )
+    n_rows = F.sum("n_rows")
+    most_nulls = F.greatest(*[F.sum(f"null_{name}") for name in REQUIRED_FIELDS])
     observed = per_listing.groupBy("channel_handle").agg(
-        F.sum("n_rows").cast("double").alias("min_records"),
-        (F.greatest(*[F.sum(f"null_{name}") for name in REQUIRED_FIELDS]) * 100 / F.sum("n_rows")).alias("max_null_percentage"),
-        F.expr("(sum(n_rows) - count(*)) * 100 / sum(n_rows) AS max_duplicate_percentage"),
-        (seconds_between(F.max("extracted_at"), instant(now)) / 3600).alias("freshness_hours"),
+        n_rows.cast("double").alias("min_records"),
+        (most_nulls * 100 / n_rows).alias("max_null_percentage"),
+        ((n_rows - F.count("*")) * 100 / n_rows).alias("max_duplicate_percentage"),
+        hours_between(F.max("extracted_at"), instant(now)).alias("freshness_hours"),
     )
-    checks = ", ".join(f"'{name}', {name}, double({limit})" for name, limit in vars(limits).items())
+    thresholds = {name: float(limit) for name, limit in asdict(limits).items()}
+    threshold_of = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())))
     beyond = "if(check_name = 'min_records', observed < threshold, observed > threshold)"
-    return observed.selectExpr(
-        "channel_handle", f"stack({len(vars(limits))}, {checks}) AS (check_name, observed, threshold)"
-    ).selectExpr("*", f"{verdict(beyond)} AS status")
+    return (
+        observed.unpivot("channel_handle", list(thresholds), "check_name", "observed")
+        .withColumn("threshold", threshold_of[F.col("check_name")])
+        .withColumn("status", F.expr(verdict(beyond)))
+    )
 
 
 def daily_quality(feed: DataFrame) -> DataFrame:
@@ -51,8 +56,9 @@ def daily_quality(feed: DataFrame) -> DataFrame:
     }
     faults = sum(fault.cast("int") for fault in quarantine_faults().values())
     # Records shrink to a few flags before their copies are dropped.
-    flags = feed.withColumns({**filled, "faults": faults}).select(*RECORD_KEY, "extracted_at", "landed_at", "faults", *filled)
-    return flags.distinct().groupBy(utc_day("extracted_at").alias("day")).agg(
+    flagged = feed.withColumns({**filled, "faults": faults})
+    records = flagged.select(*RECORD_KEY, "extracted_at", "landed_at", "faults", *filled).distinct()
+    return records.groupBy(utc_day("extracted_at").alias("day")).agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(faults = 0) / count(*) AS valid_share"),
         F.expr("sum(faults) AS faults"),

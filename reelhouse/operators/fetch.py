@@ -1,19 +1,22 @@
 """What scheduled and on-demand requests make of the pages and responses fetched for them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.counts import exact_list_sum, exact_sum
+from reelhouse.functions.counts import exact_sum, wide_list_sum
 from reelhouse.functions.names import snapshot_file_name
+from reelhouse.functions.text import or_no_entries
 from reelhouse.functions.timestamps import iso_text
-from reelhouse.operators import envelopes, paging, quota, responses
+from reelhouse.operators import envelopes, paging, quota, responses, results
 from reelhouse.operators.keyed import stack
-from reelhouse.schemas import SERVICE_FIELDS, UNPAGINATED_FIELDS
-from reelhouse.session import materialize
+from reelhouse.schemas import RESULT_COLUMNS, SERVICE_FIELDS, UNPAGINATED_FIELDS
+from reelhouse.session import in_parallel, materialize
 
 
 def scheduled_extractions(
-    requests: DataFrame, pages: DataFrame, details: DataFrame, sheet_size: int = envelopes.RECORDS_PER_ENVELOPE
+    requests: DataFrame, pages: DataFrame, details: DataFrame, sheet_size: int = envelopes.RECORDS_PER_SHEET
 ) -> DataFrame:
     """The snapshot of each scheduled request, as sheets of videos (one empty sheet if it has none).
 
@@ -32,15 +35,17 @@ def scheduled_extractions(
         F.expr("bool_or(dangling) AS dangling"),
     )
     found = responses.with_items(chains.ids(), details).where("list_pos < wanted")
-    nested = envelopes.sheets(found.select("request_id", "list_pos", *responses.full_record()), ["request_id"], sheet_size)
+    records = found.select("request_id", "list_pos", *responses.full_record())
+    nested = envelopes.sheets(records, ["request_id"], sheet_size)
     rows = scheduled.join(walks, "request_id", "left").join(nested, "request_id", "left")
-    return _with_status(rows.fillna(0, ["sheet_no"]).withColumn("videos", F.coalesce("videos", F.array())), sheet_size)
+    return _with_status(rows.fillna(0, ["sheet_no"]).withColumn("videos", or_no_entries("videos")), sheet_size)
 
 
 def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
     """A request has enough videos if one of its sheets reaches the number wanted."""
     sheets = materialize(sheets)
-    enough = sheets.where(f"sheet_no * {sheet_size} + array_size(videos) >= wanted").selectExpr("request_id", "true AS enough")
+    reaches_wish = f"sheet_no * {sheet_size} + array_size(videos) >= wanted"
+    enough = sheets.where(reaches_wish).selectExpr("request_id", "true AS enough")
     return sheets.join(enough, "request_id", "left").selectExpr(
         "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no",
         """CASE WHEN uploads_playlist_id IS NULL THEN 'NOT_FOUND'
@@ -51,7 +56,7 @@ def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
 
 def extraction_outcomes(extractions: DataFrame) -> DataFrame:
     """One row per request: its status and, if it was saved, the name, ids and totals of its snapshot."""
-    views = exact_list_sum(F.col("videos.view_count").cast("array<bigint>"))
+    views = wide_list_sum(F.col("videos.view_count").cast("array<bigint>"))
     totals = extractions.groupBy(*envelopes.EXTRACTION, "status", "quota_used").agg(
         envelopes.across_sheets("videos.video_id").alias("video_ids"), exact_sum(views).alias("total_views")
     )
@@ -74,46 +79,71 @@ def unpaginated_videos(requests: DataFrame, pages: DataFrame, details: DataFrame
     return records.join(asked, "request_id").select("request_id", "list_pos", "channel_handle", *UNPAGINATED_FIELDS)
 
 
-def service_answers(requests: DataFrame, pages: DataFrame, details: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each service request's `http_status` and options, with its result in the shape of `service_extractions`.
+def service_answers(
+    requests: DataFrame,
+    pages: DataFrame,
+    details: DataFrame,
+    calls: DataFrame,
+    sheet_size: int = envelopes.RECORDS_PER_SHEET,
+) -> DataFrame:
+    """Each service request's `http_status` and options, with the sheets of its result (one if it has no videos).
 
     429 means that the account could not afford even the smallest fetch, 400 that a paginated fetch listed no ids,
-    500 that an unpaginated one found no first page. A result is one document, as long as its request asked for.
+    500 that an unpaginated one found no first page.
     """
     asked = requests.where("origin = 'service'").fillna(True, ["use_pagination", "save_to_file", "save_to_store"])
-    walked = paging.listed_ids(asked.where("use_pagination"), pages)
-    single = paging.first_pages(asked.where("NOT use_pagination"), pages)
-    # An empty first page still answers its request, so it is kept as one row without an id.
-    first_ids = single.rows.select("request_id", "page_no", F.posexplode_outer("video_ids").alias("page_pos", "video_id"))
-    ids = materialize(stack(walked.rows.withColumn("paginated", F.lit(True)), first_ids))
-
-    records = responses.with_items(walked.with_rows(ids), details).select(
-        "request_id", "list_pos", "paginated", *responses.compact_record()
+    ids, guarded = in_parallel(
+        requests.sparkSession, partial(_service_ids, asked, pages), partial(quota.with_usage_before, asked, calls)
     )
-    video = ", ".join(
-        name if name in UNPAGINATED_FIELDS else f"if(paginated, {name}, NULL) AS {name}" for name in SERVICE_FIELDS
-    )
-    nested = records.groupBy("request_id").agg(
-        F.expr(f"sort_array(collect_list(struct(list_pos, struct({video}) AS video))).video AS videos")
+    answered = ids.rows.selectExpr("request_id", "true AS answered").distinct()
+    status = F.expr(f"""CASE WHEN used_before + {quota.SMALLEST_FETCH} > {quota.DAILY_LIMIT} THEN 429
+                             WHEN answered THEN 200 WHEN use_pagination THEN 400 ELSE 500 END""")
+    nested = _service_sheets(ids, details, sheet_size).withColumnRenamed("request_id", "answers_request")
+    sheets = (
+        guarded.join(answered, "request_id", "left")
+        .withColumn("http_status", status)
+        .join(nested, F.expr("request_id = answers_request AND http_status = 200"), "left")
+        .withColumns({"first_pos": F.zeroifnull("first_pos"), "videos": or_no_entries("videos")})
+        .withColumnsRenamed({"request_id": "result_id", "requested_at": "saved_at"})
     )
-    answered = ids.selectExpr("request_id", "true AS answered").distinct()
-    rows = (
-        quota.with_usage_before(asked, calls)
-        .join(answered, "request_id", "left")
-        .join(nested, "request_id", "left")
-        .withColumn("http_status", F.expr(f"""CASE
-            WHEN used_before + {quota.SMALLEST_FETCH} > {quota.DAILY_LIMIT} THEN 429
-            WHEN answered THEN 200 WHEN use_pagination THEN 400 ELSE 500 END"""))
-        .withColumn("videos", F.expr("coalesce(if(http_status = 200, videos, NULL), array())"))
-        .withColumn("extraction_date", iso_text("requested_at"))
+    return _with_result_header(results.with_totals(materialize(sheets)))
+
+
+def _service_ids(asked: DataFrame, pages: DataFrame) -> paging.Listing:
+    """The ids of paginated and unpaginated requests. An empty first page is an answer too: a row without an id."""
+    walked = paging.listed_ids(asked.where("use_pagination"), pages)
+    single = paging.first_pages(asked.where("NOT use_pagination"), pages).rows.select(
+        "request_id", "page_no", F.posexplode_outer("video_ids").alias("page_pos", "video_id")
     )
-    return rows.selectExpr(
-        "http_status", "save_to_file", "save_to_store",
-        "request_id AS result_id", "requested_at AS saved_at", "channel_handle", "extraction_date",
-        f"if(use_pagination, bigint(coalesce(max_results, {paging.SERVICE_DEFAULT_VIDEOS})), NULL) AS total_videos_requested",
-        "if(use_pagination, bigint(array_size(videos)), NULL) AS total_videos_retrieved",
-        "if(use_pagination, NULL, bigint(array_size(videos))) AS total_videos",
-        f"""if(use_pagination, struct(string(date(requested_at)) AS usage_date, used_before AS daily_usage,
-               {quota.DAILY_LIMIT}L AS daily_limit, bigint(NULL) AS total_usage), NULL) AS quota_status""",
-        "videos",
+    return walked.with_rows(materialize(stack(walked.rows.withColumn("paginated", F.lit(True)), single)))
+
+
+def _service_sheets(ids: paging.Listing, details: DataFrame, sheet_size: int) -> DataFrame:
+    """The videos found for each request, at most `sheet_size` to a row. Unpaginated ones have seven fields."""
+    found = responses.with_items(ids, details)
+    records = found.select("request_id", "list_pos", "paginated", *responses.compact_record())
+    fields = [
+        name if name in UNPAGINATED_FIELDS else f"if(paginated, {name}, NULL) AS {name}" for name in SERVICE_FIELDS
+    ]
+    first_pos = F.expr(f"int(list_pos div {sheet_size} * {sheet_size})").alias("first_pos")
+    video = F.struct(*map(F.expr, fields))
+    return records.groupBy("request_id", first_pos).agg(envelopes.in_list_order(video).alias("videos"))
+
+
+def _with_result_header(sheets: DataFrame) -> DataFrame:
+    """Paginated results tell what was asked for and how the quota stood; unpaginated ones only their size."""
+    quota_status = f"""struct(string(date(saved_at)) AS usage_date, used_before AS daily_usage,
+                              {quota.DAILY_LIMIT}L AS daily_limit, bigint(NULL) AS total_usage)"""
+    paginated = F.col("use_pagination")
+    wanted = F.coalesce("max_results", F.lit(paging.SERVICE_DEFAULT_VIDEOS)).cast("bigint")
+    headed = sheets.withColumns({
+        "extraction_date": iso_text("saved_at"),
+        "total_videos_requested": F.when(paginated, wanted),
+        "total_videos_retrieved": F.when(paginated, F.col("videos_count")),
+        "total_videos": F.when(~paginated, F.col("videos_count")),
+        "quota_status": F.when(paginated, F.expr(quota_status)),
+    })
+    return headed.select(
+        "http_status", "save_to_file", "save_to_store", *RESULT_COLUMNS, "first_pos", "videos_count", "readable",
+        "statistics",
     )

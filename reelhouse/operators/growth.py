@@ -7,8 +7,10 @@ from reelhouse.functions.counts import exact_sum, measured_count
 from reelhouse.functions.text import or_empty
 from reelhouse.functions.timestamps import utc_day
 from reelhouse.operators.keyed import latest, top
-from reelhouse.operators.timeline import Timeline, following, has_hot_key, previous
+from reelhouse.operators.skew import find_hot_keys
+from reelhouse.operators.timeline import Timeline, following, previous
 from reelhouse.schemas import EVENT_ORDER, RECORD_KEY
+from reelhouse.session import materialize
 
 
 def readings(feed: DataFrame) -> DataFrame:
@@ -23,10 +25,15 @@ def counter_anomalies(feed: DataFrame) -> DataFrame:
         for flag, count in (("likes_exceed_views", "like_count"), ("comments_exceed_views", "comment_count"))
     }
     rows = readings(feed).withColumns(exceeding).select("video_id", *EVENT_ORDER, "views", *exceeding)
-    skewed = has_hot_key(feed.where("video_id <> ''"), ["video_id"])
-    timeline = Timeline.of(rows, ["video_id"], EVENT_ORDER, skewed=skewed, drop_copies=True)
+    hot = find_hot_keys(feed.where("video_id <> ''"), ["video_id"])
+    timeline = Timeline.of(rows, ["video_id"], EVENT_ORDER, hot=hot, drop_copies=True)
     flagged = timeline.add(previous_views=previous("views")).rows.selectExpr(
-        *RECORD_KEY, "video_id", "views", "previous_views", "coalesce(views < previous_views, false) AS views_fell", *exceeding
+        *RECORD_KEY,
+        "video_id",
+        "views",
+        "previous_views",
+        "coalesce(views < previous_views, false) AS views_fell",
+        *exceeding,
     )
     return flagged.where("views_fell OR likes_exceed_views OR comments_exceed_views")
 
@@ -57,7 +64,8 @@ def daily_growth(feed: DataFrame) -> DataFrame:
 
 def trending(feed: DataFrame, n: int = 10) -> DataFrame:
     """Per day and category, the `n` videos that gained most views since the day before."""
-    gains = _daily_gains(feed.withColumn("category_id", or_empty("category_id")), "category_id", "channel_handle", "title")
+    categorized = feed.withColumn("category_id", or_empty("category_id"))
+    gains = _daily_gains(categorized, "category_id", "channel_handle", "title")
     rising = gains.where("days_since = 1 AND views_gained > 0")
     ranked = top(rising, ["day", "category_id"], [F.desc("views_gained"), F.asc("video_id")], n, "trend_rank")
     return ranked.select("day", "category_id", "trend_rank", "video_id", "channel_handle", "title", "views_gained")
@@ -84,10 +92,9 @@ def extraction_diff(feed: DataFrame) -> DataFrame:
         F.expr("count_if(NOT title <=> before.title) AS retitled"),
         exact_sum(F.expr("views - before.views")).alias("views_gained"),
     )
-    sizes = rows.groupBy("channel_handle", "extraction").agg(F.expr("count(DISTINCT nullif(video_id, '')) AS size"))
-    # Every extraction has a first record, so these stand in for the extractions when looking for a hot channel.
-    skewed = has_hot_key(feed.where("list_pos = 0"), ["channel_handle"])
-    steps = Timeline.of(sizes, ["channel_handle"], ["extraction"], skewed=skewed).add(
+    size = F.expr("count(DISTINCT nullif(video_id, '')) AS size")
+    sizes = materialize(rows.groupBy("channel_handle", "extraction").agg(size))
+    steps = Timeline.of(sizes, ["channel_handle"], ["extraction"]).add(
         earlier=previous("extraction"), earlier_size=previous("size")
     )
     compared = steps.rows.where("earlier IS NOT NULL").join(pairs, ["channel_handle", "extraction", "earlier"], "left")

@@ -6,21 +6,29 @@ which version it closes, can then be read from its neighbours, with one shuffle
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import only_keys, stack
+from reelhouse.operators.skew import find_hot_keys
 from reelhouse.operators.standardize import convert, trackable
 from reelhouse.operators.timeline import (
     Timeline,
     following,
-    has_hot_key,
     last_known_before,
+    max_before,
     position,
     previous,
     sum_before,
 )
-from reelhouse.schemas import EVENT_ORDER, RECORD_KEY, SERVICE_TRACKED_FIELDS, STANDARD_FIELDS, TRACKED_FIELDS
+from reelhouse.schemas import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    RECORD_KEY,
+    SERVICE_TRACKED_FIELDS,
+    STANDARD_FIELDS,
+    TRACKED_FIELDS,
+)
 
 # From the oldest version to the newest. Adopted versions have no load and so precede all inserted ones.
 VERSION_RANK = ("opened_by_load", "valid_from", "result_id", "list_pos", "version_id")
@@ -44,7 +52,7 @@ def apply_observations(
     rows = stack(open_versions, _opened_by(incoming, load))
     values = F.struct(*tracked)
     timeline = (
-        Timeline.of(rows, ["video_id"], VERSION_RANK, skewed=has_hot_key(open_versions, ["video_id"]))
+        Timeline.of(rows, ["video_id"], VERSION_RANK, hot=find_hot_keys(open_versions, ["video_id"]))
         .add(_before=previous(values))
         .where(F.isnotnull("version_id") | ~F.equal_null("_before", values))
     )
@@ -55,34 +63,58 @@ def apply_results(open_versions: DataFrame, entries: DataFrame, load: int) -> Da
     """What becomes of the open versions when the entries of service results are applied, result after result.
 
     All entries of a result are compared with the newest open version as it stood before that result; those that
-    differ close it and are inserted, and the last of them becomes the newest. That sounds sequential, but isn't:
-
-    Let `last` be the values of a video's last entry in a result, and `other` those of its last entry unlike
-    `last` (or `last` again). After the result the newest version holds `last`, unless it held `last` already
-    before: then it holds `other`. So each result has one unknown bit, "held `last` before". Comparing `last` with
-    the previous result's two candidates either settles the bit or shows that it repeats or flips the previous
-    one. The bit is therefore the last settled bit plus the number of flips since, modulo 2.
+    differ close it and are inserted, and the last of them becomes the newest.
     """
-    rows = stack(open_versions, _opened_by(entries.withColumnRenamed("saved_at", "valid_from"), load))
     values = F.struct(*SERVICE_TRACKED_FIELDS)
-    # Each stored version counts as a result of its own. A result is one input row, which bounds this window.
-    result = (
-        Window.partitionBy("video_id", "version_id", "result_id")
+    # A stored version acts like a result that lists its video once.
+    stored = open_versions.withColumn("_candidates", F.struct(values.alias("last"), values.alias("other")))
+    incoming = _opened_by(_with_candidates(entries, values).withColumnRenamed("saved_at", "valid_from"), load)
+    timeline = _with_newest_values(Timeline.of(stack(stored, incoming), ["video_id"], VERSION_RANK))
+    changes = timeline.where(F.isnotnull("version_id") | ~F.equal_null("_newest", values))
+    return _close_superseded(changes, load).select(open_versions.columns)
+
+
+def _with_candidates(entries: DataFrame, values: Column) -> DataFrame:
+    """Give a video's last entry in each result the two `_candidates` for its newest values after that result.
+
+    `last` is that entry's own values. `other` is those of the last entry unlike it, or `last` again if none is.
+    """
+    listings = (
+        Window.partitionBy("result_id", "video_id")
         .orderBy("list_pos")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    timeline = (
-        Timeline.of(rows, ["video_id"], VERSION_RANK)
-        .derive(_last=F.last(values).over(result), _ends=F.equal_null("list_pos", F.last("list_pos").over(result)))
-        .derive(_other=F.coalesce(F.last(F.when(values != F.col("_last"), values), True).over(result), "_last"))
-        .add(_prior=last_known_before(F.expr("if(_ends, struct(_last, _other), NULL)")))
-        .derive(_if_clear=F.expr("int(_prior._last <=> _last)"), _if_set=F.expr("int(_prior._other <=> _last)"))
-        .add(_flips=sum_before(F.expr("int(_ends AND _if_clear > _if_set)")))
-        .add(_settled=last_known_before(F.expr("if(_ends AND _if_clear = _if_set, _if_set + _flips, NULL)")))
-        .derive(_newest=F.expr("if((_settled + _flips) % 2 = 1, _prior._other, _prior._last)"))
-        .where(F.isnotnull("version_id") | ~F.equal_null("_newest", values))
+    marked = entries.withColumns({"_last": F.last(values).over(listings), "_end": F.last("list_pos").over(listings)})
+    other = F.last(F.when(values != F.col("_last"), values), ignorenulls=True).over(listings)
+    candidates = F.struct(values.alias("last"), F.coalesce(other, values).alias("other"))
+    return marked.withColumn("_candidates", F.when(F.expr("list_pos = _end"), candidates)).drop("_last", "_end")
+
+
+def _with_newest_values(timeline: Timeline) -> Timeline:
+    """Add `_newest`: the values of the video's newest version as it stood before the row's result.
+
+    After a result the newest version holds `last`, unless it held `last` already, in which case the last entry is not
+    inserted and `other` is. So each result has one unknown bit, "held `last` already". Comparing its `last` with the
+    previous result's candidates gives that bit for either value of the previous bit:
+
+        equals previous `last`    equals previous `other`    this bit
+        no                        no                         settled: 0
+        yes                       yes                        settled: 1
+        no                        yes                        same as the previous bit
+        yes                       no                         previous bit flipped
+
+    A bit is therefore the last settled one plus the flips since, modulo 2, which running totals give without a loop.
+    """
+    return (
+        timeline.add(_prior=last_known_before("_candidates"))
+        .derive(
+            _if_clear=F.expr("if(_candidates IS NULL, NULL, int(_prior.last <=> _candidates.last))"),
+            _if_set=F.expr("int(_prior.other <=> _candidates.last)"),
+        )
+        .add(_flips=sum_before(F.expr("int(_if_clear > _if_set)")))
+        .add(_settled=last_known_before(F.expr("if(_if_clear = _if_set, _if_set + _flips, NULL)")))
+        .derive(_newest=F.expr("if((_settled + _flips) & 1 = 1, _prior.other, _prior.last)"))
     )
-    return _close_superseded(timeline, load).select(open_versions.columns)
 
 
 def _opened_by(rows: DataFrame, load: int) -> DataFrame:
@@ -100,6 +132,42 @@ def _close_superseded(timeline: Timeline, load: int) -> DataFrame:
     })
 
 
+def apply_arrivals(open_versions: DataFrame, records: DataFrame) -> DataFrame:
+    """Extend numbered open versions by standardized feed records in arrival order.
+
+    Returns the versions from the open ones on, and the stale records, which get no `version_no`. A record is stale if
+    one that arrived before it was extracted later. To tell, each open version remembers in `seen` the newest record
+    its video has had. `seen` puts the extraction time before the arrival, so a record is stale exactly if an earlier
+    arrival has a greater `seen`, and is a copy if one has the same.
+    """
+    arrivals = records.withColumns(
+        {"valid_from": F.col("extracted_at"), "seen": F.struct("extracted_at", *ARRIVAL_ORDER)}
+    )
+    values = F.struct(*TRACKED_FIELDS)
+    hot = find_hot_keys(records, ["video_id"])
+    # A stored version has no arrival and so comes first. It counts for all the versions up to its own number.
+    timeline = (
+        Timeline.of(stack(open_versions, arrivals), ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=bool(hot))
+        .add(_seen_before=max_before("seen"))
+        .derive(_stale=F.expr("coalesce(seen < _seen_before, false)"))
+        .add(_before=last_known_before(F.when(~F.col("_stale"), values)))
+        .derive(_opens=~F.col("_stale") & ~F.equal_null("_before", values))
+        .derive(_counts_for=F.expr("if(_opens, coalesce(version_no, 1), NULL)"))
+        .add(
+            _versions_before=sum_before("_counts_for"),
+            _seen_later=max_before("seen").backward(),
+            _next_from=last_known_before(F.expr("if(_opens, valid_from, NULL)")).backward(),
+        )
+        .where("_opens OR _stale")
+        .derive(
+            version_no=F.expr("int(_versions_before + _counts_for)"),
+            valid_to=F.expr("if(_opens, _next_from, NULL)"),
+            seen=F.expr("if(_opens AND _next_from IS NULL, greatest(seen, _seen_later), seen)"),
+        )
+    )
+    return timeline.rows.select(open_versions.columns)
+
+
 def with_load_actions(history: DataFrame, load: int) -> DataFrame:
     """Add what a load did to each version (`action`), and `stored_version_id` for those it found."""
     return history.selectExpr(
@@ -110,15 +178,16 @@ def with_load_actions(history: DataFrame, load: int) -> DataFrame:
     )
 
 
-def rebuild(feed: DataFrame, skewed: bool | None = None) -> DataFrame:
-    """The whole history from the feed in event-time order: a version for each change of a tracked column."""
-    if skewed is None:
-        skewed = has_hot_key(feed.where("video_id <> ''"), ["video_id"])
+def rebuild(feed: DataFrame, videos: DataFrame | None = None) -> DataFrame:
+    """The history of all videos, or of the given ones, from the feed: a version for each change of a tracked column."""
+    hot = find_hot_keys(feed.where("video_id <> ''"), ["video_id"])
+    if videos is not None:
+        feed = only_keys(feed, videos, ["video_id"])
     records = convert(feed.where(trackable())).select("video_id", *EVENT_ORDER, *TRACKED_FIELDS, "tags")
     values = F.struct(*TRACKED_FIELDS)
     # A copy equals the record before it and opens no version, so copies need dropping only to tame their skew.
     versions = (
-        Timeline.of(records, ["video_id"], EVENT_ORDER, skewed=skewed, drop_copies=skewed)
+        Timeline.of(records, ["video_id"], EVENT_ORDER, hot=hot, drop_copies=bool(hot))
         .add(_before=previous(values))
         .where(~F.equal_null("_before", values))
         .add(version_no=position(), valid_to=following("extracted_at"))
@@ -128,13 +197,13 @@ def rebuild(feed: DataFrame, skewed: bool | None = None) -> DataFrame:
     )
 
 
-def rebuild_affected(feed: DataFrame, late: DataFrame, skewed: bool | None = None) -> DataFrame:
+def rebuild_affected(feed: DataFrame, late: DataFrame) -> DataFrame:
     """The corrected history of just those videos that have late records; `feed` includes these records.
 
     The stored versions alone wouldn't do: a record that changed nothing becomes a version once a late record
     with other values slips in before it.
     """
-    return rebuild(only_keys(feed, late.where(trackable()).select("video_id").distinct(), ["video_id"]), skewed)
+    return rebuild(feed, late.where(trackable()).select("video_id").distinct())
 
 
 def compare_histories(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Reading, auditing and repairing a stored history, which earlier writers may have left inconsistent."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.counts import exact_sum
-from reelhouse.functions.timestamps import instant
+from reelhouse.functions.counts import exact_sum, wide_sum
+from reelhouse.functions.timestamps import instant, utc_day
 from reelhouse.operators.history import VERSION_RANK
 from reelhouse.operators.keyed import latest
 from reelhouse.operators.timeline import Timeline, following, position, previous
@@ -46,7 +46,8 @@ def as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:
         history.where(DATED)
         .where(F.col("valid_from") <= instant(max(instants)))
         .where(F.isnull("valid_to") | (F.col("valid_to") > instant(min(instants))))
-        .select(F.explode(F.array(*map(instant, sorted(set(instants))))).alias("as_of"), "video_id", *_SHOWN, "valid_to")
+        .withColumn("as_of", F.explode(F.array(*map(instant, sorted(set(instants))))))
+        .select("as_of", "video_id", *_SHOWN, "valid_to")
         .where("valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)")
     )
     return latest(holding, ["as_of", "video_id"], _TIME_ORDER)
@@ -87,17 +88,20 @@ def repair(history: DataFrame) -> DataFrame:
     Adds `absorbed`, the number of unchanged versions dropped after each, and `end_changed`.
     """
     values = F.struct(*TRACKED_FIELDS)
+    # A video's last version stays until the end even if it changes nothing: it shows where the last run stops.
     kept = (
         Timeline.of(history.where(DATED), ["video_id"], _TIME_ORDER)
-        .add(_remaining=position().backward())
-        .add(_before=previous(values))
-        .where(~F.equal_null("_before", values))
-        .add(_next=following(F.struct("valid_from", "_remaining")))
+        .add(_place=position(), _before=previous(values), _goes_on=following(F.lit(True)))
+        .derive(_changes=~F.equal_null("_before", values))
+        .where("_changes OR _goes_on IS NULL")
+        .add(_next=following(F.struct("valid_from", "_place", "_changes")))
+        .where("_changes")
     )
+    valid_to = F.when(F.col("_next._changes"), F.col("_next.valid_from"))
     repaired = kept.rows.withColumns({
-        "valid_to": F.col("_next.valid_from"),
-        "absorbed": F.expr("bigint(_remaining - zeroifnull(_next._remaining) - 1)"),
-        "end_changed": F.expr("NOT valid_to <=> _next.valid_from"),
+        "valid_to": valid_to,
+        "absorbed": F.expr("bigint(zeroifnull(_next._place - _place - int(_next._changes)))"),
+        "end_changed": ~F.equal_null("valid_to", valid_to),
     })
     return repaired.select(*history.columns, "absorbed", "end_changed")
 
@@ -105,7 +109,9 @@ def repair(history: DataFrame) -> DataFrame:
 def channel_daily_totals(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each channel's videos, views and likes at the start of every day of a range, and the views' daily change."""
     totals = _holding_by_day(history, first_day, last_day).groupBy("channel_handle", "day").agg(
-        F.sum("videos").alias("videos"), exact_sum("views").alias("total_views"), exact_sum("likes").alias("total_likes")
+        F.sum("videos").alias("videos"),
+        exact_sum("views").alias("total_views"),
+        exact_sum("likes").alias("total_likes"),
     )
     # At most one row per day is left of a channel, so this window is small whatever the channel's size.
     by_day = Window.partitionBy("channel_handle").orderBy("day")
@@ -120,38 +126,43 @@ def _holding_by_day(history: DataFrame, first_day: date, last_day: date) -> Data
     A version carries the days on which it holds as a bit mask, and loses those that later versions cover. Days
     become rows only after the versions have been summed up, so nothing is shuffled once per video and day.
     """
-    days = (last_day - first_day).days + 1
-    next_midnight = f"datediff(date({{}} - INTERVAL '0.000001' SECOND), DATE'{first_day}') + 1"
-    spans = (
-        history.where(DATED)
-        .selectExpr(
-            "video_id", *_TIME_ORDER, "channel_handle", "view_count", "like_count",
-            f"greatest({next_midnight.format('valid_from')}, 0) AS start",
-            f"least({next_midnight.format('valid_to')}, {days}) AS stop",
-        )
-        .where("start < stop")
-    )
     # Of versions with the same days only the latest can win, which bounds a video's rows by the calendar.
-    contenders = latest(spans, ["video_id", "start", "stop"], _TIME_ORDER)
-    size = _DAYS_PER_MASK
-    masked = contenders.selectExpr("*", f"explode(sequence(start div {size}, (stop - 1) div {size})) AS stretch").selectExpr(
-        "*",
-        f"""shiftleft(1L, int(least(stop - stretch * {size}, {size})))
-            - shiftleft(1L, int(greatest(start - stretch * {size}, 0))) AS held""",
-    )
-    later = (
-        Window.partitionBy("video_id", "stretch")
+    contenders = latest(_day_spans(history, first_day, last_day), ["video_id", "start", "stop"], _TIME_ORDER)
+    later_versions = (
+        Window.partitionBy("video_id", "offset")
         .orderBy(*map(F.desc, _TIME_ORDER))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    won = F.col("held").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("held").over(later))))
-    summed = masked.withColumn("won", won).groupBy("channel_handle", "stretch", "won").agg(
-        F.expr("count(*) AS videos"),
-        F.expr("sum(CAST(view_count AS decimal(19,0))) AS views"),
-        F.expr("sum(CAST(like_count AS decimal(19,0))) AS likes"),
+    lost = F.zeroifnull(F.bit_or("held").over(later_versions))
+    winners = _with_day_masks(contenders).withColumn("won", F.col("held").bitwiseAND(F.bitwise_not(lost)))
+    summed = winners.groupBy("channel_handle", "offset", "won").agg(
+        F.count("*").alias("videos"), wide_sum("view_count").alias("views"), wide_sum("like_count").alias("likes")
     )
     return (
-        summed.selectExpr("*", f"explode(sequence(0, {size - 1})) AS bit")
+        summed.selectExpr("*", f"explode(sequence(0, {_DAYS_PER_MASK - 1})) AS bit")
         .where("getbit(won, bit) = 1")
-        .withColumn("day", F.expr(f"date_add(DATE'{first_day}', int(stretch * {size} + bit))"))
+        .withColumn("day", F.date_add(F.lit(first_day), F.col("offset") + F.col("bit")))
+    )
+
+
+def _day_spans(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The versions that hold at the start of some day: from day number `start` up to but excluding `stop`."""
+
+    def first_midnight_from(time: str) -> Column:
+        return F.datediff(utc_day(F.col(time) - timedelta(microseconds=1)), F.lit(first_day)) + 1
+
+    spans = history.where(DATED).withColumns({
+        "start": F.greatest(first_midnight_from("valid_from"), F.lit(0)),
+        "stop": F.least(first_midnight_from("valid_to"), F.lit((last_day - first_day).days + 1)),
+    })
+    return spans.where("start < stop")
+
+
+def _with_day_masks(spans: DataFrame) -> DataFrame:
+    """One row per span and stretch of days from day number `offset`, with a bit in `held` for each day covered."""
+    size = _DAYS_PER_MASK
+    stretches = spans.withColumn(
+        "offset", F.expr(f"explode(sequence(int(start div {size}) * {size}, stop - 1, {size}))")
     )
+    held = f"shiftleft(1L, least(stop - offset, {size})) - shiftleft(1L, greatest(start - offset, 0))"
+    return stretches.withColumn("held", F.expr(held))

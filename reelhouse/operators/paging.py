@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import latest
-from reelhouse.operators.timeline import Timeline, has_hot_key, hot_key_rows, position
+from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, hot_key_rows
+from reelhouse.operators.timeline import Timeline, position
 from reelhouse.session import materialize
 
 # The API lists at most this many ids on a page and takes as many in a detail call.
@@ -24,10 +25,10 @@ _CHAIN_COLUMNS = ("request_id", "page_no", "video_ids", "dangling")
 
 @dataclass(frozen=True)
 class Listing:
-    """Rows in the order in which requests list them, and whether some request is too large for one task."""
+    """Rows in the order in which requests list them, and the requests that are too large for one task."""
 
     rows: DataFrame
-    skewed: bool
+    hot: HotKeys = NO_HOT_KEYS
 
     def with_rows(self, rows: DataFrame) -> "Listing":
         """The listing after a step that keeps `request_id`, `page_no` and `page_pos`."""
@@ -40,7 +41,7 @@ class Listing:
 
     def numbered(self) -> DataFrame:
         """The rows, with `list_pos` counting from 0 within each request."""
-        timeline = Timeline.of(self.rows, ["request_id"], ["page_no", "page_pos"], skewed=self.skewed)
+        timeline = Timeline.of(self.rows, ["request_id"], ["page_no", "page_pos"], hot=self.hot)
         return timeline.add(list_pos=position(first=0)).rows
 
 
@@ -60,27 +61,33 @@ def page_chains(pages: DataFrame, stop_after_empty: bool = False) -> Listing:
         "coalesce(video_ids, array()) AS video_ids",
     )
     max_in_row = min(MAX_PAGES_IN_ROW, hot_key_rows(pages.sparkSession))
-    if not has_hot_key(links, ["request_id"], limit=max_in_row):
-        return Listing(_walk_in_row(links), skewed=False)
-    links = materialize(latest(links, _PAGE, ["page_fetch_id"]))
+    hot = find_hot_keys(links, ["request_id"], above=max_in_row)
+    if hot:
+        # A request may only look large because a few pages were fetched over and over.
+        links = materialize(latest(links, _PAGE, ["page_fetch_id"]))
+        hot = find_hot_keys(links, ["request_id"], above=max_in_row)
+    if not hot:
+        return Listing(_walk_in_row(links))
     large = materialize(links.groupBy("request_id").count().where(F.col("count") > max_in_row))
     small_chains = _walk_in_row(links.join(large, "request_id", "left_anti"))
     large_chains = _walk_by_doubling(materialize(links.join(large, "request_id", "left_semi")))
-    return Listing(small_chains.unionByName(large_chains), skewed=True)
+    return Listing(small_chains.unionByName(large_chains), hot)
 
 
 def _walk_in_row(links: DataFrame) -> DataFrame:
-    """Take as many steps as a request has pages. A walk only repeats after a cycle, so its distinct stops are the chain.
+    """Take as many steps as a request has pages. A walk repeats only after a cycle, so repeats are left out.
 
     Pages are sorted by fetch, newest first, so that looking a token up finds its last fetch. Place 0 is no page.
     """
     fetched = F.struct("page_fetch_id", "token", "next_token", "video_ids")
     gathered = links.groupBy("request_id").agg(F.sort_array(F.collect_list(fetched), asc=False).alias("pages"))
     linked = gathered.selectExpr("*", "transform(pages.next_token, t -> int(array_position(pages.token, t))) AS next")
-    stops = """aggregate(next, array(int(array_position(pages.token, ''))), (stops, step) ->
-                   array_append(stops, zeroifnull(get(next, element_at(stops, -1) - 1))))"""
+    stops = """aggregate(
+        next,
+        array(int(array_position(pages.token, ''))),
+        (stops, step) -> array_append(stops, zeroifnull(get(next, element_at(stops, -1) - 1))))"""
     chain = f"""transform(array_remove(array_distinct({stops}), 0), (place, index) -> struct(
-                    index + 1 AS page_no, pages[place - 1].video_ids AS video_ids, next[place - 1] <=> 0 AS dangling))"""
+        index + 1 AS page_no, pages[place - 1].video_ids AS video_ids, next[place - 1] <=> 0 AS dangling))"""
     return linked.selectExpr("request_id", f"inline({chain})")
 
 
@@ -90,13 +97,16 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     jumps = links.where("next_token IS NOT NULL").select(*_PAGE, "next_token")
     stride = 1
     while True:
-        ahead = reached.join(jumps, _PAGE).selectExpr("request_id", "next_token AS token", f"page_no + {stride} AS page_no")
+        ahead = reached.join(jumps, _PAGE).selectExpr(
+            "request_id", "next_token AS token", f"page_no + {stride} AS page_no"
+        )
         reached = materialize(reached.unionByName(ahead).groupBy(_PAGE).agg(F.min("page_no").alias("page_no")))
         stride *= 2
         if reached.where(F.col("page_no") == stride).isEmpty():
             break
         onward = jumps.selectExpr("request_id", "token AS next_token", "next_token AS landing")
-        jumps = materialize(jumps.join(onward, ["request_id", "next_token"]).selectExpr(*_PAGE, "landing AS next_token"))
+        doubled = jumps.join(onward, ["request_id", "next_token"])
+        jumps = materialize(doubled.selectExpr(*_PAGE, "landing AS next_token"))
     fetched = links.selectExpr("request_id", "token AS next_token", "true AS fetched")
     return (
         links.join(reached, _PAGE)
@@ -122,7 +132,7 @@ def first_pages(requests: DataFrame, pages: DataFrame) -> Listing:
     """The last fetch of the first page of each request whose channel exists."""
     first = latest(pages.where("page_token IS NULL"), ["request_id"], ["page_fetch_id"])
     known = first.join(requests.where("uploads_playlist_id IS NOT NULL"), "request_id", "left_semi")
-    return Listing(known.selectExpr("request_id", "1 AS page_no", "video_ids"), skewed=False)
+    return Listing(known.selectExpr("request_id", "1 AS page_no", "video_ids"))
 
 
 def id_batches(ids: Listing) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.counts import floor_divide
 from reelhouse.operators.keyed import stack
 from reelhouse.operators.paging import PAGE_SIZE, SCHEDULE_DEFAULT_VIDEOS
-from reelhouse.operators.timeline import Timeline, has_hot_key, hot_key_rows, position, sum_before
+from reelhouse.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from reelhouse.operators.timeline import Timeline, position, sum_before
 from reelhouse.session import materialize
 
 # Units per account and UTC day, and per request: a search is dear, every other endpoint costs one unit.
@@ -64,27 +65,31 @@ def admit_calls(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     first = calls.where("attempt = 1").select(
         "account_id", F.expr("date(called_at) AS day"), *_CALL_ORDER, call_cost().alias("cost")
     )
-    skewed = has_hot_key(first, BUDGET, limit=min(_MAX_CALLS_IN_ROW, hot_key_rows(calls.sparkSession)))
-    if skewed:
-        marked = materialize(_contested(first.distinct(), limit))
+    hot = find_hot_keys(first, BUDGET, above=min(_MAX_CALLS_IN_ROW, hot_key_rows(calls.sparkSession)))
+    if hot:
+        marked = materialize(_contested(first.distinct(), limit, hot))
         settled = marked.where("NOT contested").selectExpr(*first.columns, "cost = 0 AS admitted")
         decided = _decide_in_order(marked.where("contested"), limit).unionByName(settled)
     else:
         decided = _decide_in_order(first, limit)
-    timeline = Timeline.of(decided, BUDGET, _CALL_ORDER, skewed=skewed)
+    timeline = Timeline.of(decided, BUDGET, _CALL_ORDER, hot=hot)
     used = timeline.add(used_before=sum_before(F.expr("if(admitted, cost, 0)")))
     return used.rows.select("call_id", *BUDGET, "cost", "used_before", "admitted")
 
 
-def _contested(calls: DataFrame, limit: int) -> DataFrame:
+def _contested(calls: DataFrame, limit: int, hot: HotKeys) -> DataFrame:
     """Mark the calls whose fate isn't plain. Of the others, free ones always fit and the rest never do.
 
     Once a call is refused, so is every later one of the same cost, and no more than limit / cost of them fit. That
     leaves about limit * ln(limit) contested calls in a day of any size. A refund (a negative cost) raises the
     budget again, so the count starts over after each.
     """
-    refunds = Timeline.of(calls, BUDGET, _CALL_ORDER, skewed=True).add(refunded=sum_before(F.expr("greatest(-cost, 0)")))
-    ranked = Timeline.of(refunds.rows, [*BUDGET, "refunded", "cost"], _CALL_ORDER, skewed=True).add(nth=position())
+    if calls.where("cost < 0").isEmpty():
+        refunds = calls.withColumn("refunded", F.lit(0))
+    else:
+        refund = F.expr("greatest(-cost, 0)")
+        refunds = Timeline.of(calls, BUDGET, _CALL_ORDER, hot=hot).add(refunded=sum_before(refund)).rows
+    ranked = Timeline.of(refunds, [*BUDGET, "refunded", "cost"], _CALL_ORDER).add(nth=position())
     contested = f"CASE WHEN cost > 0 THEN nth <= ({limit} + refunded) div cost ELSE cost < 0 END AS contested"
     return ranked.rows.selectExpr(*calls.columns, contested)
 
@@ -111,7 +116,8 @@ def with_usage_before(requests: DataFrame, calls: DataFrame) -> DataFrame:
     )
     events = stack(requests.withColumn("at", F.col("requested_at")), spent).withColumn("day", F.expr("date(at)"))
     timeline = Timeline.of(events, BUDGET, ["at", "call_id", "attempt", "request_id"], drop_copies=True)
-    return timeline.add(used_before=sum_before("units")).rows.where("call_id IS NULL").select(*requests.columns, "used_before")
+    with_usage = timeline.add(used_before=sum_before("units")).rows
+    return with_usage.where("call_id IS NULL").select(*requests.columns, "used_before")
 
 
 def estimate_fetches(requests: DataFrame, calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
@@ -135,8 +141,9 @@ def reserve(requests: DataFrame, calls: DataFrame, cost: Column, limit: int = DA
     An account stops at the first request that doesn't fit. One that would not even fit alone holds up no other.
     """
     priced = with_usage_before(requests, calls).withColumn("_cost", F.when(F.col("used_before") + cost <= limit, cost))
-    dated = priced.withColumn("day", F.expr("date(requested_at)"))
-    queue = Timeline.of(dated, BUDGET, ["requested_at", "request_id"], skewed=has_hot_key(requests, ["account_id"]))
+    day = F.expr("date(requested_at)")
+    hot = find_hot_keys(requests.withColumn("day", day), BUDGET)
+    queue = Timeline.of(priced.withColumn("day", day), BUDGET, ["requested_at", "request_id"], hot=hot)
     return queue.add(_ahead=sum_before("_cost")).rows.selectExpr(
         *requests.columns, f"coalesce(used_before + _ahead + _cost <= {limit}, false) AS reserved"
     )

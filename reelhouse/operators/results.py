@@ -1,16 +1,29 @@
-"""Results of the on-demand service. Each is one row, so everything about a result is worked out within its row."""
+"""Results of the on-demand service.
+
+A result is a document with a header and a list of videos. Writers take results as *sheets*: rows that hold the header
+and a stretch of the list, starting at `first_pos`. Nearly every result is a single sheet, and everything about it is
+worked out within that row. An outsized one has many, so that no row or task has to hold it whole.
+
+Each sheet carries the totals of its whole result:
+
+- `videos_count`, the length of the list;
+- `readable`, which is false if any count is unreadable, in which case core and history skip the result;
+- `statistics`, the sums, average views, most viewed title and publication range of a readable result with videos.
+"""
 
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.counts import counts_readable, exact_list_sum, floor_divide, read_count
+from reelhouse.functions.counts import floor_divide, read_count, wide_list_sum, wide_sum
 from reelhouse.functions.names import archive_file_name, channel_slug, extraction_key
 from reelhouse.functions.text import or_empty, or_no_entries
 from reelhouse.functions.timestamps import utc_time, written_time
 from reelhouse.operators.keyed import once
-from reelhouse.schemas import COUNT_FIELDS, JSON_OPTIONS, SAVE_ORDER, TABLES
+from reelhouse.schemas import COUNT_FIELDS, JSON_OPTIONS, RESULT_COLUMNS, SAVE_ORDER, TABLES
+
+SHEET_KEY = ("result_id", "first_pos")
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
@@ -18,59 +31,88 @@ def distinct_results(results: DataFrame) -> DataFrame:
     return once(results, ["result_id"])
 
 
-def videos_count() -> Column:
-    """The length of a result's list, 0 for a null list."""
-    return F.expr("bigint(zeroifnull(array_size(videos)))")
+def as_sheets(results: DataFrame) -> DataFrame:
+    """Results that arrived as one row each, as sheets."""
+    return _with_own_totals(results.withColumn("first_pos", F.lit(0)))
 
 
-@cache
-def all_readable() -> Column:
-    """True if every count in a result can be read; otherwise the whole result is skipped."""
-    return F.forall(or_no_entries("videos"), lambda video: counts_readable(video))
+def first_sheets(sheets: DataFrame) -> DataFrame:
+    """One row per result."""
+    return sheets.where("first_pos = 0")
 
 
-def entries(results: DataFrame) -> DataFrame:
-    """One row per video of the readable results, with integer counts and defaults for what is optional."""
-    videos = results.where(all_readable()).select(
-        *SAVE_ORDER, "channel_handle", F.posexplode("videos").alias("list_pos", "video")
+def with_totals(sheets: DataFrame) -> DataFrame:
+    """Add their results' totals to sheets. This takes a shuffle only if some result has several."""
+    if sheets.where("first_pos > 0").isEmpty():
+        return _with_own_totals(sheets)
+    return sheets.join(_totals_across_sheets(sheets), "result_id")
+
+
+def _statistics(sums: list[Column], most_viewed: Column, oldest: Column, newest: Column) -> Column:
+    """`statistics`, from the wide sums of views, likes and comments and the columns `videos_count` and `readable`."""
+    count = F.col("videos_count")
+    totals = zip(("total_views", "total_likes", "total_comments"), sums)
+    statistics = F.struct(
+        count.alias("total_videos"),
+        *[total.try_cast("bigint").alias(name) for name, total in totals],
+        floor_divide(sums[0], count).alias("average_views"),
+        most_viewed.alias("most_viewed_video"),
+        oldest.alias("oldest"),
+        newest.alias("newest"),
     )
-    return videos.select(*SAVE_ORDER, "list_pos", "channel_handle", "video.*").withColumns({
-        **{name: read_count(name) for name in COUNT_FIELDS},
-        **{name: or_empty(name) for name in ("description", "thumbnail_url")},
-        "tags": or_no_entries("tags"),
-    })
+    return F.when((count > 0) & F.col("readable"), statistics)
 
 
 @cache
-def _count_lists() -> dict[str, Column]:
-    return {f"_{name}s": F.transform(f"videos.{name}", lambda text: read_count(text)) for name in COUNT_FIELDS}
+def _own_totals() -> tuple[dict[str, Column], ...]:
+    """Three projections, each on top of the one before. Building them takes many JVM calls, hence the cache."""
+    count_lists = {f"_{name}s": F.transform(f"videos.{name}", read_count) for name in COUNT_FIELDS}
+    views = F.col("_view_counts")
+    sizes = {
+        "videos_count": F.expr("bigint(zeroifnull(array_size(videos)))"),
+        "readable": F.forall(or_no_entries(F.concat(*count_lists)), F.isnotnull),
+    }
+    published = F.transform("videos.published_at", or_empty)
+    statistics = _statistics(
+        sums=[wide_list_sum(counts) for counts in count_lists],
+        most_viewed=F.get("videos.title", F.array_position(views, F.array_max(views)).cast("int") - 1),
+        oldest=F.array_min(published),
+        newest=F.array_max(published),
+    )
+    return count_lists, sizes, {"statistics": statistics}
 
 
-@cache
-def _statistics() -> Column:
-    views, likes, comments = map(F.col, _count_lists())
-    wide_views = F.aggregate(views, F.lit(0).cast("decimal(38,0)"), lambda total, count: total + count)
-    published = F.transform("videos.published_at", lambda text: or_empty(text))
-    statistics = F.struct(
-        videos_count().alias("total_videos"),
-        wide_views.try_cast("bigint").alias("total_views"),
-        exact_list_sum(likes).alias("total_likes"),
-        exact_list_sum(comments).alias("total_comments"),
-        floor_divide(wide_views, videos_count()).alias("average_views"),
-        F.get("videos.title", F.array_position(views, F.array_max(views)).cast("int") - 1).alias("most_viewed_video"),
-        F.array_min(published).alias("oldest"),
-        F.array_max(published).alias("newest"),
+def _with_own_totals(sheets: DataFrame) -> DataFrame:
+    count_lists, sizes, statistics = _own_totals()
+    return sheets.withColumns(count_lists).withColumns(sizes).withColumns(statistics).drop(*count_lists)
+
+
+def _totals_across_sheets(sheets: DataFrame) -> DataFrame:
+    videos = _typed_videos(sheets.select("*", F.posexplode_outer("videos").alias("sheet_pos", "video")))
+    totals = videos.groupBy("result_id").agg(
+        F.count("list_pos").alias("videos_count"),
+        F.bool_and(F.least(*map(F.isnotnull, COUNT_FIELDS))).alias("readable"),
+        *[wide_sum(name).alias(name) for name in COUNT_FIELDS],
+        F.expr("max_by(title, struct(view_count, -list_pos)) AS most_viewed"),
+        F.min(or_empty("published_at")).alias("oldest"),
+        F.max(or_empty("published_at")).alias("newest"),
     )
-    readable = F.forall(F.concat(views, likes, comments), lambda count: count.isNotNull())
-    return F.when((videos_count() > 0) & readable, statistics)
+    statistics = _statistics([*map(F.col, COUNT_FIELDS)], F.col("most_viewed"), F.col("oldest"), F.col("newest"))
+    return totals.select("result_id", "videos_count", "readable", statistics.alias("statistics"))
 
 
-def with_statistics(results: DataFrame) -> DataFrame:
-    """Add `statistics`: totals, average views, most viewed title and publication range.
+def entries(sheets: DataFrame) -> DataFrame:
+    """One row per video of the readable results, with integer counts and defaults for what is optional."""
+    return _typed_videos(sheets.where("readable").select("*", F.posexplode("videos").alias("sheet_pos", "video")))
 
-    It is null for a result without videos or with an unreadable count.
-    """
-    return results.withColumns(_count_lists()).withColumn("statistics", _statistics()).drop(*_count_lists())
+
+def _typed_videos(exploded: DataFrame) -> DataFrame:
+    videos = exploded.selectExpr(*SAVE_ORDER, "first_pos + sheet_pos AS list_pos", "channel_handle", "video.*")
+    return videos.withColumns({
+        **{name: read_count(name) for name in COUNT_FIELDS},
+        **{name: or_empty(name) for name in ("description", "thumbnail_url")},
+        "tags": or_no_entries("tags"),
+    })
 
 
 @cache
@@ -95,21 +137,24 @@ def with_archive_names(results: DataFrame) -> DataFrame:
     return named.drop("_stamp")
 
 
-def raw_rows(results: DataFrame, source: str = "service") -> DataFrame:
-    """Rows for the raw extraction table: a few header values, and the whole result as JSON in `raw_data`."""
-    return results.select(
+def raw_rows(sheets: DataFrame, source: str = "service") -> DataFrame:
+    """Rows for the raw extraction table: a few header values, and the whole sheet as JSON in `raw_data`."""
+    return sheets.select(
         "result_id",
         extraction_key("channel_handle", "saved_at").alias("extraction_key"),
         "channel_handle",
         "saved_at",
         F.zeroifnull("total_videos_requested").alias("total_videos_requested"),
-        F.coalesce("total_videos_retrieved", "total_videos", videos_count()).alias("total_videos_retrieved"),
+        F.coalesce("total_videos_retrieved", "total_videos", "videos_count").alias("total_videos_retrieved"),
         "quota_status.daily_usage",
-        F.to_json(F.struct(*results.columns), JSON_OPTIONS).alias("raw_data"),
+        F.to_json(F.struct(*RESULT_COLUMNS), JSON_OPTIONS).alias("raw_data"),
         F.lit(source).alias("data_source"),
+        "first_pos",
+        "readable",
     )
 
 
 def from_raw_rows(raw: DataFrame) -> DataFrame:
-    """The results in rows of the raw extraction table. The generator keeps later filters from parsing them again."""
-    return raw.select(F.inline_outer(F.array(F.from_json("raw_data", TABLES["service_extractions"], JSON_OPTIONS))))
+    """The sheets in rows of the raw extraction table. The generator keeps later filters from parsing them again."""
+    sheet = F.from_json("raw_data", TABLES["service_extractions"], JSON_OPTIONS)
+    return raw.select("first_pos", "readable", F.inline_outer(F.array(sheet)))

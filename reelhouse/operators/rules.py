@@ -21,7 +21,8 @@ from reelhouse.session import in_parallel
 MAX_RULES = 10_000
 
 RESULT_SCHEMA = """
-    rule_id bigint, suite string, table_name string, metric string, column_name string, observed bigint, status string"""
+    rule_id bigint, suite string, table_name string, metric string, column_name string,
+    observed bigint, status string"""
 
 _COMPARATORS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import seconds_between, utc_day
-from reelhouse.operators.timeline import Timeline, has_hot_key, sum_before
+from reelhouse.operators.skew import find_hot_keys
+from reelhouse.operators.timeline import Timeline, sum_before
 
 RUN = ("run_id", "job_name")
 TASK = (*RUN, "task_name")
@@ -68,10 +69,10 @@ def run_metrics(task_runs: DataFrame) -> DataFrame:
     the percentile is the first duration after which at most one in twenty is left.
     """
     group = ["job_name", "day"]
-    skewed = has_hot_key(task_runs.withColumn("day", utc_day("started_at")), group)
+    hot = find_hot_keys(task_runs.withColumn("day", utc_day("started_at")), group)
     runs = run_reports(task_runs).drop("failed_tasks").withColumn("day", utc_day("started_at"))
     timed = F.isnotnull("duration_seconds").cast("bigint")
-    ranked = Timeline.of(runs, group, ["duration_seconds", "run_id"], skewed=skewed).add(
+    ranked = Timeline.of(runs, group, ["duration_seconds", "run_id"], hot=hot).add(
         faster=sum_before(timed), slower=sum_before(timed).backward()
     )
     return ranked.rows.groupBy(*group).agg(

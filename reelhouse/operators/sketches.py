@@ -46,7 +46,8 @@ def coverage(sketches: DataFrame) -> DataFrame:
 
 def coverage_by_period(sketches: DataFrame) -> DataFrame:
     """Rows, videos and channels per day, per week from Monday, and over all days."""
-    periods = sketches.selectExpr("*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (period, start)")
+    periods_of_day = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (period, start)"
+    periods = sketches.selectExpr("*", periods_of_day)
     estimated = periods.groupBy("period", "start").agg(F.min("day").alias("first_day"), *_estimates())
     return estimated.selectExpr(
         "period", "coalesce(start, first_day) AS period_start", "n_rows", "approx_videos", "approx_channels"
@@ -55,7 +56,9 @@ def coverage_by_period(sketches: DataFrame) -> DataFrame:
 
 def view_quantiles(feed: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Per category and percent: an estimate of that quantile of the measured view counts of the distinct records."""
-    measured = feed.select(*RECORD_KEY, or_empty("category_id").alias("category_id"), measured_count("view_count").alias("views"))
+    measured = feed.select(
+        *RECORD_KEY, or_empty("category_id").alias("category_id"), measured_count("view_count").alias("views")
+    )
     summaries = measured.where("views IS NOT NULL").distinct().groupBy("category_id").agg(
         F.count("*").alias("records"),
         F.percentile_approx("views", [percent / 100 for percent in percents], _QUANTILE_ACCURACY).alias("approx_views"),
@@ -73,8 +76,11 @@ def frequent_tags(feed: DataFrame, share: float = 0.005, tolerance: float = 0.00
     slots, line = math.ceil(8 / tolerance), share - tolerance / 2
     candidates = math.ceil(1 / (share - tolerance))
     records = once(feed.select(*RECORD_KEY, "tags").where("array_size(tags) > 0"), RECORD_KEY)
-    tags = records.select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), F.explode(distinct_tags("tags")).alias("tag"))
-    partial = tags.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(tag, {slots}) AS sketch"), F.expr("count(*) AS n"))
+    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+    tags = records.select(group.alias("group"), F.explode(distinct_tags("tags")).alias("tag"))
+    partial = tags.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(tag, {slots}) AS sketch"), F.expr("count(*) AS n")
+    )
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(n) AS total_occurrences")
     )

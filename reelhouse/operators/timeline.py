@@ -1,137 +1,127 @@
-"""Ordered calculations per key (lag, lead, running totals, numbering) that stay parallel under skew.
-
-A plain window sends all rows of a key to one task. `Timeline` first estimates the largest key from a narrow
-sample. If no key is hot, it is a plain window behind one shuffle. Otherwise it cuts large keys into blocks of
-consecutive rows, runs the window in each block, and hands each block what it needs from the others through one
-summary row per block. The sample only chooses the plan: both plans give the same, exact result.
+"""Window calculations per key (lag, lead, running totals, numbering) that stay parallel under skew.
+
+A plain window sends all rows of a key to one task. That is what `Timeline` does for ordinary keys. The rows of hot keys
+are instead range-partitioned into blocks of consecutive rows. The window then runs within each block, and a second,
+tiny window over one summary row per block supplies what lies beyond the block's edges. Both ways give the same result.
+
+    changes = (
+        Timeline.of(readings, ["video_id"], ["read_at"])
+        .add(views_before=previous("views"))
+        .where("NOT views <=> views_before")
+        .add(change_no=position())
+        .rows
+    )
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelhouse.functions.text import as_column
-from reelhouse.operators.keyed import once
-from reelhouse.schemas import JSON_OPTIONS
-from reelhouse.session import materialize
-
-HOT_KEY_SETTING = "spark.reelhouse.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-# A key this many times larger than the setting is hot even if it is a small share of the table.
-_ALWAYS_HOT_FACTOR = 50
-_SAMPLES_PER_HOT_KEY = 100
-# Blocks vary in size; several to a shuffle partition even that out.
-_BLOCKS_PER_TASK = 8
-# Bounds what the split plan sends to all tasks: this many cut points, and twice as many block summaries.
-_MAX_CUTS = 2**14 - 1
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never split."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
-    """Whether some key has more than about `limit` rows or, without a limit, more than one task's share."""
-    spark = rows.sparkSession
-    least = limit or hot_key_rows(spark)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    largest, total = ((n or 0) / fraction for n in sizes.selectExpr("max(count)", "sum(count)").first())
-    if limit:
-        return largest > limit
-    share = total / _shuffle_partitions(spark)
-    return largest > min(max(share, least), least * _ALWAYS_HOT_FACTOR)
+from reelhouse.operators.keyed import join_on, once
+from reelhouse.operators.skew import HotKeys, find_hot_keys
+from reelhouse.session import materialize, shuffle_partitions
 
 
 @dataclass(frozen=True)
-class Look:
-    """A value that a row takes from the other rows of its key.
-
-    `window` gathers `value` from the other rows of a block, and likewise from the other blocks' summaries;
-    `summarize` reduces a block to one such value, given an aggregate that picks the last one known; `merge` joins the two findings; `finish` gives the result.
+class WindowFunction:
+    """A value that a row takes from the other rows of its key, in a form that can be worked out block by block.
+
+    Attributes:
+        value: What each row contributes.
+        over: Gathers the contributions of the other rows of a window. It is applied to block summaries as well.
+        summarize: The aggregate that reduces a block to one contribution. Without one, the block contributes the
+            non-null value nearest to the rows that look at it.
+        merge: Combines what was gathered inside the block with what was gathered from the other blocks.
+        finish: Turns what was gathered into the result.
+        looks_ahead: Whether `over` reads later rows instead of earlier ones.
+        descending: Whether the timeline's order is reversed.
     """
 
     value: Column
-    window: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Callable[[Column], Column]], Column]
-    merge: Callable[[Column, Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summarize: Callable[[Column], Column] | None = None
+    merge: Callable[[Column, Column], Column] = F.coalesce
     finish: Callable[[Column], Column] = as_column
-    takes_first: bool = False
-    from_end: bool = False
+    looks_ahead: bool = False
+    descending: bool = False
+
+    def backward(self) -> WindowFunction:
+        """The same function with the order reversed, so that the later rows count as the ones before."""
+        return replace(self, descending=True)
+
+    def gather(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """`over` in the window with the given partition and order."""
+        direction = F.desc if self.descending else F.asc
+        return self.over(value, Window.partitionBy(*partition).orderBy(*map(direction, order)))
 
-    def backward(self) -> Look:
-        """The same look with the order reversed, so that the later rows count as the ones before."""
-        return replace(self, from_end=True)
+    def block_summary(self, order: Sequence[str]) -> Column:
+        """Aggregate: what a whole block contributes."""
+        if self.summarize:
+            return self.summarize(self.value)
+        nearest = F.max_by if self.looks_ahead == self.descending else F.min_by
+        return nearest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
-def _before(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
+def _over_earlier_rows(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
     return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def previous(value: Column | str) -> Look:
+def previous(value: Column | str) -> WindowFunction:
     """The value in the row just before; null in a key's first row.
 
-    It is boxed on the way, so that a neighbour whose value is null differs from having no neighbour.
+    It is wrapped in a struct on the way, so that a neighbour whose value is null differs from having no neighbour.
     """
-    return Look(
-        F.struct(as_column(value).alias("value")),
-        lambda box, window: F.lag(box).over(window),
-        lambda box, last: last(box),
-        F.coalesce,
-        lambda box: box["value"],
+    return WindowFunction(
+        value=F.struct(as_column(value).alias("value")),
+        over=lambda wrapped, window: F.lag(wrapped).over(window),
+        finish=lambda wrapped: wrapped["value"],
     )
 
 
-def following(value: Column | str) -> Look:
-    """The value in the row just after; null in a key's last row. Unlike a backward look, it needs no second sort."""
-    return replace(previous(value), window=lambda box, window: F.lead(box).over(window), takes_first=True)
+def following(value: Column | str) -> WindowFunction:
+    """The value in the row just after; null in a key's last row. Unlike `backward`, it needs no second sort."""
+    return replace(previous(value), over=lambda wrapped, window: F.lead(wrapped).over(window), looks_ahead=True)
 
 
-def last_known_before(value: Column | str) -> Look:
+def last_known_before(value: Column | str) -> WindowFunction:
     """The last non-null value in the earlier rows."""
-    window = _before(lambda known: F.last(known, ignorenulls=True))
-    return Look(as_column(value), window, lambda known, last: last(known), F.coalesce)
+    return WindowFunction(as_column(value), _over_earlier_rows(lambda known: F.last(known, ignorenulls=True)))
 
 
-def max_before(value: Column | str) -> Look:
+def max_before(value: Column | str) -> WindowFunction:
     """The greatest value in the earlier rows."""
-    return Look(as_column(value), _before(F.max), lambda seen, _: F.max(seen), F.greatest)
+    return WindowFunction(as_column(value), _over_earlier_rows(F.max), summarize=F.max, merge=F.greatest)
 
 
-def sum_before(value: Column | str) -> Look:
+def sum_before(value: Column | str) -> WindowFunction:
     """The sum over the earlier rows, 0 if there are none."""
-    return Look(
-        as_column(value),
-        _before(F.sum),
-        lambda amount, _: F.sum(amount),
-        lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
-        F.zeroifnull,
+    return WindowFunction(
+        value=as_column(value),
+        over=_over_earlier_rows(F.sum),
+        summarize=F.sum,
+        merge=lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
+        finish=F.zeroifnull,
     )
 
 
-def position(first: int = 1) -> Look:
+def position(first: int = 1) -> WindowFunction:
     """The row's place among those of its key, counted from `first`."""
-    return replace(sum_before(F.lit(1)), finish=lambda n: (F.zeroifnull(n) + first).cast("int"))
+    return replace(sum_before(F.lit(1)), finish=lambda earlier: (F.zeroifnull(earlier) + first).cast("int"))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows lined up per key. All steps chained on one timeline share a single shuffle and sort."""
+    """Rows lined up per key. For ordinary keys, all steps chained on one timeline share a single shuffle."""
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _split: bool
+    _ordinary: DataFrame
+    _blocks: DataFrame | None = None
 
     @classmethod
     def of(
@@ -140,102 +130,83 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         *,
-        skewed: bool | None = None,
+        hot: HotKeys | None = None,
         drop_copies: bool = False,
     ) -> Timeline:
         """Line the rows of each key up in ascending `order`, nulls first.
 
-        The order must be unique within a key, or rows that tie must be copies and `drop_copies` set. Pass
-        `skewed` if it is known already, or is cheaper to learn (`has_hot_key`) from an earlier form of the rows.
+        The order must be unique within a key, or rows that tie must be copies and `drop_copies` set. Pass the `hot`
+        keys if they are known already, or are cheaper to find in an earlier form of the rows.
         """
-        if skewed is None:
-            skewed = has_hot_key(rows, keys)
-        if skewed:
-            rows = once(rows, [*keys, *order]) if drop_copies else rows
-            return cls(_cut_into_blocks(rows, keys, order).repartition(*keys, "_block"), keys, order, True)
-        timeline = cls(rows.repartition(*keys), keys, order, False)
-        if drop_copies:
-            place = F.struct(*order)
-            timeline = timeline.add(_tie=previous(place)).where(~F.equal_null("_tie", place))
-        return timeline
+        if hot is None:
+            hot = find_hot_keys(rows, keys)
+        blocks = None
+        if hot:
+            rows, hot_rows = hot.split(rows)
+            place = [*keys, *order]
+            blocks = _cut_into_blocks(once(hot_rows, place) if drop_copies else hot_rows, place)
+        rows = rows.repartition(*keys)
+        return cls(keys, order, _without_ties(rows, keys, order) if drop_copies else rows, blocks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns that were added."""
-        return self._rows.drop("_key", "_block", "_tie")
+        if self._blocks is None:
+            return self._ordinary
+        return self._ordinary.unionByName(self._blocks.drop("_block"))
 
     def where(self, condition: Column | str) -> Timeline:
         """Keep some rows; later steps see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def derive(self, **columns: Column) -> Timeline:
-        """Add ordinary columns."""
-        return replace(self, _rows=self._rows.withColumns(columns))
-
-    def add(self, **looks: Look) -> Timeline:
-        """Add columns that look at the other rows of the key."""
-        if not self._split:
-            return self.derive(
-                **{name: look.finish(self._gather(look, self._keys)) for name, look in looks.items()}
-            )
-        rows = self._rows.join(F.broadcast(self._from_other_blocks(looks)), ["_key", "_block"], "left")
-        columns = {
-            name: look.finish(look.merge(self._gather(look, [*self._keys, "_block"]), F.col("_outside")[name]))
-            for name, look in looks.items()
-        }
-        return replace(self, _rows=rows.withColumns(columns).drop("_outside"))
-
-    def _gather(self, look: Look, partition: Sequence[str]) -> Column:
-        return look.window(look.value, _window(partition, self._order, look.from_end))
-
-    def _summary(self, look: Look) -> Column:
-        edge = F.max_by if look.takes_first == look.from_end else F.min_by
-        return look.summarize(look.value, lambda value: edge(value, F.when(value.isNotNull(), F.struct(*self._order))))
-
-    def _from_other_blocks(self, looks: dict[str, Look]) -> DataFrame:
-        """One row per block of a key that was cut, with what each look finds in the key's other blocks."""
-        summaries = (
-            self._rows.where("_block IS NOT NULL")
-            .groupBy(*self._keys, "_key", "_block")
-            .agg(*[self._summary(look).alias(name) for name, look in looks.items()])
+        """Add columns that depend on their own row only."""
+        return self._map(lambda rows: rows.withColumns(columns))
+
+    def add(self, **functions: WindowFunction) -> Timeline:
+        """Add columns that depend on the other rows of the key."""
+        ordinary = self._ordinary.withColumns({
+            name: function.finish(function.gather(function.value, self._keys, self._order))
+            for name, function in functions.items()
+        })
+        blocks = None if self._blocks is None else self._add_to_blocks(functions)
+        return replace(self, _ordinary=ordinary, _blocks=blocks)
+
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        blocks = None if self._blocks is None else step(self._blocks)
+        return replace(self, _ordinary=step(self._ordinary), _blocks=blocks)
+
+    def _add_to_blocks(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
+        block = [*self._keys, "_block"]
+        inside = self._blocks.withColumns(
+            {name: function.gather(function.value, block, self._order) for name, function in functions.items()}
+        )
+        summaries = self._blocks.groupBy(block).agg(
+            *[function.block_summary(self._order).alias(name) for name, function in functions.items()]
         )
-        found = [
-            look.window(F.col(name), _window(["_key"], ["_block"], look.from_end)).alias(name)
-            for name, look in looks.items()
+        from_other_blocks = [
+            function.gather(F.col(name), self._keys, ["_block"]).alias(name) for name, function in functions.items()
         ]
-        return materialize(summaries.select("_key", "_block", F.struct(*found).alias("_outside")))
-
-
-def _window(partition: Sequence[str], order: Sequence[str], from_end: bool) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if from_end else order))
+        # At most one row per hot key plus one per shuffle partition, so it is safe to broadcast.
+        outside = materialize(summaries.select(*block, F.struct(*from_other_blocks).alias("_outside")))
+        merged = {
+            name: function.finish(function.merge(F.col(name), F.col("_outside")[name]))
+            for name, function in functions.items()
+        }
+        return join_on(inside, F.broadcast(outside), block, "left").withColumns(merged).drop("_outside")
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_block`, which never falls along a key's order and is null for keys that stay whole.
+def _cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_block`, which never falls along the order.
 
-    Rows picked by hash serve as cut points, so a key gets cuts in proportion to its size, however its rows are
-    spread in time. Any set of cuts gives right results, which is why their number can be limited.
+    Spark draws new range bounds for every action, so the blocks are written down for all later steps to agree on.
     """
-    spark = rows.sparkSession
-    rows = materialize(rows).withColumn("_key", F.struct(*keys))
-    max_cuts = min(2 * _BLOCKS_PER_TASK * _shuffle_partitions(spark) - 1, _MAX_CUTS)
-    block_rows = max(2, hot_key_rows(spark) // 10, 2 * rows.count() // max_cuts)
-    place = F.struct("_key", *order)
-    picked = rows.where(F.pmod(F.xxhash64(place), F.lit(block_rows)) == 0).select("_key", *order).limit(max_cuts)
-    cuts = _as_sorted_constant(picked)
-
-    def halve(block: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, block + step - 1) <= place, block + step).otherwise(block)
-
-    def unless_whole(block: Column) -> Column:
-        return F.when(F.col("_key").isin(F.get(cuts, block - 1)["_key"], F.get(cuts, block)["_key"]), block)
-
-    # A binary search for the number of cuts at or before the row.
-    steps = F.lit([2**bit for bit in reversed(range(max_cuts.bit_length()))])
-    return rows.withColumn("_block", F.aggregate(steps, F.lit(0), halve, unless_whole))
+    blocks = shuffle_partitions(rows.sparkSession)
+    return materialize(rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id()))
 
 
-def _as_sorted_constant(rows: DataFrame) -> Column:
-    """A bounded number of rows as a constant array. As one JSON text they cost one literal, not one per value."""
-    text = rows.select(F.to_json(F.collect_list(F.struct("*")), JSON_OPTIONS)).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(rows.schema), JSON_OPTIONS))
+def _without_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop the rows that tie with the one before. This shares its sort with the timeline's other windows."""
+    place = F.struct(*order)
+    ties = F.equal_null(F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)), place)
+    return rows.withColumn("_ties", ties).where("NOT _ties").drop("_ties")

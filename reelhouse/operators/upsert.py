@@ -1,8 +1,8 @@
 """Upserts on `video_id` into the staging and core tables.
 
 Incoming records are first reduced to one row per video, with a partial aggregate before the shuffle. The join
-with the stored table is then one to one and cannot be skewed. Every upsert returns the whole table, with an
-`action` for each row.
+with the stored table is then one to one and cannot be skewed. The scheduled upserts touch most rows and return the
+whole table, with an `action` for each row.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ _RAW_VALUES = RAW_FIELDS[1:]
 _KEY = "struct(video_id) AS video_key"
 
 
-def _merge(stored: DataFrame, changes: DataFrame, values: dict[str, str], matched: str = "updated") -> DataFrame:
+def _merge(stored: DataFrame, changes: DataFrame, values: dict[str, str]) -> DataFrame:
     """Full outer join of `old` and `new` rows; `values` gives each column's SQL for the rows with a change."""
     joined = stored.selectExpr("*", _KEY).alias("old").join(
         changes.alias("new"), F.expr("old.video_key = new.video_key"), "full"
@@ -30,8 +30,8 @@ def _merge(stored: DataFrame, changes: DataFrame, values: dict[str, str], matche
     return joined.selectExpr(
         "coalesce(old.video_id, new.video_key.video_id) AS video_id",
         *[f"if(new.video_key IS NULL, old.{name}, {value}) AS {name}" for name, value in values.items()],
-        f"""CASE WHEN new.video_key IS NULL THEN 'kept' WHEN old.video_key IS NULL THEN 'inserted'
-                 ELSE '{matched}' END AS action""",
+        """CASE WHEN new.video_key IS NULL THEN 'kept' WHEN old.video_key IS NULL THEN 'inserted'
+                ELSE 'updated' END AS action""",
     )
 
 
@@ -91,15 +91,20 @@ def upsert_core(core: DataFrame, videos: DataFrame) -> DataFrame:
     return _merge(core, videos.selectExpr("*", _KEY), values)
 
 
-def replace_core(core: DataFrame, entries: DataFrame) -> DataFrame:
-    """Replace whole core rows by each video's last entry in service results. What the service lacks turns null."""
+def replacement_rows(core: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whole core rows from each video's last entry in service results. What the service lacks turns null.
+
+    Only these rows are returned. Of core, just the ids are read, to tell `replaced` rows from `inserted` ones.
+    """
     last = latest(entries.selectExpr("*", _KEY), ["video_key"], [*SAVE_ORDER, "list_pos"])
+    matched = last.join(core.selectExpr(_KEY, "'replaced' AS action"), "video_key", "left")
     values = {
-        **dict.fromkeys(CORE_COLUMNS[1:], "NULL"),
-        **_taken([*SERVICE_FIELDS[1:], "channel_handle"]),
-        **dict.fromkeys(["created_at", "updated_at"], "new.saved_at"),
+        **{name: f"CAST(NULL AS {kind})" for name, kind in core.dtypes},
+        **{name: name for name in (*SERVICE_FIELDS, "channel_handle")},
+        **dict.fromkeys(["created_at", "updated_at"], "saved_at"),
+        "action": "coalesce(action, 'inserted')",
     }
-    return _merge(core, last, values, matched="replaced")
+    return matched.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
 
 
 def _taken(names: Sequence[str]) -> dict[str, str]:

@@ -18,8 +18,8 @@ from reelhouse import __version__
 from reelhouse.functions import names
 from reelhouse.functions.timestamps import instant
 from reelhouse.operators import archive
-from reelhouse.operators.keyed import latest, only_keys, stack, without_keys
-from reelhouse.operators.results import distinct_results, videos_count
+from reelhouse.operators.keyed import latest, once, only_keys, replace_keys, stack, without_keys
+from reelhouse.operators.results import SHEET_KEY, as_sheets, distinct_results, first_sheets
 from reelhouse.schemas import SAVE_ORDER
 from reelhouse.session import in_parallel, materialize, small_frame
 from reelhouse.sources.tables import DailyTable, KeyedTable, Table
@@ -66,39 +66,50 @@ class Archive:
         return self.warehouse.daily("archive/daily_extractions", "day", file_format="json", sort_by=["channel"])
 
     def save(self, results: DataFrame) -> None:
-        """Archive the results that aren't archived yet.
+        """Archive the results that aren't archived yet."""
+        self.save_sheets(as_sheets(distinct_results(results)))
+
+    def save_sheets(self, sheets: DataFrame) -> None:
+        """Like `save`, for distinct results that are cut into sheets.
 
         The areas are written side by side, and the index is published last. After a failure the same results count
-        as new again, and every area is written in a way that bears repeating.
+        as new again, and every area is written in a way that is safe to repeat.
         """
         index = self.index
-        unseen = without_keys(results, index.read(), ["result_id"]) if index.parts else results
-        described = materialize(archive.describe(distinct_results(unseen)))
-        entries = archive.index_entries(described)
+        unseen = without_keys(sheets, index.read(), ["result_id"]) if index.parts else sheets
+        described = materialize(archive.describe(unseen))
+        documents, entries = _as_documents(described), archive.index_entries(described)
+        all_entries = index.read().unionByName(entries) if index.parts else entries
         writers = {
-            "channels": partial(self._write_channel_files, _as_documents(described)),
-            "daily_extractions": partial(self._write_daily_files, _as_documents(described)),
-            "metadata": partial(self._write_manifests, entries, index),
+            "channels": partial(self._write_channel_files, documents),
+            "daily_extractions": partial(self._write_daily_files, documents, entries, all_entries),
+            "metadata": partial(self._write_manifests, entries, all_entries),
             "logs": partial(self._write_log, entries),
         }
-        draft, *_ = in_parallel(self.warehouse.spark, partial(index.draft, entries), *[writers[area] for area in self.areas])
-        index.publish(draft)
+        steps = [partial(index.draft, entries), *[writers[area] for area in self.areas]]
+        index.publish(in_parallel(self.warehouse.spark, *steps)[0])
 
     def _write_channel_files(self, documents: DataFrame) -> None:
-        """Only ever appends: a later document hides earlier ones of its path when they are read."""
-        bucket = F.crc32("channel") % self.channel_buckets
+        """Only ever appends. The index tells readers which result a path holds."""
+        bucket = F.pmod(F.crc32("channel"), F.lit(self.channel_buckets))
         placed = documents.withColumn("path", names.channel_path("channel", "file_name"))
         table = self._channels
         table.publish(table.draft(placed, bucket, sort_by=["channel"], gather=True))
 
-    def _write_daily_files(self, documents: DataFrame) -> None:
-        placed = documents.withColumn("path", names.daily_path("channel", "day"))
-        self._daily.merge(placed, partial(latest, keys=archive.DAILY_FILE, order=SAVE_ORDER))
-
-    def _write_manifests(self, entries: DataFrame, index: Table) -> None:
-        if index.parts:
-            entries = only_keys(index.read(), entries.select("channel").distinct(), ["channel"]).unionByName(entries)
-        self.manifests.patch(archive.manifests(entries))
+    def _write_daily_files(self, documents: DataFrame, entries: DataFrame, all_entries: DataFrame) -> None:
+        """The winners are picked from narrow index rows, so that no losing document is written."""
+        table = self._daily
+        if days := table.stored_days_of(entries):
+            entries = entries.unionByName(all_entries.where(F.col("day").isin(*map(date.fromisoformat, days))))
+        winners = only_keys(documents, latest(entries, archive.DAILY_FILE, SAVE_ORDER), ["result_id"])
+        placed = winners.withColumn("path", names.daily_path("channel", "day"))
+        table.replace_days(replace_keys(table.read_parts(days), placed, archive.DAILY_FILE) if days else placed)
+
+    def _write_manifests(self, entries: DataFrame, all_entries: DataFrame) -> None:
+        table = self.manifests
+        if table.parts:
+            entries = only_keys(all_entries, entries.select("channel").distinct(), ["channel"])
+        table.patch(archive.manifests(entries))
 
     def _write_log(self, entries: DataFrame) -> None:
         table = self.log
@@ -108,26 +119,43 @@ class Archive:
         else:
             table.append(archive.log_entries(entries))
 
+    def _index_of(self, handle: str) -> DataFrame:
+        return self.index.read().where(F.col("channel") == handle.lower())
+
     def channel_files(self, handle: str | None = None) -> DataFrame:
-        """The documents in the folder of one channel, or of all."""
-        table = self._channels
+        """The documents in the folder of one channel, or of all, with one row per sheet."""
         if handle is None:
-            return archive.channel_files(table.read())
-        bucket = zlib.crc32(handle.lower().encode()) % self.channel_buckets
-        return archive.channel_files(table.read_parts([str(bucket)]).where(F.col("channel") == handle.lower()))
+            documents, index = self._channels.read(), self.index.read()
+        else:
+            bucket = zlib.crc32(handle.lower().encode()) % self.channel_buckets
+            documents, index = self._channels.read_parts([str(bucket)]), self._index_of(handle)
+        return once(only_keys(documents, archive.channel_files(index), ["result_id"]), SHEET_KEY)
+
+    def channel_listing(self, handle: str) -> DataFrame:
+        """One channel's files, ranked from the newest, without opening any of them."""
+        return archive.channel_listing(self._index_of(handle))
+
+    def manifest(self, handle: str) -> DataFrame:
+        """One channel's manifest; no row if the channel has never been archived."""
+        return self.manifests.read().where(F.col("channel") == handle.lower())
 
     def daily_files(self, day: date | None = None) -> DataFrame:
-        """Each channel's last document of one day, or of every day."""
+        """Each channel's last document of one day, or of every day, with one row per sheet."""
         return self._daily.read() if day is None else self._daily.read_days(day)
 
+    def daily_listing(self, day: date | None = None) -> DataFrame:
+        """The daily files of one day, or of every day, ranked from the newest."""
+        index = self.index.read() if day is None else self.index.read().where(F.col("day") == day)
+        return archive.daily_listing(first_sheets(self.daily_files(day)), index)
+
     def inventory(self) -> DataFrame:
         """One row per path: how often and by which result it was written, and the `entries` it is found to hold."""
+        channel_files = archive.channel_files(first_sheets(self._channels.read()))
+        remembered = F.array_size("extraction_history").cast("bigint")
         held = stack(
-            self.channel_files().select("path", videos_count().alias("entries")),
-            self.daily_files().select("path", videos_count().alias("entries")),
-            self.manifests.read().select(
-                names.manifest_path("channel").alias("path"), F.expr("bigint(array_size(extraction_history)) AS entries")
-            ),
+            channel_files.selectExpr("path", "videos_count AS entries"),
+            first_sheets(self.daily_files()).selectExpr("path", "videos_count AS entries"),
+            self.manifests.read().select(names.manifest_path("channel").alias("path"), remembered.alias("entries")),
             self.log.read().groupBy(names.log_path("log_day").alias("path")).agg(F.count("*").alias("entries")),
         )
         return archive.writes_by_path(self.index.read()).join(held, "path")
@@ -149,7 +177,8 @@ class Archive:
             table.publish(None, drop=expired)
         log.info("dropped %d daily logs: %s", len(expired), ", ".join(expired))
         left = table.read().groupBy("log_day").agg(F.count("*").alias("entries_left"))
-        return small_frame(self.warehouse.spark, days, logs.schema).join(left, "log_day", "left").fillna(0, ["entries_left"])
+        before = small_frame(self.warehouse.spark, days, logs.schema)
+        return before.join(left, "log_day", "left").fillna(0, ["entries_left"])
 
 
 def _as_documents(described: DataFrame) -> DataFrame:
@@ -162,4 +191,4 @@ def _as_documents(described: DataFrame) -> DataFrame:
         "encoding": "utf-8",
     }
     metadata = F.struct("saved_at", *[F.lit(value).alias(name) for name, value in about.items()])
-    return described.drop("slug", "used_fallback").withColumn("metadata", metadata)
+    return described.drop("slug", "used_fallback", "readable").withColumn("metadata", metadata)

@@ -26,7 +26,9 @@ def last_finished_day(table: Table) -> date:
     return date.fromisoformat(table.notes.get(_NOTE, date.min.isoformat()))
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame, first_day: date = date.min, last_day: date = date.max) -> list[date]:
+def backfill(
+    warehouse: Warehouse, feed: DataFrame, first_day: date = date.min, last_day: date = date.max
+) -> list[date]:
     """Leave the stored tables as one load and one refresh for each day on which records landed would have.
 
     Each table is written once, however many days there are, and notes the last day it has got. Staging, from which
@@ -60,4 +62,4 @@ def _catch_up_history(history: HistoryTable, states: DataFrame, through: date) -
     done = last_finished_day(history)
     if done < through:
         observed = daily_states.observations(states.where(F.expr(f"day > DATE'{done}'")))
-        publish_versions(history, lambda stored, load: apply_observations(stored, observed, load), {_NOTE: through.isoformat()})
+        publish_versions(history, apply_observations, observed, {_NOTE: through.isoformat()})

@@ -64,7 +64,8 @@ def gated_load(
         "total_core_records": load.counts["total"] if load else warehouse.core.read().count(),
         "alert": load is None,
     }
-    return warehouse.record("gated_load_reports", run_time, small_frame(warehouse.spark, [report], _REPORT_SCHEMA), run_id)
+    report_row = small_frame(warehouse.spark, [report], _REPORT_SCHEMA)
+    return warehouse.record("gated_load_reports", run_time, report_row, run_id)
 
 
 def gated_load_by_channel(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -74,20 +75,7 @@ def gated_load_by_channel(warehouse: Warehouse, run_time: datetime) -> DataFrame
     """
     channel = ["channel_handle"]
     staging = warehouse.staging.read()
-    verdicts = materialize(
-        staging.groupBy(channel)
-        .agg(
-            F.count("*").alias("total_records"),
-            F.count_if(checks.fails_validation()).alias("bad_rows"),
-            F.bool_and(counts_readable()).alias("readable"),
-        )
-        .selectExpr(
-            *channel,
-            "CASE WHEN bad_rows > 0 THEN 'VALIDATION_FAILED' WHEN readable THEN 'SUCCESS' ELSE 'SAVE_FAILED' END AS status",
-            "total_records",
-            "bad_rows",
-        )
-    )
+    verdicts = materialize(checks.channel_verdicts(staging))
     failed = verdicts.where("status <> 'SUCCESS'")
     alerts = failed.selectExpr(
         "if(bad_rows > 0, 'validate', 'save_core') AS stage", "channel_handle AS subject", "status AS detail"

@@ -54,10 +54,11 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.history
     stored = table.read()
+    undated = stored.where(f"NOT ({history_reads.DATED})")
     draft, _ = in_parallel(
         warehouse.spark,
         lambda: table.draft_versions(history_reads.repair(stored)),
-        lambda: warehouse.table("undated_versions").append_new(stored.where(f"NOT ({history_reads.DATED})"), ["version_id"]),
+        lambda: warehouse.table("undated_versions").append_new(undated, ["version_id"]),
     )
     repaired = table.read_draft(draft)
     verify_one_open_version(repaired)

@@ -24,11 +24,17 @@ _LOADED_NOTE = "landing_version"
 def envelope_table(warehouse: Warehouse, name: str = LANDING) -> DailyTable:
     """UTF-8 JSON envelopes, one per line, in a folder per day and ordered by channel and time within each file."""
     return warehouse.daily(
-        name, "extracted_at", schema=envelopes.ENVELOPE_SCHEMA, file_format="json", sort_by=["channel_handle", "extracted_at"]
+        name,
+        "extracted_at",
+        schema=envelopes.ENVELOPE_SCHEMA,
+        file_format="json",
+        sort_by=["channel_handle", "extracted_at"],
     )
 
 
-def find_envelopes(warehouse: Warehouse, channel: str, day: date, last_day: date | None = None, name: str = LANDING) -> DataFrame:
+def find_envelopes(
+    warehouse: Warehouse, channel: str, day: date, last_day: date | None = None, name: str = LANDING
+) -> DataFrame:
     """A channel's envelopes of one day or a range of days. Only the files of those days are read."""
     return envelope_table(warehouse, name).read_days(day, last_day).where(F.col("channel_handle") == channel)
 

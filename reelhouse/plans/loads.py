@@ -19,11 +19,13 @@ from reelhouse.operators import history, upsert
 from reelhouse.operators.standardize import rejected
 from reelhouse.session import cached, in_parallel
 from reelhouse.sources import snapshot_files
-from reelhouse.sources.tables import Draft, Notes, Table
+from reelhouse.sources.tables import MAIN, PATCHES, Draft, Notes, Table
 from reelhouse.sources.warehouse import HistoryTable, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LAST_ID_NOTE = "last_version_id"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -55,21 +57,21 @@ class Load:
         return self.counts["inserted"] + self.counts.get("updated", 0)
 
 
-def draft_upsert(table: Table, merged: DataFrame) -> tuple[Draft, Load]:
-    """Write an upserted table without publishing it, and verify that it has one row per `video_id`."""
-    draft = table.draft(merged)
+def draft_upsert(table: Table, merged: DataFrame, part: str = MAIN) -> tuple[Draft, Load]:
+    """Write upserted rows without publishing them, and verify that there is one per `video_id`."""
+    draft = table.draft(merged, part)
     written = table.read_draft(draft)
-    counts = written.groupBy("video_id").agg(
+    per_video = written.groupBy("video_id").agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(action = 'inserted') AS inserted"),
         F.expr("count_if(action IN ('updated', 'replaced')) AS updated"),
-    ).selectExpr(
-        "count(*) AS total", "zeroifnull(sum(inserted)) AS inserted", "zeroifnull(sum(updated)) AS updated",
-        "count_if(n > 1) AS repeated",
-    ).first().asDict()
-    if repeated := counts.pop("repeated"):
+    )
+    total, inserted, updated, repeated = per_video.selectExpr(
+        "count(*)", "zeroifnull(sum(inserted))", "zeroifnull(sum(updated))", "count_if(n > 1)"
+    ).first()
+    if repeated:
         raise IntegrityError(f"{repeated} video ids would have more than one row in {table.path}")
-    return draft, Load(counts, written)
+    return draft, Load({"total": total, "inserted": inserted, "updated": updated}, written)
 
 
 def publish_upsert(table: Table, merged: DataFrame, notes: Notes | None = None, run: Run | None = None) -> Load:
@@ -91,7 +93,10 @@ def load_feed(warehouse: Warehouse, feed: DataFrame) -> Load:
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, run: Run | None = None, strict: bool = False) -> Load:
-    """Merge snapshot files into staging. Malformed ones are named in `malformed_files` or, if `strict`, fail the load."""
+    """Merge snapshot files into staging.
+
+    Malformed files are named in `malformed_files` or, if `strict`, fail the load.
+    """
     staging = warehouse.staging
     if run and (counts := run.counts_in(staging)):
         return Load(counts)
@@ -117,7 +122,9 @@ def set_malformed_aside(warehouse: Warehouse, documents: DataFrame) -> None:
     warehouse.table("malformed_files").append_new(malformed, malformed.columns)
 
 
-def set_rejected_aside(warehouse: Warehouse, staging: DataFrame, run_time: datetime, run: Run | None = None) -> DataFrame:
+def set_rejected_aside(
+    warehouse: Warehouse, staging: DataFrame, run_time: datetime, run: Run | None = None
+) -> DataFrame:
     """Keep the staging rows with an unreadable count in `rejected_rows`, and return them."""
     return warehouse.record("rejected_rows", run_time, rejected(staging), run and run.run_id)
 
@@ -136,18 +143,43 @@ def load_history(warehouse: Warehouse, videos: DataFrame, run_time: datetime, ru
     if run and (counts := run.counts_in(table)):
         return Load(counts)
     observed = videos.withColumn("valid_from", instant(run_time))
-    return publish_versions(table, lambda stored, load: history.apply_observations(stored, observed, load), run=run)
+    return publish_versions(table, history.apply_observations, observed, run=run)
 
 
 def publish_versions(
-    table: HistoryTable, apply: Callable[[DataFrame, int], DataFrame], notes: Notes | None = None, run: Run | None = None
+    table: HistoryTable,
+    apply: Callable[[DataFrame, DataFrame, int], DataFrame],
+    incoming: DataFrame,
+    notes: Notes | None = None,
+    run: Run | None = None,
+    as_patch: bool = False,
 ) -> Load:
-    """Replace the history's open versions by `apply(open versions, number of this load)`."""
+    """Replace open versions by `apply(open versions, incoming, number of this load)`, in one commit.
+
+    A load of most videos rewrites all open versions. `as_patch` is for one of few videos, and writes only theirs.
+    """
     number = table.next_load
-    draft = table.draft_load(apply(table.read_open(), number))
-    counts = table.read_draft(draft).selectExpr(
-        f"count_if(opened_by_load = {number}) AS inserted", f"count_if(closed_by_load = {number}) AS closed"
-    ).first().asDict()
-    table.publish_load(draft, run.note(counts) if run else notes)
-    log.info("%s: %d versions inserted, %d closed", table.path, counts["inserted"], counts["closed"])
+    stored = table.read_keys_of(incoming) if as_patch else table.read_open()
+    versions, last_id = in_parallel(
+        table.spark, lambda: apply(stored, incoming, number), lambda: _last_version_id(table)
+    )
+    version_id = F.coalesce("version_id", last_id + 1 + F.monotonically_increasing_id())
+    draft = table.draft_versions(versions.withColumn("version_id", version_id), PATCHES if as_patch else MAIN)
+    inserted, closed, greatest_id = table.read_draft(draft).selectExpr(
+        f"count_if(opened_by_load = {number})", f"count_if(closed_by_load = {number})", "zeroifnull(max(version_id))"
+    ).first()
+    counts = {"inserted": inserted, "closed": closed}
+    notes = {**(run.note(counts) if run else notes or {}), _LAST_ID_NOTE: max(last_id, greatest_id)}
+    if as_patch:
+        table.publish_patch(draft, notes)
+    else:
+        table.publish(draft, drop=[MAIN, PATCHES], notes=notes)
+    log.info("%s: %d versions inserted, %d closed", table.path, inserted, closed)
     return Load(counts, history.with_load_actions(table.read(), number))
+
+
+def _last_version_id(table: HistoryTable) -> int:
+    """Every load notes the greatest id, so only the first has to look through the table for it."""
+    if _LAST_ID_NOTE in table.notes:
+        return table.notes[_LAST_ID_NOTE]
+    return table.read().select(F.zeroifnull(F.max("version_id"))).first()[0]

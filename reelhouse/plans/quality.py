@@ -38,7 +38,8 @@ def quality_report(warehouse: Warehouse, rule_table: DataFrame, run_time: dateti
         "consistency": lambda: _findings(checks.consistency(warehouse.core.read())),
         "rules": lambda: _rule_findings(warehouse, rule_table.where("suite = 'standard'")),
     }
-    findings = dict(zip(suites, in_parallel(warehouse.spark, *[partial(_contained, *suite) for suite in suites.items()])))
+    steps = [partial(_contained, name, suite) for name, suite in suites.items()]
+    findings = dict(zip(suites, in_parallel(warehouse.spark, *steps)))
     statuses = {suite: combined_status(status for *_, status in found) for suite, found in findings.items()}
     failed = [suite for suite, status in statuses.items() if status == "FAILED"]
     report = [

@@ -54,7 +54,9 @@ def refresh(warehouse: Warehouse, run_time: datetime, run_id: str | None = None)
 
 def refresh_outcomes(staging: DataFrame, done: Refresh) -> DataFrame:
     """Per staging row: what an uninterrupted refresh did with it, and its video's state in the written tables."""
-    core = done.core.rows.select("video_id", "action", "title", "content_type", "view_count", "created_at", "updated_at")
+    core = done.core.rows.select(
+        "video_id", "action", "title", "content_type", "view_count", "created_at", "updated_at"
+    )
     versions = done.history.rows.groupBy("video_id").agg(
         F.expr("count(*) AS versions"),
         F.expr("count_if(valid_to IS NULL) AS open_versions"),

@@ -1,7 +1,9 @@
-"""The on-demand writer: requests and their results, into the archive and the raw, core and history tables."""
+"""The on-demand writer: requests and their results, into the archive and the raw, core and history tables.
+
+Its batches are small and frequent compared with the tables, so it writes only the rows of the videos it has seen.
+"""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 from reelhouse.errors import JOB_ERRORS
 from reelhouse.functions.names import extraction_key
 from reelhouse.operators import fetch, history, results, upsert
+from reelhouse.operators.envelopes import RECORDS_PER_SHEET
+from reelhouse.operators.keyed import replace_keys
 from reelhouse.plans.archive import Archive
-from reelhouse.plans.loads import Load, publish_upsert, publish_versions
+from reelhouse.plans.loads import Load, draft_upsert, publish_versions
 from reelhouse.session import in_parallel, materialize
-from reelhouse.sources.tables import Notes, Table
+from reelhouse.sources.tables import PATCHES, Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,26 +30,30 @@ def raw_extractions(warehouse: Warehouse) -> Table:
     return warehouse.table("raw_extractions")
 
 
-def append_raw(warehouse: Warehouse, distinct: DataFrame) -> None:
-    """Append the distinct results that the raw table doesn't have yet."""
-    raw_extractions(warehouse).append_new(results.raw_rows(distinct), ["result_id"])
+def append_raw(warehouse: Warehouse, sheets: DataFrame) -> None:
+    """Append the results that the raw table doesn't have yet."""
+    raw_extractions(warehouse).append_new(results.raw_rows(sheets), ["result_id"])
 
 
-def set_skipped_aside(warehouse: Warehouse, distinct: DataFrame) -> None:
+def set_skipped_aside(warehouse: Warehouse, sheets: DataFrame) -> None:
     """Keep the results with an unreadable count in `skipped_results`."""
-    warehouse.table("skipped_results").append_new(distinct.where(~results.all_readable()), ["result_id"])
+    skipped = sheets.where("NOT readable").drop("readable", "statistics")
+    warehouse.table("skipped_results").append_new(skipped, ["result_id"])
 
 
-def replace_in_core(warehouse: Warehouse, distinct: DataFrame, notes: Notes | None = None) -> Load:
-    """Let the videos of the readable results replace their core rows."""
+def replace_in_core(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> Load:
+    """Let each video's last entry replace its core row."""
     core = warehouse.core
-    return publish_upsert(core, upsert.replace_core(core.read(), results.entries(distinct)), notes)
+    stored = core.read()
+    draft, load = draft_upsert(core, upsert.replacement_rows(stored, entries), PATCHES)
+    core.publish_patch(draft, notes)
+    log.info("%s: %d rows inserted or replaced", core.path, load.upserted)
+    return Load(load.counts, replace_keys(stored.withColumn("action", F.lit("kept")), load.rows, ["video_id"]))
 
 
-def version_in_history(warehouse: Warehouse, distinct: DataFrame, notes: Notes | None = None) -> Load:
-    """Version the videos of the readable results in the history."""
-    entries = results.entries(distinct)
-    return publish_versions(warehouse.history, lambda stored, load: history.apply_results(stored, entries, load), notes)
+def version_in_history(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> Load:
+    """Version the entries in the history."""
+    return publish_versions(warehouse.history, history.apply_results, entries, notes, as_patch=True)
 
 
 def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -55,63 +63,78 @@ def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     The raw table takes each result once, and core and history note how far they have followed it. So a result is
     applied exactly once, even if batches overlap or a run stops between the tables.
     """
-    distinct = results.distinct_results(batch)
-    in_parallel(warehouse.spark, partial(append_raw, warehouse, distinct), partial(set_skipped_aside, warehouse, distinct))
-    raw = raw_extractions(warehouse)
+    return _store(warehouse, results.as_sheets(results.distinct_results(batch)))
 
-    def follow(write: Callable[..., Load], table: Table) -> Load:
-        waiting = results.from_raw_rows(raw.read_since(table.notes.get(_FOLLOWED_NOTE, 0)))
-        return write(warehouse, waiting, {_FOLLOWED_NOTE: raw.version})
 
-    in_parallel(
-        warehouse.spark,
-        partial(follow, replace_in_core, warehouse.core),
-        partial(follow, version_in_history, warehouse.history),
-    )
-    inserted = warehouse.history.read().where("result_id IS NOT NULL").groupBy("result_id").count()
-    status = F.when(results.videos_count() == 0, "EMPTY").when(results.all_readable(), "STORED").otherwise("REJECTED")
-    outcomes = distinct.select(
+def _store(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
+    in_parallel(warehouse.spark, partial(append_raw, warehouse, sheets), partial(set_skipped_aside, warehouse, sheets))
+    _follow_raw_table(warehouse)
+    outcomes = results.first_sheets(sheets).select(
         "result_id",
         extraction_key("channel_handle", "saved_at").alias("extraction_key"),
-        status.alias("status"),
-        results.videos_count().alias("total_videos"),
+        F.expr("CASE WHEN videos_count = 0 THEN 'EMPTY' WHEN readable THEN 'STORED' ELSE 'REJECTED' END AS status"),
+        F.col("videos_count").alias("total_videos"),
     )
+    inserted = warehouse.history.read().where("result_id IS NOT NULL").groupBy("result_id").count()
     return outcomes.join(inserted, "result_id", "left").selectExpr(
-        *outcomes.columns, "if(status = 'STORED', total_videos, 0) AS upserted_count", "zeroifnull(count) AS inserted_count"
+        *outcomes.columns,
+        "if(status = 'STORED', total_videos, 0) AS upserted_count",
+        "zeroifnull(count) AS inserted_count",
+    )
+
+
+def _follow_raw_table(warehouse: Warehouse) -> None:
+    """Give core and history the raw rows they haven't had. Unless a run has stopped, these are the same for both."""
+    raw = raw_extractions(warehouse)
+    in_core, in_history = (table.notes.get(_FOLLOWED_NOTE, 0) for table in (warehouse.core, warehouse.history))
+    entries_since = {
+        version: materialize(results.entries(results.from_raw_rows(raw.read_since(version))))
+        for version in {in_core, in_history}
+    }
+    notes = {_FOLLOWED_NOTE: raw.version}
+    in_parallel(
+        warehouse.spark,
+        partial(replace_in_core, warehouse, entries_since[in_core], notes),
+        partial(version_in_history, warehouse, entries_since[in_history], notes),
     )
 
 
 def serve_requests(
-    warehouse: Warehouse, requests: DataFrame, pages: DataFrame, details: DataFrame, calls: DataFrame
+    warehouse: Warehouse,
+    requests: DataFrame,
+    pages: DataFrame,
+    details: DataFrame,
+    calls: DataFrame,
+    sheet_size: int = RECORDS_PER_SHEET,
 ) -> DataFrame:
     """Answer a batch of service requests, then archive and store the successful ones as their options ask.
 
     Refused and failed requests write nothing. If the archive fails, the tables are still written, and no request is
     reported as `archived`. Returns each request's status and counters.
     """
-    answers = materialize(fetch.service_answers(requests, pages, details, calls))
+    answers = fetch.service_answers(requests, pages, details, calls, sheet_size)
 
     def succeeded(option: str) -> DataFrame:
         return answers.where(f"http_status = 200 AND {option}").drop("http_status", "save_to_file", "save_to_store")
 
     archived, stored = in_parallel(
         warehouse.spark,
-        partial(_succeeds, partial(Archive(warehouse).save, succeeded("save_to_file"))),
-        partial(store_results, warehouse, succeeded("save_to_store")),
+        partial(_try_to_archive, warehouse, succeeded("save_to_file")),
+        partial(_store, warehouse, succeeded("save_to_store")),
     )
-    return answers.join(stored, "result_id", "left").selectExpr(
+    return results.first_sheets(answers).join(stored, "result_id", "left").selectExpr(
         "result_id AS request_id",
         "http_status",
-        "bigint(array_size(videos)) AS videos_retrieved",
+        "videos_count AS videos_retrieved",
         f"http_status = 200 AND save_to_file AND {archived} AS archived",
         "zeroifnull(upserted_count) AS core_upserts",
         "zeroifnull(inserted_count) AS history_inserts",
     )
 
 
-def _succeeds(archiving: Callable[[], None]) -> bool:
+def _try_to_archive(warehouse: Warehouse, sheets: DataFrame) -> bool:
     try:
-        archiving()
+        Archive(warehouse).save_sheets(sheets)
     except JOB_ERRORS:
         log.exception("the results could not be archived")
         return False

@@ -41,9 +41,10 @@ def transform_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     processed = warehouse.table("processed_files", file_format="json")
     unprocessed = warehouse.table("unprocessed_files")
     with cached(landing.standardize_documents(snapshot_files.parse_documents(files))) as documents:
+        failures = documents.where("status <> 'OK'").drop("total_videos", "videos")
         in_parallel(
             warehouse.spark,
             lambda: processed.append_new(documents.where("status = 'OK'"), ["file_name"]),
-            lambda: unprocessed.append_new(documents.where("status <> 'OK'").drop("total_videos", "videos"), ["file_name"]),
+            lambda: unprocessed.append_new(failures, ["file_name"]),
         )
     return stack(processed.read(), unprocessed.read().where("status = 'FAILED'"))

@@ -22,7 +22,9 @@ PERIOD_END = datetime(2025, 4, 12)
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries: the public functions of this package's modules."""
-    topics = [f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")]
+    topics = [
+        f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")
+    ]
     return {
         name: query
         for topic in topics

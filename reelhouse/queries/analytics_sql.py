@@ -10,7 +10,8 @@ _DAILY_READINGS = f"""(
 
 CONTENT_TYPE_SUMMARY = f"""
 WITH latest AS (
-    SELECT * FROM {standardized(RECORDS)} WHERE video_id <> '' QUALIFY row_number() OVER (PARTITION BY video_id {_LATEST_FIRST}) = 1
+    SELECT * FROM {standardized(RECORDS)} WHERE video_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY video_id {_LATEST_FIRST}) = 1
 ), totals AS (
     SELECT channel_handle, content_type, count(*) AS videos, TRY_CAST(sum(duration_seconds) AS BIGINT) AS total_seconds,
            TRY_CAST(sum(view_count) AS BIGINT) AS total_views, TRY_CAST(sum(like_count) AS BIGINT) AS total_likes,
@@ -23,12 +24,14 @@ FROM totals"""
 
 RECENT_CHANNEL_VIDEOS = """
 SELECT channel_handle,
-       CAST(row_number() OVER (PARTITION BY channel_handle ORDER BY created_at DESC, video_id NULLS LAST) AS INT) AS recency_rank,
+       CAST(row_number() OVER (PARTITION BY channel_handle ORDER BY created_at DESC, video_id NULLS LAST) AS INT)
+           AS recency_rank,
        video_id, title, published_at, view_count, created_at
 FROM core_videos WHERE channel_handle IS NOT NULL QUALIFY recency_rank <= 10"""
 
 TAG_STATISTICS = """
-SELECT tag, count(*) AS videos, count(DISTINCT channel_handle) AS channels, TRY_CAST(sum(views) AS BIGINT) AS total_views,
+SELECT tag, count(*) AS videos, count(DISTINCT channel_handle) AS channels,
+       TRY_CAST(sum(views) AS BIGINT) AS total_views,
        first(video_id ORDER BY views DESC, video_id NULLS LAST) AS top_video_id
 FROM (SELECT DISTINCT video_id, channel_handle, coalesce(view_count, 0) AS views, lower(trim(unnest(tags), ' ')) AS tag
       FROM core_videos)
@@ -37,13 +40,15 @@ WHERE tag <> '' GROUP BY tag"""
 COUNTER_ANOMALIES = f"""
 SELECT extraction_id, list_pos, video_id, views,
        lag(views) OVER (PARTITION BY video_id ORDER BY extracted_at, extraction_id, list_pos) AS previous_views,
-       (views < previous_views) IS TRUE AS views_fell, ({digits_of("like_count")} > views) IS TRUE AS likes_exceed_views,
+       (views < previous_views) IS TRUE AS views_fell,
+       ({digits_of("like_count")} > views) IS TRUE AS likes_exceed_views,
        ({digits_of("comment_count")} > views) IS TRUE AS comments_exceed_views
 FROM {_READINGS} QUALIFY views_fell OR likes_exceed_views OR comments_exceed_views"""
 
 EXTRACTION_DIFF = f"""
 WITH numbered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY channel_handle ORDER BY extracted_at, extraction_id) AS step FROM {RECORDS}
+    SELECT *, dense_rank() OVER (PARTITION BY channel_handle ORDER BY extracted_at, extraction_id) AS step
+    FROM {RECORDS}
 ), extractions AS (
     SELECT DISTINCT extraction_id, channel_handle, extracted_at, step FROM numbered
 ), videos AS (
@@ -64,17 +69,20 @@ GROUP BY ALL"""
 VIDEO_DAILY_GROWTH = f"""
 SELECT *, views_gained / days_since AS views_per_day,
        CAST(coalesce(sum(views_gained) OVER (
-           PARTITION BY video_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS gained_7d
+           PARTITION BY video_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW), 0) AS BIGINT)
+           AS gained_7d
 FROM (SELECT video_id, day, channel_handle, views, CAST(day - lag(day) OVER by_day AS INT) AS days_since,
              views - lag(views) OVER by_day AS views_gained
       FROM {_DAILY_READINGS} WINDOW by_day AS (PARTITION BY video_id ORDER BY day))"""
 
 TRENDING_VIDEOS = f"""
 WITH readings AS {_DAILY_READINGS}, gains AS (
-    SELECT t.day, coalesce(t.category_id, '') AS category_id, t.video_id, t.channel_handle, t.title, t.views - y.views AS views_gained
+    SELECT t.day, coalesce(t.category_id, '') AS category_id, t.video_id, t.channel_handle, t.title,
+           t.views - y.views AS views_gained
     FROM readings t JOIN readings y ON y.video_id = t.video_id AND y.day = t.day - 1 AND t.views > y.views
 )
 SELECT day, category_id,
-       CAST(row_number() OVER (PARTITION BY day, category_id ORDER BY views_gained DESC, video_id) AS INT) AS trend_rank,
+       CAST(row_number() OVER (PARTITION BY day, category_id ORDER BY views_gained DESC, video_id) AS INT)
+           AS trend_rank,
        video_id, channel_handle, title, views_gained
 FROM gains QUALIFY trend_rank <= 10"""

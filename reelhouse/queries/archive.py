@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import archive
-from reelhouse.operators.timeline import has_hot_key
+from reelhouse.operators.skew import HotKeys, find_hot_keys
 from reelhouse.plans.archive import AREAS, LOG_DAYS_TO_KEEP, Archive
 from reelhouse.sources.inputs import read_input
 from reelhouse.sources.warehouse import Warehouse
@@ -21,8 +21,8 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.build_index(_results(spark, data_dir))
 
 
-def _has_hot_channel(spark: SparkSession, data_dir: str) -> bool:
-    return has_hot_key(_results(spark, data_dir).select(F.lower("channel_handle").alias("channel")), ["channel"])
+def _hot_channels(spark: SparkSession, data_dir: str) -> HotKeys:
+    return find_hot_keys(_results(spark, data_dir).select(F.lower("channel_handle").alias("channel")), ["channel"])
 
 
 def _archived(spark: SparkSession, data_dir: str, areas: Sequence[str] = AREAS) -> Archive:
@@ -43,7 +43,7 @@ def archive_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's archived files, newest first, with the headline values of its manifest."""
-    return archive.channel_listing(_index(spark, data_dir), _has_hot_channel(spark, data_dir))
+    return archive.channel_listing(_index(spark, data_dir), _hot_channels(spark, data_dir))
 
 
 def archive_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def archive_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_views_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's total views from one archived result to the next."""
-    return archive.views_timeline(_index(spark, data_dir), _has_hot_channel(spark, data_dir))
+    return archive.views_timeline(_index(spark, data_dir), _hot_channels(spark, data_dir))
 
 
 def archive_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,7 @@ def archive_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's last result of every day; each day's files, newest first."""
-    written = _archived(spark, data_dir, ["daily_extractions"])
-    return archive.daily_listing(written.daily_files(), written.index.read())
+    return _archived(spark, data_dir, ["daily_extractions"]).daily_listing()
 
 
 def channel_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,10 @@ def extraction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_retention(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 4, 12, 12), days_to_keep: int = LOG_DAYS_TO_KEEP
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2025, 4, 12, 12),
+    days_to_keep: int = LOG_DAYS_TO_KEEP,
 ) -> DataFrame:
     """Write the daily logs and expire the old ones; per day, its entries before and after."""
     return _archived(spark, data_dir, ["logs"]).expire_logs(run_time, days_to_keep)

@@ -9,7 +9,8 @@ from reelhouse.sources.warehouse import Warehouse
 
 
 def _listed_ids(spark: SparkSession, data_dir: str) -> paging.Listing:
-    return paging.listed_ids(read_input(spark, data_dir, "fetch_requests"), read_input(spark, data_dir, "playlist_pages"))
+    requests = read_input(spark, data_dir, "fetch_requests")
+    return paging.listed_ids(requests, read_input(spark, data_dir, "playlist_pages"))
 
 
 def playlist_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ _ITEMS = """(
 
 PLAYLIST_PAGE_WALK = """
 WITH RECURSIVE pages AS (
-    SELECT * FROM playlist_pages QUALIFY row_number() OVER (PARTITION BY request_id, page_token ORDER BY page_fetch_id DESC) = 1
+    SELECT * FROM playlist_pages
+    QUALIFY row_number() OVER (PARTITION BY request_id, page_token ORDER BY page_fetch_id DESC) = 1
 ), chain AS (
     SELECT request_id, 1 AS page_no, next_page_token, video_ids, [''] AS followed,
            coalesce(max_results, if(origin = 'schedule', 50, 5)) AS wanted
@@ -36,10 +37,12 @@ FLATTEN_ITEMS_FULL = f"""
 SELECT response_id, item_pos, request_id, item.id AS video_id, item.snippet.title AS title,
        coalesce(item.snippet.description, '') AS description, item.snippet.published_at AS published_at,
        item.content_details.duration AS duration, {count_of("item.statistics.view_count")} AS view_count,
-       {count_of("item.statistics.like_count")} AS like_count, {count_of("item.statistics.comment_count")} AS comment_count,
+       {count_of("item.statistics.like_count")} AS like_count,
+       {count_of("item.statistics.comment_count")} AS comment_count,
        coalesce(item.snippet.thumbnails.high.url, '') AS thumbnail_url, item.snippet.channel_id AS channel_id,
        item.snippet.channel_title AS channel_title, coalesce(item.snippet.tags, []) AS tags,
-       coalesce(item.snippet.category_id, '') AS category_id, coalesce(item.snippet.default_language, '') AS default_language,
+       coalesce(item.snippet.category_id, '') AS category_id,
+       coalesce(item.snippet.default_language, '') AS default_language,
        coalesce(item.snippet.default_audio_language, '') AS default_audio_language
 FROM {_ITEMS}"""
 
@@ -58,13 +61,14 @@ WITH first_page AS (
     WHERE page_token IS NULL AND origin = 'service' AND NOT use_pagination AND uploads_playlist_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY page_fetch_id DESC) = 1
 ), ids AS (
-    SELECT request_id, channel_handle, unnest(video_ids) AS video_id, generate_subscripts(video_ids, 1) AS place FROM first_page
+    SELECT request_id, channel_handle, unnest(video_ids) AS video_id, generate_subscripts(video_ids, 1) AS place
+    FROM first_page
 ), answers AS (
     SELECT * FROM ({FLATTEN_ITEMS_COMPACT})
     QUALIFY row_number() OVER (PARTITION BY request_id, video_id ORDER BY response_id DESC, item_pos DESC) = 1
 )
-SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY place) - 1 AS INT) AS list_pos, channel_handle,
-       video_id, title, published_at, duration, view_count, like_count, comment_count
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY place) - 1 AS INT) AS list_pos,
+       channel_handle, video_id, title, published_at, duration, view_count, like_count, comment_count
 FROM ids JOIN answers USING (request_id, video_id)"""
 
 UNAVAILABLE_VIDEOS = f"""
@@ -73,7 +77,8 @@ listed AS (
     SELECT *, NOT EXISTS (FROM returned r WHERE r.request_id = p.request_id AND r.video_id = p.video_id) AS missed
     FROM (SELECT request_id, unnest(video_ids) AS video_id, fetched_at FROM playlist_pages) p WHERE video_id IS NOT NULL
 )
-SELECT video_id, count(DISTINCT request_id) AS listed_requests, count(DISTINCT request_id) FILTER (missed) AS missed_requests,
+SELECT video_id, count(DISTINCT request_id) AS listed_requests,
+       count(DISTINCT request_id) FILTER (missed) AS missed_requests,
        min(fetched_at) FILTER (missed) AS first_missed_at, max(fetched_at) FILTER (missed) AS last_missed_at,
        (SELECT max(fetched_at) FROM returned r WHERE r.video_id = listed.video_id) AS last_returned_at
 FROM listed GROUP BY video_id HAVING bool_or(missed)"""

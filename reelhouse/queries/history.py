@@ -32,7 +32,8 @@ def history_apply(spark: SparkSession, data_dir: str, run_time: datetime = FIRST
         lambda: loads.set_rejected_aside(warehouse, staging, run_time),
     )
     return load.rows.select(
-        "stored_version_id", *STANDARD_FIELDS, "channel_handle", "valid_from", "valid_to", "created_at", "updated_at", "action"
+        "stored_version_id", *STANDARD_FIELDS, "channel_handle", "valid_from", "valid_to", "created_at", "updated_at",
+        "action",
     )
 
 

@@ -67,7 +67,8 @@ def gated_core_load(spark: SparkSession, data_dir: str, run_time: datetime = FIR
 
 def gated_load_by_channel(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
     """Load into core the channels whose staging rows all pass; one report per channel."""
-    return gated.gated_load_by_channel(Warehouse.scratch(spark).adopt(data_dir, "staging_videos", "core_videos"), run_time)
+    warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos", "core_videos")
+    return gated.gated_load_by_channel(warehouse, run_time)
 
 
 def backfill_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +82,5 @@ def backfill_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 4, 17)) -> DataFrame:
     """Load the files, refresh and check; the checks of the quality report and the run's counters."""
     files = read_bundles(spark, input_path(data_dir, "snapshot_files"))
-    return daily_run(Warehouse.scratch(spark).adopt(data_dir), files, read_input(spark, data_dir, "quality_rules"), run_time)
+    rules = read_input(spark, data_dir, "quality_rules")
+    return daily_run(Warehouse.scratch(spark).adopt(data_dir), files, rules, run_time)

@@ -6,7 +6,8 @@ ATTEMPTS = """(
     FROM (SELECT DISTINCT * FROM api_calls))"""
 
 _TASK_ATTEMPTS = """(
-    SELECT *, count(*) OVER task AS attempts, row_number() OVER (task ORDER BY try_number DESC, task_run_id DESC) = 1 AS is_final
+    SELECT *, count(*) OVER task AS attempts,
+           row_number() OVER (task ORDER BY try_number DESC, task_run_id DESC) = 1 AS is_final
     FROM (SELECT DISTINCT * FROM task_runs) WINDOW task AS (PARTITION BY run_id, job_name, task_name))"""
 
 API_RETRY_OUTCOMES = f"""
@@ -14,7 +15,8 @@ WITH calls AS (
     SELECT day, endpoint, count(*) OVER one_call AS tries, count(*) FILTER (http_status = 429) OVER one_call AS limited,
            CASE WHEN http_status = 200 THEN 'success'
                 WHEN http_status = 403 AND error_message ILIKE '%quota%' THEN 'quota_exceeded'
-                WHEN http_status = 403 THEN 'forbidden' WHEN attempt >= 3 THEN 'exhausted' ELSE 'unfinished' END AS outcome
+                WHEN http_status = 403 THEN 'forbidden'
+                WHEN attempt >= 3 THEN 'exhausted' ELSE 'unfinished' END AS outcome
     FROM {ATTEMPTS} WINDOW one_call AS (PARTITION BY call_id) QUALIFY attempt = max(attempt) OVER one_call
 )
 SELECT day, endpoint, outcome, count(*) AS calls, CAST(sum(tries) AS BIGINT) AS attempts,
@@ -24,18 +26,21 @@ FROM calls GROUP BY ALL"""
 QUOTA_LEDGER = f"""
 SELECT account_id, day, daily_usage, 10000 - daily_usage AS remaining, daily_usage / 100 AS percentage_used,
        CAST(sum(daily_usage) OVER (PARTITION BY account_id ORDER BY day) AS BIGINT) AS total_usage,
-       if(remaining > 0, 'OK', 'LIMIT_REACHED') AS status, if(remaining < 3, 0, least(50, remaining - 3)) AS max_videos_possible
+       if(remaining > 0, 'OK', 'LIMIT_REACHED') AS status,
+       if(remaining < 3, 0, least(50, remaining - 3)) AS max_videos_possible
 FROM (SELECT account_id, day, CAST(sum(units) AS BIGINT) AS daily_usage FROM {ATTEMPTS} GROUP BY ALL)"""
 
 FETCH_COST_ESTIMATES = f"""
 WITH priced AS (
     SELECT request_id, CAST(floor((coalesce(max_results, 50) + 49.0) / 50) AS BIGINT) AS pages,
            (SELECT CAST(coalesce(sum(units), 0) AS BIGINT) FROM {ATTEMPTS} a
-            WHERE a.account_id = r.account_id AND day = CAST(requested_at AS DATE) AND called_at < requested_at) AS used_before
+            WHERE a.account_id = r.account_id AND day = CAST(requested_at AS DATE)
+              AND called_at < requested_at) AS used_before
     FROM fetch_requests r
 )
 SELECT request_id, pages AS list_calls, pages AS detail_calls, 1 + 2 * pages AS estimated_cost, used_before,
-       used_before + estimated_cost <= 10000 AS quota_available, greatest(0, least(50, 9997 - used_before)) AS max_videos_possible
+       used_before + estimated_cost <= 10000 AS quota_available,
+       greatest(0, least(50, 9997 - used_before)) AS max_videos_possible
 FROM priced"""
 
 QUOTA_BY_CHANNEL = f"""
@@ -50,11 +55,12 @@ SELECT run_id, job_name,
             WHEN bool_or(is_final AND task_state <> 'success') THEN 'RUNNING' ELSE 'SUCCESS' END AS status,
        coalesce(list(task_name ORDER BY task_name) FILTER (is_final AND task_state = 'failed'), []) AS failed_tasks,
        count(*) FILTER (NOT is_final) AS retries,
-       CAST(coalesce(sum(n_records) FILTER (is_final AND task_state = 'success' AND task_name = 'validate'), 0) AS BIGINT)
-           AS records_validated,
        CAST(coalesce(sum(n_records) FILTER (
-           is_final AND task_state = 'success' AND task_name IN ('load_staging', 'upsert_core', 'save_core')), 0) AS BIGINT)
-           AS records_saved,
+           is_final AND task_state = 'success' AND task_name = 'validate'
+       ), 0) AS BIGINT) AS records_validated,
+       CAST(coalesce(sum(n_records) FILTER (
+           is_final AND task_state = 'success' AND task_name IN ('load_staging', 'upsert_core', 'save_core')
+       ), 0) AS BIGINT) AS records_saved,
        min(a.started_at) AS started_at,
        if(status = 'RUNNING', NULL, (epoch_us(max(ended_at)) - epoch_us(min(a.started_at))) / 1e6) AS duration_seconds
 FROM {_TASK_ATTEMPTS} a GROUP BY run_id, job_name"""
@@ -70,6 +76,7 @@ SELECT job_name, CAST(started_at AS DATE) AS day, count(*) AS runs, count(*) FIL
        count(*) FILTER (status = 'FAILED') AS failed, succeeded / nullif(succeeded + failed, 0) AS success_rate,
        CAST(sum(retries) AS BIGINT) AS retries, CAST(sum(records_saved) AS BIGINT) AS records_saved,
        avg(duration_seconds) AS avg_seconds,
-       list(duration_seconds ORDER BY duration_seconds NULLS LAST)[(95 * count(duration_seconds) + 99) // 100] AS p95_seconds,
+       list(duration_seconds ORDER BY duration_seconds NULLS LAST)[(95 * count(duration_seconds) + 99) // 100]
+           AS p95_seconds,
        max(duration_seconds) AS max_seconds
 FROM ({RUN_REPORTS}) GROUP BY job_name, day"""

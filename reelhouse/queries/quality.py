@@ -36,13 +36,15 @@ def staging_validation(spark: SparkSession, data_dir: str, gate: bool = False) -
 
 def rule_scan(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
     """Every declared rule with its observed value and status."""
-    _, results = quality.rule_scan(Warehouse.scratch(spark).adopt(data_dir), read_input(spark, data_dir, "quality_rules"), run_time)
+    warehouse = Warehouse.scratch(spark).adopt(data_dir)
+    _, results = quality.rule_scan(warehouse, read_input(spark, data_dir, "quality_rules"), run_time)
     return results
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
     """The completeness, consistency and standard-rule suites in one report."""
-    return quality.quality_report(Warehouse.scratch(spark).adopt(data_dir), read_input(spark, data_dir, "quality_rules"), run_time)
+    warehouse = Warehouse.scratch(spark).adopt(data_dir)
+    return quality.quality_report(warehouse, read_input(spark, data_dir, "quality_rules"), run_time)
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,10 @@ def _suite(table: str, counts: dict[str, str]) -> str:
 
 
 CORE_COMPLETENESS = _suite("core_videos", {
-    **{f"missing_{name}": f"count(*) FILTER (coalesce({name}, '') = '')" for name in ("video_id", "title", "published_at")},
+    **{
+        f"missing_{name}": f"count(*) FILTER (coalesce({name}, '') = '')"
+        for name in ("video_id", "title", "published_at")
+    },
     "missing_view_count": "count(*) - count(view_count)",
     "duplicate_video_id": "(SELECT count(*) FROM (SELECT 1 FROM core_videos GROUP BY video_id HAVING count(*) > 1))",
 })
@@ -36,7 +39,8 @@ _CONSISTENCY = _suite("core_videos", {
 CORE_CONSISTENCY = f"SELECT * EXCLUDE (total_records) FROM ({_CONSISTENCY})"
 
 STAGING_VALIDATION = _suite(
-    "staging_videos", {"not_empty": "count(*) = 0", **{name: f"count(*) FILTER ({fault})" for name, fault in _VALIDATION.items()}}
+    "staging_videos",
+    {"not_empty": "count(*) = 0", **{name: f"count(*) FILTER ({fault})" for name, fault in _VALIDATION.items()}},
 )
 
 _FORMATS = {
@@ -67,7 +71,9 @@ DUPLICATE_KEYS = " UNION ALL ".join(
 STORE_ROW_COUNTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT video_id) AS videos,
                count(DISTINCT channel_handle) AS channels, max({stamp}) AS last_write FROM {table}"""
-    for table, stamp in (("staging_videos", "ingested_at"), ("core_videos", "updated_at"), ("video_history", "updated_at"))
+    for table, stamp in (
+        ("staging_videos", "ingested_at"), ("core_videos", "updated_at"), ("video_history", "updated_at")
+    )
 )
 
 LAYER_RECONCILIATION = f"""
@@ -77,10 +83,12 @@ WITH newest AS (
 ), issues AS (
     SELECT video_id, 'not_in_core' AS issue FROM staging_videos ANTI JOIN core_videos USING (video_id)
     UNION ALL SELECT video_id, 'not_in_staging' FROM core_videos ANTI JOIN staging_videos USING (video_id)
-    UNION ALL SELECT video_id, 'stale_core' FROM core_videos JOIN staging_videos USING (video_id) WHERE ingested_at > updated_at
+    UNION ALL SELECT video_id, 'stale_core' FROM core_videos JOIN staging_videos USING (video_id)
+              WHERE ingested_at > updated_at
     UNION ALL SELECT DISTINCT video_id, 'orphan_history' FROM video_history ANTI JOIN core_videos USING (video_id)
     UNION ALL SELECT video_id, 'no_open_version' FROM core_videos ANTI JOIN newest USING (video_id)
-    UNION ALL SELECT video_id, 'history_differs' FROM core_videos JOIN newest USING (video_id) WHERE {TRACKED_TEXT} <> version_text
+    UNION ALL SELECT video_id, 'history_differs' FROM core_videos JOIN newest USING (video_id)
+              WHERE {TRACKED_TEXT} <> version_text
 )
 SELECT *, (SELECT count(*) FROM video_history h WHERE h.video_id = issues.video_id) AS versions
 FROM issues WHERE video_id IS NOT NULL"""
@@ -98,15 +106,18 @@ WITH observed AS (
     UNION ALL SELECT channel_handle, 'max_duplicate_percentage', duplicate_pct, 0, duplicate_pct <= 0 FROM observed
     UNION ALL SELECT channel_handle, 'freshness_hours', age, 24, age <= 24 FROM observed
 )
-SELECT channel_handle, check_name, observed, CAST(threshold AS DOUBLE) AS threshold, if(passed, 'PASSED', 'FAILED') AS status
+SELECT channel_handle, check_name, observed, CAST(threshold AS DOUBLE) AS threshold,
+       if(passed, 'PASSED', 'FAILED') AS status
 FROM checks"""
 
 DAILY_QUALITY_METRICS = f"""
-SELECT CAST(extracted_at AS DATE) AS day, count(*) AS records, count(*) FILTER (len(reasons) = 0) / count(*) AS valid_share,
+SELECT CAST(extracted_at AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (len(reasons) = 0) / count(*) AS valid_share,
        CAST(sum(len(reasons)) AS BIGINT) AS faults, count(nullif(title, '')) / count(*) AS title_share,
        count(nullif(description, '')) / count(*) AS description_share,
        count(nullif(published_at, '')) / count(*) AS published_at_share,
-       count(nullif(duration, '')) / count(*) AS duration_share, count(nullif(category_id, '')) / count(*) AS category_share,
+       count(nullif(duration, '')) / count(*) AS duration_share,
+       count(nullif(category_id, '')) / count(*) AS category_share,
        count(*) FILTER (len(tags) > 0) / count(*) AS tags_share,
        max(epoch_us(landed_at) - epoch_us(extracted_at)) / 1e6 AS max_delay_seconds
 FROM (SELECT *, {_REASONS} AS reasons FROM {RECORDS}) GROUP BY ALL"""

@@ -37,10 +37,10 @@ def coerce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as live or premiere, short, longform or standard."""
-    records = _records(spark, data_dir, "video_id", "title", "duration")
-    return records.withColumn("duration_seconds", duration_seconds("duration")).select(
-        *RECORD_KEY, "video_id", "duration_seconds", content_type("title", "duration_seconds").alias("content_type")
-    )
+    feed = read_input(spark, data_dir, "video_snapshots").withColumn("duration_seconds", duration_seconds("duration"))
+    # Copies are dropped last, so that no title is shuffled.
+    classified = feed.withColumn("content_type", content_type("title", "duration_seconds"))
+    return classified.select(*RECORD_KEY, "video_id", "duration_seconds", "content_type").distinct()
 
 
 def standardize_videos(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

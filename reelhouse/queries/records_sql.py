@@ -19,13 +19,15 @@ def clock_of(text: str) -> str:
         r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?"
     )
     bare = rf"replace(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', ''), ',', '.')"
-    return f"(CASE WHEN regexp_full_match({text}, '{form}') AND {text} >= '0001' THEN TRY_CAST({bare} AS TIMESTAMP) END)"
+    readable = f"regexp_full_match({text}, '{form}') AND {text} >= '0001'"
+    return f"(CASE WHEN {readable} THEN TRY_CAST({bare} AS TIMESTAMP) END)"
 
 
 def instant_of(text: str) -> str:
     """The UTC instant of an ISO text; null if it is unreadable."""
     minutes = rf"""CASE WHEN regexp_matches({text}, '[+-]\d\d:\d\d$')
-        THEN (TRY_CAST({text}[-5:-4] AS INT) * 60 + TRY_CAST({text}[-2:] AS INT)) * if({text}[-6] = '-', -1, 1) ELSE 0 END"""
+        THEN (TRY_CAST({text}[-5:-4] AS INT) * 60 + TRY_CAST({text}[-2:] AS INT))
+             * if({text}[-6] = '-', -1, 1) ELSE 0 END"""
     utc = f"({clock_of(text)} - to_minutes({minutes}))"
     return f"(CASE WHEN year({utc}) BETWEEN 1 AND 9999 THEN {utc} END)"
 
@@ -53,7 +55,8 @@ READABLE = " AND ".join(f"{count_of(name)} IS NOT NULL" for name in ("view_count
 RECORDS = "(SELECT DISTINCT * FROM video_snapshots)"
 TRACKED = "title, description, duration_seconds, view_count, like_count, comment_count, thumbnail_url, content_type"
 STANDARD = """video_id, title, description, published_at, duration_seconds, view_count, like_count, comment_count,
-    thumbnail_url, channel_id, channel_title, tags, category_id, default_language, default_audio_language, content_type"""
+    thumbnail_url, channel_id, channel_title, tags, category_id, default_language, default_audio_language,
+    content_type"""
 
 
 def standardized(table: str) -> str:

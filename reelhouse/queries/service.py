@@ -1,45 +1,52 @@
 """The on-demand service and the tables it writes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import or_no_entries
-from reelhouse.operators.results import distinct_results
+from reelhouse.operators import results
 from reelhouse.plans import service
+from reelhouse.plans.loads import Load
 from reelhouse.schemas import SERVICE_TRACKED_FIELDS
 from reelhouse.session import in_parallel
 from reelhouse.sources.inputs import read_fetches, read_input
 from reelhouse.sources.warehouse import Warehouse
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_results(read_input(spark, data_dir, "service_extractions"))
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results.as_sheets(results.distinct_results(read_input(spark, data_dir, "service_extractions")))
+
+
+def _applied(
+    spark: SparkSession, data_dir: str, table: str, write: Callable[[Warehouse, DataFrame], Load]
+) -> DataFrame:
+    """One stored table after `write` has applied the readable results to it. The others are set aside."""
+    warehouse, sheets = Warehouse.scratch(spark).adopt(data_dir, table), _sheets(spark, data_dir)
+    load, _ = in_parallel(
+        spark, lambda: write(warehouse, results.entries(sheets)), lambda: service.set_skipped_aside(warehouse, sheets)
+    )
+    return load.rows
 
 
 def raw_extraction_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every result whole to the raw table; that table, with the ids read back from each row's JSON."""
     warehouse = Warehouse.scratch(spark)
-    service.append_raw(warehouse, _results(spark, data_dir))
+    service.append_raw(warehouse, _sheets(spark, data_dir))
+    raw = service.raw_extractions(warehouse).read().drop("data_source", "first_pos", "readable")
     video_ids = F.from_json("raw_data", "videos array<struct<video_id string>>")["videos"]["video_id"]
-    return service.raw_extractions(warehouse).read().drop("data_source").withColumn("video_ids", or_no_entries(video_ids))
+    return raw.withColumn("video_ids", or_no_entries(video_ids))
 
 
 def core_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the results' videos replace their core rows; the table afterwards, with each row's action."""
-    warehouse, results = Warehouse.scratch(spark).adopt(data_dir, "core_videos"), _results(spark, data_dir)
-    load, _ = in_parallel(
-        spark, lambda: service.replace_in_core(warehouse, results), lambda: service.set_skipped_aside(warehouse, results)
-    )
-    return load.rows
+    return _applied(spark, data_dir, "core_videos", service.replace_in_core)
 
 
 def history_apply_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the results' videos by title and counts; the whole history afterwards."""
-    warehouse, results = Warehouse.scratch(spark).adopt(data_dir, "video_history"), _results(spark, data_dir)
-    load, _ = in_parallel(
-        spark, lambda: service.version_in_history(warehouse, results), lambda: service.set_skipped_aside(warehouse, results)
-    )
-    return load.rows.select(
+    return _applied(spark, data_dir, "video_history", service.version_in_history).select(
         "stored_version_id", "result_id", "list_pos", "video_id", "channel_handle", *SERVICE_TRACKED_FIELDS,
         "valid_from", "valid_to",
     )

@@ -7,13 +7,15 @@ from reelhouse.queries.records_sql import RECORDS, STANDARD, TRACKED, standardiz
 _ARRIVAL = "PARTITION BY video_id ORDER BY landed_at, extraction_id, list_pos"
 
 STREAM_CORE_UPSERT = f"""
-SELECT {STANDARD}, channel_handle, extracted_at, min(landed_at) OVER video AS created_at, max(landed_at) OVER video AS updated_at
+SELECT {STANDARD}, channel_handle, extracted_at,
+       min(landed_at) OVER video AS created_at, max(landed_at) OVER video AS updated_at
 FROM {standardized(RECORDS)} WHERE video_id <> '' WINDOW video AS (PARTITION BY video_id)
 QUALIFY row_number() OVER (video ORDER BY extracted_at DESC, extraction_id DESC, list_pos DESC) = 1"""
 
 STREAM_HISTORY = f"""
 WITH fresh AS (
-    SELECT * FROM {standardized(RECORDS)} WHERE video_id <> '' QUALIFY extracted_at = max(extracted_at) OVER ({_ARRIVAL})
+    SELECT * FROM {standardized(RECORDS)} WHERE video_id <> ''
+    QUALIFY extracted_at = max(extracted_at) OVER ({_ARRIVAL})
 ), changes AS (
     SELECT * FROM fresh QUALIFY {TRACKED_TEXT} IS DISTINCT FROM lag({TRACKED_TEXT}) OVER ({_ARRIVAL})
 )
@@ -23,13 +25,15 @@ FROM changes"""
 
 STREAM_QUALITY_WINDOWS = f"""
 SELECT date_trunc('hour', extracted_at) AS window_start, count(*) AS records,
-       count(*) FILTER ((video_id <> '' AND title <> '' AND view_count <> '' AND like_count <> '') IS NOT TRUE) AS incomplete,
+       count(*) FILTER ((video_id <> '' AND title <> '' AND view_count <> '' AND like_count <> '') IS NOT TRUE)
+           AS incomplete,
        count(*) FILTER (landed_at > extracted_at + INTERVAL 1 HOUR) AS late, incomplete * 20 > records AS alert
 FROM {RECORDS} GROUP BY window_start"""
 
 STREAM_QUOTA_ALERTS = f"""
 WITH running AS (
-    SELECT *, CAST(sum(units) OVER (PARTITION BY account_id, day ORDER BY logged_at, call_id, attempt) AS BIGINT) AS daily_usage
+    SELECT *, CAST(sum(units) OVER (PARTITION BY account_id, day ORDER BY logged_at, call_id, attempt) AS BIGINT)
+              AS daily_usage
     FROM {ATTEMPTS}
 )
 SELECT account_id, day, level, call_id, logged_at, daily_usage

@@ -38,6 +38,10 @@ SERVICE_TRACKED_FIELDS = ("title", "view_count", "like_count", "comment_count")
 
 STAGING_COLUMNS = (*RAW_FIELDS, "channel_handle", "ingested_at")
 CORE_COLUMNS = (*STANDARD_FIELDS, "channel_handle", "duration", "created_at", "updated_at")
+RESULT_COLUMNS = (
+    "result_id", "saved_at", "channel_handle", "extraction_date", "total_videos_requested", "total_videos_retrieved",
+    "total_videos", "quota_status", "videos",
+)
 
 # Feed rows that agree in RECORD_KEY are copies of one record.
 RECORD_KEY = ("extraction_id", "list_pos")

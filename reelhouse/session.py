@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelhouse.errors import ReelhouseError
+from reelhouse.sources.files import Folder
+
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 # Recommended settings. They affect speed only: results are the same in a default session.
 SETTINGS = {
@@ -26,6 +30,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -40,10 +46,12 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 _SCRATCH_LOCK = threading.Lock()
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -59,6 +67,12 @@ def local_session(cores: int | None = None, settings: dict[str, str] | None = No
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`.
 
@@ -79,7 +93,21 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCOPE_FOLDER.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a job or micro-batch a scratch folder of its own that is removed when the block ends.
+
+    Published tables are not affected, but a DataFrame that was built in the block must also be used in it.
+    """
+    with Folder(spark, scratch_root(spark)).temporary_subfolder() as folder:
+        token = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -106,7 +134,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs. All are waited for before a failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

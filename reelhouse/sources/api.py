@@ -134,7 +134,9 @@ class Crawler:
             time.sleep(pause)
             attempt, now = attempt + 1, datetime.now(timezone.utc).replace(tzinfo=None)
             status, body = self.transport(account, endpoint, parameters)
-            attempts.append({**call, "attempt": attempt, "called_at": now, "http_status": status, "body": json.dumps(body)})
+            attempts.append(
+                {**call, "attempt": attempt, "called_at": now, "http_status": status, "body": json.dumps(body)}
+            )
             pause = self.retries.pause(attempt, status)
         if status == 403 and "quota" in (body.get("error", {}).get("message") or "").lower():
             self.spent_accounts.add(account)
@@ -223,9 +225,8 @@ def fetch_channels(
     planned = materialize(reserve_quota(requests, calls, limit))
     schema = StructType.fromDDL(_ATTEMPT_SCHEMA)
     work = planned.where("reserved").select("request_id", "account_id", "channel_handle", "wanted")
-    attempts = work.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "request_id").mapInArrow(
-        partial(_crawl_task, transport, retries, to_arrow_schema(schema)), schema
-    )
+    spread = work.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+    attempts = spread.mapInArrow(partial(_crawl_task, transport, retries, to_arrow_schema(schema)), schema)
     return Fetch(planned, materialize(attempts.withColumns({
         "call_id": F.expr(f"request_id * {_CALLS_PER_REQUEST} + call_no"),
         "error_message": F.expr("if(http_status = 200, NULL, get_json_object(body, '$.error.message'))"),

@@ -1,12 +1,14 @@
 """The few file operations that tables need, on whatever file system the cluster's Hadoop settings name."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a shared file system. It only ever adds files."""
+    """A folder on a shared file system. Nothing that was in it before is ever changed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -40,5 +42,15 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(pending, target)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new, random name, and remove that subfolder when the block ends."""
+        made = self._entry(f"run-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")

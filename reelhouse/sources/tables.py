@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.errors import EmptyInputError, WriteConflictError
 from reelhouse.functions.timestamps import utc_day
-from reelhouse.operators.keyed import replace_keys, without_keys
+from reelhouse.operators.keyed import only_keys, replace_keys, without_keys
 from reelhouse.schemas import JSON_OPTIONS
 from reelhouse.session import small_frame
 from reelhouse.sources.files import Folder
@@ -205,31 +205,40 @@ def _folders(state: dict) -> list[str]:
 
 
 class KeyedTable(Table):
-    """A table that takes small changes as patches, so that a stream needn't rewrite it for every batch."""
+    """A table that takes small changes as patches, so that a small batch needn't rewrite it."""
 
     max_patches = 8
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, **options):
         super().__init__(spark, path, schema, **options)
-        self._overlay = partial(replace_keys, keys=keys)
+        self._keys = keys
 
     def read(self) -> DataFrame:
-        """All rows. The rows of a key come from the last patch that has the key, else from the main part."""
-        layers = [self._load([folder]) for folder in self.parts.get(PATCHES, [])]
-        if not layers:
-            return self.read_parts([MAIN])
-        patched = reduce(self._overlay, layers)
-        return self._overlay(self.read_parts([MAIN]), patched) if MAIN in self.parts else patched
+        """All rows."""
+        return self._current_rows()
+
+    def read_keys_of(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in a batch."""
+        return only_keys(self._current_rows(), batch.select(*self._keys).distinct(), self._keys)
 
-    def patch(self, rows: DataFrame, notes: Notes | None = None, part: str | Column = PATCHES) -> None:
+    def patch(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace or insert the rows of some keys."""
-        self.publish_patch(self.draft(rows, part), notes)
+        self.publish_patch(self.draft(rows, PATCHES), notes)
 
     def publish_patch(self, draft: Draft, notes: Notes | None = None) -> None:
         """Publish a drafted patch. Patches are folded into the main part once they pile up."""
         self.publish(draft, notes=notes)
         if len(self.parts.get(PATCHES, [])) > self.max_patches:
-            self.publish(self.draft(self.read()), drop=[MAIN, PATCHES])
+            self.publish(self.draft(self._current_rows()), drop=[MAIN, PATCHES])
+
+    def _current_rows(self) -> DataFrame:
+        """The rows of a key come from the last patch that has the key, else from the main part."""
+        overlay = partial(replace_keys, keys=self._keys)
+        patches = [self._load([folder]) for folder in self.parts.get(PATCHES, [])]
+        if not patches:
+            return self.read_parts([MAIN])
+        patched = reduce(overlay, patches)
+        return overlay(self.read_parts([MAIN]), patched) if MAIN in self.parts else patched
 
 
 class DailyTable(Table):

@@ -13,9 +13,8 @@ from reelhouse.functions.timestamps import instant
 from reelhouse.schemas import STORED_TABLES, TABLES
 from reelhouse.session import scratch_folder, small_frame
 from reelhouse.sources.inputs import input_path
-from reelhouse.sources.tables import DailyTable, Draft, KeyedTable, Notes, Table
+from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Table
 
-OPEN = "open"
 CLOSED = "closed"
 
 # The loads that opened and closed a version, and the service result it came from. Null in adopted rows.
@@ -23,11 +22,15 @@ _LINEAGE = {"opened_by_load": "bigint", "closed_by_load": "bigint", "result_id":
 _HISTORY_SCHEMA = ", ".join([TABLES["video_history"], *map(" ".join, _LINEAGE.items())])
 
 
-class HistoryTable(Table):
-    """The type 2 history. Closed versions never change, so a load reads and rewrites only the open ones."""
+class HistoryTable(KeyedTable):
+    """The type 2 history.
+
+    Closed versions never change, so they are appended to a part of their own that no load reads. Only the open
+    versions are kept by key.
+    """
 
     def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, _HISTORY_SCHEMA, **options)
+        super().__init__(spark, path, ["video_id"], _HISTORY_SCHEMA, **options)
 
     @property
     def next_load(self) -> int:
@@ -40,25 +43,18 @@ class HistoryTable(Table):
 
     def read_open(self) -> DataFrame:
         """The open versions."""
-        return self.read_parts([OPEN]).where("valid_to IS NULL")
+        return self._current_rows()
 
-    def adopt(self, path: str, parts: Sequence[str] = (OPEN, CLOSED)) -> None:
+    def adopt(self, path: str, parts: Sequence[str] = (MAIN, CLOSED)) -> None:
         """Adopted files hold both kinds of versions and serve as both parts; each read filters its own."""
         super().adopt(path, parts)
 
-    def draft_versions(self, versions: DataFrame) -> Draft:
+    def draft_versions(self, versions: DataFrame, open_part: str = MAIN) -> Draft:
         """Write versions, the open ones apart from the closed ones."""
-        return self.draft(versions, F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED))
-
-    def draft_load(self, versions: DataFrame) -> Draft:
-        """Write what has become of the open versions, giving the new ones an unused `version_id`."""
-        last_id = self.read().select(F.zeroifnull(F.max("version_id"))).scalar()
-        version_id = F.coalesce("version_id", last_id + 1 + F.monotonically_increasing_id())
-        return self.draft_versions(versions.withColumn("version_id", version_id))
+        return self.draft(versions, F.when(F.isnull("valid_to"), open_part).otherwise(CLOSED))
 
-    def publish_load(self, draft: Draft, notes: Notes | None = None) -> None:
-        """Show a load's closings and inserts together."""
-        self.publish(draft, drop=[OPEN], notes=notes)
+    def _current_rows(self) -> DataFrame:
+        return super()._current_rows().where("valid_to IS NULL")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-None of them may drop a record for being late, so no watermark could bound a state store. Their state lives in
-tables instead, of which a batch shuffles and rewrites only the keys or days it touches.
+None of them may drop a record for being late, so none has a watermark. State that merges, one row per video, is left
+to Spark's state store. State that would grow with every record, or that a hot key would pin to one task, lives in
+tables, of which a batch shuffles and rewrites only the keys or days it touches.
 """

@@ -1,28 +1,33 @@
 """Streams that keep the staging, core and history layers current."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.keyed import latest, once, only_keys, stack
+from reelhouse.operators import history
+from reelhouse.operators.keyed import once, stack
 from reelhouse.operators.standardize import convert, trackable
-from reelhouse.operators.timeline import Timeline, has_hot_key, last_known_before, max_before, sum_before
 from reelhouse.operators.upsert import merge_file_records
 from reelhouse.plans.loads import set_malformed_aside
-from reelhouse.schemas import ARRIVAL_ORDER, EVENT_ORDER, RECORD_KEY, STANDARD_FIELDS, TABLES, TRACKED_FIELDS
+from reelhouse.schemas import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    RAW_FIELDS,
+    RECORD_KEY,
+    STANDARD_FIELDS,
+    TABLES,
+    TRACKED_FIELDS,
+)
 from reelhouse.session import cached, in_parallel
 from reelhouse.sources import snapshot_files
-from reelhouse.sources.tables import PATCHES, KeyedTable, Notes
+from reelhouse.sources.tables import PATCHES, Draft, KeyedTable, Notes, Table
 from reelhouse.sources.warehouse import CLOSED
 from reelhouse.streaming.runner import StreamJob
 
 _VIDEO = ["video_id"]
 
 
-def _touched(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows of the videos in a batch."""
-    return only_keys(table.read(), batch.select(_VIDEO).distinct(), _VIDEO)
-
-
 class StagingStream(StreamJob):
     """Merges snapshot files into staging as they land, counting each row's records in `records_applied`."""
 
@@ -39,12 +44,15 @@ class StagingStream(StreamJob):
         reader = self.spark.readStream.options(**snapshot_files.LOOSE_FILE_OPTIONS)
         return snapshot_files.as_file_rows(reader.load(str(folder), "binaryFile", snapshot_files.LOOSE_FILE_SCHEMA))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return snapshot_files.parse_documents(stream)
+
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
-        with cached(snapshot_files.parse_documents(batch)) as documents:
+        with cached(batch) as documents:
             records = snapshot_files.file_records(documents)
             draft, _ = in_parallel(
                 self.spark,
-                lambda: table.draft(merge_file_records(_touched(table, records), records).drop("action"), PATCHES),
+                lambda: table.draft(merge_file_records(table.read_keys_of(records), records).drop("action"), PATCHES),
                 lambda: set_malformed_aside(self.warehouse, documents),
             )
         table.publish_patch(draft, notes)
@@ -59,36 +67,63 @@ class _FeedStream(StreamJob):
     source = "video_snapshots"
     arrival = "landed_at"
 
+    @abstractmethod
+    def transform_accepted(self, records: DataFrame) -> DataFrame:
+        """The streaming transformations of the accepted records."""
+
+    @abstractmethod
+    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
+        """Write what one batch of them changes in the table."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Rejected records travel beside the others, in a column of their own, so that one checkpoint covers both."""
+        rejected = stream.where(~trackable()).select(F.struct("*").alias("rejected"))
+        return stack(self.transform_accepted(stream.where(trackable())), rejected)
+
+    def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
+        with cached(batch):
+            draft, _ = in_parallel(
+                self.spark,
+                lambda: self.draft_patch(batch.where("rejected IS NULL").drop("rejected"), table),
+                lambda: self._rejected.put(label, batch.where("rejected IS NOT NULL").select("rejected.*")),
+            )
+        table.publish_patch(draft, notes)
+
+    @property
+    def _rejected(self) -> Table:
+        return self.warehouse.table(f"{self.name}_rejected", schema=TABLES[self.source])
+
     def rejected(self) -> DataFrame:
         """The rejected records, with their raw values."""
-        return once(self.warehouse.table(f"{self.name}_rejected").read(), RECORD_KEY)
-
-    def _set_rejected_aside(self, batch: DataFrame, label: str) -> None:
-        self.warehouse.table(f"{self.name}_rejected").put(label, batch.where(~trackable()))
+        return once(self._rejected.read(), RECORD_KEY)
 
 
 class CoreStream(_FeedStream):
-    """Keeps each video's most recently extracted record in `live_core`, however late older ones arrive."""
+    """Keeps each video's most recently extracted record in `live_core`, however late older ones arrive.
+
+    This is a streaming aggregation with one row of state per video. Spark emits the videos that a batch has touched,
+    so the stored table is never read for a lookup. Copies and arrival order cannot affect a minimum or maximum.
+    """
 
     name = "core_stream"
+    output_mode = "update"
     _COLUMNS = (*STANDARD_FIELDS, "channel_handle", "extracted_at", "created_at", "updated_at")
 
     @property
     def table(self) -> KeyedTable:
-        schema = f"{TABLES['core_videos']}, extracted_at timestamp_ntz, extraction_id bigint, list_pos int"
-        return self.warehouse.keyed("live_core", _VIDEO, schema)
-
-    def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
-        accepted = batch.where(trackable())
-        stored = _touched(table, batch)
-        landings = accepted.selectExpr("video_id", "landed_at AS created_at", "landed_at AS updated_at")
-        stamps = stored.select(landings.columns).unionByName(landings).groupBy(_VIDEO).agg(
-            F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")
+        return self.warehouse.keyed("live_core", _VIDEO, f"{TABLES['core_videos']}, extracted_at timestamp_ntz")
+
+    def transform_accepted(self, records: DataFrame) -> DataFrame:
+        values = F.struct(*RAW_FIELDS, "channel_handle", "extracted_at")
+        videos = records.groupBy(_VIDEO).agg(
+            F.max_by(values, F.struct(*EVENT_ORDER)).alias("newest"),
+            F.min("landed_at").alias("created_at"),
+            F.max("landed_at").alias("updated_at"),
         )
-        newest = latest(stack(stored, convert(latest(accepted, _VIDEO, EVENT_ORDER))), _VIDEO, EVENT_ORDER)
-        rows = newest.drop("created_at", "updated_at").join(stamps, _VIDEO).select(*self._COLUMNS, *RECORD_KEY)
-        draft, _ = in_parallel(self.spark, lambda: table.draft(rows, PATCHES), lambda: self._set_rejected_aside(batch, label))
-        table.publish_patch(draft, notes)
+        return convert(videos.select("newest.*", "created_at", "updated_at")).select(*self._COLUMNS)
+
+    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
+        return table.draft(accepted, PATCHES)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self._COLUMNS)
@@ -97,8 +132,8 @@ class CoreStream(_FeedStream):
 class HistoryStream(_FeedStream):
     """Extends `live_history` in arrival order. A record extracted before one that its video has had is stale.
 
-    An open version also remembers the newest record that its video has had (`seen`), which is all the state needed.
-    Closed versions are appended to a part of their own and never read or written again.
+    The open versions are all the state there is. Closed versions and stale records are appended to parts of their own,
+    which no later batch reads or writes.
     """
 
     name = "history_stream"
@@ -114,47 +149,13 @@ class HistoryStream(_FeedStream):
     def table(self) -> KeyedTable:
         return self.warehouse.keyed("live_history", _VIDEO, self._SCHEMA)
 
-    def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
-        part = F.expr(f"CASE WHEN version_no IS NULL THEN '{self._STALE}' WHEN valid_to IS NULL THEN '{PATCHES}' ELSE '{CLOSED}' END")
-        draft, _ = in_parallel(
-            self.spark,
-            lambda: table.draft(self._extend(_touched(table, batch), batch), part),
-            lambda: self._set_rejected_aside(batch, label),
-        )
-        table.publish_patch(draft, notes)
+    def transform_accepted(self, records: DataFrame) -> DataFrame:
+        return convert(records).select("video_id", *TRACKED_FIELDS, "extracted_at", *ARRIVAL_ORDER)
 
-    def _extend(self, open_versions: DataFrame, batch: DataFrame) -> DataFrame:
-        """The touched videos' versions from their open one on, and the stale records (which get no number).
-
-        `seen` puts the extraction time before the arrival, so a record is stale exactly if an earlier arrival has a
-        greater `seen`, and is a copy if one has the same.
-        """
-        records = convert(batch.where(trackable())).selectExpr(
-            "video_id", *TRACKED_FIELDS, "extracted_at AS valid_from", *ARRIVAL_ORDER,
-            f"struct(extracted_at, {', '.join(ARRIVAL_ORDER)}) AS seen",
-        )
-        values = F.struct(*TRACKED_FIELDS)
-        skewed = has_hot_key(batch.where("video_id <> ''"), _VIDEO)
-        timeline = (
-            Timeline.of(stack(open_versions, records), _VIDEO, ARRIVAL_ORDER, skewed=skewed, drop_copies=skewed)
-            .add(_mark=max_before("seen"))
-            .derive(_stale=F.expr("coalesce(seen < _mark, false)"))
-            .add(_before=last_known_before(F.when(~F.col("_stale"), values)))
-            .derive(_opens=~F.col("_stale") & ~F.equal_null("_before", values))
-            .derive(_counts=F.expr("if(_opens, coalesce(version_no, 1), NULL)"))
-            .add(_earlier=sum_before("_counts"))
-            .add(
-                _later_seen=max_before("seen").backward(),
-                _next_from=last_known_before(F.expr("if(_opens, valid_from, NULL)")).backward(),
-            )
-            .where("_opens OR _stale")
-            .derive(
-                version_no=F.expr("int(_earlier + _counts)"),
-                valid_to=F.expr("if(_opens, _next_from, NULL)"),
-                seen=F.expr("if(_opens AND _next_from IS NULL, greatest(seen, _later_seen), seen)"),
-            )
-        )
-        return timeline.rows.select(*self._COLUMNS, "seen")
+    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
+        rows = history.apply_arrivals(table.read_keys_of(accepted), accepted)
+        part = F.when(F.isnull("version_no"), self._STALE).when(F.isnull("valid_to"), PATCHES).otherwise(CLOSED)
+        return table.draft(rows, part)
 
     def stale(self) -> DataFrame:
         """The records that were ignored as stale, standardized."""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_missing
-from reelhouse.functions.timestamps import hour_start, instant, seconds_between, utc_day
+from reelhouse.functions.timestamps import hour_start, hours_between, instant, utc_day
 from reelhouse.operators import quota
 from reelhouse.operators.feed_quality import Thresholds
 from reelhouse.operators.history import IS_LATE
-from reelhouse.operators.keyed import only_keys, stack, top, without_keys
-from reelhouse.operators.timeline import Timeline, has_hot_key, sum_before
+from reelhouse.operators.keyed import stack, top, without_keys
+from reelhouse.operators.skew import find_hot_keys
+from reelhouse.operators.timeline import Timeline, sum_before
 from reelhouse.schemas import RECORD_KEY, REQUIRED_FIELDS
 from reelhouse.session import in_parallel
 from reelhouse.sources.tables import DailyTable, KeyedTable, Notes, Table
@@ -56,11 +57,14 @@ class QualityWindows(StreamJob):
         )
         seen = self.warehouse.daily(f"{self.name}_seen", "window_start")
         days = seen.merge(bits, self._unite)
-        windows = seen.read_parts(days).groupBy("window_start").agg(*[F.sum(F.bit_count(name)).alias(name) for name in self._COUNTS])
-        table.patch(windows.withColumn("alert", F.expr(f"incomplete * 100 > records * {self.limits.max_null_percentage}")), notes)
+        counts = [F.sum(F.bit_count(name)).alias(name) for name in self._COUNTS]
+        windows = seen.read_parts(days).groupBy("window_start").agg(*counts)
+        alert = F.col("incomplete") * 100 > F.col("records") * self.limits.max_null_percentage
+        table.patch(windows.withColumn("alert", alert), notes)
 
     def _unite(self, bits: DataFrame) -> DataFrame:
-        return bits.groupBy("window_start", "extraction_id", "word").agg(*[F.bit_or(name).alias(name) for name in self._COUNTS])
+        united = [F.bit_or(name).alias(name) for name in self._COUNTS]
+        return bits.groupBy("window_start", "extraction_id", "word").agg(*united)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -85,20 +89,21 @@ class FreshnessGaps(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        schema = """channel_handle string, active_from timestamp_ntz, last_seen_at timestamp_ntz, resumed_at timestamp_ntz"""
+        schema = """
+            channel_handle string, active_from timestamp_ntz, last_seen_at timestamp_ntz, resumed_at timestamp_ntz"""
         return self.warehouse.keyed("channel_activity", ["channel_handle"], schema)
 
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
         # No gap fits within a period as long as the limit, so a channel's first and last extraction in each such
         # period say it all. That bounds the windows below by the calendar, whatever the channel's size.
-        period = F.floor(seconds_between(instant(datetime(1970, 1, 1)), "extracted_at") / (self.hours * 3600))
+        period = F.floor(hours_between(instant(datetime(1970, 1, 1)), "extracted_at") / self.hours)
         arrived = batch.groupBy("channel_handle", period.alias("period")).agg(
             F.min("extracted_at").alias("active_from"), F.max("extracted_at").alias("last_seen_at")
         )
-        pieces = stack(only_keys(table.read(), arrived, ["channel_handle"]), arrived)
+        pieces = stack(table.read_keys_of(batch), arrived)
         in_time = Window.partitionBy("channel_handle").orderBy("active_from", "last_seen_at")
         seen_until = F.max("last_seen_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        resumes = seconds_between(seen_until, "active_from") > self.hours * 3600
+        resumes = hours_between(seen_until, "active_from") > self.hours
         spans = (
             pieces.withColumn("resumes", resumes)
             .withColumn("span", F.count_if("resumes").over(in_time))
@@ -114,7 +119,7 @@ class FreshnessGaps(StreamJob):
             "channel_handle",
             "last_seen_at",
             F.when(F.col("resumed_at") < horizon, F.col("resumed_at")).alias("resumed_at"),
-            (seconds_between("last_seen_at", F.least("resumed_at", horizon)) / 3600).alias("silent_hours"),
+            hours_between("last_seen_at", F.least("resumed_at", horizon)).alias("silent_hours"),
         )
         return gaps.where(F.col("silent_hours") > self.hours)
 
@@ -142,7 +147,7 @@ class QuotaAlerts(StreamJob):
         new = without_keys(quota.billed_attempts(batch, "logged_at"), billed, ["call_id", "attempt"])
         # The usage so far enters as one row without a place in the log, which sorts first.
         so_far = billed.groupBy(*quota.BUDGET).agg(F.sum("units").alias("units"))
-        timeline = Timeline.of(stack(so_far, new), quota.BUDGET, self._ORDER, skewed=has_hot_key(dated, quota.BUDGET))
+        timeline = Timeline.of(stack(so_far, new), quota.BUDGET, self._ORDER, hot=find_hot_keys(dated, quota.BUDGET))
         levels = ", ".join(f"'{level}', {usage}" for level, usage in QUOTA_LEVELS.items())
         crossings = (
             timeline.add(before=sum_before("units")).rows
@@ -150,13 +155,15 @@ class QuotaAlerts(StreamJob):
             .where("call_id IS NOT NULL AND before < mark AND daily_usage >= mark")
         )
         key = [*quota.BUDGET, "level"]
-        alerts = top(crossings, key, [*map(F.asc, self._ORDER)], 1, "nth").select(*key, "call_id", "logged_at", "daily_usage")
+        first_crossings = top(crossings, key, [*map(F.asc, self._ORDER)], 1, "nth")
+        alerts = first_crossings.select(*key, "call_id", "logged_at", "daily_usage")
         draft, _ = in_parallel(self.spark, lambda: table.draft_days(new), lambda: self._alerts.append_new(alerts, key))
         table.publish(draft, notes=notes)
 
     @property
     def _alerts(self) -> Table:
-        schema = "account_id bigint, day date, level string, call_id bigint, logged_at timestamp_ntz, daily_usage bigint"
+        schema = """
+            account_id bigint, day date, level string, call_id bigint, logged_at timestamp_ntz, daily_usage bigint"""
         return self.warehouse.table(self.name, schema=schema)
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.functions.timestamps import instant
 from reelhouse.schemas import TABLES
-from reelhouse.session import scratch_folder
+from reelhouse.session import scratch_folder, scratch_scope
 from reelhouse.sources.tables import Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ class StreamJob(ABC):
     """A job that applies micro-batches to warehouse tables, each exactly once.
 
     Spark's checkpoint guarantees that no batch is lost, but repeats the last one after a crash. So the job's `table`
-    is published last and notes the batch, a noted batch is skipped, and all earlier writes bear repeating.
+    is published last and notes the batch, a noted batch is skipped, and all earlier writes are safe to repeat.
     """
 
     name: str
@@ -27,6 +27,7 @@ class StreamJob(ABC):
     source: str
     arrival: str
     columns: tuple[str, ...] = ()
+    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -37,6 +38,10 @@ class StreamJob(ABC):
     def table(self) -> Table:
         """The table whose commit finishes a batch."""
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming transformations whose output `apply` gets; by default none."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, label: str, table: Table, notes: Notes) -> None:
         """Write a batch, ending with one commit of `notes` to `table`. A repeated batch has the same `label`."""
@@ -48,7 +53,8 @@ class StreamJob(ABC):
     @property
     def schema(self) -> StructType:
         """The declared schema of the arriving rows."""
-        return StructType([f for f in StructType.fromDDL(TABLES[self.source]) if not self.columns or f.name in self.columns])
+        declared = StructType.fromDDL(TABLES[self.source])
+        return StructType([declared[name] for name in self.columns or declared.names])
 
     def watch(self, folder: str, **options: str) -> DataFrame:
         """The stream of rows in the Parquet files that appear in a folder."""
@@ -58,14 +64,18 @@ class StreamJob(ABC):
         """Process what has arrived and stop or, given an interval such as '1 minute', keep running."""
         checkpoint = checkpoint or self.warehouse.path(f"checkpoints/{self.name}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-        return writer.foreachBatch(self._apply_once).start()
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._apply_once).start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         """Batch numbers start over with a new checkpoint; together with the query's id they are unique."""
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label, table = f"{query_id} {batch_id}", self.table
-        if table.notes.get(self.name) != label:
+        if table.notes.get(self.name) == label:
+            # The tables have this batch, but Spark's state store only gets it if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(self.spark):
             self.apply(batch, label, table, {self.name: label})
 
 

@@ -10,12 +10,16 @@ from tests.brute_force.values import clock_and_instant, count, fitting, grouped,
 def statistics(videos):
     if not videos or not all(map(readable, videos)):
         return {}
-    views, likes, comments = ([count(video.get(f"{name}_count")) for video in videos] for name in ("view", "like", "comment"))
+    views, likes, comments = (
+        [count(video.get(f"{name}_count")) for video in videos] for name in ("view", "like", "comment")
+    )
     published = sorted(video.get("published_at") or "" for video in videos)
     return {
         "total_videos": len(videos), "total_views": fitting(sum(views)), "total_likes": fitting(sum(likes)),
         "total_comments": fitting(sum(comments)), "average_views": sum(views) // len(views),
-        "most_viewed_video": videos[views.index(max(views))].get("title"), "oldest": published[0], "newest": published[-1],
+        "most_viewed_video": videos[views.index(max(views))].get("title"),
+        "oldest": published[0],
+        "newest": published[-1],
     }
 
 
@@ -37,13 +41,20 @@ def files(rows):
 
 
 def extraction_statistics(tables):
-    return [{**pick(row, ["result_id", "channel_handle"]), **row["statistics"]} for row in results(tables) if row["statistics"]]
+    return [
+        {**pick(row, ["result_id", "channel_handle"]), **row["statistics"]}
+        for row in results(tables)
+        if row["statistics"]
+    ]
 
 
 def archive_file_names(tables):
     kept = {file["result_id"] for file in files(results(tables))}
     for row in results(tables):
-        yield {**pick(row, ["result_id", "channel", "slug", "file_name", "used_fallback"]), "overwritten": row["result_id"] not in kept}
+        yield {
+            **pick(row, ["result_id", "channel", "slug", "file_name", "used_fallback"]),
+            "overwritten": row["result_id"] not in kept,
+        }
 
 
 def channel_archive_listing(tables):
@@ -59,7 +70,10 @@ def archive_statistics(tables):
     def line(scope, name, rows):
         channels = len(grouped(rows, "channel"))
         return {
-            "scope": scope, "name": name, "files": channels if scope == "day" else len(files(rows)), "channels": channels,
+            "scope": scope,
+            "name": name,
+            "files": channels if scope == "day" else len(files(rows)),
+            "channels": channels,
             "last_saved_at": rows[-1]["saved_at"] if rows else None,
         }
 
@@ -75,7 +89,8 @@ def channel_views_timeline(tables):
         for point_no, row in enumerate(rows, 1):
             views = row["statistics"]["total_views"]
             yield {
-                **pick(row, ["channel", "result_id", "extraction_date"]), **pick(row["statistics"], ["total_videos", "total_views"]),
+                **pick(row, ["channel", "result_id", "extraction_date"]),
+                **pick(row["statistics"], ["total_videos", "total_views"]),
                 "point_no": point_no, "views_change": None if None in (views, before) else fitting(views - before),
             }
             before = views
@@ -94,7 +109,11 @@ def archive_extractions(tables):
             path = f"{area}/{name}"
             writes = archive.get(path, {"writes": 0})["writes"] + 1
             archive[path] = {
-                "path": path, "area": area, "writes": writes, "last_result_id": row["result_id"], "modified_at": row["saved_at"],
+                "path": path,
+                "area": area,
+                "writes": writes,
+                "last_result_id": row["result_id"],
+                "modified_at": row["saved_at"],
                 "entries": {"metadata": min(writes, 50), "logs": writes}.get(area, row["videos_count"]),
             }
     return archive.values()

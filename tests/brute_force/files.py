@@ -8,7 +8,9 @@ from tests.brute_force.store import Store
 from tests.brute_force.values import grouped, in_order, pick, readable, stamp, standardized
 
 NAME = re.compile(r"video_data_(.+)_([0-9]{8})_[0-9]{6}\.json", re.DOTALL)
-JSON_TYPES = {type(None): "null", str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+JSON_TYPES = {
+    type(None): "null", str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"
+}
 
 
 def refuse(constant):
@@ -24,11 +26,17 @@ def document(file):
     if not isinstance(parsed, dict):
         return None
     videos = [] if parsed.get("videos") is None else parsed["videos"]
-    return {**parsed, "videos": videos} if isinstance(videos, list) and all(isinstance(v, dict) for v in videos) else None
+    return (
+        {**parsed, "videos": videos} if isinstance(videos, list) and all(isinstance(v, dict) for v in videos) else None
+    )
 
 
 def text(value):
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return (
+        value
+        if value is None or isinstance(value, str)
+        else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    )
 
 
 def header(parsed):
@@ -43,7 +51,9 @@ def records(parsed):
             return text(value)
         return [text(tag) for tag in value] if isinstance(value, list) else None
 
-    return [{name: read(name, value) for name, value in video.items() if name in RAW_FIELDS} for video in parsed["videos"]]
+    return [
+        {name: read(name, value) for name, value in video.items() if name in RAW_FIELDS} for video in parsed["videos"]
+    ]
 
 
 def well_formed(tables):
@@ -75,13 +85,18 @@ def snapshot_file_audit(tables):
             ids = len({record.get("video_id") for record in records(parsed)} - {None})
             status = "MISCOUNTED" if declared not in (None, actual) else "OK" if actual else "EMPTY"
         yield {
-            "file_name": file["file_name"], "name_channel": name and name[1], "name_day": name and name[2], "status": status,
+            "file_name": file["file_name"],
+            "name_channel": name and name[1],
+            "name_day": name and name[2],
+            "status": status,
             "declared_videos": declared, "actual_videos": actual, "distinct_ids": ids,
         }
 
 
 def latest_snapshot_file(tables):
-    named = [{**file, "channel": name[1]} for file in tables["snapshot_files"] if (name := NAME.fullmatch(file["file_name"]))]
+    named = [
+        {**file, "channel": name[1]} for file in tables["snapshot_files"] if (name := NAME.fullmatch(file["file_name"]))
+    ]
     for files in grouped(in_order(named, "file_name"), "channel").values():
         parsed = document(files[-1])
         yield {
@@ -108,9 +123,16 @@ def snapshot_field_types(tables):
 
 def write_snapshot_envelopes(tables):
     key = ("extraction_id", "channel_handle", "extracted_at")
-    for (_, handle, time), rows in grouped(in_order(tables["video_snapshots"], "extraction_id", "list_pos"), *key).items():
+    for (_, handle, time), rows in grouped(
+        in_order(tables["video_snapshots"], "extraction_id", "list_pos"), *key
+    ).items():
         lists = {f"{name}s": [row[name] for row in rows] for name in ("video_id", "title", "view_count")}
-        yield {**pick(rows[0], key), "file_name": f"video_data_{handle}_{stamp(time)}.json", "total_videos": len(rows), **lists}
+        yield {
+            **pick(rows[0], key),
+            "file_name": f"video_data_{handle}_{stamp(time)}.json",
+            "total_videos": len(rows),
+            **lists,
+        }
 
 
 def transform_snapshot_files(tables):
@@ -121,7 +143,11 @@ def transform_snapshot_files(tables):
             "total_videos": len(videos),
             "total_seconds": sum(video["duration_seconds"] for video in videos),
         }
-        outcome = {**summary, "status": "OK"} if all(map(readable, records(parsed))) else {**dict.fromkeys(summary), "status": "FAILED"}
+        outcome = (
+            {**summary, "status": "OK"}
+            if all(map(readable, records(parsed)))
+            else {**dict.fromkeys(summary), "status": "FAILED"}
+        )
         yield {"file_name": file["file_name"], **header(parsed), **outcome}
 
 

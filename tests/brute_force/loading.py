@@ -39,23 +39,38 @@ def report(store, rules):
     core = store.core.values()
     counted = {
         "completeness": {
-            **{f"missing_{name}": sum(row[name] in (None, "") for row in core) for name in ("video_id", "title", "published_at", "view_count")},
+            **{
+                f"missing_{name}": sum(row[name] in (None, "") for row in core)
+                for name in ("video_id", "title", "published_at", "view_count")
+            },
             "duplicate_video_id": 0,
         },
         "consistency": {
             "invalid_view_count": sum((row["view_count"] or 0) < 0 for row in core),
-            "invalid_published_at": sum(not re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", row["published_at"] or "", re.ASCII) for row in core),
+            "invalid_published_at": sum(
+                not re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", row["published_at"] or "", re.ASCII) for row in core
+            ),
             "negative_duration": sum((row["duration_seconds"] or 0) < 0 for row in core),
         },
     }
-    suites = {suite: {name: (n, "FAILED" if n else "PASSED") for name, n in checks.items()} for suite, checks in counted.items()}
+    suites = {
+        suite: {name: (n, "FAILED" if n else "PASSED") for name, n in checks.items()}
+        for suite, checks in counted.items()
+    }
     suites["rules"] = {f"rule_{rule['rule_id']}": store.judge(rule) for rule in rules if rule["suite"] == "standard"}
     suites["rules"] = suites["rules"] or {"none": (None, "SKIPPED")}
     severity = ["SKIPPED", "PASSED", "ERROR", "FAILED"].index
     statuses = {suite: max((status for _, status in checks.values()), key=severity) for suite, checks in suites.items()}
     overall = "FAILED" if "FAILED" in statuses.values() else "PASSED"
     return [
-        {"suite": suite, "check_name": name, "observed": n, "status": status, "suite_status": statuses[suite], "overall_status": overall}
+        {
+            "suite": suite,
+            "check_name": name,
+            "observed": n,
+            "status": status,
+            "suite_status": statuses[suite],
+            "overall_status": overall,
+        }
         for suite, checks in suites.items()
         for name, (n, status) in checks.items()
     ]
@@ -76,7 +91,10 @@ def core_upsert(tables):
 def history_apply(tables):
     store = Store(tables)
     store.apply_history(RUN_TIME)
-    columns = ["stored_version_id", *STANDARD_FIELDS, "channel_handle", "valid_from", "valid_to", "created_at", "updated_at", "action"]
+    columns = [
+        "stored_version_id", *STANDARD_FIELDS, "channel_handle", "valid_from", "valid_to", "created_at", "updated_at",
+        "action",
+    ]
     return [pick(version, columns) for version in store.versions()]
 
 
@@ -107,12 +125,17 @@ def refresh_retry_after_stop(tables):
             "video_id": video_id,
             **pick(store.core.get(video_id, {}), ["created_at", "updated_at"]),
             **version_counts(versions),
-            **{f"last_{end}": max((v[end] for v in versions if v[end]), default=None) for end in ("valid_from", "valid_to")},
+            **{
+                f"last_{end}": max((v[end] for v in versions if v[end]), default=None)
+                for end in ("valid_from", "valid_to")
+            },
         }
 
 
 def refresh_with_rollback(tables):
-    rules = [rule for rule in tables["quality_rules"] if (rule["suite"], rule["table_name"]) == ("standard", "core_videos")]
+    rules = [
+        rule for rule in tables["quality_rules"] if (rule["suite"], rule["table_name"]) == ("standard", "core_videos")
+    ]
     stored, candidate = Store(tables), Store(tables)
     candidate.upsert_core(RUN_TIME)
     failed = any(candidate.judge(rule)[1] == "FAILED" for rule in rules)
@@ -179,7 +202,9 @@ def daily_run_end_to_end(tables):
         "history_inserted": store.apply_history(run_time),
     }
     yield from ({"suite": "run", "check_name": name, "observed": n, "status": "DONE"} for name, n in counters.items())
-    yield from (pick(row, ["suite", "check_name", "observed", "status"]) for row in report(store, tables["quality_rules"]))
+    yield from (
+        pick(row, ["suite", "check_name", "observed", "status"]) for row in report(store, tables["quality_rules"])
+    )
 
 
 def quality_report(tables):
@@ -190,4 +215,8 @@ def rule_scan(tables):
     store = Store(tables)
     for rule in tables["quality_rules"]:
         observed, status = store.judge(rule)
-        yield {**pick(rule, ["rule_id", "suite", "table_name", "metric", "column_name"]), "observed": observed, "status": status}
+        yield {
+            **pick(rule, ["rule_id", "suite", "table_name", "metric", "column_name"]),
+            "observed": observed,
+            "status": status,
+        }

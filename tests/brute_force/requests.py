@@ -10,7 +10,10 @@ from tests.brute_force.values import count, fitting, grouped, in_order, pick, re
 class Fetches:
     def __init__(self, tables):
         self.requests = in_order(tables["fetch_requests"], "requested_at", "request_id")
-        self.pages = {(page["request_id"], page["page_token"]): page for page in in_order(tables["playlist_pages"], "page_fetch_id")}
+        self.pages = {
+            (page["request_id"], page["page_token"]): page
+            for page in in_order(tables["playlist_pages"], "page_fetch_id")
+        }
         self.items = {
             (response["request_id"], item["id"]): item
             for response in in_order(tables["video_responses"], "response_id")
@@ -31,9 +34,18 @@ class Fetches:
 
     def videos(self, request, ids):
         """The items of the ids, with their nested fields lifted to the top."""
-        items = [self.items[request["request_id"], video_id] for video_id in ids if (request["request_id"], video_id) in self.items]
+        items = [
+            self.items[request["request_id"], video_id]
+            for video_id in ids
+            if (request["request_id"], video_id) in self.items
+        ]
         return [
-            {"video_id": item["id"], **(item["snippet"] or {}), **(item["content_details"] or {}), **(item["statistics"] or {})}
+            {
+                "video_id": item["id"],
+                **(item["snippet"] or {}),
+                **(item["content_details"] or {}),
+                **(item["statistics"] or {}),
+            }
             for item in items
         ]
 
@@ -48,7 +60,9 @@ class Fetches:
                 if not ids:
                     break
                 videos += self.videos(request, ids)
-            yield request, "NOT_FOUND" if request["uploads_playlist_id"] is None else status, videos[: max(wanted, 0)], used
+            if request["uploads_playlist_id"] is None:
+                status = "NOT_FOUND"
+            yield request, status, videos[: max(wanted, 0)], used
 
 
 def cost(call):
@@ -64,7 +78,11 @@ def extract_channel_snapshots(tables):
             "total_views": fitting(sum(count(video.get("view_count")) or 0 for video in videos)),
             "quota_used": used,
         }
-        yield {"request_id": request["request_id"], "status": status, **(snapshot if status == "SAVED" else dict.fromkeys(snapshot))}
+        yield {
+            "request_id": request["request_id"],
+            "status": status,
+            **(snapshot if status == "SAVED" else dict.fromkeys(snapshot)),
+        }
 
 
 def daily_ingest(tables):
@@ -74,7 +92,10 @@ def daily_ingest(tables):
             counts = {name: count(video.get(name)) for name in COUNT_FIELDS}
             record = {
                 **pick(video, ["video_id", "title", "published_at", "duration", "channel_id", "channel_title"]),
-                **{name: video.get(name) or "" for name in ("description", "category_id", "default_language", "default_audio_language")},
+                **{
+                    name: video.get(name) or ""
+                    for name in ("description", "category_id", "default_language", "default_audio_language")
+                },
                 **{name: None if n is None else str(n) for name, n in counts.items()},
                 "tags": video.get("tags") or [],
                 "thumbnail_url": ((video.get("thumbnails") or {}).get("high") or {}).get("url") or "",
@@ -88,7 +109,13 @@ def quota_admission(tables):
     for call in in_order([call for call in tables["api_calls"] if call["attempt"] == 1], "called_at", "call_id"):
         budget = call["account_id"], call["called_at"].date()
         admitted = used[budget] + cost(call) <= 10_000
-        yield {**pick(call, ["call_id", "account_id"]), "day": budget[1], "cost": cost(call), "used_before": used[budget], "admitted": admitted}
+        yield {
+            **pick(call, ["call_id", "account_id"]),
+            "day": budget[1],
+            "cost": cost(call),
+            "used_before": used[budget],
+            "admitted": admitted,
+        }
         used[budget] += cost(call) * admitted
 
 
@@ -105,20 +132,29 @@ def service_channel_requests(tables):
         else:
             ids = pages[0] if pages else None
             status = 500 if ids is None else 200
-        if sum(cost(call) for call in spent.get((request["account_id"], time.date()), []) if call["called_at"] < time) > 9997:
+        that_day = spent.get((request["account_id"], time.date()), [])
+        if sum(cost(call) for call in that_day if call["called_at"] < time) > 9997:
             status = 429
         videos = fetches.videos(request, ids) if status == 200 else []
-        result = {"result_id": request["request_id"], "saved_at": time, "channel_handle": request["channel_handle"], "videos": videos}
+        result = {
+            "result_id": request["request_id"],
+            "saved_at": time,
+            "channel_handle": request["channel_handle"],
+            "videos": videos,
+        }
         upserts, inserts = store.store_result(result) if request["save_to_store"] is not False else (0, 0)
         yield {
             "request_id": request["request_id"], "http_status": status, "videos_retrieved": len(videos),
-            "archived": status == 200 and request["save_to_file"] is not False, "core_upserts": upserts, "history_inserts": inserts,
+            "archived": status == 200 and request["save_to_file"] is not False,
+            "core_upserts": upserts,
+            "history_inserts": inserts,
         }
 
 
 def stored_results(tables):
     store = Store(tables)
-    return store, [(result, store.store_result(result)) for result in in_order(tables["service_extractions"], *SAVE_ORDER)]
+    results = in_order(tables["service_extractions"], *SAVE_ORDER)
+    return store, [(result, store.store_result(result)) for result in results]
 
 
 def core_replace(tables):
@@ -126,7 +162,10 @@ def core_replace(tables):
 
 
 def history_apply_service(tables):
-    columns = ["stored_version_id", "result_id", "list_pos", "video_id", "channel_handle", *SERVICE_TRACKED_FIELDS, "valid_from", "valid_to"]
+    columns = [
+        "stored_version_id", "result_id", "list_pos", "video_id", "channel_handle", *SERVICE_TRACKED_FIELDS,
+        "valid_from", "valid_to",
+    ]
     return [pick(version, columns) for version in stored_results(tables)[0].versions()]
 
 

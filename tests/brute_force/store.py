@@ -20,11 +20,15 @@ COMPARATORS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": opera
 
 class Store:
     def __init__(self, tables):
-        self.staging = {row["video_id"]: {**row, "action": "kept", "records_applied": 0} for row in tables["staging_videos"]}
+        self.staging = {
+            row["video_id"]: {**row, "action": "kept", "records_applied": 0} for row in tables["staging_videos"]
+        }
         self.core = {row["video_id"]: {**row, "action": "kept"} for row in tables["core_videos"]}
         # Each video's versions from the oldest to the newest.
         self.history = defaultdict(list)
-        for row in sorted(tables["video_history"], key=lambda row: (row["valid_from"] or datetime.min, row["version_id"])):
+        for row in sorted(
+            tables["video_history"], key=lambda row: (row["valid_from"] or datetime.min, row["version_id"])
+        ):
             self.history[row["video_id"]].append({**row, "stored_version_id": row["version_id"], "action": "kept"})
 
     def versions(self):
@@ -50,11 +54,18 @@ class Store:
 
     def version(self, videos, tracked, time):
         """Compare all the videos with the history as it is, and only then change it."""
-        newest = [next((v for v in reversed(self.history[video["video_id"]]) if v["valid_to"] is None), None) for video in videos]
-        changes = [(video, old) for video, old in zip(videos, newest) if not old or pick(old, tracked) != pick(video, tracked)]
+        newest = [
+            next((v for v in reversed(self.history[video["video_id"]]) if v["valid_to"] is None), None)
+            for video in videos
+        ]
+        changes = [
+            (video, old) for video, old in zip(videos, newest) if not old or pick(old, tracked) != pick(video, tracked)
+        ]
         for video, old in changes:
             if old:
-                old.update(valid_to=time, updated_at=time, action="closed" if old["action"] == "kept" else old["action"])
+                old.update(
+                    valid_to=time, updated_at=time, action="closed" if old["action"] == "kept" else old["action"]
+                )
             stamps = dict.fromkeys(["valid_from", "created_at", "updated_at"], time)
             self.history[video["video_id"]].append(
                 {**video, **stamps, "version_id": object(), "valid_to": None, "action": "inserted"}
@@ -80,7 +91,9 @@ class Store:
         for video in videos:
             is_new = self.core.get(video["video_id"], {"action": "inserted"})["action"] == "inserted"
             stamps = dict.fromkeys(["created_at", "updated_at"], result["saved_at"])
-            self.core[video["video_id"]] = {**pick(video, CORE_COLUMNS), **stamps, "action": "inserted" if is_new else "replaced"}
+            self.core[video["video_id"]] = {
+                **pick(video, CORE_COLUMNS), **stamps, "action": "inserted" if is_new else "replaced"
+            }
         return len(videos), self.version(videos, SERVICE_TRACKED_FIELDS, result["saved_at"])
 
     def judge(self, rule):
@@ -96,9 +109,13 @@ class Store:
         if column in columns:
             measures["missing_count"] = len(rows) - len(values)
             measures["duplicate_count"] = sum(n > 1 for n in Counter(map(repr, values)).values())
-            is_integer = rule["table_name"] != "staging_videos" and column in (*COUNT_FIELDS, "duration_seconds", "version_id")
+            is_integer = (
+                rule["table_name"] != "staging_videos" and column in (*COUNT_FIELDS, "duration_seconds", "version_id")
+            )
             if is_integer and rule["valid_min"] is not None:
-                measures["invalid_count"] = sum(isinstance(value, int) and value < rule["valid_min"] for value in values)
+                measures["invalid_count"] = sum(
+                    isinstance(value, int) and value < rule["valid_min"] for value in values
+                )
         if rule["metric"] not in measures or rule["comparator"] not in COMPARATORS:
             return None, "ERROR"
         observed = measures[rule["metric"]]

@@ -8,7 +8,8 @@ from reelhouse.schemas import COUNT_FIELDS
 
 AMOUNT = r"(\d+(?:[.,]\d+)?)"
 DURATION = re.compile(
-    rf"([+-])?P(?:{AMOUNT}Y)?(?:{AMOUNT}M)?(?:{AMOUNT}W)?(?:{AMOUNT}D)?(?:T(?:{AMOUNT}H)?(?:{AMOUNT}M)?(?:{AMOUNT}S)?)?",
+    rf"([+-])?P(?:{AMOUNT}Y)?(?:{AMOUNT}M)?(?:{AMOUNT}W)?(?:{AMOUNT}D)?"
+    rf"(?:T(?:{AMOUNT}H)?(?:{AMOUNT}M)?(?:{AMOUNT}S)?)?",
     re.ASCII,
 )
 TIME = re.compile(

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from reelhouse.operators.timeline import HOT_KEY_SETTING
+from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.schemas import TABLES
 from reelhouse.session import local_session
 from reelhouse.sources.warehouse import Warehouse

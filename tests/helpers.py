@@ -87,7 +87,11 @@ def column(rows, name):
 def assert_same_rows(actual, expected):
     def counted(rows):
         return Counter(
-            json.dumps({name: f"{value + 0:.9e}" if isinstance(value, float) else value for name, value in row.items()}, sort_keys=True, default=repr)
+            json.dumps(
+                {name: f"{value + 0:.9e}" if isinstance(value, float) else value for name, value in row.items()},
+                sort_keys=True,
+                default=repr,
+            )
             for row in dicts(rows)
         )
 

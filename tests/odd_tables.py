@@ -21,26 +21,33 @@ COUNTS = [
     None, "", "0", "-0", "-3", " 12 ", "+7", "007", "0" * 30 + "5", "999999999999999", "1000000000000000",
     "9223372036854775807", "-9223372036854775808",
 ]
-UNREADABLE_COUNTS = [" ", "n/a", "1,204", "12.5", "1e3", "\t5", "5\n", "٣", "- 1", "+", "9223372036854775808", "-9223372036854775809"]
+UNREADABLE_COUNTS = [
+    " ", "n/a", "1,204", "12.5", "1e3", "\t5", "5\n", "٣", "- 1", "+", "9223372036854775808", "-9223372036854775809"
+]
 DURATIONS = [
-    None, "", "PT", "P", "PT59S", "PT1M", "PT19M59S", "PT20M", "PT1H2M10S", "PT2H5S", "PT1,5M", "-PT1.5S", "+PT4.1M", "P2M",
-    "P1Y2M3W4DT5H6M7S", "PT0.5M0.5S", "pt4m", " PT5M", "PT5M\n", "123", "PT1S2M", "PT.5S", "P999999999DT23H59M59S",
-    "P1000000000D", "PT99999999999999999999999S", "P1DT", "PT0000000000061S",
+    None, "", "PT", "P", "PT59S", "PT1M", "PT19M59S", "PT20M", "PT1H2M10S", "PT2H5S", "PT1,5M", "-PT1.5S", "+PT4.1M",
+    "P2M", "P1Y2M3W4DT5H6M7S", "PT0.5M0.5S", "pt4m", " PT5M", "PT5M\n", "123", "PT1S2M", "PT.5S",
+    "P999999999DT23H59M59S", "P1000000000D", "PT99999999999999999999999S", "P1DT", "PT0000000000061S",
 ]
 TIMES = [
     None, "", "2025-03-02T10:00:00Z", "2025-03-02T10:00:00", "2025-03-02 10:00", "2025-03-02", "2025-03-02T10:00Z",
-    "2025-03-02T10:00:00,25+05:30", "2025-03-02T10:00:00.000Z", "2025-03-02T10:00:00.1234567Z", "2025-03-09T02:30:00-00:30",
-    "2025-03-02T10:00:00+18:00", "2025-03-02T10:00:00+18:01", "2025-02-30T10:00:00Z", "2024-02-29T23:59:59.999999-08:00",
-    "2025-03-02T24:00:00Z", "2025-03-02T10:00:60Z", "0001-01-01T00:00:00+01:00", "0000-12-31T23:30:00-01:00",
-    "0000-01-01T00:00:00Z", "0999-01-01", "1582-10-10T00:00", "9999-12-31T23:59:59-00:01", "2025-03-02T10:00:00Z\n",
-    " 2025-03-02", "2025-03-02Z", "2025-03-02t10:00:00z", "2025/03/02", "2025", "٢025-03-02T10:00:00Z",
+    "2025-03-02T10:00:00,25+05:30", "2025-03-02T10:00:00.000Z", "2025-03-02T10:00:00.1234567Z",
+    "2025-03-09T02:30:00-00:30", "2025-03-02T10:00:00+18:00", "2025-03-02T10:00:00+18:01", "2025-02-30T10:00:00Z",
+    "2024-02-29T23:59:59.999999-08:00", "2025-03-02T24:00:00Z", "2025-03-02T10:00:60Z", "0001-01-01T00:00:00+01:00",
+    "0000-12-31T23:30:00-01:00", "0000-01-01T00:00:00Z", "0999-01-01", "1582-10-10T00:00", "9999-12-31T23:59:59-00:01",
+    "2025-03-02T10:00:00Z\n", " 2025-03-02", "2025-03-02Z", "2025-03-02t10:00:00z", "2025/03/02", "2025",
+    "٢025-03-02T10:00:00Z",
+]
+TAGS = [
+    None, [], ["news"], [" News ", "news", "", None, "NEWS"], ["Été", "a b", "\tx"], [f"t{n}" for n in range(12)],
+    [None],
 ]
-TAGS = [None, [], ["news"], [" News ", "news", "", None, "NEWS"], ["Été", "a b", "\tx"], [f"t{n}" for n in range(12)], [None]]
 TEXTS = [None, "", " ", "other", "🎬é" * 300]
 BROKEN_BODIES = [
-    None, "", "null", "[]", '[{"videos": []}]', "17", "<html>timeout</html>", '{"videos": [{"video_id": "a"}', "{} x", "{}{}",
-    "{},{}", "{}]}", '{"videos": [null]}', '{"videos": [{"video_id": "a"}, 3]}', '{"videos": {}}', '{"videos": ""}',
-    '{"videos": "[]"}', '{"videos": [[]]}', "{'videos': []}", '{"total_videos": NaN}', '{"videos": [],}', '{"total_videos": 01}',
+    None, "", "null", "[]", '[{"videos": []}]', "17", "<html>timeout</html>", '{"videos": [{"video_id": "a"}', "{} x",
+    "{}{}", "{},{}", "{}]}", '{"videos": [null]}', '{"videos": [{"video_id": "a"}, 3]}', '{"videos": {}}',
+    '{"videos": ""}', '{"videos": "[]"}', '{"videos": [[]]}', "{'videos': []}", '{"total_videos": NaN}',
+    '{"videos": [],}', '{"total_videos": 01}',
 ]
 BARE_BODIES = ["{}", ' {"videos": null}\n', '{"videos": [], "total_videos": 2}', '{"Videos": 5}', '{"videos": [{}]}']
 
@@ -60,7 +67,9 @@ class OddTables:
 
     def moment(self):
         day = self.one_of(0, 1, 2, 3, 8, 9, 12, 12, 25, 30, 31, 41, 42)
-        within = self.one_of(timedelta(), timedelta(hours=2, minutes=30), timedelta(hours=12), timedelta(days=1, microseconds=-1))
+        within = self.one_of(
+            timedelta(), timedelta(hours=2, minutes=30), timedelta(hours=12), timedelta(days=1, microseconds=-1)
+        )
         return datetime(2025, 3, 1) + timedelta(days=day) + within
 
     def past(self):
@@ -69,7 +78,9 @@ class OddTables:
 
     def delay(self):
         hour = timedelta(hours=1)
-        return self.one_of(timedelta(), timedelta(seconds=1.5), hour, hour + timedelta(microseconds=1), 24 * hour, 200 * hour)
+        return self.one_of(
+            timedelta(), timedelta(seconds=1.5), hour, hour + timedelta(microseconds=1), 24 * hour, 200 * hour
+        )
 
     def numbers(self, count):
         """Distinct numbers in no order, so that they don't agree with the order in time."""
@@ -82,7 +93,9 @@ class OddTables:
 
     def raw(self, rate=0.12):
         pools = {"title": TITLES, "published_at": TIMES, "duration": DURATIONS, "tags": TAGS}
-        usual = {"title": "Plain", "published_at": "2025-01-05T08:00:00Z", "duration": "PT5M", "tags": ["news", "daily"]}
+        usual = {
+            "title": "Plain", "published_at": "2025-01-05T08:00:00Z", "duration": "PT5M", "tags": ["news", "daily"]
+        }
         video = {name: self.mostly(usual.get(name, "usual"), pools.get(name, TEXTS), rate) for name in RAW_FIELDS}
         for name in COUNT_FIELDS:
             plain = self.one_of("5", "10", "20") if name == "view_count" else "7"
@@ -90,13 +103,21 @@ class OddTables:
         return {**video, "video_id": self.skewed(IDS)}
 
     def typed(self):
-        video = {**standardized(self.raw()), "duration": self.one_of(None, "PT1M"), "channel_handle": self.skewed(HANDLES)}
-        return {**{name: self.mostly(value, [None], 0.04) for name, value in video.items()}, "created_at": self.past(), "updated_at": self.past()}
+        video = {
+            **standardized(self.raw()), "duration": self.one_of(None, "PT1M"), "channel_handle": self.skewed(HANDLES)
+        }
+        return {
+            **{name: self.mostly(value, [None], 0.04) for name, value in video.items()},
+            "created_at": self.past(),
+            "updated_at": self.past(),
+        }
 
     def video_snapshots(self):
         rows = []
         for extraction_id in self.numbers(45):
-            head = {"extraction_id": extraction_id, "channel_handle": self.skewed(HANDLES), "extracted_at": self.moment()}
+            head = {
+                "extraction_id": extraction_id, "channel_handle": self.skewed(HANDLES), "extracted_at": self.moment()
+            }
             landed, fields = head["extracted_at"] + self.delay(), self.mostly(RAW_FIELDS, [UNPAGINATED_FIELDS])
             for place in (0, 1, 2, 3, 5, 63, 64, 127, 20_000)[: self.one_of(1, 2, 6, 9)]:
                 stray = self.mostly({}, [{"landed_at": landed + self.delay()}, {"channel_handle": "Quiet"}], 0.05)
@@ -105,11 +126,13 @@ class OddTables:
 
     def snapshot_files(self):
         def entry():
-            video = pick(self.raw(), self.one_of(RAW_FIELDS, SERVICE_FIELDS, UNPAGINATED_FIELDS, RAW_FIELDS[1:], ["video_id"]))
+            video = pick(
+                self.raw(), self.one_of(RAW_FIELDS, SERVICE_FIELDS, UNPAGINATED_FIELDS, RAW_FIELDS[1:], ["video_id"])
+            )
             strange = [
                 {"view_count": 17}, {"view_count": 12.0}, {"like_count": 10**40}, {"category_id": 22}, {"title": True},
-                {"description": {"z": 1, "a": ["é"]}}, {"tags": '["x"]'}, {"tags": [1, 2.5, None, "x", True]}, {"tags": {}},
-                {"video_id": 7}, {"Title": "other case"}, {"extra": [None]}, {"a.b c": None}, {"": 1.5},
+                {"description": {"z": 1, "a": ["é"]}}, {"tags": '["x"]'}, {"tags": [1, 2.5, None, "x", True]},
+                {"tags": {}}, {"video_id": 7}, {"Title": "other case"}, {"extra": [None]}, {"a.b c": None}, {"": 1.5},
             ]
             return {**video, **self.mostly({}, strange, 0.4)}
 
@@ -126,14 +149,20 @@ class OddTables:
         rows = []
         for number, text in enumerate([*BROKEN_BODIES, *BARE_BODIES, *(body() for _ in range(45))]):
             name = f"video_data_{self.skewed(HANDLES)}_{self.moment():%Y%m%d}_{number:06}.json"
-            name = self.mostly(name, [name + "\n", name.replace(".json", " (copy).json"), "x" + name, name.replace(".json", "_json")], 0.15)
+            name = self.mostly(
+                name,
+                [name + "\n", name.replace(".json", " (copy).json"), "x" + name, name.replace(".json", "_json")],
+                0.15,
+            )
             rows.append({"file_name": name, "modified_at": self.moment(), "body": text})
         return rows
 
     def service_extractions(self):
         def result(result_id):
             fields = self.mostly(SERVICE_FIELDS, [UNPAGINATED_FIELDS])
-            videos = [self.mostly(pick(self.raw(0.05), fields), [None], 0.02) for _ in range(self.one_of(0, 1, 3, 6, 8))]
+            videos = [
+                self.mostly(pick(self.raw(0.05), fields), [None], 0.02) for _ in range(self.one_of(0, 1, 3, 6, 8))
+            ]
             return {
                 "result_id": result_id,
                 "saved_at": self.moment(),
@@ -155,7 +184,10 @@ class OddTables:
                 "origin": self.mostly(self.one_of("schedule", "service"), ["manual"], 0.05),
                 "channel_handle": self.skewed(HANDLES),
                 "max_results": self.one_of(None, None, -60, -1, 0, 1, 5, 50, 51, 101, 120, 1000, 2**31 - 1),
-                **{option: self.one_of(None, True, False) for option in ("use_pagination", "save_to_file", "save_to_store")},
+                **{
+                    option: self.one_of(None, True, False)
+                    for option in ("use_pagination", "save_to_file", "save_to_store")
+                },
                 "uploads_playlist_id": self.mostly("uploads", [None, ""], 0.15),
             }
             for request_id in range(60)
@@ -166,23 +198,38 @@ class OddTables:
             ids = [self.skewed(IDS) for _ in range(self.mostly(2, [0, 7, 50], rate * 3))]
             odd_tokens = [None, "", token, "t1", "t2", "gone"]
             return {
-                "request_id": request_id, "fetched_at": self.moment(), "page_token": self.mostly(token, ["", "stray"], rate / 2),
-                "next_page_token": self.mostly(next_token, odd_tokens, rate), "video_ids": self.mostly(ids, [None], rate / 3),
+                "request_id": request_id,
+                "fetched_at": self.moment(),
+                "page_token": self.mostly(token, ["", "stray"], rate / 2),
+                "next_page_token": self.mostly(next_token, odd_tokens, rate),
+                "video_ids": self.mostly(ids, [None], rate / 3),
             }
 
         rows = []
         for request_id in range(62):
-            tokens = [None, *(f"t{n}" for n in range(1, self.one_of(1, 1, 2, 3, 5, 9))), self.one_of(None, "", "t1", "gone")]
+            tokens = [
+                None, *(f"t{n}" for n in range(1, self.one_of(1, 1, 2, 3, 5, 9))), self.one_of(None, "", "t1", "gone")
+            ]
             for token, next_token in zip(tokens, tokens[1:]):
                 rows += [page(request_id, token, next_token, 0.1) for _ in range(self.mostly(1, [0, 2, 2], 0.2))]
-        return self.with_copies([{**row, "page_fetch_id": number} for row, number in zip(rows, self.numbers(len(rows)))])
+        return self.with_copies(
+            [{**row, "page_fetch_id": number} for row, number in zip(rows, self.numbers(len(rows)))]
+        )
 
     def video_responses(self):
         def item():
             video = self.raw(0.06)
             sizes = {size: self.mostly({"url": f"{size}.jpg"}, [None, {}]) for size in ("medium", "high")}
-            parts = {"snippet": {**video, "thumbnails": self.mostly(sizes, [None], 0.1)}, "content_details": video, "statistics": video}
-            return self.mostly({"id": video["video_id"], **{name: self.mostly(part, [None], 0.05) for name, part in parts.items()}}, [None], 0.03)
+            parts = {
+                "snippet": {**video, "thumbnails": self.mostly(sizes, [None], 0.1)},
+                "content_details": video,
+                "statistics": video,
+            }
+            return self.mostly(
+                {"id": video["video_id"], **{name: self.mostly(part, [None], 0.05) for name, part in parts.items()}},
+                [None],
+                0.03,
+            )
 
         return self.with_copies([
             {
@@ -194,7 +241,9 @@ class OddTables:
 
     def api_calls(self):
         def attempt(call_id, number):
-            called = self.mostly(datetime(2025, 3, 13) + timedelta(hours=self.one_of(0, 1, 2.5, 12)), [self.moment()], 0.5)
+            called = self.mostly(
+                datetime(2025, 3, 13) + timedelta(hours=self.one_of(0, 1, 2.5, 12)), [self.moment()], 0.5
+            )
             return {
                 "call_id": call_id, "attempt": number, "account_id": self.skewed([1, 2, 3]), "called_at": called,
                 "request_id": self.one_of(None, self.random.randrange(70)), "logged_at": called + self.delay(),
@@ -205,17 +254,27 @@ class OddTables:
             }
 
         return self.with_copies([
-            attempt(call_id, number) for call_id in self.numbers(220) for number in self.mostly([1], [[1, 2], [1, 2, 3], [2, 4]])
+            attempt(call_id, number)
+            for call_id in self.numbers(220)
+            for number in self.mostly([1], [[1, 2], [1, 2, 3], [2, 4]])
         ])
 
     def staging_videos(self):
         return [
-            {**self.raw(0.2), "video_id": video_id, "channel_handle": self.one_of(None, *HANDLES), "ingested_at": self.past()}
+            {
+                **self.raw(0.2),
+                "video_id": video_id,
+                "channel_handle": self.one_of(None, *HANDLES),
+                "ingested_at": self.past(),
+            }
             for video_id in self.random.sample(IDS, 19)
         ]
 
     def core_videos(self):
-        return [{**self.typed(), "video_id": video_id} for video_id in [*self.random.sample(IDS, 16), *(f"c{n}" for n in range(30))]]
+        return [
+            {**self.typed(), "video_id": video_id}
+            for video_id in [*self.random.sample(IDS, 16), *(f"c{n}" for n in range(30))]
+        ]
 
     def video_history(self):
         return [
@@ -230,10 +289,13 @@ class OddTables:
         def attempt(task_run_id):
             started = self.mostly(datetime(2025, 3, 2, 5), [self.moment()], 0.4)
             return {
-                "task_run_id": task_run_id, "run_id": self.random.randrange(90), "job_name": self.mostly("refresh", ["gated_load"]),
+                "task_run_id": task_run_id,
+                "run_id": self.random.randrange(90),
+                "job_name": self.mostly("refresh", ["gated_load"]),
                 "channel_handle": self.skewed(HANDLES), "try_number": self.one_of(1, 1, 2, 3),
                 "task_name": self.one_of("validate", "load_staging", "upsert_core", "save_core", "report"),
-                "task_state": self.mostly("success", ["failed", "upstream_failed", "running", "FAILED"]), "started_at": started,
+                "task_state": self.mostly("success", ["failed", "upstream_failed", "running", "FAILED"]),
+                "started_at": started,
                 "ended_at": self.mostly(started + timedelta(seconds=self.random.randrange(-2, 99) / 8), [None], 0.15),
                 "n_records": self.one_of(None, 0, 12, 500),
             }
@@ -241,13 +303,19 @@ class OddTables:
         return self.with_copies([attempt(task_run_id) for task_run_id in self.numbers(300)])
 
     def quality_rules(self):
-        columns = ["video_id", "title", "tags", "view_count", "duration_seconds", "version_id", "valid_to", "Title", "result_id", None]
+        columns = [
+            "video_id", "title", "tags", "view_count", "duration_seconds", "version_id", "valid_to", "Title",
+            "result_id", None,
+        ]
         return [
             {
                 "rule_id": rule_id, "suite": self.mostly("standard", ["local", "Standard"]),
                 "table_name": self.mostly(self.one_of(*STORED_TABLES), ["video_snapshots"], 0.05),
-                "metric": self.mostly(self.one_of("missing_count", "duplicate_count", "invalid_count"), ["row_count", "mean"]),
-                "column_name": self.one_of(*columns), "comparator": self.one_of("=", "<", "<=", ">", ">=", ">=", ">=", "!="),
+                "metric": self.mostly(
+                    self.one_of("missing_count", "duplicate_count", "invalid_count"), ["row_count", "mean"]
+                ),
+                "column_name": self.one_of(*columns),
+                "comparator": self.one_of("=", "<", "<=", ">", ">=", ">=", ">=", "!="),
                 "threshold": self.one_of(0, 0, 3), "valid_min": self.one_of(None, 0, 10),
             }
             for rule_id in range(30)

@@ -141,7 +141,8 @@ def test_every_video_seen_on_both_sides_gets_a_forecast(spark, data_dir):
         if known and last["extracted_at"] >= CUTOFF:
             expected.add((video_id, known[-1]["views"], last["extracted_at"], last["views"]))
     rows = dicts(analytics.forecast_video_views(spark, data_dir))
-    assert len(rows) == len(expected) and tuples(rows, "video_id", "known_views", "target_at", "actual_views") == expected
+    assert len(rows) == len(expected)
+    assert tuples(rows, "video_id", "known_views", "target_at", "actual_views") == expected
     assert all(0 <= row["predicted_views"] < math.inf for row in rows)
 
 

@@ -15,7 +15,10 @@ from tests.helpers import assert_same_rows, dicts, read_tables
 QUERIES = queries.by_name()
 
 # These are held to error bounds instead, in test_estimates.py.
-ESTIMATES = {"approx_distinct_videos", "approx_view_quantiles", "approx_frequent_tags", "learn_video_category", "forecast_video_views"}
+ESTIMATES = {
+    "approx_distinct_videos", "approx_view_quantiles", "approx_frequent_tags", "learn_video_category",
+    "forecast_video_views",
+}
 EXACT = [name for name in QUERIES if name not in ESTIMATES]
 
 NEED_STAGING_ROWS = {"refresh_core_and_history", "refresh_retry_after_stop", "daily_run_end_to_end"}
@@ -24,7 +27,8 @@ NEED_STAGING_ROWS = {"refresh_core_and_history", "refresh_retry_after_stop", "da
 WITH_SPLIT_PLAN = [
     "video_id_batches", "extract_channel_snapshots", "history_apply", "history_apply_service", "history_rebuild",
     "history_repair", "history_integrity", "history_change_log", "backfill_daily_refreshes", "channel_archive_listing",
-    "channel_views_timeline", "daily_archive", "extraction_log", "quota_admission", "fetch_cost_estimates", "run_metrics",
+    "channel_views_timeline", "daily_archive", "extraction_log", "quota_admission", "fetch_cost_estimates",
+    "run_metrics",
     "counter_anomalies", "extraction_diff", "stream_history", "stream_quota_alerts",
 ]
 

@@ -4,12 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
+from reelhouse.operators.results import from_raw_rows
 from reelhouse.plans import service
 from reelhouse.plans.archive import Archive
+from reelhouse.plans.refresh import refresh
 from reelhouse.sources.inputs import read_fetches, read_input
+from reelhouse.sources.tables import KeyedTable
+from reelhouse.sources.warehouse import Warehouse
 from tests.brute_force import archive as expected
 from tests.brute_force import requests
-from tests.helpers import assert_same_rows, column, dicts, fail_once, frame, march, read_tables, tuples, video
+from tests.helpers import assert_same_rows, column, dicts, fail_once, frame, march, read_tables, stage, tuples, video
 
 
 def results(spark, *saves):
@@ -39,6 +43,9 @@ def test_documents_are_found_by_channel_and_day(spark, warehouse):
     archive.save(results(spark, (4, "CAFÉ", march(2, 3)), (5, "Other", march(2, 0))))
     assert column(archive.channel_files("cAfÉ"), "result_id") == [1, 2, 4]
     assert column(archive.daily_files(date(2025, 3, 2)), "result_id") == [3, 4]
+    assert tuples(archive.channel_listing("CAFÉ"), "result_id", "newest_rank") == {(4, 1), (2, 2), (1, 3)}
+    assert tuples(archive.daily_listing(date(2025, 3, 2)), "result_id", "replaced") == {(3, 1), (4, 1)}
+    assert column(archive.manifest("café"), "total_extractions") == [3]
     assert tuples(archive.log.read(), "result_id", "entry_no") == {(1, 1), (2, 1), (3, 2), (5, 3), (4, 4)}
 
     (document,) = dicts(archive.daily_files(date(2025, 3, 1)))
@@ -87,3 +94,46 @@ def test_an_archive_failure_does_not_stop_the_table_writes(spark, warehouse, odd
     succeeded = {answer["request_id"] for answer in answers if answer["http_status"] == 200}
     raw = service.raw_extractions(warehouse).read()
     assert tuples(raw, "result_id", "data_source") == {(result_id, "service") for result_id in succeeded - unwanted}
+
+
+def test_results_cut_into_sheets_are_stored_like_whole_ones(spark, tmp_path, odd_dir):
+    inputs = [*read_fetches(spark, odd_dir), read_input(spark, odd_dir, "api_calls")]
+    whole, cut = (Warehouse(spark, str(tmp_path / name)).adopt(odd_dir) for name in ("whole", "cut"))
+    service.serve_requests(whole, *inputs)
+    outcomes = service.serve_requests(cut, *inputs, sheet_size=2)
+    assert_same_rows(outcomes, requests.service_channel_requests(read_tables(odd_dir)))
+
+    sheets = dicts(Archive(cut).channel_files())
+    assert max(len(sheet["videos"]) for sheet in sheets) == 2 < max(sheet["videos_count"] for sheet in sheets)
+
+    def listed(documents):
+        videos = documents.selectExpr("result_id", "first_pos", "posexplode(videos) AS (pos, video)")
+        return videos.selectExpr("result_id", "first_pos + pos AS list_pos", "video")
+
+    for read in (
+        lambda house: Archive(house).index.read(),
+        lambda house: Archive(house).inventory(),
+        lambda house: listed(Archive(house).channel_files()),
+        lambda house: listed(Archive(house).daily_files()),
+        lambda house: listed(from_raw_rows(service.raw_extractions(house).read())),
+        lambda house: house.core.read(),
+        lambda house: house.history.read().drop("version_id"),
+    ):
+        assert_same_rows(read(cut), read(whole))
+
+
+def test_a_small_batch_writes_only_its_own_videos(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_patches", 1)
+    stage(warehouse, video("a", 0), video("other"))
+    refresh(warehouse, march(1))
+    service.store_results(warehouse, results(spark, (1, "Chan", march(2))))
+    for table in (warehouse.core, warehouse.history):
+        assert set(column(table.read_since(1), "video_id")) == {"a"}
+
+    service.store_results(warehouse, results(spark, (2, "Chan", march(3))))
+    versions = dicts(warehouse.history.read())
+    assert len(tuples(versions, "version_id")) == len(versions)
+    assert tuples(versions, "video_id", "view_count", "valid_to") == {
+        ("a", 0, march(2)), ("a", 1, march(3)), ("a", 2, None), ("other", 10, None),
+    }
+    assert tuples(warehouse.core.read(), "video_id", "view_count") == {("a", 2), ("other", 10)}

@@ -69,3 +69,20 @@ def test_stale_and_rejected_records_are_set_aside(spark, warehouse):
     ]
     assert tuples(replay(job, frame(spark, "video_snapshots", *rows)), "view_count", "valid_to") == {(5, None)}
     assert column(job.stale(), "extraction_id") == [2] and column(job.rejected(), "extraction_id") == [4]
+
+
+def test_the_state_store_catches_up_with_a_batch_that_the_table_has_already(spark, warehouse, monkeypatch):
+    job, inbox, apply = CoreStream(warehouse), warehouse.path("inbox"), CoreStream.apply
+
+    def apply_and_crash(*arguments):
+        apply(*arguments)
+        raise OSError("made-up outage")
+
+    frame(spark, "video_snapshots", record(2, "a", 9, march(2)), record(3, "", 1, march(2))).write.parquet(inbox)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(CoreStream, "apply", apply_and_crash)
+        job.start(job.watch(inbox)).awaitTermination()
+    frame(spark, "video_snapshots", record(1, "a", 5, march(1), march(4))).write.mode("append").parquet(inbox)
+    job.start(job.watch(inbox)).awaitTermination()
+    assert tuples(job.result(), "view_count", "created_at", "updated_at") == {(9, march(2), march(4))}
+    assert column(job.rejected(), "extraction_id") == [3]

@@ -3,12 +3,13 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reelhouse.errors import IntegrityError, ReelhouseError, WriteConflictError
 from reelhouse.plans.loads import publish_upsert
-from reelhouse.session import in_parallel, materialize, scratch_root, small_frame
+from reelhouse.session import in_parallel, materialize, scratch_root, scratch_scope, small_frame
 from reelhouse.sources.tables import MAIN, PATCHES, KeyedTable
 from reelhouse.sources.warehouse import Warehouse
 from tests.helpers import column, march, tuples
@@ -97,7 +98,9 @@ def test_an_upsert_with_a_repeated_id_is_not_published(spark, warehouse):
 
 def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_root(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ReelhouseError, match="spark.checkpoint.dir"):
@@ -105,6 +108,18 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_files_and_no_others(spark):
+    def files_of(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    before = files_of(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        (within,) = in_parallel(spark, lambda: files_of(materialize(spark.range(3))))
+        assert within and all(file.exists() for file in within)
+    after = files_of(materialize(spark.range(3)))
+    assert not any(file.exists() for file in within) and all(file.exists() for file in before + after)
+
+
 def test_parallel_steps_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

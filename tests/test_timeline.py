@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators import timeline
-from reelhouse.operators.timeline import Timeline, has_hot_key
+from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from reelhouse.operators.timeline import Timeline
 from reelhouse.session import small_frame
 from tests.brute_force.values import grouped, in_order
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, column
 
 BEFORE = {
     "previous": (timeline.previous, lambda seen: seen[-1] if seen else None),
@@ -20,8 +21,8 @@ BEFORE = {
 }
 
 
-@pytest.mark.parametrize("skewed", [False, True])
-def test_all_looks_in_both_directions(spark, splitting, skewed):
+@pytest.mark.parametrize("hot_keys", [[], ["hot", None], ["hot", "absent", *(f"k{n}" for n in range(40))]])
+def test_all_functions_in_both_directions(spark, splitting, hot_keys):
     chance = random.Random(3)
     rows = [
         {"key": chance.choice(["hot", None, f"k{at % 40}"]), "at": at, "value": chance.choice([None] * 5 + [at + 1])}
@@ -36,7 +37,8 @@ def test_all_looks_in_both_directions(spark, splitting, skewed):
             expected.append({**row, **forward, **backward, "next": backward["previous_back"]})
 
     copied = small_frame(spark, rows + rows[:50], "key string, at int, value int")
-    result = Timeline.of(copied, ["key"], ["at"], skewed=skewed, drop_copies=True).add(
+    hot = HotKeys(small_frame(spark, [{"key": key} for key in hot_keys], "key string")) if hot_keys else NO_HOT_KEYS
+    result = Timeline.of(copied, ["key"], ["at"], hot=hot, drop_copies=True).add(
         **{name: look("value") for name, (look, _) in BEFORE.items()},
         **{f"{name}_back": look("value").backward() for name, (look, _) in BEFORE.items()},
         next=timeline.following("value"),
@@ -46,7 +48,8 @@ def test_all_looks_in_both_directions(spark, splitting, skewed):
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key")
-    assert has_hot_key(rows, ["key"]) and not has_hot_key(rows.where("key >= 0"), ["key"])
+    assert column(find_hot_keys(rows, ["key"]).values, "key") == [-1]
+    assert not find_hot_keys(rows.where("key >= 0"), ["key"])
 
     numbered = Timeline.of(rows, ["key"], ["id"]).add(place=timeline.position(first=0)).rows
     hot = numbered.withColumn("task", F.spark_partition_id()).where("key = -1")
