@@ -11,10 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import queries
 from reelhouse.errors import QualityGateError, ReelhouseError
-from reelhouse.operators import checks
-from reelhouse.plans import backfill, daily, gated, history, ingest, loads, quality, refresh, service, transform
+from reelhouse.functions.timestamps import instant
+from reelhouse.operators import archive, catalogue, checks, monitoring
+from reelhouse.plans import (
+    backfill,
+    daily,
+    gated,
+    history,
+    ingest,
+    loads,
+    quality,
+    refresh,
+    reporting,
+    service,
+    transform,
+)
 from reelhouse.plans.archive import LOG_DAYS_TO_KEEP, Archive
-from reelhouse.session import build_session, local_session
+from reelhouse.session import build_session, in_parallel, local_session, scratch_scope
 from reelhouse.sources import api
 from reelhouse.sources.inputs import input_path, read_fetches, read_input
 from reelhouse.sources.snapshot_files import read_bundles, read_loose_files
@@ -42,6 +55,10 @@ OPTIONS = {
     "loose": {"action": "store_true", "help": "the files are loose JSON files, not bundles"},
     "strict": {"action": "store_true", "help": "fail on a malformed file instead of setting it aside"},
     "run_time": {"type": _utc, "default": "now", "help": "UTC time of the run; give the same again to restart it"},
+    "since": {"type": _utc, "help": "UTC time from which landings count as new"},
+    "moment": {"type": _utc, "help": "UTC time to go back to"},
+    "day": {"type": date.fromisoformat, "help": "only this UTC day"},
+    "count": {"type": int, "help": "number of videos to show"},
     "run_id": {"help": "name shared by all attempts of this run"},
     "channel": {"help": "only this channel handle"},
     "max_videos": {"type": int, "help": "videos per snapshot, instead of what each request wants"},
@@ -215,6 +232,80 @@ def run_repair_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@command
+def run_rebuild_history(warehouse: Warehouse, inputs: str) -> dict:
+    """Rebuild the table `event_history` from the whole feed in event-time order."""
+    return {"versions": history.rebuild_history(warehouse, _input(warehouse, inputs, "video_snapshots")).count()}
+
+
+@command
+def run_correct_history(warehouse: Warehouse, inputs: str, since: datetime) -> DataFrame:
+    """Fold the records that have landed since a moment into `event_history`, at their true time."""
+    feed = _input(warehouse, inputs, "video_snapshots")
+    changes = history.correct_history(warehouse, feed, feed.where(feed.landed_at >= instant(since)))
+    return changes.groupBy("change").count()
+
+
+@command
+def run_restore_core(warehouse: Warehouse, moment: datetime) -> dict:
+    """Set core back to what the history shows for a moment."""
+    return {"videos": history.restore_core(warehouse, moment).count()}
+
+
+@command
+def run_export_staging(warehouse: Warehouse, output: str, run_time: datetime) -> None:
+    """Write staging as snapshot files that `load-files` can read."""
+    ingest.export_staging(warehouse, output, run_time)
+
+
+@command
+def run_screen_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
+    """Split the feed into accepted and quarantined records."""
+    return gated.screen_feed(warehouse, _input(warehouse, inputs, "video_snapshots")).groupBy("reasons").count()
+
+
+@command
+def run_update_reports(warehouse: Warehouse, inputs: str) -> None:
+    """Bring the quota ledger, run reports, task alerts and coverage sketches up to date."""
+    task_runs = _input(warehouse, inputs, "task_runs")
+    in_parallel(
+        warehouse.spark,
+        lambda: reporting.update_quota_ledger(warehouse, _input(warehouse, inputs, "api_calls")),
+        lambda: reporting.update_run_reports(warehouse, task_runs),
+        lambda: reporting.raise_task_alerts(warehouse, task_runs),
+        lambda: reporting.update_coverage_sketches(warehouse, _input(warehouse, inputs, "video_snapshots")),
+    )
+
+
+@command
+def run_show_tables(warehouse: Warehouse) -> DataFrame:
+    """Show the size and last write of staging, core and history."""
+    return checks.table_sizes(warehouse.read_stored())
+
+
+@command
+def run_show_videos(warehouse: Warehouse, channel: str, count: int = 10) -> DataFrame:
+    """Show a channel's most recently created core rows."""
+    return catalogue.recent_videos(warehouse.core.read(), count, channel).orderBy("recency_rank")
+
+
+@command
+def run_show_archive(warehouse: Warehouse, channel: str | None = None, day: date | None = None) -> DataFrame:
+    """Show the archived files of a channel or else of a day, newest first; without either, the archive's totals."""
+    archived = Archive(warehouse)
+    if channel is not None:
+        return archived.channel_listing(channel).orderBy("newest_rank")
+    if day is not None:
+        return archived.daily_listing(day).orderBy("day_rank")
+    return archive.statistics(archived.index.read()).orderBy(["scope", "name"], ascending=[False, True])
+
+
+@command
+def run_show_quota(spark: SparkSession, inputs: str, run_time: datetime) -> DataFrame:
+    """Show what each account has left of its quota, the tightest first."""
+    return monitoring.quota_status(read_input(spark, inputs, "api_calls"), run_time).orderBy("remaining", "account_id")
+
+
 @command
 def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None = None) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
@@ -254,6 +345,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(result: DataFrame | dict | None) -> None:
+    if isinstance(result, DataFrame):
+        result.show(100, truncate=60)
+    elif result is not None:
+        print(json.dumps(result, indent=2))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its result, and return the exit status."""
     values = vars(_parser().parse_args(argv))
@@ -261,17 +359,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     function = COMMANDS[values["command"]]
     parameters = inspect.signature(function).parameters
-    if parameters:
-        values["spark"] = SparkSession.getActiveSession() or (local_session() if values["local"] else build_session())
+    if not parameters:
+        _show(function())
+        return 0
+    spark = values["spark"] = SparkSession.getActiveSession() or (local_session if values["local"] else build_session)()
     if "warehouse" in parameters:
-        values["warehouse"] = Warehouse(values["spark"], values["warehouse"], dict(values["location"]))
+        values["warehouse"] = Warehouse(spark, values["warehouse"], dict(values["location"]))
     try:
-        result = function(**{name: values[name] for name in parameters})
+        with scratch_scope(spark):
+            _show(function(**{name: values[name] for name in parameters}))
     except (ReelhouseError, FileNotFoundError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(100, truncate=60)
-    elif result is not None:
-        print(json.dumps(result, indent=2))
     return 0

@@ -3,68 +3,72 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelhouse.functions.counts import wide_list_sum
 from reelhouse.functions.text import as_column
 
 # Seconds in a week, day, hour, minute and second. Years and months have no fixed length and add nothing.
-_UNIT_SECONDS = (604_800, 86_400, 3_600, 60, 1)
+_UNIT_SECONDS = {"W": 604_800, "D": 86_400, "H": 3_600, "M": 60, "S": 1}
 # A billion days or more is no length of a video.
 _TOO_LONG = 1_000_000_000 * 86_400
 
-# Nearly every duration is a plain clock length such as PT1H2M10S.
-_CLOCK = r"\APT(?:\d{1,9}+H)?(?:\d{1,9}+M)?(?:\d{1,9}+S)?\z"
+# Nearly every duration is made of small whole numbers, such as PT1H2M10S or P1D.
+_PLAIN = r"\AP(?:\d{1,7}+W)?(?:\d{1,7}+D)?(?:T(?:\d{1,7}+H)?(?:\d{1,7}+M)?(?:\d{1,7}+S)?)?\z"
 
 _IGNORED = r"\d+(?:[.,]\d+)?"
 _NUMBER = r"(\d+)(?:[.,](\d+))?"
-# Groups: the sign, then the whole part and the fraction digits of each unit.
+# The groups are the whole part and the fraction digits of each unit in turn.
 _DURATION = (
-    rf"\A([+-])?P(?:{_IGNORED}Y)?(?:{_IGNORED}M)?(?:{_NUMBER}W)?(?:{_NUMBER}D)?"
+    rf"\A[+-]?P(?:{_IGNORED}Y)?(?:{_IGNORED}M)?(?:{_NUMBER}W)?(?:{_NUMBER}D)?"
     rf"(?:T(?:{_NUMBER}H)?(?:{_NUMBER}M)?(?:{_NUMBER}S)?)?\z"
 )
+_WHOLE_PARTS = "$1 $3 $5 $7 $9"
+_FRACTIONS = "$2 $4 $6 $8 $10"
 
 
 def duration_seconds(text: Column | str) -> Column:
     """The duration in seconds, cut toward zero. Null, invalid and absurdly long durations give 0."""
     text = as_column(text)
-    seconds = F.when(text.rlike(_CLOCK), _clock_form(text)).when(text.rlike(_DURATION), _any_form(text))
-    return F.coalesce(seconds, F.lit(0))
+    return F.when(text.rlike(_PLAIN), _plain_form(text)).when(text.rlike(_DURATION), _any_form(text)).otherwise(0)
 
 
-def _clock_form(text: Column) -> Column:
-    """Seconds of a plain clock length. Cutting at the unit letters is much faster than capturing groups."""
-    seconds, rest = F.lit(0), F.substring_index(text, "T", -1)
-    for letter, unit in zip("HMS", _UNIT_SECONDS[2:]):
+def _plain_form(text: Column) -> Column:
+    """Seconds of a plain duration. Cutting at the unit letters is much faster than capturing groups."""
+    seconds, rest = F.lit(0), F.replace(F.substring_index(text, "P", -1), F.lit("T"))
+    for letter, unit in _UNIT_SECONDS.items():
         amount = F.substring_index(rest, letter, 1).try_cast("bigint")
         seconds += F.when(text.contains(letter), amount * unit).otherwise(0)
         rest = F.substring_index(rest, letter, -1)
     return seconds
 
 
-def _number(digits: Column) -> Column:
-    """Digits as a bigint: 0 if there are none, null if there are too many."""
-    return F.concat(F.lit("0"), digits).try_cast("bigint")
+def _any_form(text: Column) -> Column:
+    """Seconds of any valid duration."""
+    wholes, fractions = (F.split(F.regexp_replace(text, _DURATION, part), " ") for part in (_WHOLE_PARTS, _FRACTIONS))
+    # Capping and taking the remainder turns a length at or beyond the limit into 0 without computing it twice.
+    length = F.pmod(F.least(_in_seconds(wholes) + _fraction_seconds(fractions), F.lit(_TOO_LONG)), F.lit(_TOO_LONG))
+    return length.cast("bigint") * F.when(text.startswith("-"), -1).otherwise(1)
 
 
-def _any_form(text: Column) -> Column:
-    """Seconds of a valid duration with sign, weeks, days or fractions; null if it is too long."""
-    wholes = [F.regexp_extract(text, _DURATION, group) for group in range(2, 12, 2)]
-    fractions = [F.regexp_extract(text, _DURATION, group) for group in range(3, 13, 2)]
-    length = _fraction_seconds(fractions) + sum(
-        _number(whole).cast("decimal(19,0)") * unit for whole, unit in zip(wholes, _UNIT_SECONDS)
-    )
-    sign = F.when(text.startswith("-"), -1).otherwise(1)
-    return F.when(length < _TOO_LONG, length.try_cast("bigint") * sign)
+def _in_seconds(amounts: Column) -> Column:
+    """The seconds in a list with the digits of each unit. No digits are 0, and more than fit 64 bits are too long."""
+
+    def seconds(digits: Column, unit: Column) -> Column:
+        amount = F.coalesce(F.concat(F.lit("0"), digits).try_cast("bigint"), F.lit(_TOO_LONG))
+        return amount.cast("decimal(19,0)") * unit
+
+    return wide_list_sum(F.zip_with(amounts, F.lit(list(_UNIT_SECONDS.values())), seconds))
 
 
-def _fraction_seconds(fractions: list[Column]) -> Column:
+def _fraction_seconds(fractions: Column) -> Column:
     """The whole seconds in the fractions of all units together.
 
     This is long multiplication from the last decimal place to the first, keeping only the carry. It is exact
     for any number of digits, whereas in floating point 4.1 minutes are just under 246 seconds.
     """
-    places = F.sequence(F.greatest(F.lit(1), *map(F.length, fractions)), F.lit(1))
+    last_place = F.greatest(F.array_max(F.transform(fractions, F.length)), F.lit(1))
 
     def carry_on(carry: Column, place: Column) -> Column:
-        products = (_number(F.substring(digits, place, 1)) * unit for digits, unit in zip(fractions, _UNIT_SECONDS))
-        return F.floor(sum(products, carry) / 10)
+        digits = F.transform(fractions, lambda fraction: F.substring(fraction, place, 1))
+        return F.call_function("div", carry + _in_seconds(digits), F.lit(10))
 
-    return F.aggregate(places, F.lit(0).cast("bigint"), carry_on)
+    return F.aggregate(F.sequence(last_place, F.lit(1)), F.lit(0).cast("bigint"), carry_on)

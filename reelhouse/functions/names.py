@@ -24,8 +24,8 @@ def snapshot_day(file_name: Column | str) -> Column:
 
 
 def extraction_key(handle: Column | str, time: Column | str) -> Column:
-    """{handle}_{YYYYMMDD_HHMMSS}; two extractions within a second share it."""
-    return F.concat(handle, F.lit("_"), second_stamp(time))
+    """{handle}_{YYYYMMDD_HHMMSS}, with 'unknown' for a null handle. Two extractions within a second share it."""
+    return F.concat(F.coalesce(handle, F.lit("unknown")), F.lit("_"), second_stamp(time))
 
 
 def channel_slug(handle: Column | str) -> Column:

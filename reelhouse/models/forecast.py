@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.timestamps import instant, seconds_between, utc_time
+from reelhouse.functions.timestamps import instant, seconds_between, written_time
 from reelhouse.operators.growth import readings
 from reelhouse.schemas import EVENT_ORDER
 from reelhouse.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def cases(feed: DataFrame, cutoff: datetime) -> DataFrame:
     spans = videos.where("last.extracted_at > known.extracted_at").withColumns({
         "watched": seconds_between("first.extracted_at", "known.extracted_at") / _DAY_SECONDS,
         "ahead": seconds_between("known.extracted_at", "last.extracted_at") / _DAY_SECONDS,
-        "age": seconds_between(utc_time("published_at"), "known.extracted_at") / _DAY_SECONDS,
+        "age": seconds_between(written_time("published_at"), "known.extracted_at") / _DAY_SECONDS,
     })
     age = f"if(age >= 0, age, {_TYPICAL_AGE_DAYS})"
     has_trend = f"watched >= {_MIN_TREND_DAYS}"

@@ -17,7 +17,8 @@ from reelhouse.schemas import ARRIVAL_ORDER, RAW_FIELDS, STAGING_COLUMNS
 def staging_states(staging: DataFrame, records: DataFrame, first_day: date) -> DataFrame:
     """Each video's staging row at the end of the first `day`, and of every day on which records of it landed.
 
-    `next_day` is the day of its next state, null for the last.
+    `next_day` is the day of its next state, null for the last. `readable_since` is set only in a video's last readable
+    state, and is the day of its first.
     """
     stored = staging.select(*STAGING_COLUMNS).withColumn("day", F.lit(first_day))
     landed = records.selectExpr(
@@ -25,14 +26,20 @@ def staging_states(staging: DataFrame, records: DataFrame, first_day: date) -> D
     )
     values = RAW_FIELDS[1:]
     hot = find_hot_keys(records, ["video_id"])
-    # The stored row has no arrival and so comes first.
+    # The stored row has no arrival and so comes first. Copies repeat a state, which only matters for skew.
     timeline = (
-        Timeline.of(stack(stored, landed), ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=True)
+        Timeline.of(stack(stored, landed), ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=bool(hot))
         .add(next_day=following("day"), **{f"_{name}": last_known_before(name) for name in values})
         .where("NOT next_day <=> day")
         .derive(**{name: F.coalesce(name, f"_{name}") for name in values})
     )
-    return timeline.rows.select(*STAGING_COLUMNS, "day", "next_day")
+    states = timeline.rows.select(
+        *STAGING_COLUMNS, "day", "next_day", F.when(counts_readable(), F.col("day")).alias("read")
+    )
+    # A video has at most one state a day, so this window is small.
+    video = Window.partitionBy("video_id")
+    readable_since = F.when(F.col("day") == F.max("read").over(video), F.min("read").over(video))
+    return states.withColumn("readable_since", readable_since).drop("read")
 
 
 def final_staging(states: DataFrame) -> DataFrame:
@@ -51,13 +58,8 @@ def final_core_rows(states: DataFrame, days: Sequence[date]) -> DataFrame:
     `days` are all days with a refresh. A state is refreshed on each of them until the next state takes over.
     """
     run_times = [day + timedelta(days=1) for day in days]
-    run_before = F.map_from_arrays(F.lit([*days[1:], run_times[-1]]), F.lit(run_times))
-    # A video has at most one state a day, so this window is small.
-    video = Window.partitionBy("video_id")
-    readable = states.where(counts_readable()).withColumns(
-        {"first_day": F.min("day").over(video), "last_day": F.max("day").over(video)}
-    )
-    return convert(readable.where("day = last_day")).withColumns({
-        "created_at": F.expr("CAST(first_day + 1 AS timestamp_ntz)"),
-        "updated_at": run_before[F.coalesce("next_day", F.lit(run_times[-1]))].cast("timestamp_ntz"),
+    last_run_before = F.map_from_arrays(F.lit([*days[1:], run_times[-1]]), F.lit(run_times))
+    return convert(states.where("readable_since IS NOT NULL")).withColumns({
+        "created_at": F.expr("CAST(readable_since + 1 AS timestamp_ntz)"),
+        "updated_at": last_run_before[F.coalesce("next_day", F.lit(run_times[-1]))].cast("timestamp_ntz"),
     })

@@ -172,38 +172,36 @@ def _repeated(rows: DataFrame, keys: Sequence[str], identity: str | None = None)
 
 
 def reconcile_layers(staging: DataFrame, core: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per video and issue in which staging, core and history disagree."""
+    """One row per video and issue in which staging, core and history disagree.
+
+    The three tables meet in one aggregation, which takes one shuffle where two outer joins would take four.
+    """
     values = F.struct(*TRACKED_FIELDS)
     # Only open versions carry their values into the aggregate; closed ones are merely counted.
     ranked = F.when(F.isnull("valid_to"), F.struct(*rank_columns(history), values.alias("tracked")))
-    versions = history.select("video_id", ranked.alias("open")).groupBy("video_id").agg(
-        F.count("*").alias("versions"), F.max("open")["tracked"].alias("current")
+    layers = stack(
+        staging.select("video_id", "ingested_at"),
+        core.select("video_id", "updated_at", values.alias("in_core")),
+        history.select("video_id", "version_id", ranked.alias("open")),
     )
-    staged, typed, versioned = (
-        rows.where("video_id IS NOT NULL")
-        for rows in (
-            staging.select("video_id", "ingested_at"),
-            core.select("video_id", "updated_at", values.alias("in_core")),
-            versions,
-        )
+    videos = layers.where("video_id IS NOT NULL").groupBy("video_id").agg(
+        *[F.max(name).alias(name) for name in ("ingested_at", "updated_at", "in_core")],
+        F.count("version_id").alias("versions"),
+        F.max("open")["tracked"].alias("current"),
     )
     issues = {
         "not_in_core": "ingested_at IS NOT NULL AND in_core IS NULL",
         "not_in_staging": "ingested_at IS NULL AND in_core IS NOT NULL",
         "stale_core": "ingested_at > updated_at",
-        "orphan_history": "versions IS NOT NULL AND in_core IS NULL",
+        "orphan_history": "versions > 0 AND in_core IS NULL",
         "no_open_version": "in_core IS NOT NULL AND current IS NULL",
         "history_differs": "in_core <> current",
     }
-    pairs = ", ".join(f"'{issue}', {condition}" for issue, condition in issues.items())
     return (
-        staged.join(typed, "video_id", "full")
-        .join(versioned, "video_id", "full")
-        .selectExpr(
-            "video_id", f"stack({len(issues)}, {pairs}) AS (issue, applies)", "zeroifnull(versions) AS versions"
-        )
+        videos.withColumns({issue: F.expr(condition) for issue, condition in issues.items()})
+        .unpivot(["video_id", "versions"], list(issues), "issue", "applies")
         .where("applies")
-        .drop("applies")
+        .select("video_id", "issue", "versions")
     )
 
 

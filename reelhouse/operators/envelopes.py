@@ -5,14 +5,15 @@ An extraction with more than `RECORDS_PER_SHEET` records continues in further en
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.names import snapshot_file_name
-from reelhouse.functions.timestamps import iso_text
-from reelhouse.operators.keyed import once
-from reelhouse.schemas import RAW_FIELDS, RAW_VIDEO, RECORD_KEY
+from reelhouse.functions.names import extraction_key, snapshot_file_name
+from reelhouse.functions.timestamps import instant, iso_text
+from reelhouse.operators.timeline import Timeline, position
+from reelhouse.schemas import JSON_OPTIONS, RAW_FIELDS, RAW_VIDEO
 
 RECORDS_PER_SHEET = 10_000
 
@@ -24,12 +25,12 @@ ENVELOPE_SCHEMA = f"""
 
 
 def in_list_order(video: Column) -> Column:
-    """Aggregate: the videos of one sheet as a list, ordered by `list_pos`."""
-    return F.sort_array(F.collect_list(F.struct("list_pos", video.alias("video"))))["video"]
+    """Aggregate: the videos of one sheet as a list, ordered by `list_pos`. Copies merge before the shuffle."""
+    return F.sort_array(F.collect_set(F.struct("list_pos", video.alias("video"))))["video"]
 
 
 def sheets(records: DataFrame, keys: Sequence[str], size: int = RECORDS_PER_SHEET) -> DataFrame:
-    """Nest the raw fields of distinct records as `videos`, in `list_pos` order, at most `size` to a row."""
+    """Nest the raw fields of the distinct records as `videos`, in `list_pos` order, at most `size` to a row."""
     video = F.struct(*[name if name == "tags" else F.col(name).cast("string").alias(name) for name in RAW_FIELDS])
     sheet_no = F.floor(F.col("list_pos") / size).alias("sheet_no")
     return records.groupBy(*keys, sheet_no).agg(in_list_order(video).alias("videos"))
@@ -49,7 +50,7 @@ def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFram
 
 def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
     """The feed as envelopes."""
-    return with_header(sheets(once(feed, RECORD_KEY), EXTRACTION, size))
+    return with_header(sheets(feed, EXTRACTION, size))
 
 
 def envelope_records(envelopes: DataFrame) -> DataFrame:
@@ -71,3 +72,20 @@ def envelope_contents(envelopes: DataFrame) -> DataFrame:
         across_sheets("videos.title").alias("titles"),
         across_sheets("videos.view_count").alias("view_counts"),
     )
+
+
+def staging_as_files(staging: DataFrame, taken_at: datetime, size: int = RECORDS_PER_SHEET) -> DataFrame:
+    """Staging as snapshot files: each channel's raw rows in order of id, at most `size` to a file."""
+    numbered = Timeline.of(staging, ["channel_handle"], ["video_id"]).add(list_pos=position(first=0)).rows
+    time = instant(taken_at)
+    document = F.struct(
+        "channel_handle",
+        iso_text(time).alias("extraction_date"),
+        F.array_size("videos").alias("total_videos"),
+        "videos",
+    )
+    return sheets(numbered, ["channel_handle"], size).select(
+        F.format_string("staging_%s_%s.json", extraction_key("channel_handle", time), "sheet_no").alias("file_name"),
+        time.alias("modified_at"),
+        F.to_json(document, JSON_OPTIONS).alias("body"),
+    )

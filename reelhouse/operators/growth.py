@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.counts import exact_sum, measured_count
-from reelhouse.functions.text import or_empty
+from reelhouse.functions.text import is_missing, or_empty
 from reelhouse.functions.timestamps import utc_day
-from reelhouse.operators.keyed import latest, top
+from reelhouse.operators.keyed import latest, stack, top
 from reelhouse.operators.skew import find_hot_keys
 from reelhouse.operators.timeline import Timeline, following, previous
 from reelhouse.schemas import EVENT_ORDER, RECORD_KEY
@@ -77,33 +77,50 @@ def extraction_diff(feed: DataFrame) -> DataFrame:
     Each listing of a video is paired with that video's previous listing in the channel, and the pairs are summed up
     by their two extractions. Only these sums are matched with the order of the extractions, never the videos.
     """
-    rows = feed.select(
-        "channel_handle", "video_id", *EVENT_ORDER, "title", measured_count("view_count").alias("views"),
-        F.struct("extracted_at", "extraction_id").alias("extraction"),
+    rows = feed.withColumns(
+        {"extraction": F.struct("extracted_at", "extraction_id"), "views": measured_count("view_count")}
     )
-    listings = (
-        Timeline.of(rows.where("video_id <> ''"), ["channel_handle", "video_id"], EVENT_ORDER, drop_copies=True)
+    extraction = ["channel_handle", "extraction"]
+    # An extraction without any id has no pairs, but still takes its place in the order.
+    without_ids = rows.where(is_missing("video_id")).select(extraction)
+    # Videos shared with the previous extraction were last listed there, so only the latest `earlier` can match it.
+    summaries = stack(_listing_pairs(rows.where("video_id <> ''")), without_ids).groupBy(extraction).agg(
+        F.zeroifnull(F.sum("videos")).alias("size"),
+        F.max(F.struct("earlier", "videos", "retitled", "views_gained")).alias("shared"),
+    )
+    steps = Timeline.of(materialize(summaries), ["channel_handle"], ["extraction"]).add(
+        before=previous(F.struct("extraction", "size"))
+    )
+    compared = steps.rows.where("before IS NOT NULL").withColumns({
+        name: F.expr(f"if(shared.earlier = before.extraction, shared.{name}, 0)")
+        for name in ("videos", "retitled", "views_gained")
+    })
+    return compared.selectExpr(
+        "extraction.extraction_id",
+        "channel_handle",
+        "extraction.extracted_at",
+        "before.extraction.extraction_id AS previous_extraction_id",
+        "size - videos AS added",
+        "before.size - videos AS dropped",
+        "videos AS kept",
+        "retitled",
+        "views_gained",
+    )
+
+
+def _listing_pairs(records: DataFrame) -> DataFrame:
+    """An extraction's videos, summed up by the `earlier` extraction that listed them last (null: none did)."""
+    listing = ["channel_handle", "video_id"]
+    hot = find_hot_keys(records, listing)
+    narrow = records.select(*listing, "extraction", "list_pos", "title", "views")
+    paired = (
+        Timeline.of(narrow, listing, ["extraction", "list_pos"], hot=hot, drop_copies=bool(hot))
         .add(_next=following("extraction"))
         .where("NOT _next <=> extraction")
         .add(before=previous(F.struct("extraction", "title", "views")))
     )
-    pairs = listings.rows.groupBy("channel_handle", "extraction", F.col("before.extraction").alias("earlier")).agg(
-        F.count("*").alias("kept"),
+    return paired.rows.groupBy("channel_handle", "extraction", F.col("before.extraction").alias("earlier")).agg(
+        F.count("*").alias("videos"),
         F.expr("count_if(NOT title <=> before.title) AS retitled"),
         exact_sum(F.expr("views - before.views")).alias("views_gained"),
     )
-    size = F.expr("count(DISTINCT nullif(video_id, '')) AS size")
-    sizes = materialize(rows.groupBy("channel_handle", "extraction").agg(size))
-    steps = Timeline.of(sizes, ["channel_handle"], ["extraction"]).add(
-        earlier=previous("extraction"), earlier_size=previous("size")
-    )
-    compared = steps.rows.where("earlier IS NOT NULL").join(pairs, ["channel_handle", "extraction", "earlier"], "left")
-    return compared.selectExpr(
-        "extraction.extraction_id", "channel_handle", "extraction.extracted_at",
-        "earlier.extraction_id AS previous_extraction_id",
-        "size - zeroifnull(kept) AS added",
-        "earlier_size - zeroifnull(kept) AS dropped",
-        "zeroifnull(kept) AS kept",
-        "zeroifnull(retitled) AS retitled",
-        "if(kept IS NULL, 0, views_gained) AS views_gained",
-    )

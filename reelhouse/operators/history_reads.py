@@ -11,7 +11,7 @@ from reelhouse.functions.timestamps import instant, utc_day
 from reelhouse.operators.history import VERSION_RANK
 from reelhouse.operators.keyed import latest
 from reelhouse.operators.timeline import Timeline, following, position, previous
-from reelhouse.schemas import COUNT_FIELDS, TRACKED_FIELDS
+from reelhouse.schemas import CORE_COLUMNS, COUNT_FIELDS, TRACKED_FIELDS
 
 # Versions that can be placed in time, and their order there.
 DATED = "video_id IS NOT NULL AND valid_from IS NOT NULL"
@@ -53,6 +53,15 @@ def as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:
     return latest(holding, ["as_of", "video_id"], _TIME_ORDER)
 
 
+def core_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """Core rows from the versions that held at a moment: created with the video's first version, updated with this."""
+    begun = history.where(DATED).where(F.col("valid_from") <= instant(moment))
+    holds = F.isnull("valid_to") | (F.col("valid_to") > instant(moment))
+    versions = latest(begun.where(holds), ["video_id"], _TIME_ORDER).withColumn("updated_at", F.col("valid_from"))
+    first_seen = begun.groupBy("video_id").agg(F.min("valid_from").alias("created_at"))
+    return versions.drop("created_at").join(first_seen, "video_id").select(*CORE_COLUMNS)
+
+
 def integrity(history: DataFrame) -> DataFrame:
     """Per video: its open, undated and backward versions, and the gaps and overlaps between neighbours."""
     versions = history.where("video_id IS NOT NULL").select("video_id", *_TIME_ORDER, "valid_to")

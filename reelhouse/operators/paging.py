@@ -142,3 +142,19 @@ def id_batches(ids: Listing) -> DataFrame:
         F.expr("int(count(*)) AS id_count"),
         F.expr("array_join(sort_array(collect_list(struct(list_pos, video_id))).video_id, ',') AS ids"),
     )
+
+
+def audit_fetches(pages: DataFrame) -> DataFrame:
+    """Per request: its distinct `fetches`, split into `used`, `refetched` and `unreached` ones, which waste quota.
+
+    `broken` is true if the first page, or one that the chain points to, was never fetched.
+    """
+    fetched = pages.select("request_id", "page_token", "page_fetch_id").distinct().groupBy("request_id").agg(
+        F.count("*").alias("fetches"), F.count_distinct(F.struct("page_token")).alias("tokens")
+    )
+    walks = page_chains(pages).rows.groupBy("request_id").agg(
+        F.count("*").alias("used"), F.bool_or("dangling").alias("broken")
+    )
+    return fetched.join(walks, "request_id", "left").fillna({"used": 0, "broken": True}).selectExpr(
+        "request_id", "fetches", "used", "fetches - tokens AS refetched", "tokens - used AS unreached", "broken"
+    )

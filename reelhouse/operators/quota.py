@@ -38,14 +38,23 @@ def _affordable_videos(used: str, limit: int) -> str:
     return f"greatest(0L, least({PAGE_SIZE}, {limit - SMALLEST_FETCH} - {used})) AS max_videos_possible"
 
 
-def ledger(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Per account and day with any attempt: the units used and left, and the account's running total."""
+def daily_usage(calls: DataFrame) -> DataFrame:
+    """The units used per account and day with any attempt."""
     units = F.when(F.col("http_status") == 200, call_cost()).otherwise(0).alias("units")
     attempts = calls.select("call_id", "attempt", "account_id", F.expr("date(called_at) AS day"), units).distinct()
-    daily = attempts.groupBy(*BUDGET).agg(F.sum("units").alias("daily_usage"))
+    return attempts.groupBy(*BUDGET).agg(F.sum("units").alias("daily_usage"))
+
+
+def ledger(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
+    """Per account and day with any attempt: the units used and left, and the account's running total."""
     # One row per day is left of an account, so this window is small however busy the account is.
     running = F.sum("daily_usage").over(Window.partitionBy("account_id").orderBy("day"))
-    return daily.withColumn("total_usage", running).selectExpr(
+    return ledger_rows(daily_usage(calls).withColumn("total_usage", running), limit)
+
+
+def ledger_rows(usage: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
+    """Complete an account's `daily_usage` and `total_usage` with what it has left and can still afford."""
+    return usage.selectExpr(
         *BUDGET,
         "daily_usage",
         f"{limit} - daily_usage AS remaining",
@@ -120,21 +129,44 @@ def with_usage_before(requests: DataFrame, calls: DataFrame) -> DataFrame:
     return with_usage.where("call_id IS NULL").select(*requests.columns, "used_before")
 
 
+def _with_estimate(requests: DataFrame) -> DataFrame:
+    """Add the `pages` that a request should take, and its cost: a channel lookup plus two calls per page."""
+    wanted = F.expr(f"bigint(coalesce(max_results, {SCHEDULE_DEFAULT_VIDEOS}))")
+    pages = floor_divide(wanted + (PAGE_SIZE - 1), PAGE_SIZE)
+    return requests.withColumns({"pages": pages, "estimated_cost": 1 + 2 * pages})
+
+
 def estimate_fetches(requests: DataFrame, calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Each request's expected calls and cost, and whether its account could afford them at that moment."""
-    wanted = F.expr(f"bigint(coalesce(max_results, {SCHEDULE_DEFAULT_VIDEOS}))")
-    priced = with_usage_before(requests, calls).withColumn("pages", floor_divide(wanted + (PAGE_SIZE - 1), PAGE_SIZE))
-    return priced.selectExpr(
+    return _with_estimate(with_usage_before(requests, calls)).selectExpr(
         "request_id",
         "pages AS list_calls",
         "pages AS detail_calls",
-        "1 + 2 * pages AS estimated_cost",
+        "estimated_cost",
         "used_before",
-        f"used_before + 1 + 2 * pages <= {limit} AS quota_available",
+        f"used_before + estimated_cost <= {limit} AS quota_available",
         _affordable_videos("used_before", limit),
     )
 
 
+def with_billed_units(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add `billed_units`: what the answered calls of each request have cost."""
+    attempts = billed_attempts(calls.where("request_id IS NOT NULL"), "request_id")
+    billed = attempts.groupBy("request_id").agg(F.sum("units").alias("billed_units"))
+    return requests.join(billed, "request_id", "left").fillna(0, ["billed_units"])
+
+
+def estimate_accuracy(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per origin and estimated cost: how many requests were billed less than that, exactly that, or more."""
+    return _with_estimate(with_billed_units(requests, calls)).groupBy("origin", "estimated_cost").agg(
+        F.expr("count(*) AS requests"),
+        F.expr("sum(billed_units) AS billed_units"),
+        F.expr("count_if(billed_units < estimated_cost) AS cheaper"),
+        F.expr("count_if(billed_units = estimated_cost) AS as_estimated"),
+        F.expr("count_if(billed_units > estimated_cost) AS dearer"),
+    )
+
+
 def reserve(requests: DataFrame, calls: DataFrame, cost: Column, limit: int = DAILY_LIMIT) -> DataFrame:
     """Add `reserved`: whether a request's `cost` fits its account's day after the logged calls and earlier requests.
 

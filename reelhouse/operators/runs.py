@@ -26,11 +26,21 @@ def _tasks(task_runs: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
+        F.min("channel_handle").alias("channel_handle"),
     )
 
 
 def run_reports(task_runs: DataFrame) -> DataFrame:
     """One row per run: SUCCESS, FAILED or RUNNING by its tasks' final attempts, with retries, rows and duration."""
+    return _runs(task_runs).drop("channel_handle")
+
+
+def finished_runs(task_runs: DataFrame) -> DataFrame:
+    """The reports of the runs that have ended, with their channel (the least handle, should attempts disagree)."""
+    return _runs(task_runs).where("status <> 'RUNNING'")
+
+
+def _runs(task_runs: DataFrame) -> DataFrame:
     reported = "zeroifnull(sum(final.n_records) FILTER (WHERE final.task_state = 'success' AND {}))"
     runs = _tasks(task_runs).groupBy(*RUN).agg(
         F.expr("""CASE WHEN bool_or(final.task_state IN ('failed', 'upstream_failed')) THEN 'FAILED'
@@ -41,6 +51,7 @@ def run_reports(task_runs: DataFrame) -> DataFrame:
         F.expr(reported.format(f"task_name IN {SAVING_TASKS}")).alias("records_saved"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
+        F.min("channel_handle").alias("channel_handle"),
     )
     duration = F.when(F.col("status") != "RUNNING", seconds_between("started_at", "ended_at"))
     return runs.withColumn("duration_seconds", duration).drop("ended_at")
@@ -62,6 +73,24 @@ def failure_alerts(task_runs: DataFrame) -> DataFrame:
     return tasks.where("task_state = 'failed'").drop("task_state")
 
 
+def failure_streaks(task_runs: DataFrame, min_runs: int = 2) -> DataFrame:
+    """The times a job failed for a channel at least `min_runs` times in a row. Unfinished runs don't break a streak.
+
+    `recovered_at` is the start of the next successful run. A streak without one is still going on and needs escalating.
+    """
+    job = ["channel_handle", "job_name"]
+    timeline = Timeline.of(finished_runs(task_runs), job, ["started_at", "run_id"], hot=find_hot_keys(task_runs, job))
+    # A streak's failures, and the success that ends it, all have the same number of successes before them.
+    numbered = timeline.add(successes_before=sum_before(F.expr("int(status = 'SUCCESS')"))).rows
+    streaks = numbered.groupBy(*job, "successes_before").agg(
+        F.expr("count_if(status = 'FAILED') AS failed_runs"),
+        F.expr("min(started_at) AS first_failed_at"),
+        F.expr("max(started_at) FILTER (WHERE status = 'FAILED') AS last_failed_at"),
+        F.expr("max(started_at) FILTER (WHERE status = 'SUCCESS') AS recovered_at"),
+    )
+    return streaks.where(F.col("failed_runs") >= min_runs).drop("successes_before")
+
+
 def run_metrics(task_runs: DataFrame) -> DataFrame:
     """Per job and day: runs, success rate, retries, rows saved, and the mean, exact 95th percentile and longest time.
 

@@ -15,6 +15,7 @@ tiny window over one summary row per block supplies what lies beyond the block's
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,11 @@ from reelhouse.operators.keyed import join_on, once
 from reelhouse.operators.skew import HotKeys, find_hot_keys
 from reelhouse.session import materialize, shuffle_partitions
 
+# Blocks are hashed to tasks; several to a task even out the collisions.
+_BLOCKS_PER_TASK = 8
+# Bounds the summaries that are broadcast. Each hot key, and each end of a range partition, can add one more block.
+_MAX_BLOCKS = 16_000
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -187,7 +193,6 @@ class Timeline:
         from_other_blocks = [
             function.gather(F.col(name), self._keys, ["_block"]).alias(name) for name, function in functions.items()
         ]
-        # At most one row per hot key plus one per shuffle partition, so it is safe to broadcast.
         outside = materialize(summaries.select(*block, F.struct(*from_other_blocks).alias("_outside")))
         merged = {
             name: function.finish(function.merge(F.col(name), F.col("_outside")[name]))
@@ -199,10 +204,13 @@ class Timeline:
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `_block`, which never falls along the order.
 
-    Spark draws new range bounds for every action, so the blocks are written down for all later steps to agree on.
+    Spark draws new range bounds for every action, so the rows' places are written down for all later steps to agree on.
     """
-    blocks = shuffle_partitions(rows.sparkSession)
-    return materialize(rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn("_row_id", F.monotonically_increasing_id()))
+    blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    block_rows = max(2, math.ceil(placed.count() / blocks))
+    return placed.withColumn("_block", F.expr(f"_row_id div {block_rows}")).drop("_row_id")
 
 
 def _without_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that rebuild, correct and repair a type 2 history as a whole."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,13 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
     verify_one_open_version(repaired)
     table.publish(draft, drop=table.parts)
     return repaired
+
+
+def restore_core(warehouse: Warehouse, moment: datetime) -> DataFrame:
+    """Replace core by what the history shows for a moment, as after losing core or finding a bad load too late.
+
+    The history is left as it is, and the replaced core stays readable as the table's previous version.
+    """
+    core = warehouse.core
+    core.overwrite(history_reads.core_as_of(warehouse.history.read(), moment))
+    return core.read()

@@ -1,7 +1,7 @@
 """Scheduled extraction into a landing table of JSON envelopes, and from there into staging."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,13 @@ def export_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return table.read()
 
 
+def export_staging(
+    warehouse: Warehouse, folder: str, run_time: datetime, sheet_size: int = envelopes.RECORDS_PER_SHEET
+) -> None:
+    """Write staging to a new folder as bundles of snapshot files, which another warehouse can load as they are."""
+    envelopes.staging_as_files(warehouse.staging.read(), run_time, sheet_size).write.parquet(folder)
+
+
 def extract_snapshots(
     warehouse: Warehouse,
     requests: DataFrame,

@@ -1,11 +1,14 @@
 """Reading, auditing, writing and loading JSON snapshot files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import envelopes, landing
 from reelhouse.plans import ingest, loads, transform
+from reelhouse.queries import FIRST_REFRESH
 from reelhouse.sources.inputs import input_path, read_input
-from reelhouse.sources.snapshot_files import land_bundles, read_bundles
+from reelhouse.sources.snapshot_files import land_bundles, parse_documents, read_bundles
 from reelhouse.sources.warehouse import Warehouse
 
 
@@ -50,3 +53,16 @@ def transform_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into staging; the table afterwards, with each row's action."""
     return loads.load_files(Warehouse.scratch(spark).adopt(data_dir, "staging_videos"), _files(spark, data_dir)).rows
+
+
+def export_staging_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
+    """Write staging as loadable snapshot files by channel; each file's header and ids, as read back."""
+    warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos")
+    ingest.export_staging(warehouse, warehouse.path("export"), run_time)
+    return parse_documents(read_bundles(spark, warehouse.path("export"))).selectExpr(
+        "file_name",
+        "channel_handle",
+        "extraction_date",
+        "declared_videos AS total_videos",
+        "videos.video_id AS video_ids",
+    )

@@ -55,6 +55,13 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("version_id", "video_id", "valid_from", "valid_to", "absorbed", "end_changed")
 
 
+def restore_core_from_history(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 2, 15)
+) -> DataFrame:
+    """Set core back to what the history shows for a moment; the table afterwards."""
+    return history.restore_core(Warehouse.scratch(spark).adopt(data_dir, "core_videos", "video_history"), moment)
+
+
 def history_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every video."""
     return history_reads.open_versions(_history(spark, data_dir))

@@ -1,6 +1,6 @@
 """The history queries in DuckDB's SQL."""
 
-from reelhouse.queries.records_sql import RECORDS, TRACKED, standardized
+from reelhouse.queries.records_sql import RECORDS, STANDARD, TRACKED, standardized
 
 _DATED = "(SELECT * FROM video_history WHERE video_id IS NOT NULL AND valid_from IS NOT NULL)"
 _SHOWN = "version_id, channel_handle, title, view_count, like_count, comment_count, content_type, valid_from"
@@ -46,6 +46,12 @@ HISTORY_AS_OF = f"""
 SELECT as_of, video_id, {_SHOWN}, valid_to
 FROM {_holding("CAST(['2025-01-15', '2025-02-01', '2025-02-15', '2025-03-01'] AS TIMESTAMP[])")}"""
 
+RESTORE_CORE_FROM_HISTORY = f"""
+SELECT {STANDARD}, channel_handle, duration,
+       (SELECT min(valid_from) FROM video_history h WHERE h.video_id = v.video_id) AS created_at,
+       valid_from AS updated_at
+FROM {_holding("[TIMESTAMP '2025-02-15']")} v"""
+
 HISTORY_INTEGRITY = f"""
 WITH pairs AS (SELECT version_id, lead(valid_from) OVER {_IN_TIME} AS next_from FROM {_DATED})
 SELECT video_id, count(*) AS versions, count(*) FILTER (valid_to IS NULL) AS open_versions,

@@ -9,7 +9,7 @@ _VALIDATION = {
     **{f"negative_{name}": f"{count_of(name)} < 0" for name in ("view_count", "like_count")},
 }
 _FAULTS = ", ".join(f"if({fault}, '{name}', NULL)" for name, fault in _VALIDATION.items())
-_REASONS = f"list_sort(list_distinct([{_FAULTS}, if({READABLE}, NULL, 'unreadable_count')]))"
+REASONS = f"list_sort(list_distinct([{_FAULTS}, if({READABLE}, NULL, 'unreadable_count')]))"
 _SECOND = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 
 
@@ -54,7 +54,7 @@ FORMAT_CHECKS = " UNION ALL ".join(
 )
 
 QUARANTINE_INVALID_RECORDS = f"""
-SELECT extraction_id, list_pos, channel_handle, video_id, {_REASONS} AS reasons FROM {RECORDS} WHERE len(reasons) > 0"""
+SELECT extraction_id, list_pos, channel_handle, video_id, {REASONS} AS reasons FROM {RECORDS} WHERE len(reasons) > 0"""
 
 DUPLICATE_KEYS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, video_id, CAST({valid_from} AS TIMESTAMP) AS valid_from,
@@ -120,4 +120,4 @@ SELECT CAST(extracted_at AS DATE) AS day, count(*) AS records,
        count(nullif(category_id, '')) / count(*) AS category_share,
        count(*) FILTER (len(tags) > 0) / count(*) AS tags_share,
        max(epoch_us(landed_at) - epoch_us(extracted_at)) / 1e6 AS max_delay_seconds
-FROM (SELECT *, {_REASONS} AS reasons FROM {RECORDS}) GROUP BY ALL"""
+FROM (SELECT *, {REASONS} AS reasons FROM {RECORDS}) GROUP BY ALL"""

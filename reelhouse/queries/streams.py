@@ -23,7 +23,8 @@ def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A core table kept from the feed, in which late extractions never overwrite newer values."""
-    return _replayed(CoreStream(Warehouse.scratch(spark)), data_dir)
+    job = CoreStream(Warehouse.scratch(spark), state_partitions=spark.sparkContext.defaultParallelism)
+    return _replayed(job, data_dir)
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:

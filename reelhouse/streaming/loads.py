@@ -4,6 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.operators import history
 from reelhouse.operators.keyed import once, stack
@@ -19,10 +20,10 @@ from reelhouse.schemas import (
     TABLES,
     TRACKED_FIELDS,
 )
-from reelhouse.session import cached, in_parallel
+from reelhouse.session import cached, in_parallel, temporary_settings
 from reelhouse.sources import snapshot_files
 from reelhouse.sources.tables import PATCHES, Draft, KeyedTable, Notes, Table
-from reelhouse.sources.warehouse import CLOSED
+from reelhouse.sources.warehouse import CLOSED, Warehouse
 from reelhouse.streaming.runner import StreamJob
 
 _VIDEO = ["video_id"]
@@ -103,12 +104,24 @@ class CoreStream(_FeedStream):
 
     This is a streaming aggregation with one row of state per video. Spark emits the videos that a batch has touched,
     so the stored table is never read for a lookup. Copies and arrival order cannot affect a minimum or maximum.
+
+    The state is spread over `state_partitions`, by default the session's shuffle partitions. That number is fixed for
+    the life of the checkpoint, and every batch pays for each of them.
     """
 
     name = "core_stream"
     output_mode = "update"
     _COLUMNS = (*STANDARD_FIELDS, "channel_handle", "extracted_at", "created_at", "updated_at")
 
+    def __init__(self, warehouse: Warehouse, state_partitions: int | None = None):
+        super().__init__(warehouse)
+        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+
+    def start(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
+        """A stream takes its own copy of the settings as it starts."""
+        with temporary_settings(self.spark, self._settings):
+            return super().start(stream, checkpoint, every)
+
     @property
     def table(self) -> KeyedTable:
         return self.warehouse.keyed("live_core", _VIDEO, f"{TABLES['core_videos']}, extracted_at timestamp_ntz")

@@ -2,11 +2,10 @@ import os
 
 import pytest
 
-from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.schemas import TABLES
-from reelhouse.session import local_session
+from reelhouse.session import local_session, temporary_settings
 from reelhouse.sources.warehouse import Warehouse
-from tests.helpers import write_tables
+from tests.helpers import SPLIT_TINY_KEYS, write_tables
 from tests.odd_tables import OddTables
 
 
@@ -30,10 +29,8 @@ def spark():
 
 @pytest.fixture
 def splitting(spark):
-    """Make even the tests' tiny keys count as hot, so that the plans for skewed data run."""
-    spark.conf.set(HOT_KEY_SETTING, "3")
-    yield
-    spark.conf.unset(HOT_KEY_SETTING)
+    with temporary_settings(spark, SPLIT_TINY_KEYS):
+        yield
 
 
 @pytest.fixture(scope="session")

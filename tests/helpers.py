@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.schemas import TABLES
 from reelhouse.session import small_frame
 from reelhouse.sources.tables import Table
 
+# Makes even the tests' tiny keys count as hot, so that the plans for skewed data run.
+SPLIT_TINY_KEYS = {HOT_KEY_SETTING: "3"}
+
 
 def write_tables(folder, tables):
     """Write all input tables to a folder; those not given are empty, and fields not given are null."""

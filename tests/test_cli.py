@@ -6,7 +6,8 @@ from reelhouse import queries
 from reelhouse.cli import main
 from reelhouse.plans.ingest import envelope_table
 from reelhouse.sources.warehouse import Warehouse
-from tests.helpers import column, march, stage, tuples, video
+from tests.expected import expected_rows
+from tests.helpers import assert_same_rows, column, march, stage, tuples, video
 
 
 def test_a_shut_gate_gives_a_failing_exit_status(warehouse):
@@ -31,3 +32,34 @@ def test_queries_are_listed_and_run(spark, tmp_path, odd_dir, capsys):
     assert listed.keys() == queries.by_name().keys() and all(listed.values())
     assert main(["query", "--name", "store_row_counts", "--inputs", odd_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_a_day_in_the_life_of_a_warehouse(warehouse, odd_dir, tmp_path, capsys):
+    where, inputs = ["--warehouse", warehouse.root], ["--inputs", odd_dir]
+
+    def printed(*arguments):
+        assert main(arguments) == 0
+        return capsys.readouterr().out
+
+    printed("init", *where, *inputs)
+    assert "video_history" in printed("show-tables", *where)
+    assert "recency_rank" in printed("show-videos", *where, "--channel", "Busy_One", "--count", "3")
+    assert "missing_video_id" in printed("screen-feed", *where, *inputs)
+    assert "remaining" in printed("show-quota", *inputs, "--run-time", "2025-03-13T13:00")
+
+    printed("archive", *where, *inputs)
+    assert "busy_one_2025" in printed("show-archive", *where, "--channel", "BUSY_ONE")
+    assert "extraction_20250313_" in printed("show-archive", *where, "--day", "2025-03-13")
+    assert "total" in printed("show-archive", *where)
+
+    printed("update-reports", *where, *inputs)
+    assert_same_rows(warehouse.table("quota_ledger").read(), expected_rows("quota_ledger", odd_dir))
+
+    versions = json.loads(printed("rebuild-history", *where, *inputs))["versions"]
+    assert versions == len(expected_rows("history_rebuild", odd_dir))
+    assert "added" not in printed("correct-history", *where, *inputs, "--since", "2025-04-01")
+
+    printed("restore-core", *where, "--moment", "2025-02-15")
+    assert_same_rows(warehouse.core.read(), expected_rows("restore_core_from_history", odd_dir))
+    printed("export-staging", *where, "--output", str(tmp_path / "export"))
+    assert json.loads(printed("load-files", *where, "--files", str(tmp_path / "export")))["inserted"] == 0

@@ -34,7 +34,8 @@ def test_durations(spark):
     expected = {
         "PT45S": 45, "PT1M30S": 90, "PT1H": 3600, "PT1H2M10S": 3730, "P1DT2H": 93_600, "P1W": 604_800, "PT1,5M": 90,
         "-PT1.5S": -1, "PT4.1M": 246, "PT0.01666666666666666666666666666667M": 1, f"PT0.{'9' * 60}S": 0,
-        "P2M": 0, "PT": 0, "pt4m": 0, "123": 0, "": 0, None: 0, "P1000000000D": 0,
+        "P2M": 0, "PT": 0, "pt4m": 0, "123": 0, "": 0, None: 0, "P1000000000D": 0, "invalid": 0,
+        "PT3M33S": 213, "PT2M": 120, "P0D": 0, "P999999999DT86399.5S": 86_400 * 10**9 - 1, "P999999999.5DT12H": 0,
     }
     assert evaluate(spark, duration_seconds, expected) == expected
 

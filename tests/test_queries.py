@@ -1,25 +1,23 @@
 """Every query with an exact result, against its SQL statement or its brute-force version."""
 
-import importlib.util
 import json
+from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from reelhouse import queries
 from reelhouse.errors import EmptyInputError
-from reelhouse.schemas import TABLES
-from tests.brute_force import archive, files, loading, requests
-from tests.helpers import assert_same_rows, dicts, read_tables
+from reelhouse.session import temporary_settings
+from tests.expected import BRUTE_FORCE, STATEMENTS, expected_rows
+from tests.helpers import SPLIT_TINY_KEYS, assert_same_rows, dicts
 
 QUERIES = queries.by_name()
-
+EXACT = [*STATEMENTS, *BRUTE_FORCE]
 # These are held to error bounds instead, in test_estimates.py.
-ESTIMATES = {
+ESTIMATES = [
     "approx_distinct_videos", "approx_view_quantiles", "approx_frequent_tags", "learn_video_category",
     "forecast_video_views",
-}
-EXACT = [name for name in QUERIES if name not in ESTIMATES]
+]
 
 NEED_STAGING_ROWS = {"refresh_core_and_history", "refresh_retry_after_stop", "daily_run_end_to_end"}
 
@@ -28,54 +26,63 @@ WITH_SPLIT_PLAN = [
     "video_id_batches", "extract_channel_snapshots", "history_apply", "history_apply_service", "history_rebuild",
     "history_repair", "history_integrity", "history_change_log", "backfill_daily_refreshes", "channel_archive_listing",
     "channel_views_timeline", "daily_archive", "extraction_log", "quota_admission", "fetch_cost_estimates",
-    "run_metrics",
-    "counter_anomalies", "extraction_diff", "stream_history", "stream_quota_alerts",
+    "run_metrics", "counter_anomalies", "extraction_diff", "stream_history", "stream_quota_alerts", "failure_streaks",
+    "page_fetch_audit", "export_staging_snapshots", "history_late_corrections",
 ]
 
 
-def statement(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The future rows of the queries selected in a test class. Tiny queries mostly wait, so they run side by side."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+
+    def run(name):
+        rows = dicts(QUERIES[name](spark, data_dir))
+        if name == "raw_extraction_append":
+            return [{**row, "raw_data": json.loads(row["raw_data"])} for row in rows]
+        return rows
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with temporary_settings(spark, request.cls.settings), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def test_no_query_goes_unchecked():
+    assert sorted(EXACT + ESTIMATES) == sorted(QUERIES)
 
 
-def expected_rows(name, data_dir):
-    if sql := statement(name):
-        with duckdb.connect() as database:
-            for table in TABLES:
-                database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-            result = database.execute(sql)
-            columns = [description[0] for description in result.description]
-            return [dict(zip(columns, row)) for row in result.fetchall()]
-    (model,) = [getattr(module, name) for module in (archive, files, loading, requests) if hasattr(module, name)]
-    return model(read_tables(data_dir))
+class TestOnOddRows:
+    tables, settings = "odd_dir", {}
 
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, odd_dir, name):
+        assert_same_rows(results[name].result(), expected_rows(name, odd_dir))
 
-def check(spark, name, data_dir):
-    rows = dicts(QUERIES[name](spark, data_dir))
-    if name == "raw_extraction_append":
-        rows = [{**row, "raw_data": json.loads(row["raw_data"])} for row in rows]
-    assert_same_rows(rows, expected_rows(name, data_dir))
 
+class TestWithHotKeysSplit:
+    tables, settings = "odd_dir", SPLIT_TINY_KEYS
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    @pytest.mark.parametrize("name", WITH_SPLIT_PLAN)
+    def test_result(self, results, odd_dir, name):
+        assert_same_rows(results[name].result(), expected_rows(name, odd_dir))
 
 
-@pytest.mark.parametrize("name", WITH_SPLIT_PLAN)
-def test_with_hot_keys_split(spark, odd_dir, splitting, name):
-    check(spark, name, odd_dir)
+class TestOnSampleTables:
+    tables, settings = "sample_dir", {}
 
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, sample_dir, name):
+        assert_same_rows(results[name].result(), expected_rows(name, sample_dir))
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
 
+class TestOnEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_STAGING_ROWS:
-        with pytest.raises(EmptyInputError):
-            QUERIES[name](spark, empty_dir)
-    else:
-        check(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, results, empty_dir, name):
+        if name in NEED_STAGING_ROWS:
+            with pytest.raises(EmptyInputError):
+                results[name].result()
+        else:
+            assert_same_rows(results[name].result(), expected_rows(name, empty_dir))

@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelhouse.queries import PERIOD_END
+from reelhouse.session import SETTINGS, temporary_settings
 from reelhouse.sources.inputs import read_input
 from reelhouse.sources.tables import KeyedTable
 from reelhouse.streaming.loads import CoreStream, HistoryStream, StagingStream
 from reelhouse.streaming.monitors import FreshnessGaps, QualityWindows, QuotaAlerts
 from reelhouse.streaming.runner import deliveries, replay
+from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, column, fail_once, frame, march, record, tuples, video
-from tests.test_queries import expected_rows
 
 JOBS = {
     "stream_files_to_staging": StagingStream,
@@ -71,8 +72,14 @@ def test_stale_and_rejected_records_are_set_aside(spark, warehouse):
     assert column(job.stale(), "extraction_id") == [2] and column(job.rejected(), "extraction_id") == [4]
 
 
-def test_the_state_store_catches_up_with_a_batch_that_the_table_has_already(spark, warehouse, monkeypatch):
-    job, inbox, apply = CoreStream(warehouse), warehouse.path("inbox"), CoreStream.apply
+@pytest.fixture
+def cluster_state_store(spark):
+    with temporary_settings(spark, {name: value for name, value in SETTINGS.items() if "stateStore" in name}):
+        yield
+
+
+def test_the_state_store_catches_up_with_a_batch_that_the_table_has(spark, warehouse, cluster_state_store, monkeypatch):
+    job, inbox, apply = CoreStream(warehouse, state_partitions=2), warehouse.path("inbox"), CoreStream.apply
 
     def apply_and_crash(*arguments):
         apply(*arguments)
@@ -86,3 +93,4 @@ def test_the_state_store_catches_up_with_a_batch_that_the_table_has_already(spar
     job.start(job.watch(inbox)).awaitTermination()
     assert tuples(job.result(), "view_count", "created_at", "updated_at") == {(9, march(2), march(4))}
     assert column(job.rejected(), "extraction_id") == [3]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import timeline
+from reelhouse.operators import skew, timeline
 from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from reelhouse.operators.timeline import Timeline
 from reelhouse.session import small_frame
@@ -63,3 +63,12 @@ def test_chained_steps_share_one_shuffle(spark, capsys):
     chained = Timeline.of(rows, ["key"], ["id"], drop_copies=True).add(before=timeline.previous("id"))
     chained.where("before > 3").add(place=timeline.position()).rows.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_only_the_largest_keys_are_named_as_hot(spark, splitting, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    sizes = {"a": 20, None: 40, "b": 30, "c": 1}
+    rows = small_frame(spark, [{"key": key} for key, size in sizes.items() for _ in range(size)], "key string")
+    hot = find_hot_keys(rows, ["key"])
+    assert column(hot.values, "key") == [None, "b"]
+    assert [side.count() for side in hot.split(rows)] == [21, 70]
