@@ -31,8 +31,8 @@ from reelhouse.session import materialize
 # Asks an endpoint with parameters on behalf of an account. Returns the HTTP status (None: no answer) and the body.
 Transport = Callable[[int, str, dict], tuple[int | None, dict]]
 
-# A request's calls are numbered within this many ids. A page costs two units, so no budget allows that many.
-_CALLS_PER_REQUEST = 2**16
+# The low bits of a call's id number it within its request. No day's budget allows more calls than they can count.
+_CALL_NUMBER_BITS = 16
 
 _ATTEMPT_SCHEMA = """
     request_id bigint, account_id bigint, call_no int, attempt int, called_at timestamp_ntz, endpoint string,
@@ -228,7 +228,7 @@ def fetch_channels(
     spread = work.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
     attempts = spread.mapInArrow(partial(_crawl_task, transport, retries, to_arrow_schema(schema)), schema)
     return Fetch(planned, materialize(attempts.withColumns({
-        "call_id": F.expr(f"request_id * {_CALLS_PER_REQUEST} + call_no"),
+        "call_id": F.expr(f"shiftleft(request_id, {_CALL_NUMBER_BITS}) + call_no"),
         "error_message": F.expr("if(http_status = 200, NULL, get_json_object(body, '$.error.message'))"),
     })))
 

@@ -11,15 +11,15 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.errors import EmptyInputError, WriteConflictError
 from reelhouse.functions.timestamps import utc_day
-from reelhouse.operators.keyed import only_keys, replace_keys, without_keys
+from reelhouse.operators.keyed import join_on, only_keys, stack, without_keys
 from reelhouse.schemas import JSON_OPTIONS
 from reelhouse.session import small_frame
 from reelhouse.sources.files import Folder
@@ -208,6 +208,8 @@ class KeyedTable(Table):
     """A table that takes small changes as patches, so that a small batch needn't rewrite it."""
 
     max_patches = 8
+    # Only patches with this share of the main part's rows are worth rewriting it for.
+    rewrite_share = 0.1
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, **options):
         super().__init__(spark, path, schema, **options)
@@ -226,19 +228,33 @@ class KeyedTable(Table):
         self.publish_patch(self.draft(rows, PATCHES), notes)
 
     def publish_patch(self, draft: Draft, notes: Notes | None = None) -> None:
-        """Publish a drafted patch. Patches are folded into the main part once they pile up."""
+        """Publish a drafted patch, and merge the patches once they pile up."""
         self.publish(draft, notes=notes)
-        if len(self.parts.get(PATCHES, [])) > self.max_patches:
+        if len(self.parts.get(PATCHES, [])) <= self.max_patches:
+            return
+        if self.read_parts([PATCHES]).count() < self.rewrite_share * self.read_parts([MAIN]).count():
+            self.publish(self.draft(self._patched_rows(), PATCHES), drop=[PATCHES])
+        else:
             self.publish(self.draft(self._current_rows()), drop=[MAIN, PATCHES])
 
     def _current_rows(self) -> DataFrame:
-        """The rows of a key come from the last patch that has the key, else from the main part."""
-        overlay = partial(replace_keys, keys=self._keys)
-        patches = [self._load([folder]) for folder in self.parts.get(PATCHES, [])]
-        if not patches:
+        """The rows of a key come from the patches if they have it, else from the main part."""
+        if PATCHES not in self.parts:
             return self.read_parts([MAIN])
-        patched = reduce(overlay, patches)
-        return overlay(self.read_parts([MAIN]), patched) if MAIN in self.parts else patched
+        if MAIN not in self.parts:
+            return self._patched_rows()
+        unpatched = without_keys(self.read_parts([MAIN]), self.read_parts([PATCHES]), self._keys)
+        return unpatched.unionByName(self._patched_rows())
+
+    def _patched_rows(self) -> DataFrame:
+        """Each key's rows in the last patch that has it."""
+        *earlier, last = [self._load([folder]) for folder in self.parts[PATCHES]]
+        if not earlier:
+            return last
+        numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate([*earlier, last])]
+        newest = stack(*numbered).groupBy(*self._keys).agg(F.max("_patch").alias("_patch"))
+        still_current = join_on(stack(*numbered[:-1]), newest, [*self._keys, "_patch"])
+        return still_current.drop("_patch").unionByName(last)
 
 
 class DailyTable(Table):

@@ -73,7 +73,7 @@ class QualityWindows(StreamJob):
 class FreshnessGaps(StreamJob):
     """Finds the times before a `horizon` in which a channel had no extraction for longer than the freshness limit.
 
-    `channel_activity` holds each channel's unbroken spans of extractions, each with the silence that follows it. A late
+    `freshness_gaps` holds each gap of a channel, with the start of the unbroken span of extractions before it. A late
     extraction is merged into its channel's spans, and so splits or removes a gap.
     """
 
@@ -91,7 +91,7 @@ class FreshnessGaps(StreamJob):
     def table(self) -> KeyedTable:
         schema = """
             channel_handle string, active_from timestamp_ntz, last_seen_at timestamp_ntz, resumed_at timestamp_ntz"""
-        return self.warehouse.keyed("channel_activity", ["channel_handle"], schema)
+        return self.warehouse.keyed(self.name, ["channel_handle"], schema)
 
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
         # No gap fits within a period as long as the limit, so a channel's first and last extraction in each such

@@ -67,6 +67,17 @@ def test_patches_shadow_by_key_and_are_folded_in(spark, warehouse, monkeypatch):
     assert list(table.parts) == [MAIN] and column(table.read(), "n") == [2, 3, 3, 4]
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_patches", 2)
+    table = warehouse.keyed("t", ["key"])
+    table.overwrite(pairs(spark, *[(str(key), 0) for key in range(100)]))
+    main = table.parts[MAIN]
+    for key, n in (("1", 1), (None, 2), ("1", 3)):
+        table.patch(pairs(spark, (key, n)))
+    assert table.parts[MAIN] == main and len(table.parts[PATCHES]) == 1
+    assert table.read().count() == 101 and tuples(table.read().where("n > 0"), "key", "n") == {("1", 3), (None, 2)}
+
+
 def test_a_daily_table_touches_only_the_days_it_must(spark, warehouse):
     table = warehouse.daily("t", "at")
     table.append(events(spark, (1, 1), (2, 2)))
