@@ -342,6 +342,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--location", nargs=2, action="append", default=[], metavar=("TABLE", "FOLDER"),
                 help="keep a table outside the warehouse's root folder",
             )
+            options.add_argument("--bucketed", action="store_true", help="write staging and core bucketed by video")
     return parser
 
 
@@ -364,7 +365,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = values["spark"] = SparkSession.getActiveSession() or (local_session if values["local"] else build_session)()
     if "warehouse" in parameters:
-        values["warehouse"] = Warehouse(spark, values["warehouse"], dict(values["location"]))
+        values["warehouse"] = Warehouse(spark, values["warehouse"], dict(values["location"]), values["bucketed"])
     try:
         with scratch_scope(spark):
             _show(function(**{name: values[name] for name in parameters}))

@@ -18,13 +18,18 @@ from reelhouse.schemas import ARRIVAL_ORDER, CORE_COLUMNS, RAW_FIELDS, SAVE_ORDE
 _RAW_VALUES = RAW_FIELDS[1:]
 
 # Structs are equal if their fields are, nulls included. As an ordinary equi-join key this makes a null id match
-# a null id, and unlike `<=>` it lets the join reuse the partitioning of the aggregate before it.
-_KEY = "struct(video_id) AS video_key"
+# a null id, and unlike `<=>` it lets the join reuse the partitioning of an aggregate or of a bucketed table.
+VIDEO_KEY = "video_key"
+
+
+def with_video_key(rows: DataFrame) -> DataFrame:
+    """Add the join key, unless the rows have come with it from a bucketed table."""
+    return rows if VIDEO_KEY in rows.columns else rows.withColumn(VIDEO_KEY, F.struct("video_id"))
 
 
 def _merge(stored: DataFrame, changes: DataFrame, values: dict[str, str]) -> DataFrame:
     """Full outer join of `old` and `new` rows; `values` gives each column's SQL for the rows with a change."""
-    joined = stored.selectExpr("*", _KEY).alias("old").join(
+    joined = with_video_key(stored).alias("old").join(
         changes.alias("new"), F.expr("old.video_key = new.video_key"), "full"
     )
     return joined.selectExpr(
@@ -37,8 +42,8 @@ def _merge(stored: DataFrame, changes: DataFrame, values: dict[str, str]) -> Dat
 
 def merge_feed(staging: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge feed records in arrival order, field by field. A null field was not delivered and changes nothing."""
-    records = feed.selectExpr("*", _KEY, f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival")
-    changes = records.groupBy("video_key").agg(
+    records = with_video_key(feed).withColumn("arrival", F.struct(*ARRIVAL_ORDER))
+    changes = records.groupBy(VIDEO_KEY).agg(
         *[F.expr(f"max_by({name}, if({name} IS NULL, NULL, arrival)) AS {name}") for name in _RAW_VALUES],
         F.expr("max_by(channel_handle, arrival) AS channel_handle"),
         F.expr("max(landed_at) AS ingested_at"),
@@ -54,9 +59,9 @@ def merge_file_records(staging: DataFrame, records: DataFrame) -> DataFrame:
     """
     if "records_applied" not in staging.columns:
         staging = staging.withColumn("records_applied", F.lit(0).cast("bigint"))
-    ordered = records.selectExpr("*", _KEY, "struct(modified_at, file_name, list_pos) AS arrival")
+    ordered = with_video_key(records).withColumn("arrival", F.struct("modified_at", "file_name", "list_pos"))
     spelled_out = "if({0} IS NOT NULL OR array_contains(field_names, '{0}'), arrival, NULL)"
-    changes = ordered.groupBy("video_key").agg(
+    changes = ordered.groupBy(VIDEO_KEY).agg(
         *[F.expr(f"max_by(struct({name} AS value), {spelled_out.format(name)}) AS {name}") for name in _RAW_VALUES],
         F.expr("max_by(channel_handle, arrival) AS channel_handle"),
         F.expr("max(modified_at) AS ingested_at"),
@@ -72,7 +77,7 @@ def merge_file_records(staging: DataFrame, records: DataFrame) -> DataFrame:
 
 def overwrite_staging_rows(staging: DataFrame, records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Let each video's last record in `order` set all staging columns, nulls included."""
-    last = latest(records.selectExpr("*", _KEY), ["video_key"], order)
+    last = latest(with_video_key(records), [VIDEO_KEY], order)
     return _merge(staging, last, _taken(STAGING_COLUMNS[1:]))
 
 
@@ -88,7 +93,7 @@ def upsert_core(core: DataFrame, videos: DataFrame) -> DataFrame:
         "duration": "old.duration",
         "created_at": "coalesce(old.created_at, new.created_at)",
     }
-    return _merge(core, videos.selectExpr("*", _KEY), values)
+    return _merge(core, with_video_key(videos), values)
 
 
 def replacement_rows(core: DataFrame, entries: DataFrame) -> DataFrame:
@@ -96,8 +101,8 @@ def replacement_rows(core: DataFrame, entries: DataFrame) -> DataFrame:
 
     Only these rows are returned. Of core, just the ids are read, to tell `replaced` rows from `inserted` ones.
     """
-    last = latest(entries.selectExpr("*", _KEY), ["video_key"], [*SAVE_ORDER, "list_pos"])
-    matched = last.join(core.selectExpr(_KEY, "'replaced' AS action"), "video_key", "left")
+    last = latest(with_video_key(entries), [VIDEO_KEY], [*SAVE_ORDER, "list_pos"])
+    matched = last.join(with_video_key(core).selectExpr(VIDEO_KEY, "'replaced' AS action"), VIDEO_KEY, "left")
     values = {
         **{name: f"CAST(NULL AS {kind})" for name, kind in core.dtypes},
         **{name: name for name in (*SERVICE_FIELDS, "channel_handle")},

@@ -14,7 +14,7 @@ from reelhouse.operators.upsert import upsert_core
 from reelhouse.plans.loads import publish_upsert, publish_versions
 from reelhouse.session import in_parallel, materialize
 from reelhouse.sources.tables import Table
-from reelhouse.sources.warehouse import HistoryTable, Warehouse
+from reelhouse.sources.warehouse import HistoryTable, VideoTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ def backfill(
     return days
 
 
-def _catch_up_core(core: Table, states: DataFrame, days: list[date]) -> None:
+def _catch_up_core(core: VideoTable, states: DataFrame, days: list[date]) -> None:
     if last_finished_day(core) < days[-1]:
-        merged = upsert_core(core.read(), daily_states.final_core_rows(states, days))
+        merged = upsert_core(core.read_for_upsert(), daily_states.final_core_rows(states, days))
         publish_upsert(core, merged, {_NOTE: days[-1].isoformat()})
 
 

@@ -37,7 +37,7 @@ def refresh_recovery_drill(warehouse: Warehouse, started_at: datetime, restarted
             raise IntegrityError(f"unexpected table versions after the {moment}")
 
     with suppress(PlannedStop):
-        refresh(StoppingWarehouse(warehouse.spark, warehouse.root, warehouse.locations), started_at, run_id)
+        refresh(StoppingWarehouse(**vars(warehouse)), started_at, run_id)
     expect(core + 1, history, "stop")
     for moment in ("restart", "second restart"):
         refresh(warehouse, restarted_at, run_id)

@@ -39,7 +39,7 @@ def gated_load(
     Whatever happens, the run is reported in `gated_load_reports`, and a failure raises an alert that names its
     stage. Returns the one-row report. History is not touched.
     """
-    rows = warehouse.staging.read() if staging is None else staging
+    rows = warehouse.staging.read_for_upsert() if staging is None else staging
     counts = checks.validation_counts(rows).first()
     failed_checks = sorted(name for name in checks.validation_checks() if counts[name])
     load = None

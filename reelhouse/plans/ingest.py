@@ -84,7 +84,8 @@ def load_landed(warehouse: Warehouse) -> Load:
     staging, landing = warehouse.staging, envelope_table(warehouse)
     waiting = landing.read_since(staging.notes.get(_LOADED_NOTE, 0))
     records = envelopes.envelope_records(waiting).withColumnRenamed("extracted_at", "ingested_at")
-    merged = overwrite_staging_rows(staging.read(), records, ["ingested_at", "extraction_id", "sheet_no", "sheet_pos"])
+    order = ["ingested_at", "extraction_id", "sheet_no", "sheet_pos"]
+    merged = overwrite_staging_rows(staging.read_for_upsert(), records, order)
     load, (loaded,) = in_parallel(
         warehouse.spark,
         lambda: publish_upsert(staging, merged, {_LOADED_NOTE: landing.version}),

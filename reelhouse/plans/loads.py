@@ -20,7 +20,7 @@ from reelhouse.operators.standardize import rejected
 from reelhouse.session import cached, in_parallel
 from reelhouse.sources import snapshot_files
 from reelhouse.sources.tables import MAIN, PATCHES, Draft, Notes, Table
-from reelhouse.sources.warehouse import HistoryTable, Warehouse
+from reelhouse.sources.warehouse import HistoryTable, VideoTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +57,14 @@ class Load:
         return self.counts["inserted"] + self.counts.get("updated", 0)
 
 
-def draft_upsert(table: Table, merged: DataFrame, part: str = MAIN) -> tuple[Draft, Load]:
-    """Write upserted rows without publishing them, and verify that there is one per `video_id`."""
-    draft = table.draft(merged, part)
+def draft_upsert(table: VideoTable, merged: DataFrame) -> tuple[Draft, Load]:
+    """Write and verify an upserted table without publishing it."""
+    draft = table.draft_upserted(merged)
+    return draft, verify_upsert(table, draft)
+
+
+def verify_upsert(table: Table, draft: Draft) -> Load:
+    """Count the actions of written rows, and fail unless there is one row per `video_id`."""
     written = table.read_draft(draft)
     per_video = written.groupBy("video_id").agg(
         F.expr("count(*) AS n"),
@@ -71,10 +76,10 @@ def draft_upsert(table: Table, merged: DataFrame, part: str = MAIN) -> tuple[Dra
     ).first()
     if repeated:
         raise IntegrityError(f"{repeated} video ids would have more than one row in {table.path}")
-    return draft, Load({"total": total, "inserted": inserted, "updated": updated}, written)
+    return Load({"total": total, "inserted": inserted, "updated": updated}, written)
 
 
-def publish_upsert(table: Table, merged: DataFrame, notes: Notes | None = None, run: Run | None = None) -> Load:
+def publish_upsert(table: VideoTable, merged: DataFrame, notes: Notes | None = None, run: Run | None = None) -> Load:
     """Replace a table by its upserted form."""
     draft, load = draft_upsert(table, merged)
     return _publish(table, draft, load, run.note(load.counts) if run else notes)
@@ -89,7 +94,7 @@ def _publish(table: Table, draft: Draft, load: Load, notes: Notes | None) -> Loa
 def load_feed(warehouse: Warehouse, feed: DataFrame) -> Load:
     """Merge feed records into staging."""
     staging = warehouse.staging
-    return publish_upsert(staging, upsert.merge_feed(staging.read(), feed))
+    return publish_upsert(staging, upsert.merge_feed(staging.read_for_upsert(), feed))
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, run: Run | None = None, strict: bool = False) -> Load:
@@ -103,7 +108,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, run: Run | None = None, s
     with cached(snapshot_files.parse_documents(files)) as documents:
         if strict:
             snapshot_files.require_well_formed(documents)
-        merged = upsert.merge_file_records(staging.read(), snapshot_files.file_records(documents))
+        merged = upsert.merge_file_records(staging.read_for_upsert(), snapshot_files.file_records(documents))
         (draft, load), sizes, _ = in_parallel(
             warehouse.spark,
             lambda: draft_upsert(staging, merged.drop("records_applied")),
@@ -126,7 +131,7 @@ def set_rejected_aside(
     warehouse: Warehouse, staging: DataFrame, run_time: datetime, run: Run | None = None
 ) -> DataFrame:
     """Keep the staging rows with an unreadable count in `rejected_rows`, and return them."""
-    return warehouse.record("rejected_rows", run_time, rejected(staging), run and run.run_id)
+    return warehouse.record("rejected_rows", run_time, rejected(staging).drop(upsert.VIDEO_KEY), run and run.run_id)
 
 
 def load_core(warehouse: Warehouse, videos: DataFrame, run_time: datetime, run: Run | None = None) -> Load:
@@ -134,7 +139,7 @@ def load_core(warehouse: Warehouse, videos: DataFrame, run_time: datetime, run:
     core = warehouse.core
     if run and (counts := run.counts_in(core)):
         return Load(counts)
-    return publish_upsert(core, upsert.upsert_core(core.read(), upsert.stamped(videos, run_time)), run=run)
+    return publish_upsert(core, upsert.upsert_core(core.read_for_upsert(), upsert.stamped(videos, run_time)), run=run)
 
 
 def load_history(warehouse: Warehouse, videos: DataFrame, run_time: datetime, run: Run | None = None) -> Load:

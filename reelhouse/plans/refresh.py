@@ -39,7 +39,7 @@ def refresh(warehouse: Warehouse, run_time: datetime, run_id: str | None = None)
     The two tables are independent and are written side by side. A restart under the same `run_id`, by default the
     run time, redoes only a table that wasn't finished.
     """
-    staging = warehouse.staging.read()
+    staging = warehouse.staging.read_for_upsert()
     if staging.isEmpty():
         raise EmptyInputError("staging is empty")
     run = Run("refresh", run_id or run_time.isoformat())
@@ -93,12 +93,12 @@ def guarded_core_refresh(warehouse: Warehouse, rule_table: DataFrame, run_time:
     Returns each rule's value before, on the candidate and afterwards. Rolling back is simply not publishing.
     """
     guards = rules.read_rules(rule_table.where("suite = 'standard' AND table_name = 'core_videos'"))
-    core, staging = warehouse.core, warehouse.staging.read()
-    stored = core.read()
+    core, staging = warehouse.core, warehouse.staging.read_for_upsert()
+    videos = upsert.stamped(standardize(staging), run_time)
     (draft, candidate), before, _ = in_parallel(
         warehouse.spark,
-        lambda: draft_upsert(core, upsert.upsert_core(stored, upsert.stamped(standardize(staging), run_time))),
-        lambda: rules.judge_rules(guards, {"core_videos": stored}),
+        lambda: draft_upsert(core, upsert.upsert_core(core.read_for_upsert(), videos)),
+        lambda: rules.judge_rules(guards, {"core_videos": core.read()}),
         lambda: set_rejected_aside(warehouse, staging, run_time),
     )
     judged = rules.judge_rules(guards, {"core_videos": candidate.rows.select(*CORE_COLUMNS)})

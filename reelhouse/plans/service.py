@@ -15,7 +15,7 @@ from reelhouse.operators import fetch, history, results, upsert
 from reelhouse.operators.envelopes import RECORDS_PER_SHEET
 from reelhouse.operators.keyed import replace_keys
 from reelhouse.plans.archive import Archive
-from reelhouse.plans.loads import Load, draft_upsert, publish_versions
+from reelhouse.plans.loads import Load, publish_versions, verify_upsert
 from reelhouse.session import in_parallel, materialize
 from reelhouse.sources.tables import PATCHES, Notes, Table
 from reelhouse.sources.warehouse import Warehouse
@@ -45,7 +45,8 @@ def replace_in_core(warehouse: Warehouse, entries: DataFrame, notes: Notes | Non
     """Let each video's last entry replace its core row."""
     core = warehouse.core
     stored = core.read()
-    draft, load = draft_upsert(core, upsert.replacement_rows(stored, entries), PATCHES)
+    draft = core.draft(upsert.replacement_rows(stored, entries), PATCHES)
+    load = verify_upsert(core, draft)
     core.publish_patch(draft, notes)
     log.info("%s: %d rows inserted or replaced", core.path, load.upserted)
     return Load(load.counts, replace_keys(stored.withColumn("action", F.lit("kept")), load.rows, ["video_id"]))

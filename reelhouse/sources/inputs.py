@@ -1,5 +1,6 @@
 """Input tables: a folder with one Parquet file or folder named `{table}.parquet` for each."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.schemas import STORED_TABLES, TABLES
@@ -11,8 +12,14 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(input_path(data_dir, table))
+    """An input table, read with its declared schema. A missing table is an error."""
+    path = input_path(data_dir, table)
+    try:
+        return spark.read.schema(TABLES[table]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"no input table at {path}") from error
+        raise
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

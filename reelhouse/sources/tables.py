@@ -97,7 +97,7 @@ class Table:
         With many parts, `gather` is worth its shuffle: it puts a small part into one file and still spreads a large
         one over many tasks.
         """
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self._new_folder()
         target = self.locate(folder)
         if isinstance(part, str):
             rows.write.save(target, self._format, **self._options)
@@ -163,6 +163,10 @@ class Table:
         """The full path of a folder in `parts`. Adopted folders are listed by their full path already."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
+    @staticmethod
+    def _new_folder() -> str:
+        return f"data/{uuid.uuid4().hex}"
+
     def _part_folders(self, folder: str) -> dict[str, str]:
         names = [name for name in self._folder.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

@@ -10,18 +10,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import instant
+from reelhouse.operators.upsert import VIDEO_KEY, with_video_key
 from reelhouse.schemas import STORED_TABLES, TABLES
-from reelhouse.session import scratch_folder, small_frame
+from reelhouse.session import scratch_folder, shuffle_partitions, small_frame
+from reelhouse.sources.buckets import read_bucketed, write_bucketed
 from reelhouse.sources.inputs import input_path
 from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Table
 
 CLOSED = "closed"
 
+_BUCKETS_SUFFIX = "-video-buckets-"
+
 # The loads that opened and closed a version, and the service result it came from. Null in adopted rows.
 _LINEAGE = {"opened_by_load": "bigint", "closed_by_load": "bigint", "result_id": "bigint", "list_pos": "int"}
 _HISTORY_SCHEMA = ", ".join([TABLES["video_history"], *map(" ".join, _LINEAGE.items())])
 
 
+class VideoTable(KeyedTable):
+    """Staging or core: one row per video.
+
+    If it is `bucketed`, upserts write it in one bucket per shuffle partition. The next upsert then joins it without
+    shuffling it. The folder's name records the number of buckets, so readers need no setting.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucketed: bool = False):
+        super().__init__(spark, path, ["video_id"], schema)
+        self._bucketed = bucketed
+
+    def read_for_upsert(self) -> DataFrame:
+        """All rows, with the key that they are bucketed by if they are."""
+        if buckets := self._stored_buckets():
+            (folder,) = self.parts[MAIN]
+            schema = with_video_key(self.read()).schema
+            return read_bucketed(self.spark, self.locate(folder), schema, VIDEO_KEY, buckets)
+        return self.read()
+
+    def draft_upserted(self, merged: DataFrame) -> Draft:
+        """Write the whole table as it has come out of a join with `read_for_upsert`."""
+        if not self._bucketed:
+            return self.draft(merged)
+        buckets = shuffle_partitions(self.spark)
+        rows, folder = with_video_key(merged), f"{self._new_folder()}{_BUCKETS_SUFFIX}{buckets}"
+        if buckets != self._stored_buckets():
+            rows = rows.repartition(buckets, VIDEO_KEY)
+        write_bucketed(rows, self.locate(folder), VIDEO_KEY, buckets)
+        return Draft({MAIN: folder}, merged.schema)
+
+    def _stored_buckets(self) -> int | None:
+        """The number of buckets if all rows lie in one bucketed folder."""
+        folders = [folder for part in self.parts.values() for folder in part]
+        if len(folders) == 1 and _BUCKETS_SUFFIX in folders[0]:
+            return int(folders[0].rpartition(_BUCKETS_SUFFIX)[2])
+        return None
+
+
 class HistoryTable(KeyedTable):
     """The type 2 history.
 
@@ -59,11 +101,16 @@ class HistoryTable(KeyedTable):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Opens tables by name, each as it is at that moment. `locations` places tables outside the root."""
+    """Opens tables by name, each as it is at that moment.
+
+    `locations` places tables outside the root. `bucketed` makes upserts write staging and core in buckets, which pays
+    off once shuffling them takes longer than writing them.
+    """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    bucketed: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -75,14 +122,14 @@ class Warehouse:
         return self.locations.get(name) or f"{self.root}/{name}"
 
     @property
-    def staging(self) -> KeyedTable:
+    def staging(self) -> VideoTable:
         """One raw row per video."""
-        return self.keyed("staging_videos", ["video_id"], TABLES["staging_videos"])
+        return VideoTable(self.spark, self.path("staging_videos"), TABLES["staging_videos"], self.bucketed)
 
     @property
-    def core(self) -> KeyedTable:
+    def core(self) -> VideoTable:
         """One typed row per video."""
-        return self.keyed("core_videos", ["video_id"], TABLES["core_videos"])
+        return VideoTable(self.spark, self.path("core_videos"), TABLES["core_videos"], self.bucketed)
 
     @property
     def history(self) -> HistoryTable:

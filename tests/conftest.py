@@ -16,11 +16,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The session's zone has daylight saving on purpose: no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -18,6 +18,10 @@ def test_a_shut_gate_gives_a_failing_exit_status(warehouse):
     assert tuples(warehouse.core.read(), "video_id", "created_at") == {("a", march(2))}
 
 
+def test_missing_inputs_give_a_failing_exit_status(warehouse, tmp_path):
+    assert main(["quality", "--warehouse", warehouse.root, "--inputs", str(tmp_path / "absent")]) == 1
+
+
 def test_one_channel_is_extracted_to_a_folder_of_choice(spark, tmp_path, odd_dir):
     root, landing = str(tmp_path / "root"), str(tmp_path / "elsewhere")
     options = ["--inputs", odd_dir, "--channel", "Busy_One", "--max-videos", "2", "--location", "landing", landing]

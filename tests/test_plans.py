@@ -7,11 +7,15 @@ from contextlib import redirect_stdout
 import pytest
 
 from reelhouse import queries
+from reelhouse.functions.timestamps import instant
 from reelhouse.operators import envelopes, history, upsert
 from reelhouse.operators.standardize import standardize
-from reelhouse.session import temporary_settings
+from reelhouse.plans.loads import load_feed
+from reelhouse.plans.refresh import refresh
+from reelhouse.session import shuffle_partitions, temporary_settings
 from reelhouse.sources.inputs import read_input
-from tests.helpers import march
+from reelhouse.sources.warehouse import Warehouse
+from tests.helpers import assert_same_rows, march
 
 QUERIES = queries.by_name()
 
@@ -60,6 +64,23 @@ def test_loads_shuffle_each_input_once(spark, warehouse, sample_dir):
         assert steps(rows).count("Exchange") == shuffles
 
 
+def test_a_bucketed_warehouse_refreshes_core_without_a_shuffle(spark, warehouse, tmp_path, odd_dir):
+    feed = read_input(spark, odd_dir, "video_snapshots")
+    bucketed = Warehouse(spark, str(tmp_path / "team's data"), bucketed=True)
+    for house in (warehouse.adopt(odd_dir), bucketed.adopt(odd_dir)):
+        for day in (10, 20):
+            load_feed(house, feed.where(feed.landed_at < instant(march(day))))
+            refresh(house, march(day))
+    for name in ("staging_videos", "core_videos"):
+        assert_same_rows(bucketed.stored(name).read(), warehouse.stored(name).read())
+        assert len(bucketed.stored(name).read().inputFiles()) <= shuffle_partitions(spark)
+
+    staging, core = bucketed.staging.read_for_upsert(), bucketed.core.read_for_upsert()
+    assert steps(upsert.merge_feed(staging, feed)).count("Exchange") == 1
+    assert steps(upsert.upsert_core(core, upsert.stamped(standardize(staging), march(21)))).count("Exchange") == 0
+    assert not spark.catalog.listTables()
+
+
 @pytest.mark.parametrize("name", [
     "content_type_summary", "recent_channel_videos", "trending_videos", "history_as_of", "flatten_items_full",
     "latest_snapshot_file", "extraction_statistics",
