@@ -33,13 +33,12 @@ def staging_states(staging: DataFrame, records: DataFrame, first_day: date) -> D
         .where("NOT next_day <=> day")
         .derive(**{name: F.coalesce(name, f"_{name}") for name in values})
     )
-    states = timeline.rows.select(
-        *STAGING_COLUMNS, "day", "next_day", F.when(counts_readable(), F.col("day")).alias("read")
-    )
+    readable_on = F.when(counts_readable(), F.col("day")).alias("readable_on")
+    states = timeline.rows.select(*STAGING_COLUMNS, "day", "next_day", readable_on)
     # A video has at most one state a day, so this window is small.
     video = Window.partitionBy("video_id")
-    readable_since = F.when(F.col("day") == F.max("read").over(video), F.min("read").over(video))
-    return states.withColumn("readable_since", readable_since).drop("read")
+    readable_since = F.when(F.col("day") == F.max("readable_on").over(video), F.min("readable_on").over(video))
+    return states.withColumn("readable_since", readable_since).drop("readable_on")
 
 
 def final_staging(states: DataFrame) -> DataFrame:

@@ -24,16 +24,18 @@ ENVELOPE_SCHEMA = f"""
     extraction_date string, total_videos bigint, quota_used bigint, videos array<{RAW_VIDEO}>"""
 
 
-def in_list_order(video: Column) -> Column:
-    """Aggregate: the videos of one sheet as a list, ordered by `list_pos`. Copies merge before the shuffle."""
-    return F.sort_array(F.collect_set(F.struct("list_pos", video.alias("video"))))["video"]
-
-
-def sheets(records: DataFrame, keys: Sequence[str], size: int = RECORDS_PER_SHEET) -> DataFrame:
-    """Nest the raw fields of the distinct records as `videos`, in `list_pos` order, at most `size` to a row."""
-    video = F.struct(*[name if name == "tags" else F.col(name).cast("string").alias(name) for name in RAW_FIELDS])
+def sheets(
+    records: DataFrame, keys: Sequence[str], size: int = RECORDS_PER_SHEET, video: Column | None = None
+) -> DataFrame:
+    """Nest records as `videos`, in `list_pos` order and at most `size` to a row. Copies merge before the shuffle.
+
+    `video` is the struct that a record becomes, by default its raw fields as text.
+    """
+    if video is None:
+        video = F.struct(*RAW_FIELDS).cast(RAW_VIDEO)
     sheet_no = F.floor(F.col("list_pos") / size).alias("sheet_no")
-    return records.groupBy(*keys, sheet_no).agg(in_list_order(video).alias("videos"))
+    in_order = F.sort_array(F.collect_set(F.struct("list_pos", video.alias("video"))))
+    return records.groupBy(*keys, sheet_no).agg(in_order["video"].alias("videos"))
 
 
 def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFrame:

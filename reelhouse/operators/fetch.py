@@ -11,6 +11,7 @@ from reelhouse.functions.text import or_no_entries
 from reelhouse.functions.timestamps import iso_text
 from reelhouse.operators import envelopes, paging, quota, responses, results
 from reelhouse.operators.keyed import stack
+from reelhouse.operators.skew import HotKeys
 from reelhouse.schemas import RESULT_COLUMNS, SERVICE_FIELDS, UNPAGINATED_FIELDS
 from reelhouse.session import in_parallel, materialize
 
@@ -37,13 +38,24 @@ def scheduled_extractions(
     found = responses.with_items(chains.ids(), details).where("list_pos < wanted")
     records = found.select("request_id", "list_pos", *responses.full_record())
     nested = envelopes.sheets(records, ["request_id"], sheet_size)
-    rows = scheduled.join(walks, "request_id", "left").join(nested, "request_id", "left")
-    return _with_status(rows.fillna(0, ["sheet_no"]).withColumn("videos", or_no_entries("videos")), sheet_size)
+    walked = scheduled.join(walks, "request_id", "left")
+    return _with_status(materialize(_with_sheets(walked, nested, chains.hot)), sheet_size)
+
+
+def _with_sheets(requests: DataFrame, sheets: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per request and sheet. A request without videos gets one empty sheet."""
+    if hot:
+        # Spark can't split skew on the right of a left join, so only first sheets go there.
+        sheets = materialize(sheets)
+        first = requests.join(sheets.where("sheet_no = 0"), "request_id", "left")
+        rows = first.unionByName(sheets.where("sheet_no > 0").join(requests, "request_id"))
+    else:
+        rows = requests.join(sheets, "request_id", "left")
+    return rows.withColumns({"sheet_no": F.zeroifnull("sheet_no"), "videos": or_no_entries("videos")})
 
 
 def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
     """A request has enough videos if one of its sheets reaches the number wanted."""
-    sheets = materialize(sheets)
     reaches_wish = f"sheet_no * {sheet_size} + array_size(videos) >= wanted"
     enough = sheets.where(reaches_wish).selectExpr("request_id", "true AS enough")
     return sheets.join(enough, "request_id", "left").selectExpr(
@@ -98,12 +110,12 @@ def service_answers(
     answered = ids.rows.selectExpr("request_id", "true AS answered").distinct()
     status = F.expr(f"""CASE WHEN used_before + {quota.SMALLEST_FETCH} > {quota.DAILY_LIMIT} THEN 429
                              WHEN answered THEN 200 WHEN use_pagination THEN 400 ELSE 500 END""")
-    nested = _service_sheets(ids, details, sheet_size).withColumnRenamed("request_id", "answers_request")
+    decided = guarded.join(answered, "request_id", "left").withColumn("http_status", status)
     sheets = (
-        guarded.join(answered, "request_id", "left")
-        .withColumn("http_status", status)
-        .join(nested, F.expr("request_id = answers_request AND http_status = 200"), "left")
-        .withColumns({"first_pos": F.zeroifnull("first_pos"), "videos": or_no_entries("videos")})
+        _with_sheets(decided, _service_sheets(ids, details, sheet_size), ids.hot)
+        .where("http_status = 200 OR sheet_no = 0")
+        .withColumn("videos", F.expr("if(http_status = 200, videos, array())"))
+        .withColumn("first_pos", F.expr(f"int(sheet_no * {sheet_size})"))
         .withColumnsRenamed({"request_id": "result_id", "requested_at": "saved_at"})
     )
     return _with_result_header(results.with_totals(materialize(sheets)))
@@ -125,9 +137,7 @@ def _service_sheets(ids: paging.Listing, details: DataFrame, sheet_size: int) ->
     fields = [
         name if name in UNPAGINATED_FIELDS else f"if(paginated, {name}, NULL) AS {name}" for name in SERVICE_FIELDS
     ]
-    first_pos = F.expr(f"int(list_pos div {sheet_size} * {sheet_size})").alias("first_pos")
-    video = F.struct(*map(F.expr, fields))
-    return records.groupBy("request_id", first_pos).agg(envelopes.in_list_order(video).alias("videos"))
+    return envelopes.sheets(records, ["request_id"], sheet_size, video=F.struct(*map(F.expr, fields)))
 
 
 def _with_result_header(sheets: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-AREAS = ("channels", "daily_extractions", "metadata", "logs")
+_DOCUMENT_AREAS = ("channels", "daily_extractions")
+AREAS = (*_DOCUMENT_AREAS, "metadata", "logs")
 LOG_DAYS_TO_KEEP = 30
 
 
@@ -67,7 +68,11 @@ class Archive:
 
     def save(self, results: DataFrame) -> None:
         """Archive the results that aren't archived yet."""
-        self.save_sheets(as_sheets(distinct_results(results)))
+        if any(area in _DOCUMENT_AREAS for area in self.areas):
+            self.save_sheets(as_sheets(distinct_results(results)))
+        else:
+            # Only the totals are kept, so the lists needn't go through the shuffle.
+            self.save_sheets(distinct_results(as_sheets(results).drop("videos")))
 
     def save_sheets(self, sheets: DataFrame) -> None:
         """Like `save`, for distinct results that are cut into sheets.

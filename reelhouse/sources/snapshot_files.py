@@ -5,7 +5,7 @@ aside whole. They come from a folder of loose JSON files or from bundles: Parque
 which spares the file system billions of small objects.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.errors import MalformedFileError
@@ -16,11 +16,12 @@ from reelhouse.sources.files import Folder
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOOSE_FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
+_UNPARSED = "_unparsed"
 # Spark's JSON reader is more lenient than the standard unless told otherwise.
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 
 # A field declared as string takes any JSON value as text. Variants are for fields whose JSON type matters.
@@ -58,24 +59,22 @@ def as_file_rows(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _parse(document: str) -> Column:
-    """The body as a struct of the given fields; null unless it is exactly one JSON object that fits them.
+def _documents(files: DataFrame, fields: str) -> DataFrame:
+    """Add `well_formed`, and the body as a `document` with the given fields, which is null for a malformed file.
 
-    `from_json` ignores whatever follows the first value. Parsing the body as the first of two list entries makes
-    the parser read on to the body's end.
+    `from_json` ignores whatever follows the first value. So the body is parsed as the first of two list entries, with
+    its hash behind the list: the parser finds that hash only if it has read through to the body's end.
     """
-    wrapped = F.concat(F.lit('{"pair":['), "body", F.lit(",null]}"))
-    return F.from_json(wrapped, f"pair array<struct<{document}>>, unparsed string", _STANDARD_JSON)
-
-
-def _documents(files: DataFrame, document: str) -> DataFrame:
-    """Add `document` and `well_formed`. The generator keeps later filters from parsing the body a second time."""
-    parsed = files.select("*", F.inline_outer(F.array(_parse(document))))
-    well_formed = F.expr("""coalesce(
-        unparsed IS NULL AND array_size(pair) = 2 AND get(pair, 0) IS NOT NULL
-        AND array_size(get(pair, 0).videos) <=> array_size(array_compact(get(pair, 0).videos)), false)""")
-    checked = parsed.withColumn("well_formed", well_formed)
-    return checked.withColumn("document", F.expr("if(well_formed, get(pair, 0), NULL)")).drop("pair", "unparsed")
+    hashed = files.withColumn("_hash", F.xxhash64("body").cast("string"))
+    wrapped = F.concat(F.lit('{"_pair":['), "body", F.lit(',null],"_end":'), "_hash", F.lit("}"))
+    schema = f"_pair array<struct<{fields}>>, _end string, {_UNPARSED} string"
+    # The generator keeps later filters from parsing the body a second time.
+    parsed = hashed.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STANDARD_JSON))))
+    document = F.get("_pair", 0)
+    one_object = F.isnull(_UNPARSED) & F.expr("_end <=> _hash AND array_size(_pair) <=> 2") & document.isNotNull()
+    no_null_videos = F.equal_null(F.array_size(document["videos"]), F.array_size(F.array_compact(document["videos"])))
+    checked = parsed.withColumn("well_formed", one_object & no_null_videos)
+    return checked.select(*files.columns, "well_formed", F.when(F.col("well_formed"), document).alias("document"))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

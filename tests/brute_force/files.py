@@ -26,17 +26,15 @@ def document(file):
     if not isinstance(parsed, dict):
         return None
     videos = [] if parsed.get("videos") is None else parsed["videos"]
-    return (
-        {**parsed, "videos": videos} if isinstance(videos, list) and all(isinstance(v, dict) for v in videos) else None
-    )
+    if not isinstance(videos, list) or not all(isinstance(video, dict) for video in videos):
+        return None
+    return {**parsed, "videos": videos}
 
 
 def text(value):
-    return (
-        value
-        if value is None or isinstance(value, str)
-        else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    )
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def header(parsed):

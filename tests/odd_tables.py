@@ -47,7 +47,7 @@ BROKEN_BODIES = [
     None, "", "null", "[]", '[{"videos": []}]', "17", "<html>timeout</html>", '{"videos": [{"video_id": "a"}', "{} x",
     "{}{}", "{},{}", "{}]}", '{"videos": [null]}', '{"videos": [{"video_id": "a"}, 3]}', '{"videos": {}}',
     '{"videos": ""}', '{"videos": "[]"}', '{"videos": [[]]}', "{'videos': []}", '{"total_videos": NaN}',
-    '{"videos": [],}', '{"total_videos": 01}',
+    '{"videos": [],}', '{"total_videos": 01}', "{},null]} ", "{} // note",
 ]
 BARE_BODIES = ["{}", ' {"videos": null}\n', '{"videos": [], "total_videos": 2}', '{"Videos": 5}', '{"videos": [{}]}']
 

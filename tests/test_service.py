@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from reelhouse.operators import paging
 from reelhouse.operators.results import from_raw_rows
 from reelhouse.plans import service
 from reelhouse.plans.archive import Archive
@@ -96,11 +97,14 @@ def test_an_archive_failure_does_not_stop_the_table_writes(spark, warehouse, odd
     assert tuples(raw, "result_id", "data_source") == {(result_id, "service") for result_id in succeeded - unwanted}
 
 
-def test_results_cut_into_sheets_are_stored_like_whole_ones(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("max_pages", [paging.MAX_PAGES_IN_ROW, 2])
+def test_results_cut_into_sheets_are_stored_like_whole_ones(spark, tmp_path, odd_dir, monkeypatch, max_pages):
     inputs = [*read_fetches(spark, odd_dir), read_input(spark, odd_dir, "api_calls")]
     whole, cut = (Warehouse(spark, str(tmp_path / name)).adopt(odd_dir) for name in ("whole", "cut"))
     service.serve_requests(whole, *inputs)
-    outcomes = service.serve_requests(cut, *inputs, sheet_size=2)
+    with monkeypatch.context() as patched:
+        patched.setattr(paging, "MAX_PAGES_IN_ROW", max_pages)
+        outcomes = service.serve_requests(cut, *inputs, sheet_size=2)
     assert_same_rows(outcomes, requests.service_channel_requests(read_tables(odd_dir)))
 
     sheets = dicts(Archive(cut).channel_files())
