@@ -27,7 +27,8 @@ from reelhouse.plans import (
     transform,
 )
 from reelhouse.plans.archive import LOG_DAYS_TO_KEEP, Archive
-from reelhouse.session import build_session, in_parallel, local_session, scratch_scope
+from reelhouse.scratch import scratch_scope
+from reelhouse.session import build_session, in_parallel, local_session
 from reelhouse.sources import api
 from reelhouse.sources.inputs import input_path, read_fetches, read_input
 from reelhouse.sources.snapshot_files import read_bundles, read_loose_files
@@ -307,10 +308,12 @@ def run_show_quota(spark: SparkSession, inputs: str, run_time: datetime) -> Data
 
 
 @command
-def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None = None) -> None:
-    """Run a streaming job on the Parquet files that appear in a folder."""
+def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None = None, loose: bool = False) -> None:
+    """Run a streaming job on the files that appear in a folder."""
     stream = STREAMS[job](warehouse)
-    stream.start(stream.watch(inbox), every=every).awaitTermination()
+    if loose and not isinstance(stream, StagingStream):
+        raise ReelhouseError(f"only {StagingStream.name} reads loose JSON files")
+    stream.start(stream.watch_loose_files(inbox) if loose else stream.watch(inbox), every=every).awaitTermination()
 
 
 @command
@@ -323,7 +326,7 @@ def run_query(spark: SparkSession, name: str, inputs: str, output: str | None =
 @command
 def run_list_queries() -> dict:
     """List the ready-made queries."""
-    return {name: inspect.getdoc(query) for name, query in queries.by_name().items()}
+    return {name: " ".join(query.__doc__.split()) for name, query in queries.by_name().items()}
 
 
 def _parser() -> argparse.ArgumentParser:

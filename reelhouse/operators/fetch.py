@@ -13,7 +13,8 @@ from reelhouse.operators import envelopes, paging, quota, responses, results
 from reelhouse.operators.keyed import stack
 from reelhouse.operators.skew import HotKeys
 from reelhouse.schemas import RESULT_COLUMNS, SERVICE_FIELDS, UNPAGINATED_FIELDS
-from reelhouse.session import in_parallel, materialize
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel
 
 
 def scheduled_extractions(

@@ -10,7 +10,7 @@ from reelhouse.operators.keyed import latest, stack, top
 from reelhouse.operators.skew import find_hot_keys
 from reelhouse.operators.timeline import Timeline, following, previous
 from reelhouse.schemas import EVENT_ORDER, RECORD_KEY
-from reelhouse.session import materialize
+from reelhouse.scratch import materialize
 
 
 def readings(feed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.keyed import latest
 from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, hot_key_rows
 from reelhouse.operators.timeline import Timeline, position
-from reelhouse.session import materialize
+from reelhouse.scratch import materialize
 
 # The API lists at most this many ids on a page and takes as many in a detail call.
 PAGE_SIZE = 50

@@ -8,7 +8,7 @@ from reelhouse.operators.keyed import stack
 from reelhouse.operators.paging import PAGE_SIZE, SCHEDULE_DEFAULT_VIDEOS
 from reelhouse.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from reelhouse.operators.timeline import Timeline, position, sum_before
-from reelhouse.session import materialize
+from reelhouse.scratch import materialize
 
 # Units per account and UTC day, and per request: a search is dear, every other endpoint costs one unit.
 DAILY_LIMIT = 10_000

@@ -73,10 +73,10 @@ def failure_alerts(task_runs: DataFrame) -> DataFrame:
     return tasks.where("task_state = 'failed'").drop("task_state")
 
 
-def failure_streaks(task_runs: DataFrame, min_runs: int = 2) -> DataFrame:
-    """The times a job failed for a channel at least `min_runs` times in a row. Unfinished runs don't break a streak.
+def failure_streaks(task_runs: DataFrame, escalate_from: int = 2) -> DataFrame:
+    """Each unbroken series of failed runs of a job for a channel. Unfinished runs don't break a streak.
 
-    `recovered_at` is the start of the next successful run. A streak without one is still going on and needs escalating.
+    `recovered_at` is the start of the next successful run, null while the streak goes on.
     """
     job = ["channel_handle", "job_name"]
     timeline = Timeline.of(finished_runs(task_runs), job, ["started_at", "run_id"], hot=find_hot_keys(task_runs, job))
@@ -88,7 +88,8 @@ def failure_streaks(task_runs: DataFrame, min_runs: int = 2) -> DataFrame:
         F.expr("max(started_at) FILTER (WHERE status = 'FAILED') AS last_failed_at"),
         F.expr("max(started_at) FILTER (WHERE status = 'SUCCESS') AS recovered_at"),
     )
-    return streaks.where(F.col("failed_runs") >= min_runs).drop("successes_before")
+    escalate = F.col("failed_runs") >= escalate_from
+    return streaks.where("failed_runs > 0").drop("successes_before").withColumn("escalate", escalate)
 
 
 def run_metrics(task_runs: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import as_column
 from reelhouse.operators.keyed import join_on, once
 from reelhouse.operators.skew import HotKeys, find_hot_keys
-from reelhouse.session import materialize, shuffle_partitions
+from reelhouse.scratch import materialize
+from reelhouse.session import shuffle_partitions
 
 # Blocks are hashed to tasks; several to a task even out the collisions.
 _BLOCKS_PER_TASK = 8

@@ -21,7 +21,8 @@ from reelhouse.operators import archive
 from reelhouse.operators.keyed import latest, once, only_keys, replace_keys, stack, without_keys
 from reelhouse.operators.results import SHEET_KEY, as_sheets, distinct_results, first_sheets
 from reelhouse.schemas import SAVE_ORDER
-from reelhouse.session import in_parallel, materialize, small_frame
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel, small_frame
 from reelhouse.sources.tables import DailyTable, KeyedTable, Table
 from reelhouse.sources.warehouse import Warehouse
 

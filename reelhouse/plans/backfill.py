@@ -12,7 +12,8 @@ from reelhouse.operators import backfill as daily_states
 from reelhouse.operators.history import apply_observations
 from reelhouse.operators.upsert import upsert_core
 from reelhouse.plans.loads import publish_upsert, publish_versions
-from reelhouse.session import in_parallel, materialize
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel
 from reelhouse.sources.tables import Table
 from reelhouse.sources.warehouse import HistoryTable, VideoTable, Warehouse
 

@@ -13,7 +13,8 @@ from reelhouse.operators.keyed import join_on, once, without_keys
 from reelhouse.operators.standardize import standardize
 from reelhouse.plans.loads import load_core
 from reelhouse.schemas import RECORD_KEY
-from reelhouse.session import in_parallel, materialize, small_frame
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel, small_frame
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

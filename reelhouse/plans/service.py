@@ -16,7 +16,8 @@ from reelhouse.operators.envelopes import RECORDS_PER_SHEET
 from reelhouse.operators.keyed import replace_keys
 from reelhouse.plans.archive import Archive
 from reelhouse.plans.loads import Load, publish_versions, verify_upsert
-from reelhouse.session import in_parallel, materialize
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel
 from reelhouse.sources.tables import PATCHES, Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 

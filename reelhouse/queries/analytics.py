@@ -17,7 +17,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's content mix and engagement, from the latest record of every video."""
+    """Each channel's content mix and engagement, from the latest record of every video.
+
+    It compares how shorts, long videos and live streams do for a channel.
+    """
     return catalogue.content_mix(_feed(spark, data_dir))
 
 
@@ -32,7 +35,10 @@ def tag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose views fell, or that have more likes or comments than views."""
+    """Records whose views fell, or that have more likes or comments than views.
+
+    Counts are running totals, so such records point to a fault at the source or to removed views.
+    """
     return growth.counter_anomalies(_feed(spark, data_dir))
 
 
@@ -42,7 +48,10 @@ def extraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's views and gains by day."""
+    """Each video's views and gains by day.
+
+    The API gives only running totals, so gains have to be derived from successive readings.
+    """
     return growth.daily_growth(_feed(spark, data_dir))
 
 
@@ -52,7 +61,10 @@ def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of the feed; from them, its distinct videos and channels per day, per week and overall."""
+    """Store daily sketches of the feed; from them, its distinct videos and channels per day, per week and overall.
+
+    Distinct counts can't be added up across days, but their sketches can, without the feed.
+    """
     return sketches.coverage_by_period(update_coverage_sketches(Warehouse.scratch(spark), _feed(spark, data_dir)))
 
 
@@ -67,10 +79,16 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_video_category(spark: SparkSession, data_dir: str, test_from: datetime = datetime(2025, 2, 10)) -> DataFrame:
-    """Learn categories from the texts of older core rows, and suggest one for every row."""
+    """Learn categories from the texts of older core rows, and suggest one for every row.
+
+    Uploaders often leave the category out. Stored categories are never changed.
+    """
     return suggest_categories(Warehouse.scratch(spark).adopt(data_dir, "core_videos"), test_from)
 
 
 def forecast_video_views(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 1)) -> DataFrame:
-    """Learn how views grew before the cutoff, and forecast each video's last count after it."""
+    """Learn how views grew before the cutoff, and forecast each video's last count after it.
+
+    The later counts are known but unused, so the result also shows how good the forecast is.
+    """
     return backtest_forecast(Warehouse.scratch(spark), _feed(spark, data_dir), cutoff)

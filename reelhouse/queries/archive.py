@@ -32,12 +32,18 @@ def _archived(spark: SparkSession, data_dir: str, areas: Sequence[str] = AREAS)
 
 
 def extraction_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals, average views, most viewed title and publication range of each readable result with videos."""
+    """Totals, average views, most viewed title and publication range of each readable result with videos.
+
+    The archive stores these with each result, so that they can be read without its videos.
+    """
     return _index(spark, data_dir).where("statistics IS NOT NULL").select("result_id", "channel_handle", "statistics.*")
 
 
 def archive_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each result's archive folder and file name, and whether a later result overwrites it."""
+    """Each result's archive folder and file name, and whether a later result overwrites it.
+
+    Names are exact to the second only, so this shows which results the channel folders lose.
+    """
     return archive.file_names(_index(spark, data_dir))
 
 
@@ -57,22 +63,34 @@ def channel_views_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all results in all four areas; one row per logical path of the finished archive."""
+    """Archive all results in all four areas; one row per logical path of the finished archive.
+
+    The areas answer different questions: a channel's past, a day's state, a channel's summary, a day's activity.
+    """
     return _archived(spark, data_dir).inventory()
 
 
 def daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each channel's last result of every day; each day's files, newest first."""
+    """Keep each channel's last result of every day; each day's files, newest first.
+
+    One day can then be read alone, with one document per channel.
+    """
     return _archived(spark, data_dir, ["daily_extractions"]).daily_listing()
 
 
 def channel_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a manifest per channel: its last result, its number of files and its last 50 results."""
+    """Write a manifest per channel: its last result, its number of files and its last 50 results.
+
+    It answers "what do we have of this channel?" without listing the archive.
+    """
     return _archived(spark, data_dir, ["metadata"]).manifests.read()
 
 
 def extraction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every result on its day; the entries as read back."""
+    """Log every result on its day; the entries as read back.
+
+    Unlike the archive's files, entries are never overwritten, so the log is the full record of activity.
+    """
     return _archived(spark, data_dir, ["logs"]).log.read().drop("files_saved")
 
 
@@ -82,5 +100,8 @@ def log_retention(
     run_time: datetime = datetime(2025, 4, 12, 12),
     days_to_keep: int = LOG_DAYS_TO_KEEP,
 ) -> DataFrame:
-    """Write the daily logs and expire the old ones; per day, its entries before and after."""
+    """Write the daily logs and expire the old ones; per day, its entries before and after.
+
+    A day's log goes or stays whole, by the time it was last written.
+    """
     return _archived(spark, data_dir, ["logs"]).expire_logs(run_time, days_to_keep)

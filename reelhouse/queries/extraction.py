@@ -14,12 +14,18 @@ def _listed_ids(spark: SparkSession, data_dir: str) -> paging.Listing:
 
 
 def playlist_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's video ids in page order, up to the number it wanted."""
+    """Each request's video ids in page order, up to the number it wanted.
+
+    Pages may be fetched twice, out of order or in a cycle, so only their tokens tell what a request really listed.
+    """
     return _listed_ids(spark, data_dir).rows.drop("page_pos")
 
 
 def video_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's ids in comma-joined batches of 50, as the detail calls take them."""
+    """Each request's ids in comma-joined batches of 50, as the detail calls take them.
+
+    A detail call costs the same for one id as for 50, so full batches save quota.
+    """
     return paging.id_batches(_listed_ids(spark, data_dir))
 
 
@@ -36,22 +42,34 @@ def flatten_items_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_channel_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-field records of the service requests that asked for a single page."""
+    """The seven-field records of the service requests that asked for a single page.
+
+    Older callers of the service still ask this way, without a quota check.
+    """
     return fetch.unpaginated_videos(*read_fetches(spark, data_dir))
 
 
 def unavailable_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos that were listed but got no details, such as private or deleted ones."""
+    """Videos that were listed but got no details, such as private or deleted ones.
+
+    Such videos drop out of snapshots without an error, and their core rows go stale unnoticed.
+    """
     pages = read_input(spark, data_dir, "playlist_pages")
     return responses.unavailable_videos(pages, read_input(spark, data_dir, "video_responses"))
 
 
 def extract_channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a JSON snapshot for each scheduled request; one row per request with its outcome."""
+    """Land a JSON snapshot for each scheduled request; one row per request with its outcome.
+
+    The snapshots keep what the API said, so that loads can be repeated without spending quota again.
+    """
     return ingest.extract_snapshots(Warehouse.scratch(spark), *read_fetches(spark, data_dir))
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the scheduled snapshots and load them; the staging table afterwards, with each row's action."""
+    """Land the scheduled snapshots and load them; the staging table afterwards, with each row's action.
+
+    This is the first job of the day. If it stops after landing, its retry only has to load.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos")
     return ingest.ingest(warehouse, *read_fetches(spark, data_dir)).rows

@@ -17,7 +17,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Land the files and read them back as one flat table of raw records."""
+    """Land the files and read them back as one flat table of raw records.
+
+    Three generations of writers have left records with 15, 10 or 7 fields; this gives them one shape.
+    """
     warehouse = Warehouse.scratch(spark)
     inbox = warehouse.path("inbox")
     land_bundles(_files(spark, data_dir), inbox)
@@ -25,38 +28,59 @@ def read_snapshot_files(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files are broken, empty, oddly named or at odds with their own header."""
+    """Which files are broken, empty, oddly named or at odds with their own header.
+
+    A load skips a broken file and trusts a miscounted one, so this is where a faulty writer shows.
+    """
     return landing.audit_files(_files(spark, data_dir))
 
 
 def latest_snapshot_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's latest file by name, with its extraction date and ids."""
+    """Each channel's latest file by name, with its extraction date and ids.
+
+    The name holds the extraction time, which unlike the modification time survives copying.
+    """
     return landing.latest_files(_files(spark, data_dir))
 
 
 def snapshot_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field of the landed records is missing, null, text, a number or something else."""
+    """How often each field of the landed records is missing, null, text, a number or something else.
+
+    A declared schema hides new and retyped fields. This shows them, and when they first came.
+    """
     return landing.field_types(_files(spark, data_dir))
 
 
 def write_snapshot_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feed as JSON envelopes; one row per extraction, as read back."""
+    """Write the feed as JSON envelopes; one row per extraction, as read back.
+
+    It serves readers that want one document per extraction. The round trip loses nothing.
+    """
     written = ingest.export_feed(Warehouse.scratch(spark), read_input(spark, data_dir, "video_snapshots"))
     return envelopes.envelope_contents(written)
 
 
 def transform_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize whole documents into a processed folder; one summary per well-formed file."""
+    """Standardize whole documents into a processed folder; one summary per well-formed file.
+
+    It serves readers that want typed values but the documents' own shape.
+    """
     return landing.summarize_documents(transform.transform_files(Warehouse.scratch(spark), _files(spark, data_dir)))
 
 
 def load_staging_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all files into staging; the table afterwards, with each row's action."""
+    """Load all files into staging; the table afterwards, with each row's action.
+
+    A record sets only the fields it spells out, so a narrow file doesn't erase what a full one brought.
+    """
     return loads.load_files(Warehouse.scratch(spark).adopt(data_dir, "staging_videos"), _files(spark, data_dir)).rows
 
 
 def export_staging_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Write staging as loadable snapshot files by channel; each file's header and ids, as read back."""
+    """Write staging as loadable snapshot files by channel; each file's header and ids, as read back.
+
+    This hands staging to another warehouse, or keeps a copy that the ordinary file load can restore.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos")
     ingest.export_staging(warehouse, warehouse.path("export"), run_time)
     return parse_documents(read_bundles(spark, warehouse.path("export"))).selectExpr(

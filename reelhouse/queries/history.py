@@ -23,7 +23,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_apply(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Version staging in the history; the whole history afterwards, with each version's action."""
+    """Version staging in the history; the whole history afterwards, with each version's action.
+
+    Only a change in a tracked column opens a version, so the history grows with changes and not with loads.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "video_history")
     staging = read_input(spark, data_dir, "staging_videos")
     load, _ = in_parallel(
@@ -38,19 +41,28 @@ def history_apply(spark: SparkSession, data_dir: str, run_time: datetime = FIRST
 
 
 def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the whole history from the feed in event-time order."""
+    """Rebuild the whole history from the feed in event-time order.
+
+    Unlike the stored history, it doesn't depend on when records landed or refreshes ran.
+    """
     return history.rebuild_history(Warehouse.scratch(spark), read_input(spark, data_dir, "video_snapshots"))
 
 
 def history_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of the punctual records and fold the late ones in; the versions that this changes."""
+    """Write the history of the punctual records and fold the late ones in; the versions that this changes.
+
+    Readers of the old history learn from this which of their figures no longer hold.
+    """
     warehouse, feed = Warehouse.scratch(spark), read_input(spark, data_dir, "video_snapshots")
     history.rebuild_history(warehouse, feed.where(f"NOT {IS_LATE}"))
     return history.correct_history(warehouse, feed, feed.where(IS_LATE))
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the history and close its gaps; the versions that remain, with their new ends."""
+    """Compact the history and close its gaps; the versions that remain, with their new ends.
+
+    Afterwards every video has exactly one version at any time since its first, which point-in-time reads need.
+    """
     repaired = history.repair_history(Warehouse.scratch(spark).adopt(data_dir, "video_history"))
     return repaired.select("version_id", "video_id", "valid_from", "valid_to", "absorbed", "end_changed")
 
@@ -58,7 +70,10 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_core_from_history(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 2, 15)
 ) -> DataFrame:
-    """Set core back to what the history shows for a moment; the table afterwards."""
+    """Set core back to what the history shows for a moment; the table afterwards.
+
+    This undoes a bad load that was found too late for a rollback.
+    """
     return history.restore_core(Warehouse.scratch(spark).adopt(data_dir, "core_videos", "video_history"), moment)
 
 
@@ -73,17 +88,26 @@ def history_as_of(spark: SparkSession, data_dir: str, instants: Sequence[datetim
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's open versions, gaps, overlaps and broken intervals."""
+    """Each video's open versions, gaps, overlaps and broken intervals.
+
+    Run it to decide whether a stored history needs repairing.
+    """
     return history_reads.integrity(_history(spark, data_dir))
 
 
 def history_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tracked column changed when, from what to what."""
+    """Which tracked column changed when, from what to what.
+
+    It answers questions such as "when was this video retitled?" without comparing versions by hand.
+    """
     return history_reads.change_log(_history(spark, data_dir))
 
 
 def channel_daily_totals(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 2), last_day: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """Every channel's catalogue size, views and likes at the start of each day."""
+    """Every channel's catalogue size, views and likes at the start of each day.
+
+    Core knows only the present, so past totals have to come from the history.
+    """
     return history_reads.channel_daily_totals(_history(spark, data_dir), first_day, last_day)

@@ -18,13 +18,19 @@ from reelhouse.sources.warehouse import Warehouse
 
 
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into staging field by field; the table afterwards, with each row's action."""
+    """Merge the feed into staging field by field; the table afterwards, with each row's action.
+
+    A null in the feed means "not delivered", so narrow extractions leave the stored values alone.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos")
     return loads.load_feed(warehouse, read_input(spark, data_dir, "video_snapshots")).rows
 
 
 def core_upsert(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Upsert staging into core; the table afterwards, with each row's action."""
+    """Upsert staging into core; the table afterwards, with each row's action.
+
+    Stored videos keep their creation time, so that core shows when each was first seen.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "core_videos")
     staging = read_input(spark, data_dir, "staging_videos")
     load, _ = in_parallel(
@@ -36,7 +42,10 @@ def core_upsert(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_R
 
 
 def refresh_core_and_history(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Run the daily refresh; per staging row, what it did and how the video stands afterwards."""
+    """Run the daily refresh; per staging row, what it did and how the video stands afterwards.
+
+    Both tables get the same standardized rows and run time, which keeps them in step.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir)
     return refresh.refresh_outcomes(warehouse.staging.read(), refresh.refresh(warehouse, run_time))
 
@@ -44,20 +53,29 @@ def refresh_core_and_history(spark: SparkSession, data_dir: str, run_time: datet
 def refresh_retry_after_stop(
     spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH, delay: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
-    """Stop a refresh during its history write and restart it; every video's stamps in the final tables."""
+    """Stop a refresh during its history write and restart it; every video's stamps in the final tables.
+
+    This is a drill: it proves that a restart redoes only the unfinished table and doubles no version.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir)
     refresh_recovery_drill(warehouse, run_time, run_time + delay)
     return refresh.video_stamps(warehouse.core.read(), warehouse.history.read())
 
 
 def refresh_with_rollback(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Refresh core only if the result passes the standard rules; each rule's value before, on trial and after."""
+    """Refresh core only if the result passes the standard rules; each rule's value before, on trial and after.
+
+    The rules run on the written candidate, so readers never see a core table that fails them.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos", "core_videos")
     return refresh.guarded_core_refresh(warehouse, read_input(spark, data_dir, "quality_rules"), run_time)
 
 
 def gated_core_load(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """The reports of two validated loads: of staging as it is, and again without its bad rows."""
+    """The reports of two validated loads: of staging as it is, and again without its bad rows.
+
+    It follows what a team does when the gate shuts: read the report, take the bad rows out, run again.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "core_videos")
     staging = read_input(spark, data_dir, "staging_videos")
     first = gated.gated_load(warehouse, run_time, staging, run_id="as stored")
@@ -66,13 +84,19 @@ def gated_core_load(spark: SparkSession, data_dir: str, run_time: datetime = FIR
 
 
 def gated_load_by_channel(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Load into core the channels whose staging rows all pass; one report per channel."""
+    """Load into core the channels whose staging rows all pass; one report per channel.
+
+    With many channels some row is always bad, and a single gate would never open.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos", "core_videos")
     return gated.gated_load_by_channel(warehouse, run_time)
 
 
 def backfill_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on every day of the feed; the versions that the daily refreshes would have inserted."""
+    """Catch up on every day of the feed; the versions that the daily refreshes would have inserted.
+
+    The tables end up as if no day had been missed, but each is written only once.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir)
     backfill(warehouse, read_input(spark, data_dir, "video_snapshots"))
     inserted = warehouse.history.read().where("opened_by_load IS NOT NULL")
@@ -80,7 +104,10 @@ def backfill_daily_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 4, 17)) -> DataFrame:
-    """Load the files, refresh and check; the checks of the quality report and the run's counters."""
+    """Load the files, refresh and check; the checks of the quality report and the run's counters.
+
+    This is the whole day as a scheduler runs it. Failed checks are reported and don't undo the load.
+    """
     files = read_bundles(spark, input_path(data_dir, "snapshot_files"))
     rules = read_input(spark, data_dir, "quality_rules")
     return daily_run(Warehouse.scratch(spark).adopt(data_dir), files, rules, run_time)

@@ -12,7 +12,10 @@ LAST_NOON = PERIOD_END - timedelta(hours=12)
 
 
 def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of hours in which an endpoint often gave server errors or no answer."""
+    """The stretches of hours in which an endpoint often gave server errors or no answer.
+
+    Runs that failed in such hours need a retry rather than a fix.
+    """
     return monitoring.api_outages(read_input(spark, data_dir, "api_calls"))
 
 
@@ -22,23 +25,32 @@ def quota_status(spark: SparkSession, data_dir: str, now: datetime = LAST_NOON)
 
 
 def quota_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account and day: whether the morning's pace pointed to a spent quota, and whether it came to that."""
+    """Per account and day: whether the morning's pace pointed to a spent quota, and whether it came to that.
+
+    An account at risk can be slowed down before its calls are refused.
+    """
     return monitoring.quota_outlook(read_input(spark, data_dir, "api_calls"))
 
 
 def fetch_cost_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the estimated cost of requests compares with the units billed for them."""
+    """How the estimated cost of requests compares with the units billed for them.
+
+    Quota is reserved by the estimate, so it matters how far off that tends to be.
+    """
     requests = read_input(spark, data_dir, "fetch_requests")
     return quota.estimate_accuracy(requests, read_input(spark, data_dir, "api_calls"))
 
 
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request: the list pages that were used, fetched again or never reached, and whether its chain broke off."""
+    """Per request: the list pages that were used, fetched again or never reached, and whether its chain broke off.
+
+    Every fetch costs quota, whether or not its page is used.
+    """
     return paging.audit_fetches(read_input(spark, data_dir, "playlist_pages"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times a job failed for a channel in several runs in a row, and when it recovered."""
+    """Each series of failed runs of a job for a channel, when it ended, and whether it was long enough to escalate."""
     return runs.failure_streaks(read_input(spark, data_dir, "task_runs"))
 
 

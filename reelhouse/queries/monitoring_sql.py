@@ -79,8 +79,8 @@ WITH runs AS (
     FROM {_FINISHED_RUNS}
 )
 SELECT channel_handle, job_name, count(*) AS failed_runs, min(started_at) AS first_failed_at,
-       max(started_at) AS last_failed_at, recovery['at'] AS recovered_at
-FROM runs WHERE status = 'FAILED' GROUP BY channel_handle, job_name, recovery HAVING count(*) >= 2"""
+       max(started_at) AS last_failed_at, recovery['at'] AS recovered_at, count(*) >= 2 AS escalate
+FROM runs WHERE status = 'FAILED' GROUP BY channel_handle, job_name, recovery"""
 
 CHANNEL_HEALTH = f"""
 WITH delivered AS (

@@ -13,7 +13,10 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How API calls ended after their retries, by day and endpoint."""
+    """How API calls ended after their retries, by day and endpoint.
+
+    It tells a spent quota from a flaky API, which need different remedies.
+    """
     return quota.retry_outcomes(_calls(spark, data_dir))
 
 
@@ -23,17 +26,26 @@ def quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which calls the quota guard admits, taking each account's day in order."""
+    """Which calls the quota guard admits, taking each account's day in order.
+
+    A refused call costs nothing and doesn't end the day: a later, cheaper one may still fit.
+    """
     return quota.admit_calls(_calls(spark, data_dir))
 
 
 def fetch_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's estimated cost, and whether its account could afford it at that moment."""
+    """Each request's estimated cost, and whether its account could afford it at that moment.
+
+    A caller can lower its wish before any quota is spent.
+    """
     return quota.estimate_fetches(read_input(spark, data_dir, "fetch_requests"), _calls(spark, data_dir))
 
 
 def quota_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quota spent on each channel and endpoint."""
+    """The quota spent on each channel and endpoint.
+
+    It shows which channels to fetch less often when quota runs short.
+    """
     return quota.spend_by_channel(_calls(spark, data_dir), read_input(spark, data_dir, "fetch_requests"))
 
 
@@ -43,7 +55,10 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert for every task that still failed on its last attempt."""
+    """Raise one alert for every task that still failed on its last attempt.
+
+    Failures that a retry mended, and tasks that were only held up by another, wake nobody.
+    """
     return reporting.raise_task_alerts(Warehouse.scratch(spark), read_input(spark, data_dir, "task_runs"))
 
 

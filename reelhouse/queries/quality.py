@@ -35,20 +35,29 @@ def staging_validation(spark: SparkSession, data_dir: str, gate: bool = False) -
 
 
 def rule_scan(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """Every declared rule with its observed value and status."""
+    """Every declared rule with its observed value and status.
+
+    Rules are rows of a table, so that a team can add a check without changing code.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir)
     _, results = quality.rule_scan(warehouse, read_input(spark, data_dir, "quality_rules"), run_time)
     return results
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_REFRESH) -> DataFrame:
-    """The completeness, consistency and standard-rule suites in one report."""
+    """The completeness, consistency and standard-rule suites in one report.
+
+    This is the daily quality job. It alerts on failure but never stops or changes a load.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir)
     return quality.quality_report(warehouse, read_input(spark, data_dir, "quality_rules"), run_time)
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed into accepted and quarantined records; the quarantined ones with all their reasons."""
+    """Split the feed into accepted and quarantined records; the quarantined ones with all their reasons.
+
+    Good records can move on while the bad ones wait, unchanged, for someone to look at them.
+    """
     quarantined = gated.screen_feed(Warehouse.scratch(spark), _feed(spark, data_dir))
     return quarantined.select(*RECORD_KEY, "channel_handle", "video_id", "reasons")
 
@@ -59,12 +68,18 @@ def format_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur more than once in a stored table or within an extraction."""
+    """The keys that occur more than once in a stored table or within an extraction.
+
+    Files enforce no unique keys, so this check stands in for them.
+    """
     return checks.duplicate_keys(_feed(spark, data_dir), read_stored(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos on which staging, core and history disagree, and how."""
+    """The videos on which staging, core and history disagree, and how.
+
+    The three tables are written separately, so a lost or partial load shows as a disagreement.
+    """
     return checks.reconcile_layers(*read_stored(spark, data_dir).values())
 
 
@@ -79,5 +94,8 @@ def threshold_profile(spark: SparkSession, data_dir: str, now: datetime = PERIOD
 
 
 def daily_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's valid share, faults, field completeness and arrival delay by day."""
+    """The feed's valid share, faults, field completeness and arrival delay by day.
+
+    Slow decay shows here long before a threshold is crossed.
+    """
     return feed_quality.daily_quality(_feed(spark, data_dir))

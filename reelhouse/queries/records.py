@@ -44,6 +44,9 @@ def classify_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_videos(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The records in the typed core schema; those with an unreadable count are set aside."""
+    """The records in the typed core schema; those with an unreadable count are set aside.
+
+    These are the rules that every scheduled write to core and history applies.
+    """
     videos = standardize_feed(Warehouse.scratch(spark), read_input(spark, data_dir, "video_snapshots"), strict)
     return videos.select(*RECORD_KEY, *STANDARD_FIELDS, "channel_handle")

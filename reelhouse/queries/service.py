@@ -31,7 +31,10 @@ def _applied(
 
 
 def raw_extraction_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every result whole to the raw table; that table, with the ids read back from each row's JSON."""
+    """Append every result whole to the raw table; that table, with the ids read back from each row's JSON.
+
+    Core and history are derived from this table, and rejected results can be looked up in it.
+    """
     warehouse = Warehouse.scratch(spark)
     service.append_raw(warehouse, _sheets(spark, data_dir))
     raw = service.raw_extractions(warehouse).read().drop("data_source", "first_pos", "readable")
@@ -40,12 +43,18 @@ def raw_extraction_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the results' videos replace their core rows; the table afterwards, with each row's action."""
+    """Let the results' videos replace their core rows; the table afterwards, with each row's action.
+
+    The service delivers ten fields, so the columns that only scheduled loads fill turn null.
+    """
     return _applied(spark, data_dir, "core_videos", service.replace_in_core)
 
 
 def history_apply_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version the results' videos by title and counts; the whole history afterwards."""
+    """Version the results' videos by title and counts; the whole history afterwards.
+
+    Each result is compared with the state before it, so an id listed twice can leave two open versions.
+    """
     return _applied(spark, data_dir, "video_history", service.version_in_history).select(
         "stored_version_id", "result_id", "list_pos", "video_id", "channel_handle", *SERVICE_TRACKED_FIELDS,
         "valid_from", "valid_to",
@@ -53,12 +62,18 @@ def history_apply_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_service_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the results in the raw, core and history tables; each result's status and counters."""
+    """Store the results in the raw, core and history tables; each result's status and counters.
+
+    A result with an unreadable count is kept raw, changes nothing else, and holds up no other.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "core_videos", "video_history")
     return service.store_results(warehouse, read_input(spark, data_dir, "service_extractions"))
 
 
 def service_channel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guard, fetch, archive and store all service requests; each request's status and counters."""
+    """Guard, fetch, archive and store all service requests; each request's status and counters.
+
+    This is the on-demand service as a batch job, with the HTTP status that each caller would get.
+    """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "core_videos", "video_history")
     return service.serve_requests(warehouse, *read_fetches(spark, data_dir), read_input(spark, data_dir, "api_calls"))

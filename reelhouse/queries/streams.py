@@ -17,7 +17,10 @@ def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after all snapshot files have streamed in, with the number of records merged into each row."""
+    """Staging after all snapshot files have streamed in, with the number of records merged into each row.
+
+    Staging then follows the landing folder without waiting for the daily load.
+    """
     return _replayed(StagingStream(Warehouse.scratch(spark).adopt(data_dir, "staging_videos")), data_dir)
 
 
@@ -28,20 +31,32 @@ def stream_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type 2 history kept from the feed as it arrives, without the stale records."""
+    """A type 2 history kept from the feed as it arrives, without the stale records.
+
+    A closed version never changes, so readers can rely on what they have read.
+    """
     return _replayed(HistoryStream(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, incomplete records and late records per hour of extraction, with an alert flag."""
+    """Records, incomplete records and late records per hour of extraction, with an alert flag.
+
+    A faulty extractor shows within the hour instead of in the next daily report.
+    """
     return _replayed(QualityWindows(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls with which accounts neared and reached their daily limit."""
+    """The calls with which accounts neared and reached their daily limit.
+
+    Each alert is raised once per account and day, also across restarts.
+    """
     return _replayed(QuotaAlerts(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str, horizon: datetime = PERIOD_END) -> DataFrame:
-    """The times before the horizon in which a channel was silent for more than 24 hours."""
+    """The times before the horizon in which a channel was silent for more than 24 hours.
+
+    A channel that delivers nothing fails no check on records, so silence needs a watch of its own.
+    """
     return _replayed(FreshnessGaps(Warehouse.scratch(spark), horizon), data_dir)

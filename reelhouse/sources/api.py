@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from reelhouse.operators import quota
 from reelhouse.operators.paging import PAGE_SIZE, SCHEDULE_DEFAULT_VIDEOS, SERVICE_DEFAULT_VIDEOS
 from reelhouse.schemas import VIDEO_ITEM
-from reelhouse.session import materialize
+from reelhouse.scratch import materialize
 
 # Asks an endpoint with parameters on behalf of an account. Returns the HTTP status (None: no answer) and the body.
 Transport = Callable[[int, str, dict], tuple[int | None, dict]]

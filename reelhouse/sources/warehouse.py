@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.timestamps import instant
 from reelhouse.operators.upsert import VIDEO_KEY, with_video_key
 from reelhouse.schemas import STORED_TABLES, TABLES
-from reelhouse.session import scratch_folder, shuffle_partitions, small_frame
+from reelhouse.scratch import scratch_folder
+from reelhouse.session import shuffle_partitions, small_frame
 from reelhouse.sources.buckets import read_bucketed, write_bucketed
 from reelhouse.sources.inputs import input_path
 from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Table

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.functions.timestamps import instant
 from reelhouse.schemas import TABLES
-from reelhouse.session import scratch_folder, scratch_scope
+from reelhouse.scratch import scratch_folder, scratch_scope
 from reelhouse.sources.tables import Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 

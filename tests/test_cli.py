@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 from reelhouse import queries
 from reelhouse.cli import main
@@ -67,3 +68,18 @@ def test_a_day_in_the_life_of_a_warehouse(warehouse, odd_dir, tmp_path, capsys):
     assert_same_rows(warehouse.core.read(), expected_rows("restore_core_from_history", odd_dir))
     printed("export-staging", *where, "--output", str(tmp_path / "export"))
     assert json.loads(printed("load-files", *where, "--files", str(tmp_path / "export")))["inserted"] == 0
+
+
+def test_loose_files_are_streamed_into_staging(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "one.json").write_text(json.dumps({"videos": [video("a")]}))
+    options = ["stream", "--warehouse", warehouse.root, "--inbox", str(inbox), "--loose"]
+    assert main([*options, "--job", "core_stream"]) == 1
+    assert main([*options, "--job", "staging_stream"]) == 0
+    assert column(warehouse.staging.read(), "video_id") == ["a"]
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in queries.by_name() if f"`{name}`" not in guide] == []

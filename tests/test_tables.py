@@ -9,7 +9,8 @@ import pytest
 
 from reelhouse.errors import IntegrityError, ReelhouseError, WriteConflictError
 from reelhouse.plans.loads import publish_upsert
-from reelhouse.session import in_parallel, materialize, scratch_root, scratch_scope, small_frame
+from reelhouse.scratch import materialize, scratch_root, scratch_scope
+from reelhouse.session import in_parallel, small_frame
 from reelhouse.sources.tables import MAIN, PATCHES, KeyedTable
 from reelhouse.sources.warehouse import Warehouse
 from tests.helpers import column, march, tuples
