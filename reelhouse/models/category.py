@@ -24,7 +24,7 @@ from reelhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 WORD_BUCKETS = 2**15
-# The model holds a weight per category and bucket in memory; more categories than this point to bad labels.
+# The model holds a weight per category and bucket in memory, so it knows at most this many categories.
 MAX_CATEGORIES = 1_000
 # Most buckets are empty for most categories, so add-one smoothing would drown the words that were seen.
 _SMOOTHING = 0.1
@@ -46,16 +46,23 @@ def _with_features(videos: DataFrame, buckets: int) -> DataFrame:
 
 def train(labelled: DataFrame, path: str, buckets: int = WORD_BUCKETS) -> None:
     """Learn from videos with a `category_id` and save the model in a new folder. No videos give an empty model."""
-    categories = sorted(row[0] for row in labelled.select("category_id").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ReelhouseError(f"more than {MAX_CATEGORIES} categories")
+    categories = _commonest_categories(labelled)
     if categories:
         examples = labelled.withColumn("label", F.array_position(F.lit(categories), F.col("category_id")) - 1)
-        NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(examples, buckets)).save(f"{path}/classifier")
+        classifier = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(examples.where("label >= 0"), buckets))
+        classifier.save(f"{path}/classifier")
     if not Folder(labelled.sparkSession, path).create(_CATEGORIES_FILE, json.dumps(categories)):
         raise ReelhouseError(f"{path} holds a model already")
 
 
+def _commonest_categories(labelled: DataFrame) -> list[str]:
+    by_size = labelled.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
+    categories = [row.category_id for row in by_size.take(MAX_CATEGORIES + 1)]
+    if len(categories) > MAX_CATEGORIES:
+        log.warning("there are more than %d categories; the rarer ones will never be suggested", MAX_CATEGORIES)
+    return sorted(categories[:MAX_CATEGORIES])
+
+
 def predict(videos: DataFrame, path: str) -> DataFrame:
     """Add `predicted_category` and its `confidence` from a saved model; both are null if the model is empty."""
     categories = json.loads(Folder(videos.sparkSession, path).read_text(_CATEGORIES_FILE))

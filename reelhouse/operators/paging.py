@@ -1,6 +1,7 @@
 """Following page tokens through the list pages that were fetched for each request."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from reelhouse.operators.keyed import latest
 from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, hot_key_rows
 from reelhouse.operators.timeline import Timeline, position
 from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel
 
 # The API lists at most this many ids on a page and takes as many in a detail call.
 PAGE_SIZE = 50
@@ -96,17 +98,10 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     reached = links.where("token = ''").selectExpr(*_PAGE, "1 AS page_no")
     jumps = links.where("next_token IS NOT NULL").select(*_PAGE, "next_token")
     stride = 1
-    while True:
-        ahead = reached.join(jumps, _PAGE).selectExpr(
-            "request_id", "next_token AS token", f"page_no + {stride} AS page_no"
-        )
-        reached = materialize(reached.unionByName(ahead).groupBy(_PAGE).agg(F.min("page_no").alias("page_no")))
+    while not reached.where(F.col("page_no") == stride).isEmpty():
+        steps = partial(_reach_further, reached, jumps, stride), partial(_double_jumps, jumps)
+        reached, jumps = in_parallel(links.sparkSession, *steps)
         stride *= 2
-        if reached.where(F.col("page_no") == stride).isEmpty():
-            break
-        onward = jumps.selectExpr("request_id", "token AS next_token", "next_token AS landing")
-        doubled = jumps.join(onward, ["request_id", "next_token"])
-        jumps = materialize(doubled.selectExpr(*_PAGE, "landing AS next_token"))
     fetched = links.selectExpr("request_id", "token AS next_token", "true AS fetched")
     return (
         links.join(reached, _PAGE)
@@ -116,6 +111,18 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     )
 
 
+def _reach_further(reached: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+    """Add the pages one jump beyond those reached. A page that a cycle comes back to keeps its first number."""
+    ahead = reached.join(jumps, _PAGE).selectExpr("request_id", "next_token AS token", f"page_no + {stride} AS page_no")
+    return materialize(reached.unionByName(ahead).groupBy(_PAGE).agg(F.min("page_no").alias("page_no")))
+
+
+def _double_jumps(jumps: DataFrame) -> DataFrame:
+    """Where two jumps in a row lead from each page."""
+    onward = jumps.selectExpr("request_id", "token AS next_token", "next_token AS landing")
+    return materialize(jumps.join(onward, ["request_id", "next_token"]).selectExpr(*_PAGE, "landing AS next_token"))
+
+
 def listed_ids(requests: DataFrame, pages: DataFrame) -> Listing:
     """The ids that each request gets from as many pages as its wish takes, cut to that wish, with `list_pos`."""
     default = f"if(origin = 'schedule', {SCHEDULE_DEFAULT_VIDEOS}, {SERVICE_DEFAULT_VIDEOS})"

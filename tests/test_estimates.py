@@ -134,6 +134,17 @@ def test_categories_with_next_to_nothing_to_learn_from(spark, warehouse, categor
     assert tuples(suggest_categories(warehouse, march(2)), "predicted_category", "confidence") == {suggestion}
 
 
+def test_with_too_many_categories_every_video_gets_one_of_the_commonest(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("reelhouse.models.category.MAX_CATEGORIES", 2)
+    rows = [
+        {"video_id": str(number), "title": category, "category_id": category, "created_at": march(1)}
+        for number, category in enumerate("aabccc")
+    ]
+    warehouse.core.overwrite(frame(spark, "core_videos", *rows))
+    suggestions = suggest_categories(warehouse, march(2))
+    assert tuples(suggestions, "category_id", "predicted_category") == {("a", "a"), ("b", "c"), ("c", "c")}
+
+
 def test_every_video_seen_on_both_sides_gets_a_forecast(spark, data_dir):
     expected = set()
     for video_id, readings in grouped([row for row in measured(data_dir) if row["video_id"]], "video_id").items():
