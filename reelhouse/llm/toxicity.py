@@ -142,7 +142,7 @@ def train_toxicity(
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1), of which at most `max_labelled` rows are used.
 
     `prior` is the weight of the Dirichlet priors, in documents. Null labels and ids are passed over. Equal texts count
-    once, as toxic if any of them is. Without toxic examples the model finds nothing.
+    once, as toxic if any of them is. Without examples of both kinds the model finds nothing.
     """
     examples = _examples(docs, labels, max_labelled)
     counts, base_share = _telling_tokens(examples)
@@ -264,6 +264,8 @@ def _calibrate(scans: DataFrame) -> Calibration:
     law = Calibration(rate=(segments + 1) / (words + 1), decay=round((segments + 1) / (excess + 1), 9))
     levels = scans.groupBy(F.round(_evidence(law.passages(F.col("scan"))), 2).alias("evidence"))
     table = np.array(sorted(levels.agg(F.sum("toxic"), F.count("*")).collect()), float).reshape(-1, 3)
+    if table[:, 1].sum() in (0, table[:, 2].sum()):
+        return law
     intercept, slope = _fit_logistic(*table.T, start=np.array([law.intercept, law.slope]))
     return replace(law, intercept=float(intercept), slope=max(float(slope), 0.0))
 
