@@ -96,10 +96,11 @@ class SignatureTree:
         return left[fits], right[fits]
 
     def _children(self, depth: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
-        """The pairs one level down, in portions of bounded size."""
+        """The pairs one level down, in portions of bounded size. Near nodes go first, as they most likely link."""
         nodes, width = self._levels[depth - 1].bitmaps.shape
         left, right = (2 * left[:, None] + [0, 0, 1, 1]).ravel(), (2 * right[:, None] + [0, 1, 0, 1]).ravel()
-        real = (left <= right) & (right < nodes)
+        real = np.flatnonzero((left <= right) & (right < nodes))
+        real = real[np.argsort(right[real] - left[real], kind="stable")]
         left, right, step = left[real], right[real], min(_STEP_WORDS // width + 1, _STEP_PAIRS)
         for first in range(0, len(left), step):
             yield depth - 1, left[first : first + step], right[first : first + step]
