@@ -7,13 +7,14 @@ shard. However common a key is, a block sends it once.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +34,29 @@ _ANSWERS = "shard long, block long, totals array<binary>, first binary, n_first
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers that aren't negative, in the narrowest type and byte plane by byte plane, which compresses well."""
+    """Numbers that aren't negative, in the narrowest type and compressed byte plane by byte plane."""
     narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
-    return bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packets: Sequence[bytes]) -> np.ndarray:
-    """The numbers of some packets, one after another."""
-    planes = (np.frombuffer(packet, np.uint8, offset=1).reshape(packet[0], -1) for packet in packets)
-    return np.concatenate([np.zeros(0, np.uint8), *(plane.T.ravel().view(f"<u{len(plane)}") for plane in planes)])
+def unpack(packet: bytes) -> np.ndarray:
+    """The numbers that `pack` was given."""
+    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], -1)
+    return planes.T.ravel().view(f"<u{packet[0]}")
+
+
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    """The gaps between sorted hashes are a few bytes shorter than the hashes."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packet: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packet), dtype=np.uint64)
+
+
+def _unpack_all(packets: Iterable[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint8), *map(unpack, packets)])
 
 
 @dataclass(frozen=True)
@@ -57,14 +72,14 @@ class Block:
     shards: int
 
     def ask(self, keys: np.ndarray, counts: Sequence[np.ndarray], key_bits: int = 64) -> pa.Table:
-        """The questions for distinct 64-bit keys. With fewer `key_bits`, keys now and then share their totals."""
+        """The questions for distinct hashes. Told apart in a shard by fewer `key_bits`, a few share their totals."""
         order, shards, bounds = self._routes(keys)
-        short = keys & np.uint64((1 << key_bits) - 1)
+        short = keys >> max(64 - key_bits - self.shards.bit_length(), 0)
         parts = [order[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
         return pa.table({
             "shard": shards,
             "block": np.full(len(shards), self.number),
-            "keys": pa.array([pack(short[part]) for part in parts], pa.binary()),
+            "keys": pa.array([_pack_sorted(short[part]) for part in parts], pa.binary()),
             "counts": pa.array([[pack(column[part]) for column in counts] for part in parts], pa.list_(pa.binary())),
         })
 
@@ -73,15 +88,14 @@ class Block:
         order, rows = self._routes(keys)[0], answers.sort_by("shard").to_pylist()
         totals, first = np.zeros((columns, len(keys)), np.int64), np.zeros(len(keys), bool)
         for column in range(columns):
-            totals[column, order] = unpack([row["totals"][column] for row in rows])
-        first[order] = unpack([row["first"] for row in rows])
+            totals[column, order] = _unpack_all(row["totals"][column] for row in rows)
+        first[order] = _unpack_all(row["first"] for row in rows)
         return totals, first
 
     def _routes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order that groups the keys by shard, the shards in use, and their bounds."""
-        shard = ((keys >> 32) * np.uint64(self.shards) >> 32).astype(np.min_scalar_type(self.shards))
-        sizes = np.bincount(shard)
-        return np.argsort(shard, kind="stable"), np.flatnonzero(sizes), bounds_of(sizes[sizes > 0])
+        """The order of the keys, the shards in use, and their bounds in that order. A shard is a range of hashes."""
+        sizes = np.bincount(((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64))
+        return np.argsort(keys), np.flatnonzero(sizes), bounds_of(sizes[sizes > 0])
 
 
 @dataclass(frozen=True)
@@ -133,18 +147,15 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"][part]),
                 "marks": pa.ListArray.from_arrays(whole, batch["mark"][part]),
                 "lengths": pa.ListArray.from_arrays(whole, words.counts),
-                "vocabulary": [pack(vocabulary)],
+                "vocabulary": [_pack_sorted(vocabulary)],
                 "words": [pack(places)],
             })
 
 
 def _open(shards: int, row: pa.Table | pa.RecordBatch) -> Block:
     ids, marks, lengths = (row[name][0].values for name in ("doc_ids", "marks", "lengths"))
-    vocabulary, words = (unpack([row[name][0].as_py()]) for name in ("vocabulary", "words"))
-    return Block(
-        row["block"][0].as_py(), ids, np.asarray(marks), np.asarray(lengths),
-        vocabulary.astype(np.uint64), words.astype(np.int64), shards,
-    )
+    vocabulary, words = _unpack_sorted(row["vocabulary"][0].as_py()), unpack(row["words"][0].as_py()).astype(np.int64)
+    return Block(row["block"][0].as_py(), ids, np.asarray(marks), np.asarray(lengths), vocabulary, words, shards)
 
 
 def _each_block(
@@ -158,9 +169,10 @@ def _each_block(
 def _answer(questions: pa.Table) -> pa.Table:
     """Add up one shard's counts. Of the blocks that counted a key at all, the lowest is told that it is the first."""
     rows = questions.sort_by("block").to_pylist()
-    bounds = bounds_of([(len(row["keys"]) - 1) // row["keys"][0] for row in rows])
-    keys, kinds = np.unique(unpack([row["keys"] for row in rows]), return_inverse=True)
-    counts = [unpack(column) for column in zip(*(row["counts"] for row in rows))]
+    asked = [_unpack_sorted(row["keys"]) for row in rows]
+    bounds = bounds_of([len(keys) for keys in asked])
+    keys, kinds = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = [_unpack_all(column) for column in zip(*(row["counts"] for row in rows))]
     totals = [np.bincount(kinds, column).astype(np.int64)[kinds] for column in counts]
     counted, earliest = np.flatnonzero(counts[0]), np.full(len(keys), len(kinds))
     np.minimum.at(earliest, kinds[counted], counted)
