@@ -203,7 +203,7 @@ def _block_pairs(members: DataFrame, similarity: Similarity, tree_shingles: int)
     """).selectExpr("leader", "a.branch", "a._salts", "b.branch AS partner", "b.blocks AS partner_blocks")
     meetings = join_salted(placed, partners, ["leader", "branch"], ["doc_id"]).selectExpr(
         *members.columns, "struct(branch, block) AS own",
-        "explode(transform(sequence(0, partner_blocks - 1), block -> struct(partner AS branch, block AS block))) AS met",
+        "explode(transform(sequence(0, partner_blocks - 1), n -> struct(partner AS branch, n AS block))) AS met",
     )
     return meetings.selectExpr(
         *members.columns, "sort_array(array(own, met)) AS tile", "int(own <= met) + 2 * int(own >= met) AS side"

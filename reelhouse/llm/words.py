@@ -26,7 +26,7 @@ def readable(text: Column | str = "text") -> Column:
 
 @dataclass(frozen=True)
 class Words:
-    """Word `i` is `data[starts[i]:ends[i]]`. Text `t` has the bytes from `offsets[t]` and the words from `bounds[t]`."""
+    """Word `i` is `data[starts[i]:ends[i]]`. Text `t` starts at byte `offsets[t]` and at word `bounds[t]`."""
 
     data: np.ndarray
     offsets: np.ndarray

@@ -27,7 +27,8 @@ def test_group_values_equal_a_window_and_spread_the_hot_key(spark):
 def test_ranks_are_those_of_one_sort(spark):
     rows = skewed(spark)
     in_key = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1
-    assert_same_rows(frames.with_rank(rows, ["key"], F.expr("doc_id div 99"), ["doc_id"]), rows.withColumn("rank", in_key))
+    in_blocks = frames.with_rank(rows, ["key"], F.expr("doc_id div 99"), ["doc_id"])
+    assert_same_rows(in_blocks, rows.withColumn("rank", in_key))
     assert_same_rows(frames.with_sorted_rank(rows, [F.desc("doc_id")]), rows.withColumn("rank", 3999 - F.col("doc_id")))
 
 

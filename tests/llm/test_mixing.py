@@ -33,7 +33,8 @@ def assert_sound(plan, weights, budget, max_copies):
         rows = groups[source]
         assert all(row["target"] == pytest.approx(target) and row["source_size"] == sizes[source] for row in rows)
         assert sum(row["rate"] * row["size"] for row in rows) == pytest.approx(target, rel=2e-6)
-        assert abs(sum(row["copies"] * row["size"] for row in rows) - target) <= max(row["size"] for row in rows) / 2 + 0.1
+        taken = sum(row["copies"] * row["size"] for row in rows)
+        assert abs(taken - target) <= max(row["size"] for row in rows) / 2 + 0.1
         assert all(0 <= row["copies"] <= max_copies and abs(row["copies"] - row["rate"]) < 1 for row in rows)
         tilts = [math.log(row["rate"] / budget) / row["size"] for row in rows if 1e-200 < row["rate"] < max_copies]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
@@ -45,7 +46,7 @@ def rows():
     texts = [*ODD_TEXTS, *["the same text"] * 200, *("w " * int(rng.lognormvariate(4, 1.2)) for _ in range(400))]
     sources = ["hot"] * 6 + ["Z", "a", "é", "", None, "🙂", "￿"]
     rows = [{**row, "source": rng.choice(sources)} for row in numbered([*texts, "w " * 30_000])]
-    return rows + [rows[300], {"doc_id": None, "text": "w w", "source": "a"}, {"doc_id": 999, "text": "", "source": "none"}]
+    return [*rows, rows[300], {"doc_id": None, "text": "w w", "source": "a"}, {"doc_id": -1, "text": "", "source": "0"}]
 
 
 @pytest.mark.parametrize("weights, budget, max_copies", [((3, 1, 2), 1.5, 2), ((1,), 5, 2), ((1, 300), 0.3, 4)])

@@ -26,8 +26,8 @@ def shingles(text, n):
 
 
 def tree_of(sets, **options):
-    sizes = np.array([len(tokens) for tokens in sets])
-    return SignatureTree(sizes, sizes, np.concatenate([list(tokens) for tokens in sets]), np.full(len(sets), 3), **options)
+    sizes, tokens = np.array([len(one) for one in sets]), np.concatenate([list(one) for one in sets])
+    return SignatureTree(sizes, sizes, tokens, np.full(len(sets), 3), **options)
 
 
 @pytest.mark.parametrize("bits", [1 << 27, 64])
@@ -72,6 +72,6 @@ def test_components_equal_those_of_all_pairs(spark, similarity, options):
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     """Of five-word shingles, the second text has 8 of the first's 10, and the fourth 7 of the third's 9."""
-    rows = numbered(" ".join(WORDS[start:end]) for start, end in [(0, 14), (0, 12), (20, 33), (20, 31), (0, 0), (0, 0)])
+    rows = numbered(" ".join(words) for words in [WORDS[:14], WORDS[:12], WORDS[20:33], WORDS[20:31], [], []])
     rows += [rows[0], rows[1], {"doc_id": None, "text": rows[0]["text"]}]
     assert column(drop_near_copies(documents(spark, rows)), "doc_id") == [None, 0, 2, 3, 4, 5]

@@ -76,13 +76,17 @@ def test_each_document_has_one_row(results, texts):
 @pytest.mark.parametrize("query, columns", [
     (queries.toxicity_scores, "held_out bool, score double, predicted int32"),
     (queries.exact_copies, "keep_id int64, group_size int64, kept bool, text_sha256 string"),
-    (queries.language_model_scores, "held_out bool, n_tokens int64, n_known int64, train_tokens int64, base_score double"),
+    (
+        queries.language_model_scores,
+        "held_out bool, n_tokens int64, n_known int64, train_tokens int64, base_score double, score double",
+    ),
     (queries.source_mix, "size int64, source_size int64, target double, taken int64"),
     (queries.document_shards, "size int64, text_crc32 int64, law string, shard int32, slot int64, grown_shard int32"),
     (queries.near_copies, "n_shingles int64, component_id int64"),
 ])
 def test_column_types(results, query, columns):
-    assert ", ".join(f"{field.name} {field.type}" for field in results[query].schema).startswith(f"doc_id int64, {columns}")
+    found = ", ".join(f"{field.name} {field.type}" for field in results[query].schema)
+    assert found.startswith(f"doc_id int64, {columns}")
 
 
 @pytest.mark.parametrize("query, statement", [
@@ -106,7 +110,8 @@ def test_language_model_scores(results, texts):
 
 
 def test_source_mix(results):
-    assert_sound(results[queries.source_mix].to_pylist(), queries.SOURCE_WEIGHTS, queries.MIX_BUDGET, queries.MAX_COPIES)
+    plan = results[queries.source_mix].to_pylist()
+    assert_sound(plan, queries.SOURCE_WEIGHTS, queries.MIX_BUDGET, queries.MAX_COPIES)
 
 
 def test_document_shards(results, texts):
@@ -128,7 +133,8 @@ def test_page_languages_agree_with_their_addresses(results):
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    cases = Counter(scores.join(queries.read_table(spark, folder, "labels"), "doc_id").select("toxic", "predicted").collect())
+    labelled = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    cases = Counter(labelled.select("toxic", "predicted").collect())
     assert 2 * cases[1, 1] / (2 * cases[1, 1] + cases[0, 1] + cases[1, 0]) >= 0.85
 
 

@@ -42,8 +42,9 @@ def test_what_is_left_equals_one_pass_in_order(spark, rule):
 
 def test_the_first_stays_and_lines_stay_apart(spark):
     passage = sentences(random.Random(2), 8)
-    rows = numbered([f"Intro.\n{passage}", f"Voilà é. {passage}\nNext line.", passage.replace(" ", "  "), "Yes. No. So."])
-    rows += [rows[0], rows[1], {"doc_id": 4, "text": "Yes. No. So."}, {"doc_id": None, "text": passage}]
+    texts = [f"Intro.\n{passage}", f"Voilà é. {passage}\nNext line.", passage.replace(" ", "  ")]
+    rows = numbered(texts + ["Yes. No. So."] * 2)
+    rows += [rows[0], rows[1], {"doc_id": None, "text": passage}]
     found = dicts(remove_repeats(documents(spark, rows)))
     assert len(found) == len(rows)
     assert {(row["doc_id"], row["text"]) for row in found} == {

@@ -13,7 +13,8 @@ KEYS = 20_000
 
 
 def placements(spark, before, after):
-    return Counter(spark.range(KEYS).select(*(rendezvous_shard(F.col("id"), plan) for plan in (before, after))).collect())
+    shards = [rendezvous_shard(F.col("id"), plan) for plan in (before, after)]
+    return Counter(spark.range(KEYS).select(*shards).collect())
 
 
 @pytest.mark.parametrize("before, after, changed, share", [

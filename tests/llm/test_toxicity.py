@@ -58,7 +58,8 @@ def test_passages_are_found_anywhere_in_a_long_text(spark, model):
     filler = prose(random.Random(4), 30_000)
     text = f"{filler} «Zurf», ka BLATCHY! {filler} grobnuz grobnak"
     long, empty = map(by_id(score_toxicity(documents(spark, numbered([text, None])), model)).get, (0, 1))
-    assert [text[one["start"] : one["end"]] for one in long["toxic_passages"]] == ["Zurf», ka BLATCHY", "grobnuz grobnak"]
+    passages = [text[one["start"] : one["end"]] for one in long["toxic_passages"]]
+    assert passages == ["Zurf», ka BLATCHY", "grobnuz grobnak"]
     assert 0 < empty["toxicity"] < TOXIC_SCORE < long["toxicity"] <= 1 and empty["toxic_passages"] == []
 
 
