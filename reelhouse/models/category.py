@@ -1,34 +1,27 @@
 """Suggesting a video's category from its title, description and tags.
 
-The model is multinomial naive Bayes over hashed words. It is trained in a single aggregation pass, and its size
-depends on the number of categories and hash buckets, not on the catalogue or its vocabulary.
+The model is multinomial naive Bayes, kept as two tables: one row for each category, and one for each word and category
+that occur together. Neither is ever collected, so any number of categories and words is learned.
 """
 
-import json
 import logging
 import uuid
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.errors import ReelhouseError
 from reelhouse.functions.text import is_missing
 from reelhouse.functions.timestamps import instant
-from reelhouse.sources.files import Folder
+from reelhouse.operators.keyed import join_on
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-WORD_BUCKETS = 2**15
-# The model holds a weight per category and bucket in memory, so it knows at most this many categories.
-MAX_CATEGORIES = 1_000
-# Most buckets are empty for most categories, so add-one smoothing would drown the words that were seen.
+# Most words are unseen in most categories, so add-one smoothing would drown the words that were seen.
 _SMOOTHING = 0.1
-_CATEGORIES_FILE = "categories.json"
+# Scores are added up as whole millionths, so that equal texts score the same in whatever order their words arrive.
+_SCALE = 1_000_000
 
 
 def with_roles(core: DataFrame, test_from: datetime) -> DataFrame:
@@ -37,42 +30,54 @@ def with_roles(core: DataFrame, test_from: datetime) -> DataFrame:
     return core.withColumn("role", role.otherwise("test"))
 
 
-def _with_features(videos: DataFrame, buckets: int) -> DataFrame:
+def _words() -> Column:
     """Each word counts once per video, so that a long or repetitive description doesn't outweigh the title."""
     text = F.lower(F.concat_ws(" ", "title", "description", "tags"))
-    words = videos.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True).transform(words)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def train(labelled: DataFrame, path: str, buckets: int = WORD_BUCKETS) -> None:
-    """Learn from videos with a `category_id` and save the model in a new folder. No videos give an empty model."""
-    categories = _commonest_categories(labelled)
-    if categories:
-        examples = labelled.withColumn("label", F.array_position(F.lit(categories), F.col("category_id")) - 1)
-        classifier = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(examples.where("label >= 0"), buckets))
-        classifier.save(f"{path}/classifier")
-    if not Folder(labelled.sparkSession, path).create(_CATEGORIES_FILE, json.dumps(categories)):
-        raise ReelhouseError(f"{path} holds a model already")
+def train(labelled: DataFrame, path: str) -> None:
+    """Learn from videos with a `category_id` and save the model in a new folder. No videos give an empty model.
 
+    A category scores its `prior`, `unseen` for every word of a text, and a `gain` for each word that it has had.
+    """
+    examples = labelled.select(F.col("category_id").alias("category"), _words().alias("words"))
+    pairs = examples.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    pairs.withColumn("gain", F.expr(f"bigint({_SCALE} * ln(1 + count / {_SMOOTHING}D))")).write.parquet(f"{path}/words")
 
-def _commonest_categories(labelled: DataFrame) -> list[str]:
-    by_size = labelled.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    categories = [row.category_id for row in by_size.take(MAX_CATEGORIES + 1)]
-    if len(categories) > MAX_CATEGORIES:
-        log.warning("there are more than %d categories; the rarer ones will never be suggested", MAX_CATEGORIES)
-    return sorted(categories[:MAX_CATEGORIES])
+    pairs = labelled.sparkSession.read.parquet(f"{path}/words")
+    vocabulary = pairs.select(F.count_distinct("word") + 1).scalar()
+    sizes = pairs.groupBy("category").agg(F.sum("count").alias("words"))
+    examples.groupBy("category").count().join(sizes, "category", "left").select(
+        "category",
+        (_SCALE * F.ln("count")).cast("bigint").alias("prior"),
+        (-_SCALE * F.ln(F.zeroifnull("words") / _SMOOTHING + vocabulary)).cast("bigint").alias("unseen"),
+    ).write.parquet(f"{path}/categories")
 
 
 def predict(videos: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_category` and its `confidence` from a saved model; both are null if the model is empty."""
-    categories = json.loads(Folder(videos.sparkSession, path).read_text(_CATEGORIES_FILE))
-    if not categories:
-        return videos.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-    classifier = NaiveBayesModel.load(f"{path}/classifier")
-    return classifier.transform(_with_features(videos, classifier.numFeatures)).select(
+    """Add `predicted_category` and its `confidence` from a saved model; both are null if the model is empty.
+
+    The categories that share a word with a video compete for it. Without any, it gets the most frequent one.
+    """
+    pairs, categories = (videos.sparkSession.read.parquet(f"{path}/{name}") for name in ("words", "categories"))
+    commonest, share = categories.selectExpr(
+        "min_by(category, struct(-prior, category))", f"max(exp(prior / {_SCALE})) / sum(exp(prior / {_SCALE}))"
+    ).first()
+    words = videos.select("video_id", _words().alias("words")).selectExpr(
+        "video_id", "size(words) AS n_words", "explode(words) AS word"
+    )
+    gains = words.join(pairs, "word").groupBy("video_id", "n_words", "category").agg(F.sum("gain").alias("gain"))
+    scores = gains.join(categories, "category").withColumn("score", F.expr("prior + n_words * unseen + gain"))
+    best = scores.groupBy("video_id").agg(
+        F.expr("min_by(category, struct(-score, category)) AS best_category"),
+        F.expr("sort_array(collect_list(score), false) AS scores"),
+    )
+    confidence = F.expr(f"1 / aggregate(scores, 0D, (total, score) -> total + exp((score - scores[0]) / {_SCALE}))")
+    return join_on(videos, best, ["video_id"], "left").select(
         *videos.columns,
-        F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.coalesce("best_category", F.lit(commonest)).alias("predicted_category"),
+        F.coalesce(confidence, F.lit(share)).alias("confidence"),
     )
 
 

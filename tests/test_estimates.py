@@ -134,15 +134,14 @@ def test_categories_with_next_to_nothing_to_learn_from(spark, warehouse, categor
     assert tuples(suggest_categories(warehouse, march(2)), "predicted_category", "confidence") == {suggestion}
 
 
-def test_with_too_many_categories_every_video_gets_one_of_the_commonest(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("reelhouse.models.category.MAX_CATEGORIES", 2)
+def test_the_rarest_of_very_many_categories_is_learned(spark, warehouse):
     rows = [
-        {"video_id": str(number), "title": category, "category_id": category, "created_at": march(1)}
-        for number, category in enumerate("aabccc")
+        {"video_id": str(number), "title": f"About topic{topic}", "category_id": str(topic), "created_at": march(1)}
+        for number, topic in enumerate([*range(1001), *range(1000)])
     ]
     warehouse.core.overwrite(frame(spark, "core_videos", *rows))
     suggestions = suggest_categories(warehouse, march(2))
-    assert tuples(suggestions, "category_id", "predicted_category") == {("a", "a"), ("b", "c"), ("c", "c")}
+    assert tuples(suggestions, "category_id", "predicted_category") == {(str(n), str(n)) for n in range(1001)}
 
 
 def test_every_video_seen_on_both_sides_gets_a_forecast(spark, data_dir):
