@@ -1,4 +1,7 @@
-"""One command per job, for a scheduler to call. The exit status is 1 if a job refuses its input or a gate is shut."""
+"""One command per job, for a scheduler to call. The exit status is 1 if a job refuses its input or a gate is shut.
+
+Rows are printed whole, one JSON object a line, or with `--output` written to a new folder as Parquet.
+"""
 
 import argparse
 import inspect
@@ -8,14 +11,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse import queries
 from reelhouse.errors import QualityGateError, ReelhouseError
 from reelhouse.functions.timestamps import instant
-from reelhouse.operators import archive, catalogue, checks, monitoring
+from reelhouse.operators import archive, catalogue, checks, monitoring, quota
+from reelhouse.operators.paging import SCHEDULE_DEFAULT_VIDEOS
 from reelhouse.plans import (
     backfill,
     daily,
+    export,
     gated,
     history,
     ingest,
@@ -27,8 +33,9 @@ from reelhouse.plans import (
     transform,
 )
 from reelhouse.plans.archive import LOG_DAYS_TO_KEEP, Archive
+from reelhouse.schemas import JSON_OPTIONS
 from reelhouse.scratch import scratch_scope
-from reelhouse.session import build_session, in_parallel, local_session
+from reelhouse.session import build_session, in_parallel, local_session, small_frame
 from reelhouse.sources import api
 from reelhouse.sources.inputs import input_path, read_fetches, read_input
 from reelhouse.sources.snapshot_files import read_bundles, read_loose_files
@@ -60,6 +67,10 @@ OPTIONS = {
     "moment": {"type": _utc, "help": "UTC time to go back to"},
     "day": {"type": date.fromisoformat, "help": "only this UTC day"},
     "count": {"type": int, "help": "number of videos to show"},
+    "videos": {"type": int, "help": "number of videos that a fetch would want"},
+    "account": {"type": int, "help": "the API account that would pay"},
+    "handles": {"nargs": "+", "help": "channel handles, in any case"},
+    "keep_versions": {"type": int, "help": "how many of each table's last versions must stay readable"},
     "run_id": {"help": "name shared by all attempts of this run"},
     "channel": {"help": "only this channel handle"},
     "max_videos": {"type": int, "help": "videos per snapshot, instead of what each request wants"},
@@ -158,8 +169,8 @@ def run_refresh(warehouse: Warehouse, run_time: datetime, run_id: str | None = N
 def run_guarded_refresh(warehouse: Warehouse, inputs: str, run_time: datetime) -> DataFrame:
     """Refresh core, but keep the previous table if the new one fails a standard rule."""
     report = refresh.guarded_core_refresh(warehouse, _input(warehouse, inputs, "quality_rules"), run_time)
-    if failed := sorted(rule.rule_id for rule in report.where("status = 'FAILED'").collect()):
-        raise QualityGateError(f"rolled back: rules {failed} failed")
+    if failures := refresh.failed_rules(report):
+        raise QualityGateError(f"rolled back: {failures}")
     return report
 
 
@@ -221,8 +232,10 @@ def run_archive(warehouse: Warehouse, inputs: str) -> None:
 
 @command
 def run_expire_logs(warehouse: Warehouse, run_time: datetime, days_to_keep: int = LOG_DAYS_TO_KEEP) -> DataFrame:
-    """Drop the archive's old daily logs."""
-    return Archive(warehouse).expire_logs(run_time, days_to_keep).where("expired").orderBy("log_day")
+    """Drop the archive's old daily logs, and list the log folders whose space can now be freed."""
+    archived = Archive(warehouse)
+    archived.expire_logs(run_time, days_to_keep)
+    return warehouse.reclaimable().where(F.col("folder").startswith(f"{archived.log.path}/")).orderBy("part")
 
 
 @command
@@ -259,6 +272,12 @@ def run_export_staging(warehouse: Warehouse, output: str, run_time: datetime) ->
     ingest.export_staging(warehouse, output, run_time)
 
 
+@command
+def run_export_catalogue(warehouse: Warehouse, output: str) -> dict:
+    """Write core as CSV below a folder, in place of the earlier export there, and print where the files are."""
+    return {"files": export.export_catalogue(warehouse.core.read(), output)}
+
+
 @command
 def run_screen_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
     """Split the feed into accepted and quarantined records."""
@@ -267,7 +286,7 @@ def run_screen_feed(warehouse: Warehouse, inputs: str) -> DataFrame:
 
 @command
 def run_update_reports(warehouse: Warehouse, inputs: str) -> None:
-    """Bring the quota ledger, run reports, task alerts and coverage sketches up to date."""
+    """Add a delivery of the logs and the feed to the quota ledger, run reports, task alerts and coverage sketches."""
     task_runs = _input(warehouse, inputs, "task_runs")
     in_parallel(
         warehouse.spark,
@@ -307,6 +326,28 @@ def run_show_quota(spark: SparkSession, inputs: str, run_time: datetime) -> Data
     return monitoring.quota_status(read_input(spark, inputs, "api_calls"), run_time).orderBy("remaining", "account_id")
 
 
+@command
+def run_show_manifest(warehouse: Warehouse, handles: list[str]) -> DataFrame:
+    """Show the archived manifests of some channels, each with its summary and last 50 extractions."""
+    asked = small_frame(warehouse.spark, [{"asked_handle": handle} for handle in handles], "asked_handle string")
+    return Archive(warehouse).look_up(asked).orderBy("asked_handle")
+
+
+@command
+def run_show_cost(
+    spark: SparkSession, inputs: str, account: int, run_time: datetime, videos: int = SCHEDULE_DEFAULT_VIDEOS
+) -> DataFrame:
+    """Show what fetching a number of videos would cost, and whether an account can afford it. Nothing is recorded."""
+    plan = small_frame(spark, [{"account_id": account, "videos": videos}], "account_id bigint, videos bigint")
+    return quota.price_plans(plan, read_input(spark, inputs, "api_calls"), run_time)
+
+
+@command
+def run_show_reclaimable(warehouse: Warehouse, keep_versions: int = 1) -> DataFrame:
+    """Show the folders that no table needs any more, the largest first. Run it while no job is writing."""
+    return warehouse.reclaimable(keep_versions).orderBy(F.desc("bytes"), "folder")
+
+
 @command
 def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None = None, loose: bool = False) -> None:
     """Run a streaming job on the files that appear in a folder."""
@@ -317,10 +358,9 @@ def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None = N
 
 
 @command
-def run_query(spark: SparkSession, name: str, inputs: str, output: str | None = None) -> DataFrame | None:
-    """Run a ready-made query, and show the first rows of its result or write all of it as Parquet."""
-    result = queries.by_name()[name](spark, inputs)
-    return result.write.parquet(output) if output else result
+def run_query(spark: SparkSession, name: str, inputs: str) -> DataFrame:
+    """Run a ready-made query."""
+    return queries.by_name()[name](spark, inputs)
 
 
 @command
@@ -335,7 +375,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        parameters = inspect.signature(function).parameters
+        signature = inspect.signature(function)
+        parameters = signature.parameters
+        if signature.return_annotation is DataFrame and "output" not in parameters:
+            options.add_argument("--output", dest="result_folder", help="new folder to write the rows to, as Parquet")
         for parameter in (parameter for parameter in parameters.values() if parameter.name != "spark"):
             option = {"default": parameter.default, **OPTIONS[parameter.name]}
             flag = "--" + parameter.name.replace("_", "-")
@@ -349,9 +392,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _show(result: DataFrame | dict | None) -> None:
-    if isinstance(result, DataFrame):
-        result.show(100, truncate=60)
+def _show(result: DataFrame | dict | None, folder: str | None = None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    elif isinstance(result, DataFrame):
+        for (line,) in result.select(F.to_json(F.struct("*"), JSON_OPTIONS)).toLocalIterator():
+            print(line)
     elif result is not None:
         print(json.dumps(result, indent=2))
 
@@ -371,7 +417,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         values["warehouse"] = Warehouse(spark, values["warehouse"], dict(values["location"]), values["bucketed"])
     try:
         with scratch_scope(spark):
-            _show(function(**{name: values[name] for name in parameters}))
+            _show(function(**{name: values[name] for name in parameters}), values.get("result_folder"))
     except (ReelhouseError, FileNotFoundError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1

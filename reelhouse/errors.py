@@ -24,6 +24,10 @@ class IntegrityError(ReelhouseError):
     """Written rows break a guarantee of their table, so they were not published."""
 
 
+class StaleRunError(ReelhouseError):
+    """A run is older than one that its job has finished since, and would turn time back."""
+
+
 class WriteConflictError(ReelhouseError):
     """Another writer published to a table after this one had opened it."""
 

@@ -21,6 +21,11 @@ MANIFEST_HISTORY = 50
 CHANNEL_FILE = ("channel", "file_name")
 DAILY_FILE = ("day", "channel")
 
+SUMMARY = (
+    "total_videos", "total_views", "total_likes", "total_comments", "average_views", "most_viewed_video", "oldest",
+    "newest",
+)
+
 _INDEX_COLUMNS = (
     *SAVE_ORDER, "day", "channel_handle", "channel", "slug", "file_name", "used_fallback", "extraction_date",
     "videos_count", "quota_status.daily_usage", "statistics",
@@ -87,9 +92,7 @@ def manifests(index: DataFrame, history: int = MANIFEST_HISTORY) -> DataFrame:
         "channel_handle",
         F.col("extraction_date").alias("last_extraction"),
         "daily_usage",
-        "statistics.total_videos",
-        "statistics.total_views",
-        "statistics.most_viewed_video",
+        *[f"statistics.{name}" for name in SUMMARY],
     )
     entry = F.struct("extraction_date", "videos_count", "file_name").alias("entry")
     summaries = recent.groupBy("channel").agg(
@@ -100,6 +103,15 @@ def manifests(index: DataFrame, history: int = MANIFEST_HISTORY) -> DataFrame:
     return summaries.join(files, "channel").select("channel", "last.*", "total_extractions", "extraction_history")
 
 
+def look_up_manifests(handles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The manifest for each distinct `asked_handle`, in any case but otherwise as typed. An unknown one is no error."""
+    asked = handles.select("asked_handle").distinct()
+    return asked.join(stored, F.lower("asked_handle") == F.col("channel"), "left").selectExpr(
+        "asked_handle", "channel IS NOT NULL AS found", "zeroifnull(total_extractions) AS extractions_count",
+        "last_extraction", *SUMMARY, "coalesce(extraction_history, array()) AS extraction_history",
+    )
+
+
 def log_entries(index: DataFrame, logged: DataFrame | None = None) -> DataFrame:
     """Log entries for new results, numbered within their day after the entries `logged` already."""
     rows = Timeline.of(index, ["day"], SAVE_ORDER).add(entry_no=position()).rows

@@ -92,16 +92,22 @@ def channel_verdicts(staging: DataFrame) -> DataFrame:
     return counted.selectExpr("channel_handle", f"{status} AS status", "total_records", "bad_rows")
 
 
-def completeness(core: DataFrame) -> DataFrame:
-    """The completeness suite: rows without a required value, and ids that occur more than once."""
+def completeness(core: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """The completeness suite: rows without a required value, and ids that occur more than once.
+
+    `unique_ids` says that these very rows were already found to hold no id twice, which spares the shuffle.
+    """
     missing = {
         **{f"missing_{name}": is_missing(name) for name in ("video_id", "title", "published_at")},
         "missing_view_count": F.isnull("view_count"),
     }
-    counts = core.groupBy("video_id").agg(*_count(missing)).agg(
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("total_records", *missing)],
-        F.expr("count_if(total_records > 1) AS duplicate_video_id"),
-    )
+    if unique_ids:
+        counts = core.agg(*_count(missing), F.expr("0L AS duplicate_video_id"))
+    else:
+        counts = core.groupBy("video_id").agg(*_count(missing)).agg(
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("total_records", *missing)],
+            F.expr("count_if(total_records > 1) AS duplicate_video_id"),
+        )
     return _suite(counts, [*missing, "duplicate_video_id"])
 
 

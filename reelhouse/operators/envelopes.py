@@ -1,7 +1,8 @@
 """Envelopes: the records of one extraction nested under its header.
 
-An extraction with more than `RECORDS_PER_SHEET` records continues in further envelopes, told apart by
-`sheet_no`, so that no single document or task has to hold an outsized extraction.
+An envelope is stored in sheets of at most `RECORDS_PER_SHEET` records, so that writing and loading never hold an
+outsized extraction in one row or task. Every sheet carries the header of the whole envelope, its own `sheet_no` and the
+number of sheets, `n_sheets`. Readers get one envelope per extraction from `whole_envelopes`.
 """
 
 from collections.abc import Sequence
@@ -14,14 +15,15 @@ from reelhouse.functions.names import extraction_key, snapshot_file_name
 from reelhouse.functions.timestamps import instant, iso_text
 from reelhouse.operators.timeline import Timeline, position
 from reelhouse.schemas import JSON_OPTIONS, RAW_FIELDS, RAW_VIDEO
+from reelhouse.scratch import materialize
 
 RECORDS_PER_SHEET = 10_000
 
 EXTRACTION = ("extraction_id", "channel_handle", "extracted_at")
 ENVELOPE_KEY = (*EXTRACTION, "sheet_no")
 ENVELOPE_SCHEMA = f"""
-    extraction_id bigint, channel_handle string, extracted_at timestamp_ntz, sheet_no bigint, file_name string,
-    extraction_date string, total_videos bigint, quota_used bigint, videos array<{RAW_VIDEO}>"""
+    extraction_id bigint, channel_handle string, extracted_at timestamp_ntz, sheet_no bigint, n_sheets bigint,
+    file_name string, extraction_date string, total_videos bigint, quota_used bigint, videos array<{RAW_VIDEO}>"""
 
 
 def sheets(
@@ -39,20 +41,31 @@ def sheets(
 
 
 def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFrame:
-    """Complete sheets to envelopes. `total_videos` counts the records of the envelope itself."""
+    """Complete the header of sheets that have their extraction's `n_sheets` and `total_videos`."""
     return nested.select(
         *ENVELOPE_KEY,
+        "n_sheets",
         snapshot_file_name("channel_handle", "extracted_at").alias("file_name"),
         iso_text("extracted_at").alias("extraction_date"),
-        F.array_size("videos").cast("bigint").alias("total_videos"),
+        "total_videos",
         F.lit(quota_used).cast("bigint").alias("quota_used"),
         "videos",
     )
 
 
 def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
-    """The feed as envelopes."""
-    return with_header(sheets(feed, EXTRACTION, size))
+    """The feed as the sheets of envelopes. Only an extraction beyond its first sheet needs totals from elsewhere."""
+    nested = sheets(feed, EXTRACTION, size).selectExpr("*", "1L AS n_sheets", "bigint(size(videos)) AS total_videos")
+    places = feed.select(*EXTRACTION, "list_pos")
+    beyond = places.where(f"list_pos < 0 OR list_pos >= {size}").select(*EXTRACTION)
+    if beyond.isEmpty():
+        return with_header(nested)
+    totals = places.join(beyond.distinct(), list(EXTRACTION), "left_semi").distinct().groupBy(*EXTRACTION).agg(
+        F.count_distinct(F.floor(F.col("list_pos") / size)).alias("all_sheets"), F.count("*").alias("all_videos")
+    )
+    return with_header(nested.join(materialize(totals), list(EXTRACTION), "left").withColumns({
+        "n_sheets": F.coalesce("all_sheets", "n_sheets"), "total_videos": F.coalesce("all_videos", "total_videos")
+    }))
 
 
 def envelope_records(envelopes: DataFrame) -> DataFrame:
@@ -66,20 +79,19 @@ def across_sheets(values: str) -> Column:
     return F.expr(f"flatten(sort_array(collect_list(struct(sheet_no, {values} AS entries))).entries)")
 
 
-def envelope_contents(envelopes: DataFrame) -> DataFrame:
-    """Per extraction: its ids, titles and view counts in list order."""
-    return envelopes.groupBy(*EXTRACTION, "file_name").agg(
-        F.sum("total_videos").alias("total_videos"),
-        across_sheets("videos.video_id").alias("video_ids"),
-        across_sheets("videos.title").alias("titles"),
-        across_sheets("videos.view_count").alias("view_counts"),
-    )
+def whole_envelopes(stored: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """One envelope per extraction, from its sheets. Only the given `fields` of the videos are brought together."""
+    header = [name for name in stored.columns if name not in ("sheet_no", "n_sheets", "videos")]
+    narrowed = F.transform("videos", lambda video: F.struct(*(video[name].alias(name) for name in fields)))
+    return stored.withColumn("videos", narrowed).groupBy(*header).agg(across_sheets("videos").alias("videos"))
 
 
 def staging_as_files(staging: DataFrame, taken_at: datetime, size: int = RECORDS_PER_SHEET) -> DataFrame:
     """Staging as snapshot files: each channel's raw rows in order of id, at most `size` to a file."""
     numbered = Timeline.of(staging, ["channel_handle"], ["video_id"]).add(list_pos=position(first=0)).rows
     time = instant(taken_at)
+    # Rows without a handle get a first word of their own, so that no handle's files can have their name.
+    kind = F.expr("if(channel_handle IS NULL, 'unassigned', 'staging')")
     document = F.struct(
         "channel_handle",
         iso_text(time).alias("extraction_date"),
@@ -87,7 +99,7 @@ def staging_as_files(staging: DataFrame, taken_at: datetime, size: int = RECORDS
         "videos",
     )
     return sheets(numbered, ["channel_handle"], size).select(
-        F.format_string("staging_%s_%s.json", extraction_key("channel_handle", time), "sheet_no").alias("file_name"),
+        F.format_string("%s_%s_%s.json", kind, extraction_key("channel_handle", time), "sheet_no").alias("file_name"),
         time.alias("modified_at"),
         F.to_json(document, JSON_OPTIONS).alias("body"),
     )

@@ -40,7 +40,7 @@ def scheduled_extractions(
     records = found.select("request_id", "list_pos", *responses.full_record())
     nested = envelopes.sheets(records, ["request_id"], sheet_size)
     walked = scheduled.join(walks, "request_id", "left")
-    return _with_status(materialize(_with_sheets(walked, nested, chains.hot)), sheet_size)
+    return _with_status(materialize(_with_sheets(walked, nested, chains.hot).selectExpr("*", "size(videos) AS held")))
 
 
 def _with_sheets(requests: DataFrame, sheets: DataFrame, hot: HotKeys) -> DataFrame:
@@ -55,15 +55,14 @@ def _with_sheets(requests: DataFrame, sheets: DataFrame, hot: HotKeys) -> DataFr
     return rows.withColumns({"sheet_no": F.zeroifnull("sheet_no"), "videos": or_no_entries("videos")})
 
 
-def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
-    """A request has enough videos if one of its sheets reaches the number wanted."""
-    reaches_wish = f"sheet_no * {sheet_size} + array_size(videos) >= wanted"
-    enough = sheets.where(reaches_wish).selectExpr("request_id", "true AS enough")
-    return sheets.join(enough, "request_id", "left").selectExpr(
-        "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no",
+def _with_status(sheets: DataFrame) -> DataFrame:
+    """Give every sheet the size and the status of its whole request."""
+    totals = sheets.groupBy("request_id").agg(F.count("*").alias("n_sheets"), F.sum("held").alias("total_videos"))
+    return sheets.join(totals, "request_id").selectExpr(
+        "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no", "n_sheets",
         """CASE WHEN uploads_playlist_id IS NULL THEN 'NOT_FOUND'
-                WHEN coalesce(dangling, true) AND enough IS NULL THEN 'FAILED' ELSE 'SAVED' END AS status""",
-        "coalesce(quota_used, 1) AS quota_used", "videos",
+                WHEN coalesce(dangling, true) AND total_videos < wanted THEN 'FAILED' ELSE 'SAVED' END AS status""",
+        "total_videos", "coalesce(quota_used, 1) AS quota_used", "videos",
     )
 
 
@@ -155,6 +154,6 @@ def _with_result_header(sheets: DataFrame) -> DataFrame:
         "quota_status": F.when(paginated, F.expr(quota_status)),
     })
     return headed.select(
-        "http_status", "save_to_file", "save_to_store", *RESULT_COLUMNS, "first_pos", "videos_count", "readable",
-        "statistics",
+        "http_status", "save_to_file", "save_to_store", *RESULT_COLUMNS, "first_pos", "n_sheets", "videos_count",
+        "readable", "statistics",
     )

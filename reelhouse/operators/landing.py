@@ -9,18 +9,20 @@ from reelhouse.functions.names import snapshot_channel, snapshot_day
 from reelhouse.operators.keyed import latest
 from reelhouse.operators.standardize import convert_list
 from reelhouse.schemas import RAW_FIELDS
-from reelhouse.sources.snapshot_files import parse_documents, untyped_records
+from reelhouse.sources.snapshot_files import STRING_MARK, parse_documents, untyped_records
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: what its name says, and whether it is MALFORMED, MISCOUNTED by its own header, EMPTY or OK."""
-    counted = parse_documents(files).withColumn("actual_videos", F.array_size("videos").cast("bigint"))
+    counted = parse_documents(files).selectExpr(
+        "*", "try_cast(declared_total AS bigint) AS declared_videos", "bigint(array_size(videos)) AS actual_videos"
+    )
     return counted.select(
         "file_name",
         snapshot_channel("file_name").alias("name_channel"),
         snapshot_day("file_name").alias("name_day"),
         F.expr("""CASE WHEN NOT well_formed THEN 'MALFORMED'
-                       WHEN declared_videos <> actual_videos THEN 'MISCOUNTED'
+                       WHEN declared_total IS NOT NULL AND NOT declared_videos <=> actual_videos THEN 'MISCOUNTED'
                        WHEN actual_videos = 0 THEN 'EMPTY' ELSE 'OK' END AS status"""),
         "declared_videos",
         "actual_videos",
@@ -47,16 +49,18 @@ def latest_file_of(files: DataFrame, channel: str) -> DataFrame:
 
 def field_types(files: DataFrame) -> DataFrame:
     """Schema drift: per record field and JSON type (or `missing`), its records, files and first sighting."""
-    names = F.array_union(F.map_keys("record"), F.lit(list(RAW_FIELDS)))
-    kinds = F.transform_values("record", lambda _, value: F.schema_of_variant(value))
-    fields = (
-        untyped_records(files)
-        .select("file_name", "modified_at", names.alias("names"), kinds.alias("kinds"))
-        .select("file_name", "modified_at", "kinds", F.explode_outer("names").alias("field"))
-        .withColumn("kind", F.expr("substring_index(kinds[field], '<', 1)"))
+    # Of a field that a record repeats, the last value counts. Its first character tells its type.
+    records = untyped_records(files).selectExpr(
+        "file_name", "modified_at", "reverse(names) AS names",
+        "reverse(transform(values, value -> left(value, 1))) AS initials",
     )
-    json_type = F.expr("""CASE WHEN kind IS NULL THEN 'missing' WHEN kind = 'VOID' THEN 'null'
-        WHEN kind IN ('STRING', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(kind) ELSE 'number' END""")
+    fields = records.withColumn("field", F.explode_outer(F.array_union("names", F.lit(list(RAW_FIELDS)))))
+    json_type = F.expr(f"""if(
+        array_contains(names, field),
+        CASE coalesce(get(initials, int(array_position(names, field)) - 1), 'n')
+            WHEN '{STRING_MARK}' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END,
+        'missing')""")
     per_file = fields.groupBy("field", json_type.alias("json_type"), "file_name", "modified_at").count()
     return per_file.groupBy("field", "json_type").agg(
         F.sum("count").alias("records"), F.count("*").alias("files"), F.min("modified_at").alias("first_seen_at")

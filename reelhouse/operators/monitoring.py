@@ -13,7 +13,8 @@ from reelhouse.operators.feed_quality import Thresholds
 from reelhouse.operators.runs import finished_runs
 from reelhouse.schemas import RECORD_KEY
 
-_CHANNEL = "lower(channel_handle) AS channel"
+# Callers type handles in any case, with an `@` or with spaces around them.
+_CHANNEL = "lower(trim(LEADING '@' FROM trim(channel_handle))) AS channel"
 
 
 def api_outages(calls: DataFrame, min_failures: int = 3, min_percent: int = 25) -> DataFrame:
@@ -79,7 +80,7 @@ def channel_health(
     now: datetime,
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """One row per lower-cased handle: how fresh and valid its feed is, how its runs end, and the quota it takes.
+    """One row per channel, however it was typed: how fresh and valid its feed is, how its runs end, and its quota.
 
     Every source is summed up per channel first, so the joins are one to one however busy a channel is.
     """

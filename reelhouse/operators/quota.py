@@ -1,13 +1,18 @@
 """The API's daily budget: what calls cost, what accounts have used, and which calls fit."""
 
+from collections.abc import Iterator
+from datetime import datetime, time
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.counts import floor_divide
+from reelhouse.functions.timestamps import instant
 from reelhouse.operators.keyed import stack
 from reelhouse.operators.paging import PAGE_SIZE, SCHEDULE_DEFAULT_VIDEOS
 from reelhouse.operators.skew import HotKeys, find_hot_keys, hot_key_rows
-from reelhouse.operators.timeline import Timeline, position, sum_before
+from reelhouse.operators.timeline import Timeline, max_before, position, sum_before
 from reelhouse.scratch import materialize
 
 # Units per account and UTC day, and per request: a search is dear, every other endpoint costs one unit.
@@ -38,18 +43,27 @@ def _affordable_videos(used: str, limit: int) -> str:
     return f"greatest(0L, least({PAGE_SIZE}, {limit - SMALLEST_FETCH} - {used})) AS max_videos_possible"
 
 
-def daily_usage(calls: DataFrame) -> DataFrame:
-    """The units used per account and day with any attempt."""
+def priced_attempts(calls: DataFrame) -> DataFrame:
+    """The distinct attempts with their account, `day` and `units`, which are 0 unless the attempt was answered."""
     units = F.when(F.col("http_status") == 200, call_cost()).otherwise(0).alias("units")
-    attempts = calls.select("call_id", "attempt", "account_id", F.expr("date(called_at) AS day"), units).distinct()
+    return calls.select("call_id", "attempt", "account_id", F.expr("date(called_at) AS day"), units).distinct()
+
+
+def usage_of(attempts: DataFrame) -> DataFrame:
+    """The units of priced attempts per account and day."""
     return attempts.groupBy(*BUDGET).agg(F.sum("units").alias("daily_usage"))
 
 
-def ledger(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Per account and day with any attempt: the units used and left, and the account's running total."""
+def daily_usage(calls: DataFrame) -> DataFrame:
+    """The units used per account and day with any attempt."""
+    return usage_of(priced_attempts(calls))
+
+
+def ledger(usage: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
+    """From all of some accounts' daily usage: the units used and left, and each account's running total."""
     # One row per day is left of an account, so this window is small however busy the account is.
     running = F.sum("daily_usage").over(Window.partitionBy("account_id").orderBy("day"))
-    return ledger_rows(daily_usage(calls).withColumn("total_usage", running), limit)
+    return ledger_rows(usage.withColumn("total_usage", running), limit)
 
 
 def ledger_rows(usage: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
@@ -69,16 +83,17 @@ def admit_calls(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Decide in call order which first attempts fit their account's day.
 
     A refused call uses nothing, and a later, cheaper one may still fit, so decisions depend on one another and
-    are made by a fold over each account's day. `_contested` keeps that fold small for very busy accounts.
+    are made by a fold over each account's day. If some day is very busy, running sums first settle all calls whose fate
+    is plain, and the rest stream through the fold in batches. Time is linear and memory bounded, whatever the costs.
     """
     first = calls.where("attempt = 1").select(
         "account_id", F.expr("date(called_at) AS day"), *_CALL_ORDER, call_cost().alias("cost")
     )
     hot = find_hot_keys(first, BUDGET, above=min(_MAX_CALLS_IN_ROW, hot_key_rows(calls.sparkSession)))
     if hot:
-        marked = materialize(_contested(first.distinct(), limit, hot))
-        settled = marked.where("NOT contested").selectExpr(*first.columns, "cost = 0 AS admitted")
-        decided = _decide_in_order(marked.where("contested"), limit).unionByName(settled)
+        marked = materialize(_settle(first.distinct(), limit, hot))
+        contested = marked.where("admitted IS NULL")
+        decided = materialize(_decide_in_batches(contested, limit)).unionByName(marked.where("admitted IS NOT NULL"))
     else:
         decided = _decide_in_order(first, limit)
     timeline = Timeline.of(decided, BUDGET, _CALL_ORDER, hot=hot)
@@ -86,21 +101,41 @@ def admit_calls(calls: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     return used.rows.select("call_id", *BUDGET, "cost", "used_before", "admitted")
 
 
-def _contested(calls: DataFrame, limit: int, hot: HotKeys) -> DataFrame:
-    """Mark the calls whose fate isn't plain. Of the others, free ones always fit and the rest never do.
+def _settle(calls: DataFrame, limit: int, hot: HotKeys) -> DataFrame:
+    """Add `admitted` where it is plain, and leave it null for the calls that the fold must see.
 
-    Once a call is refused, so is every later one of the same cost, and no more than limit / cost of them fit. That
-    leaves about limit * ln(limit) contested calls in a day of any size. A refund (a negative cost) raises the
-    budget again, so the count starts over after each.
+    Free calls always fit, and so do all calls before a day's first refusal. That call starts the fold, with the units
+    `carried` up to it. Once a call is refused, so is every later one of the same cost, and no more than
+    limit / cost of them fit. That leaves about limit * ln(limit) calls in a day of any size. A refund (a negative cost)
+    raises the budget again, so that count starts over after each.
     """
-    if calls.where("cost < 0").isEmpty():
-        refunds = calls.withColumn("refunded", F.lit(0))
-    else:
-        refund = F.expr("greatest(-cost, 0)")
-        refunds = Timeline.of(calls, BUDGET, _CALL_ORDER, hot=hot).add(refunded=sum_before(refund)).rows
-    ranked = Timeline.of(refunds, [*BUDGET, "refunded", "cost"], _CALL_ORDER).add(nth=position())
-    contested = f"CASE WHEN cost > 0 THEN nth <= ({limit} + refunded) div cost ELSE cost < 0 END AS contested"
-    return ranked.rows.selectExpr(*calls.columns, contested)
+    summed = Timeline.of(calls, BUDGET, _CALL_ORDER, hot=hot).add(
+        asked=sum_before("cost"), refunded=sum_before(F.expr("greatest(-cost, 0)"))
+    )
+    days = materialize(summed.add(peak=max_before(F.expr("asked + cost"))).rows)
+    ranked = Timeline.of(days, [*BUDGET, "refunded", "cost"], _CALL_ORDER).add(nth=position())
+    return ranked.rows.withColumn("all_fitted", F.expr(f"zeroifnull(peak) <= {limit}")).selectExpr(
+        *calls.columns,
+        "if(all_fitted, asked, NULL) AS carried",
+        f"""CASE WHEN all_fitted THEN nullif(asked + cost <= {limit}, false) WHEN cost = 0 THEN true
+                 WHEN cost > 0 AND nth > ({limit} + refunded) div cost THEN false END AS admitted""",
+    )
+
+
+def _decide_in_batches(calls: DataFrame, limit: int) -> DataFrame:
+    """Go through each day from its first refusal on. Only the units used pass from one batch to the next."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for batch in batches:
+            verdicts = []
+            for carried, cost in zip(batch["carried"].to_pylist(), batch["cost"].to_pylist()):
+                used = used if carried is None else carried
+                verdicts.append(used + cost <= limit)
+                used += cost * verdicts[-1]
+            yield batch.drop_columns("admitted").append_column("admitted", pa.array(verdicts, pa.bool_()))
+
+    return calls.repartition(*BUDGET).sortWithinPartitions(*BUDGET, *_CALL_ORDER).mapInArrow(decide, calls.schema)
 
 
 def _decide_in_order(calls: DataFrame, limit: int) -> DataFrame:
@@ -129,9 +164,9 @@ def with_usage_before(requests: DataFrame, calls: DataFrame) -> DataFrame:
     return with_usage.where("call_id IS NULL").select(*requests.columns, "used_before")
 
 
-def _with_estimate(requests: DataFrame) -> DataFrame:
+def _with_estimate(requests: DataFrame, videos: str = "max_results") -> DataFrame:
     """Add the `pages` that a request should take, and its cost: a channel lookup plus two calls per page."""
-    wanted = F.expr(f"bigint(coalesce(max_results, {SCHEDULE_DEFAULT_VIDEOS}))")
+    wanted = F.expr(f"bigint(coalesce({videos}, {SCHEDULE_DEFAULT_VIDEOS}))")
     pages = floor_divide(wanted + (PAGE_SIZE - 1), PAGE_SIZE)
     return requests.withColumns({"pages": pages, "estimated_cost": 1 + 2 * pages})
 
@@ -149,6 +184,33 @@ def estimate_fetches(requests: DataFrame, calls: DataFrame, limit: int = DAILY_L
     )
 
 
+def price_plans(plans: DataFrame, calls: DataFrame, moment: datetime, limit: int = DAILY_LIMIT) -> DataFrame:
+    """For fetches of `videos` that an `account_id` might make at a moment: their cost, and whether it has that left.
+
+    Nothing is recorded and nothing is used up, so plans don't affect each other. Without an account, only the cost is
+    known.
+    """
+    midnight = datetime.combine(moment.date(), time.min)
+    today = calls.where((F.col("called_at") >= instant(midnight)) & (F.col("called_at") < instant(moment)))
+    priced = _with_estimate(plans, "videos").join(daily_usage(today), "account_id", "left")
+    remaining = F.expr(f"if(account_id IS NULL, NULL, {limit} - zeroifnull(daily_usage))")
+    return priced.withColumn("remaining", remaining).selectExpr(
+        *[name for name in plans.columns if name != "account_id"],
+        "pages AS list_calls", "pages AS detail_calls", "estimated_cost", "account_id", "remaining",
+        "estimated_cost <= remaining AS quota_available",
+    )
+
+
+def catalogue_plans(core: DataFrame, requests: DataFrame, moment: datetime) -> DataFrame:
+    """A plan to fetch all `videos` of each channel, paid by the account of its last request before the moment."""
+    channel = F.lower("channel_handle").alias("channel")
+    sizes = core.where("channel_handle IS NOT NULL").groupBy(channel).agg(F.count("*").alias("videos"))
+    payers = requests.where(F.col("requested_at") < instant(moment)).groupBy(channel).agg(
+        F.expr("max_by(account_id, struct(requested_at, request_id)) AS account_id")
+    )
+    return sizes.join(payers, "channel", "left")
+
+
 def with_billed_units(requests: DataFrame, calls: DataFrame) -> DataFrame:
     """Add `billed_units`: what the answered calls of each request have cost."""
     attempts = billed_attempts(calls.where("request_id IS NOT NULL"), "request_id")
@@ -168,17 +230,27 @@ def estimate_accuracy(requests: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def reserve(requests: DataFrame, calls: DataFrame, cost: Column, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Add `reserved`: whether a request's `cost` fits its account's day after the logged calls and earlier requests.
+    """Add the units `reserved` for each request, and its `turn` in its account's day.
 
-    An account stops at the first request that doesn't fit. One that would not even fit alone holds up no other.
+    What the whole day's logged calls have left goes to the requests in order, each at its `cost`. An account stops at
+    the first request that doesn't fit, which gets 0; one that would not even fit alone holds up no other. What is left
+    after that is shared evenly, for requests that turn out dearer.
     """
-    priced = with_usage_before(requests, calls).withColumn("_cost", F.when(F.col("used_before") + cost <= limit, cost))
-    day = F.expr("date(requested_at)")
-    hot = find_hot_keys(requests.withColumn("day", day), BUDGET)
-    queue = Timeline.of(priced.withColumn("day", day), BUDGET, ["requested_at", "request_id"], hot=hot)
-    return queue.add(_ahead=sum_before("_cost")).rows.selectExpr(
-        *requests.columns, f"coalesce(used_before + _ahead + _cost <= {limit}, false) AS reserved"
+    asked = requests.withColumns({"day": F.expr("date(requested_at)"), "_cost": cost})
+    # A day's usage has no time of request, and nulls sort first, so it precedes all of them.
+    events, hot = stack(asked, daily_usage(calls)), find_hot_keys(asked, BUDGET)
+    granted = F.expr("int(_granted > 0)")
+    queue = (
+        Timeline.of(events, BUDGET, ["requested_at", "request_id"], hot=hot)
+        .add(_used=sum_before("daily_usage"))
+        .where("request_id IS NOT NULL")
+        .add(_ahead=sum_before(F.expr(f"if(_used + _cost <= {limit}, _cost, 0)")), turn=position(first=0))
+        .derive(_granted=F.expr(f"if(_used + _ahead + _cost <= {limit}, _cost, 0)"))
+        .add(_before=sum_before(granted))
+        .add(_after=sum_before(granted).backward(), _behind=sum_before("_granted").backward())
     )
+    spare = f"({limit} - _used - _ahead - _granted - _behind) div (_before + 1 + _after)"
+    return queue.rows.selectExpr(*requests.columns, f"if(_granted > 0, _granted + {spare}, 0) AS reserved", "turn")
 
 
 def spend_by_channel(calls: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 A result is a document with a header and a list of videos. Writers take results as *sheets*: rows that hold the header
 and a stretch of the list, starting at `first_pos`. Nearly every result is a single sheet, and everything about it is
-worked out within that row. An outsized one has many, so that no row or task has to hold it whole.
+worked out within that row. An outsized one has many, so that no row or task has to hold it whole. Sheets are
+storage only: readers get one row per result from `whole_results`.
 
 Each sheet carries the totals of its whole result:
 
+- `n_sheets`, the number of its sheets;
 - `videos_count`, the length of the list;
 - `readable`, which is false if any count is unreadable, in which case core and history skip the result;
 - `statistics`, the sums, average views, most viewed title and publication range of a readable result with videos.
@@ -69,6 +71,7 @@ def _own_totals() -> tuple[dict[str, Column], ...]:
     count_lists = {f"_{name}s": F.transform(f"videos.{name}", read_count) for name in COUNT_FIELDS}
     views = F.col("_view_counts")
     sizes = {
+        "n_sheets": F.expr("1L"),
         "videos_count": F.expr("bigint(zeroifnull(array_size(videos)))"),
         "readable": F.forall(or_no_entries(F.concat(*count_lists)), F.isnotnull),
     }
@@ -98,7 +101,18 @@ def _totals_across_sheets(sheets: DataFrame) -> DataFrame:
         F.max(or_empty("published_at")).alias("newest"),
     )
     statistics = _statistics([*map(F.col, COUNT_FIELDS)], F.col("most_viewed"), F.col("oldest"), F.col("newest"))
-    return totals.select("result_id", "videos_count", "readable", statistics.alias("statistics"))
+    sized = totals.join(sheets.groupBy("result_id").agg(F.count("*").alias("n_sheets")), "result_id")
+    return sized.select("result_id", "n_sheets", "videos_count", "readable", statistics.alias("statistics"))
+
+
+def whole_results(sheets: DataFrame) -> DataFrame:
+    """One row per result, with its whole list. Only the results that have several sheets are shuffled."""
+    cut = sheets.where("n_sheets > 1")
+    lists = cut.groupBy("result_id").agg(
+        F.expr("flatten(sort_array(collect_list(struct(first_pos, videos))).videos) AS videos")
+    )
+    joined = first_sheets(cut).drop("videos").join(lists, "result_id")
+    return sheets.where("n_sheets = 1").unionByName(joined).drop("first_pos", "n_sheets")
 
 
 def entries(sheets: DataFrame) -> DataFrame:
@@ -150,6 +164,7 @@ def raw_rows(sheets: DataFrame, source: str = "service") -> DataFrame:
         F.to_json(F.struct(*RESULT_COLUMNS), JSON_OPTIONS).alias("raw_data"),
         F.lit(source).alias("data_source"),
         "first_pos",
+        "n_sheets",
         "readable",
     )
 
@@ -157,4 +172,13 @@ def raw_rows(sheets: DataFrame, source: str = "service") -> DataFrame:
 def from_raw_rows(raw: DataFrame) -> DataFrame:
     """The sheets in rows of the raw extraction table. The generator keeps later filters from parsing them again."""
     sheet = F.from_json("raw_data", TABLES["service_extractions"], JSON_OPTIONS)
-    return raw.select("first_pos", "readable", F.inline_outer(F.array(sheet)))
+    return raw.select("first_pos", "n_sheets", "readable", F.inline_outer(F.array(sheet)))
+
+
+def whole_raw_rows(raw: DataFrame) -> DataFrame:
+    """The raw table with one row per result. Only the results that have several sheets are parsed and put together."""
+    cut = raw.where("n_sheets > 1")
+    whole = F.to_json(F.struct(*RESULT_COLUMNS), JSON_OPTIONS).alias("raw_data")
+    texts = whole_results(from_raw_rows(cut)).select("result_id", whole)
+    joined = first_sheets(cut).drop("raw_data").join(texts, "result_id")
+    return raw.where("n_sheets = 1").unionByName(joined).drop("first_pos", "n_sheets")

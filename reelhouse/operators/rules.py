@@ -1,92 +1,89 @@
 """Quality rules declared as rows of a table, so that a new rule needs no code.
 
-However many rules there are, each table is scanned once for all its counts, plus one grouping for each column
-that is checked for duplicates.
+However many rules there are, each table is scanned once for all its counts, plus one grouping for each column that is
+checked for duplicates or against several minimums. Only the distinct measures are collected, of which the tables'
+columns allow a few dozen; their values are joined back to the rules.
 """
 
-import operator
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
-from reelhouse.errors import ReelhouseError
-from reelhouse.session import in_parallel
+from reelhouse.operators.keyed import join_on, stack
+from reelhouse.operators.timeline import Timeline, sum_before
+from reelhouse.session import in_parallel, small_frame
 
-# Rules are configuration and are read whole; a table larger than this is taken for a mistake.
-MAX_RULES = 10_000
-
-RESULT_SCHEMA = """
-    rule_id bigint, suite string, table_name string, metric string, column_name string,
-    observed bigint, status string"""
-
-_COMPARATORS = {"=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+_COMPARATORS = ("=", "<", "<=", ">", ">=")
+_VALUES = "table_name string, metric string, measured_column string, minimum bigint, observed bigint"
 
 
 class _Measure(NamedTuple):
-    """One number about a table. Rules that ask for the same number share it."""
+    """One number about a table. Rules that differ only in `valid_min` share it, with the range of their minimums."""
 
-    table: str
+    table_name: str
     metric: str
-    column: str | None = None
-    valid_min: int | None = None
-
-
-def read_rules(rules: DataFrame) -> list[Row]:
-    """The rows of a rule table."""
-    declared = rules.take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ReelhouseError(f"more than {MAX_RULES} quality rules")
-    return declared
-
-
-def judge_rules(rules: list[Row], tables: Mapping[str, DataFrame]) -> list[dict]:
-    """Each rule with its `observed` value and `status`. A rule that cannot be measured is an ERROR on its own."""
-    schemas = {name: rows.schema for name, rows in tables.items()}
-    measures = [_measure_of(rule, schemas) for rule in rules]
-    observed = _observe({measure for measure in measures if measure}, tables)
-
-    def judged(rule: Row, value: int | None) -> dict:
-        passed = value is not None and _COMPARATORS[rule.comparator](value, rule.threshold)
-        status = "ERROR" if value is None else "PASSED" if passed else "FAILED"
-        return {**rule.asDict(), "observed": value, "status": status}
-
-    return [judged(rule, observed.get(measure)) for rule, measure in zip(rules, measures)]
-
-
-def _measure_of(rule: Row, schemas: Mapping[str, StructType]) -> _Measure | None:
-    """What a rule asks for, or None if it names something that doesn't exist or doesn't fit."""
-    schema = schemas.get(rule.table_name)
-    if schema is None or rule.comparator not in _COMPARATORS:
-        return None
-    if rule.metric == "row_count":
-        return _Measure(rule.table_name, rule.metric)
-    if rule.column_name not in schema.names:
-        return None
-    if rule.metric in ("missing_count", "duplicate_count"):
-        return _Measure(rule.table_name, rule.metric, rule.column_name)
-    is_integer = isinstance(schema[rule.column_name].dataType, IntegralType)
-    if rule.metric == "invalid_count" and is_integer and rule.valid_min is not None:
-        return _Measure(rule.table_name, rule.metric, rule.column_name, rule.valid_min)
-    return None
-
-
-def _observe(measures: set[_Measure], tables: Mapping[str, DataFrame]) -> dict[_Measure, int]:
+    measured_column: str | None
+    minimum: int | None
+    highest_minimum: int | None
+
+
+def judge_rules(rules: DataFrame, tables: Mapping[str, DataFrame], unique_ids: Collection[str] = ()) -> DataFrame:
+    """Each rule with its `observed` value and `status`. A rule that cannot be measured is an ERROR on its own.
+
+    `unique_ids` names the tables whose present files were already found to hold no `video_id` twice.
+    """
+    asked = rules.withColumns({
+        "measured_column": F.expr("if(metric = 'row_count', NULL, column_name)"),
+        "minimum": F.expr("if(metric = 'invalid_count', valid_min, NULL)"),
+    })
+    ranges = asked.where(_measurable(tables)).groupBy(*_Measure._fields[:3]).agg(F.min("minimum"), F.max("minimum"))
+    observed = _observe([_Measure(*row) for row in ranges.collect()], tables, unique_ids)
+    counted = [{**measure._asdict(), "observed": value} for measure, value in observed.items()]
+    values = stack(small_frame(rules.sparkSession, counted, _VALUES), *(
+        _below_higher_minimums(asked, tables[measure.table_name], measure, value)
+        for measure, value in observed.items()
+        if measure.minimum != measure.highest_minimum
+    ))
+    holds = " ".join(f"WHEN '{sign}' THEN observed {sign} threshold" for sign in _COMPARATORS)
+    measured = join_on(asked, values, _Measure._fields[:4], "left")
+    return measured.withColumn("holds", F.expr(f"CASE comparator {holds} END")).selectExpr(
+        "rule_id", "suite", "table_name", "metric", "column_name", "if(holds IS NULL, NULL, observed) AS observed",
+        "CASE WHEN holds THEN 'PASSED' WHEN NOT holds THEN 'FAILED' ELSE 'ERROR' END AS status",
+    )
+
+
+def _measurable(tables: Mapping[str, DataFrame]) -> Column:
+    """Whether a rule names a table, a metric and a column that exist and fit together."""
+    fits = F.lit(False)
+    for name, rows in tables.items():
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        fits |= (F.col("table_name") == name) & (
+            F.expr("metric = 'row_count'")
+            | F.expr("metric IN ('missing_count', 'duplicate_count')") & F.col("column_name").isin(rows.columns)
+            | F.expr("minimum IS NOT NULL") & F.col("column_name").isin(integers)
+        )
+    return fits
+
+
+def _observe(
+    measures: list[_Measure], tables: Mapping[str, DataFrame], unique_ids: Collection[str]
+) -> dict[_Measure, int]:
     passes, counted = [], defaultdict(list)
-    for measure in sorted(measures, key=repr):
-        if measure.metric == "duplicate_count":
-            passes.append(partial(_count_duplicates, tables[measure.table], measure))
-        else:
-            counted[measure.table].append(measure)
+    for measure in measures:
+        if measure.metric != "duplicate_count":
+            counted[measure.table_name].append(measure)
+        elif measure.measured_column != "video_id" or measure.table_name not in unique_ids:
+            passes.append(partial(_count_duplicates, tables[measure.table_name], measure))
     passes += [partial(_count_rows, tables[table], wanted) for table, wanted in counted.items()]
-    if not passes:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    return {measure: value for values in in_parallel(spark, *passes) for measure, value in values.items()}
+    observed = dict.fromkeys(measures, 0)
+    for values in in_parallel(next(iter(tables.values())).sparkSession, *passes):
+        observed |= values
+    return observed
 
 
 def _count_rows(rows: DataFrame, measures: list[_Measure]) -> dict[_Measure, int]:
@@ -97,10 +94,23 @@ def _counted(measure: _Measure) -> Column:
     if measure.metric == "row_count":
         return F.lit(True)
     if measure.metric == "missing_count":
-        return F.isnull(measure.column)
-    return F.col(measure.column) < measure.valid_min
+        return F.isnull(measure.measured_column)
+    return F.col(measure.measured_column) < measure.minimum
 
 
 def _count_duplicates(rows: DataFrame, measure: _Measure) -> dict[_Measure, int]:
-    values = rows.select(F.col(measure.column).alias("value")).where("value IS NOT NULL")
+    values = rows.select(F.col(measure.measured_column).alias("value")).where("value IS NOT NULL")
     return {measure: values.groupBy("value").count().where("count > 1").count()}
+
+
+def _below_higher_minimums(asked: DataFrame, rows: DataFrame, measure: _Measure, below_lowest: int) -> DataFrame:
+    """The rows below each of a column's other minimums: a running sum over its values, with the minimums among them."""
+    table, metric, column, lowest, highest = measure
+    own = asked.where((asked.table_name == table) & (asked.metric == metric) & (asked.measured_column == column))
+    minimums = own.where(own.minimum > lowest).select(*_Measure._fields[:4]).distinct()
+    values = rows.select(F.lit(column).alias("measured_column"), F.col(column).cast("bigint").alias("minimum"))
+    counts = values.where(values.minimum.between(lowest, highest)).groupBy(*values.columns).count()
+    # A minimum has no count, and nulls sort first, so it precedes the rows that equal it.
+    in_order = Timeline.of(stack(minimums, counts), ["measured_column"], ["minimum", "count"])
+    summed = in_order.add(below=sum_before("count")).rows.where("count IS NULL")
+    return summed.selectExpr(*minimums.columns, f"below + {below_lowest} AS observed")

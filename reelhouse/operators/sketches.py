@@ -10,7 +10,7 @@ from reelhouse.functions.counts import measured_count
 from reelhouse.functions.text import distinct_tags, or_empty
 from reelhouse.functions.timestamps import utc_day
 from reelhouse.operators.keyed import once
-from reelhouse.schemas import RECORD_KEY
+from reelhouse.schemas import ARRIVAL_ORDER, RECORD_KEY
 
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KB.
 _HLL_BITS = 14
@@ -24,11 +24,25 @@ def daily_sketches(feed: DataFrame) -> DataFrame:
     """Per day of extraction: the exact number of rows, and HyperLogLog sketches of videos and channels.
 
     Sketches ignore empty texts. That is right for ids; handles are hashed first, so that an empty one counts.
+    `deliveries` holds a fingerprint of the rows, by which a repeated delivery is known.
     """
+    fingerprint = F.sum(F.xxhash64(*ARRIVAL_ORDER).cast("decimal(28, 0)"))
     return feed.groupBy(utc_day("extracted_at").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg(F.expr("nullif(video_id, '')"), _HLL_BITS).alias("videos"),
         F.hll_sketch_agg(F.xxhash64("channel_handle"), _HLL_BITS).alias("channels"),
+        F.array(fingerprint).alias("deliveries"),
+    )
+
+
+def add_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored summaries of some days, merged with those of a delivery unless they have it already."""
+    known = stored.select("day", F.explode("deliveries").alias("delivery"))
+    new = delivered.withColumn("delivery", F.col("deliveries")[0]).join(known, ["day", "delivery"], "left_anti")
+    return stored.unionByName(new.drop("delivery")).groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *[F.hll_union_agg(name).alias(name) for name in ("videos", "channels")],
+        F.flatten(F.collect_list("deliveries")).alias("deliveries"),
     )
 
 

@@ -96,20 +96,22 @@ def upsert_core(core: DataFrame, videos: DataFrame) -> DataFrame:
     return _merge(core, with_video_key(videos), values)
 
 
-def replacement_rows(core: DataFrame, entries: DataFrame) -> DataFrame:
-    """Whole core rows from each video's last entry in service results. What the service lacks turns null.
-
-    Only these rows are returned. Of core, just the ids are read, to tell `replaced` rows from `inserted` ones.
-    """
-    last = latest(with_video_key(entries), [VIDEO_KEY], [*SAVE_ORDER, "list_pos"])
-    matched = last.join(with_video_key(core).selectExpr(VIDEO_KEY, "'replaced' AS action"), VIDEO_KEY, "left")
+def replacement_rows(core_types: Sequence[tuple[str, str]], entries: DataFrame) -> DataFrame:
+    """Whole core rows from each video's last entry in service results. What the service lacks turns null."""
     values = {
-        **{name: f"CAST(NULL AS {kind})" for name, kind in core.dtypes},
+        **{name: f"CAST(NULL AS {kind})" for name, kind in core_types},
         **{name: name for name in (*SERVICE_FIELDS, "channel_handle")},
         **dict.fromkeys(["created_at", "updated_at"], "saved_at"),
-        "action": "coalesce(action, 'inserted')",
+        "action": "'replaced'",
     }
-    return matched.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
+    last = latest(entries, ["video_id"], [*SAVE_ORDER, "list_pos"])
+    return last.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
+
+
+def with_replacements(core: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Core after some of its rows were replaced, each row with its `action`: `kept`, `replaced` or `inserted`."""
+    merged = _merge(core, with_video_key(replacements), _taken(CORE_COLUMNS[1:]))
+    return merged.replace("updated", "replaced", "action")
 
 
 def _taken(names: Sequence[str]) -> dict[str, str]:

@@ -19,7 +19,7 @@ from reelhouse.functions import names
 from reelhouse.functions.timestamps import instant
 from reelhouse.operators import archive
 from reelhouse.operators.keyed import latest, once, only_keys, replace_keys, stack, without_keys
-from reelhouse.operators.results import SHEET_KEY, as_sheets, distinct_results, first_sheets
+from reelhouse.operators.results import SHEET_KEY, as_sheets, distinct_results, first_sheets, whole_results
 from reelhouse.schemas import SAVE_ORDER
 from reelhouse.scratch import materialize
 from reelhouse.session import in_parallel, small_frame
@@ -129,13 +129,13 @@ class Archive:
         return self.index.read().where(F.col("channel") == handle.lower())
 
     def channel_files(self, handle: str | None = None) -> DataFrame:
-        """The documents in the folder of one channel, or of all, with one row per sheet."""
+        """The documents in the folder of one channel, or of all, one row each."""
         if handle is None:
             documents, index = self._channels.read(), self.index.read()
         else:
             bucket = zlib.crc32(handle.lower().encode()) % self.channel_buckets
             documents, index = self._channels.read_parts([str(bucket)]), self._index_of(handle)
-        return once(only_keys(documents, archive.channel_files(index), ["result_id"]), SHEET_KEY)
+        return whole_results(once(only_keys(documents, archive.channel_files(index), ["result_id"]), SHEET_KEY))
 
     def channel_listing(self, handle: str) -> DataFrame:
         """One channel's files, ranked from the newest, without opening any of them."""
@@ -145,14 +145,21 @@ class Archive:
         """One channel's manifest; no row if the channel has never been archived."""
         return self.manifests.read().where(F.col("channel") == handle.lower())
 
+    def look_up(self, handles: DataFrame) -> DataFrame:
+        """The summary and last results of each `asked_handle`, from the manifests alone."""
+        return archive.look_up_manifests(handles, self.manifests.read())
+
     def daily_files(self, day: date | None = None) -> DataFrame:
-        """Each channel's last document of one day, or of every day, with one row per sheet."""
+        """Each channel's last document of one day, or of every day, one row each."""
+        return whole_results(self._daily_sheets(day))
+
+    def _daily_sheets(self, day: date | None = None) -> DataFrame:
         return self._daily.read() if day is None else self._daily.read_days(day)
 
     def daily_listing(self, day: date | None = None) -> DataFrame:
         """The daily files of one day, or of every day, ranked from the newest."""
         index = self.index.read() if day is None else self.index.read().where(F.col("day") == day)
-        return archive.daily_listing(first_sheets(self.daily_files(day)), index)
+        return archive.daily_listing(first_sheets(self._daily_sheets(day)), index)
 
     def inventory(self) -> DataFrame:
         """One row per path: how often and by which result it was written, and the `entries` it is found to hold."""
@@ -160,7 +167,7 @@ class Archive:
         remembered = F.array_size("extraction_history").cast("bigint")
         held = stack(
             channel_files.selectExpr("path", "videos_count AS entries"),
-            first_sheets(self.daily_files()).selectExpr("path", "videos_count AS entries"),
+            first_sheets(self._daily_sheets()).selectExpr("path", "videos_count AS entries"),
             self.manifests.read().select(names.manifest_path("channel").alias("path"), remembered.alias("entries")),
             self.log.read().groupBy(names.log_path("log_day").alias("path")).agg(F.count("*").alias("entries")),
         )

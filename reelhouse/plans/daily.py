@@ -15,9 +15,11 @@ def daily_run(warehouse: Warehouse, files: DataFrame, rule_table: DataFrame, run
     """Load landed files into staging, refresh core and history, and check the new tables.
 
     Returns the checks of the quality report and, as suite `run`, the run's counters. Failed checks don't undo the
-    load. Started again with the same run time, the job skips the loads it has finished and reports the same.
+    load. Started again with the same run time, the job skips the loads it has finished and reports the same. A run
+    older than the last one is refused before it changes anything.
     """
-    staged = load_files(warehouse, files, Run("load_files", run_time.isoformat()))
+    Run("refresh", run_time, run_time.isoformat()).require_latest(warehouse.core, warehouse.history)
+    staged = load_files(warehouse, files, Run("load_files", run_time, run_time.isoformat()))
     refreshed = refresh(warehouse, run_time)
     report = quality_report(warehouse, rule_table, run_time).select("suite", "check_name", "observed", "status")
     counters = {

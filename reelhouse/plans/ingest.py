@@ -1,15 +1,16 @@
 """Scheduled extraction into a landing table of JSON envelopes, and from there into staging."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.operators import envelopes, fetch
 from reelhouse.operators.upsert import overwrite_staging_rows
 from reelhouse.plans.loads import Load, publish_upsert
-from reelhouse.session import in_parallel
+from reelhouse.schemas import RAW_FIELDS
 from reelhouse.sources.tables import DailyTable
 from reelhouse.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ _LOADED_NOTE = "landing_version"
 
 
 def envelope_table(warehouse: Warehouse, name: str = LANDING) -> DailyTable:
-    """UTF-8 JSON envelopes, one per line, in a folder per day and ordered by channel and time within each file."""
+    """The storage of envelopes: a sheet per line of UTF-8 JSON, in a folder per day, ordered by channel and time."""
     return warehouse.daily(
         name,
         "extracted_at",
@@ -35,15 +36,16 @@ def envelope_table(warehouse: Warehouse, name: str = LANDING) -> DailyTable:
 def find_envelopes(
     warehouse: Warehouse, channel: str, day: date, last_day: date | None = None, name: str = LANDING
 ) -> DataFrame:
-    """A channel's envelopes of one day or a range of days. Only the files of those days are read."""
-    return envelope_table(warehouse, name).read_days(day, last_day).where(F.col("channel_handle") == channel)
+    """A channel's envelopes of one day or a range of days, one per extraction. Only those days' files are read."""
+    stored = envelope_table(warehouse, name).read_days(day, last_day)
+    return envelopes.whole_envelopes(stored.where(F.col("channel_handle") == channel))
 
 
-def export_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Add the feed's extractions to `feed_envelopes`, each once, and return that table."""
+def export_feed(warehouse: Warehouse, feed: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Add the feed's extractions to `feed_envelopes`, each once. Returns all envelopes, with the videos' `fields`."""
     table = envelope_table(warehouse, FEED_ENVELOPES)
     table.append_new(envelopes.nest_feed(feed), envelopes.ENVELOPE_KEY)
-    return table.read()
+    return envelopes.whole_envelopes(table.read(), fields)
 
 
 def export_staging(
@@ -82,15 +84,14 @@ def load_landed(warehouse: Warehouse) -> Load:
     Staging notes how far it has read, so snapshots that an interrupted run left behind are picked up by the next.
     """
     staging, landing = warehouse.staging, envelope_table(warehouse)
-    waiting = landing.read_since(staging.notes.get(_LOADED_NOTE, 0))
+    waiting, seen = landing.read_since(staging.notes.get(_LOADED_NOTE, 0)), Observation()
+    waiting = waiting.observe(seen, F.expr("zeroifnull(sum(size(videos))) AS records"))
     records = envelopes.envelope_records(waiting).withColumnRenamed("extracted_at", "ingested_at")
     order = ["ingested_at", "extraction_id", "sheet_no", "sheet_pos"]
     merged = overwrite_staging_rows(staging.read_for_upsert(), records, order)
-    load, (loaded,) = in_parallel(
-        warehouse.spark,
-        lambda: publish_upsert(staging, merged, {_LOADED_NOTE: landing.version}),
-        waiting.selectExpr("zeroifnull(sum(total_videos))").first,
-    )
+    load = publish_upsert(staging, merged, {_LOADED_NOTE: landing.version})
+    # Spark drops a branch without rows from the plan, and what was observed in it.
+    loaded = seen.get["records"] if load.upserted else 0
     log.info("loaded %d landed records", loaded)
     return Load({**load.counts, "records_loaded": loaded}, load.rows)
 

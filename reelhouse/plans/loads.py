@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.errors import IntegrityError
+from reelhouse.errors import IntegrityError, StaleRunError
 from reelhouse.functions.timestamps import instant
 from reelhouse.operators import history, upsert
 from reelhouse.operators.standardize import rejected
@@ -32,16 +32,25 @@ class Run:
     """One run of a job. Retries of a run share its `run_id`."""
 
     job: str
+    time: datetime
     run_id: str
 
+    def require_latest(self, *tables: Table) -> None:
+        """Fail if a later run of the job has published to any of the tables."""
+        for table in tables:
+            last = table.notes.get(self.job, {}).get("time")
+            if last and datetime.fromisoformat(last) > self.time:
+                raise StaleRunError(f"{table.path} has the {self.job} of {last}, which is later than {self.time}")
+
     def counts_in(self, table: Table) -> dict[str, int] | None:
         """What this run did to a table, or None if it hasn't published there."""
+        self.require_latest(table)
         note = table.notes.get(self.job)
         return note["counts"] if note and note["run_id"] == self.run_id else None
 
     def note(self, counts: dict[str, int]) -> Notes:
         """The note that marks this run as finished."""
-        return {self.job: {"run_id": self.run_id, "counts": counts}}
+        return {self.job: {"run_id": self.run_id, "time": self.time.isoformat(), "counts": counts}}
 
 
 @dataclass(frozen=True)
@@ -85,8 +94,8 @@ def publish_upsert(table: VideoTable, merged: DataFrame, notes: Notes | None = N
     return _publish(table, draft, load, run.note(load.counts) if run else notes)
 
 
-def _publish(table: Table, draft: Draft, load: Load, notes: Notes | None) -> Load:
-    table.publish(draft, drop=table.parts, notes=notes)
+def _publish(table: VideoTable, draft: Draft, load: Load, notes: Notes | None) -> Load:
+    table.publish_verified(draft, notes)
     log.info("%s: %d rows inserted or updated %s", table.path, load.upserted, load.counts)
     return load
 
@@ -158,10 +167,12 @@ def publish_versions(
     notes: Notes | None = None,
     run: Run | None = None,
     as_patch: bool = False,
+    on_draft: Callable[[DataFrame], None] | None = None,
 ) -> Load:
     """Replace open versions by `apply(open versions, incoming, number of this load)`, in one commit.
 
     A load of most videos rewrites all open versions. `as_patch` is for one of few videos, and writes only theirs.
+    `on_draft` is given the written versions before they are published.
     """
     number = table.next_load
     stored = table.read_keys_of(incoming) if as_patch else table.read_open()
@@ -170,9 +181,11 @@ def publish_versions(
     )
     version_id = F.coalesce("version_id", last_id + 1 + F.monotonically_increasing_id())
     draft = table.draft_versions(versions.withColumn("version_id", version_id), PATCHES if as_patch else MAIN)
-    inserted, closed, greatest_id = table.read_draft(draft).selectExpr(
+    written = table.read_draft(draft)
+    totals = written.selectExpr(
         f"count_if(opened_by_load = {number})", f"count_if(closed_by_load = {number})", "zeroifnull(max(version_id))"
-    ).first()
+    )
+    (inserted, closed, greatest_id), _ = in_parallel(table.spark, totals.first, lambda: on_draft and on_draft(written))
     counts = {"inserted": inserted, "closed": closed}
     notes = {**(run.note(counts) if run else notes or {}), _LAST_ID_NOTE: max(last_id, greatest_id)}
     if as_patch:

@@ -5,20 +5,21 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.errors import JOB_ERRORS
 from reelhouse.operators import checks, rules
+from reelhouse.operators.keyed import stack
 from reelhouse.session import in_parallel, small_frame
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = """
-    suite string, check_name string, observed bigint, status string, suite_status string, overall_status string"""
+_FINDINGS = "check_name string, observed bigint, status string"
 
-# A check's name, observed value and status.
-Finding = tuple[str, int | None, str]
+# A suite's status, and its findings.
+Outcome = tuple[str, DataFrame]
 
 
 def combined_status(statuses: Iterable[str]) -> str:
@@ -34,51 +35,60 @@ def quality_report(warehouse: Warehouse, rule_table: DataFrame, run_time: dateti
     as a whole, and are named in an alert.
     """
     suites = {
-        "completeness": lambda: _findings(checks.completeness(warehouse.core.read())),
-        "consistency": lambda: _findings(checks.consistency(warehouse.core.read())),
-        "rules": lambda: _rule_findings(warehouse, rule_table.where("suite = 'standard'")),
+        "completeness": lambda: _outcome(checks.completeness(warehouse.core.read(), warehouse.core.ids_verified)),
+        "consistency": lambda: _outcome(checks.consistency(warehouse.core.read())),
+        "rules": lambda: _rule_outcome(warehouse, rule_table.where("suite = 'standard'")),
     }
-    steps = [partial(_contained, name, suite) for name, suite in suites.items()]
-    findings = dict(zip(suites, in_parallel(warehouse.spark, *steps)))
-    statuses = {suite: combined_status(status for *_, status in found) for suite, found in findings.items()}
-    failed = [suite for suite, status in statuses.items() if status == "FAILED"]
-    report = [
-        {
-            "suite": suite,
-            "check_name": name,
-            "observed": observed,
-            "status": status,
-            "suite_status": statuses[suite],
-            "overall_status": "FAILED" if failed else "PASSED",
-        }
-        for suite, found in findings.items()
-        for name, observed, status in found or [("none", None, "SKIPPED")]
-    ]
+    steps = [partial(_contained, warehouse.spark, name, suite) for name, suite in suites.items()]
+    outcomes = dict(zip(suites, in_parallel(warehouse.spark, *steps)))
+    failed = [suite for suite, (status, _) in outcomes.items() if status == "FAILED"]
+    overall = "FAILED" if failed else "PASSED"
+    report = stack(*(
+        found.selectExpr(f"'{suite}' AS suite", "*", f"'{status}' AS suite_status", f"'{overall}' AS overall_status")
+        for suite, (status, found) in outcomes.items()
+    ))
+    steps = [partial(warehouse.record, "quality_reports", run_time, report)]
     if failed:
-        warehouse.raise_alert("quality", run_time, "report", ", ".join(failed), "quality suites failed")
-    return warehouse.record("quality_reports", run_time, small_frame(warehouse.spark, report, REPORT_SCHEMA))
+        steps.append(partial(warehouse.raise_alert, "quality", run_time, "report", ", ".join(failed), "suites failed"))
+    return in_parallel(warehouse.spark, *steps)[0]
 
 
-def _findings(suite: DataFrame) -> list[Finding]:
-    return [(check.check_name, check.bad_rows, check.status) for check in suite.collect()]
+def rule_scan(warehouse: Warehouse, rule_table: DataFrame, run_time: datetime) -> tuple[str, DataFrame]:
+    """Judge all rules on the stored tables. Returns the scan's status and its results, as added to `rule_scans`."""
+    results = warehouse.record("rule_scans", run_time, _judged(warehouse, rule_table))
+    status = _status_of(results)
+    log.info("rule scan %s", status)
+    return status, results
+
+
+def _judged(warehouse: Warehouse, rule_table: DataFrame) -> DataFrame:
+    verified = [name for name in ("staging_videos", "core_videos") if warehouse.stored(name).ids_verified]
+    return rules.judge_rules(rule_table, warehouse.read_stored(), verified)
+
+
+def _status_of(findings: DataFrame) -> str:
+    return combined_status(findings.select(F.collect_set("status")).first()[0])
+
 
+def _outcome(suite: DataFrame) -> Outcome:
+    """A fixed suite has a handful of checks; holding them spares a second pass over the table."""
+    found = [row.asDict() for row in suite.selectExpr("check_name", "bad_rows AS observed", "status").collect()]
+    return combined_status(check["status"] for check in found), small_frame(suite.sparkSession, found, _FINDINGS)
 
-def _rule_findings(warehouse: Warehouse, rule_table: DataFrame) -> list[Finding]:
-    judged = rules.judge_rules(rules.read_rules(rule_table), warehouse.read_stored())
-    return [(f"rule_{rule['rule_id']}", rule["observed"], rule["status"]) for rule in judged]
 
+def _rule_outcome(warehouse: Warehouse, rule_table: DataFrame) -> Outcome:
+    found = _judged(warehouse, rule_table).selectExpr("'rule_' || rule_id AS check_name", "observed", "status")
+    status = _status_of(found)
+    return _without_checks(warehouse.spark, "none", status) if status == "SKIPPED" else (status, found)
 
-def _contained(name: str, suite: Callable[[], list[Finding]]) -> list[Finding]:
+
+def _without_checks(spark: SparkSession, name: str, status: str) -> Outcome:
+    return status, small_frame(spark, [{"check_name": name, "status": status}], _FINDINGS)
+
+
+def _contained(spark: SparkSession, name: str, suite: Callable[[], Outcome]) -> Outcome:
     try:
         return suite()
     except JOB_ERRORS:
         log.exception("the %s suite could not run", name)
-        return [("not_run", None, "ERROR")]
-
-
-def rule_scan(warehouse: Warehouse, rule_table: DataFrame, run_time: datetime) -> tuple[str, DataFrame]:
-    """Judge all rules on the stored tables. Returns the scan's status and its results, as added to `rule_scans`."""
-    judged = rules.judge_rules(rules.read_rules(rule_table), warehouse.read_stored())
-    status = combined_status(rule["status"] for rule in judged)
-    log.info("rule scan %s: %d rules", status, len(judged))
-    return status, warehouse.record("rule_scans", run_time, small_frame(warehouse.spark, judged, rules.RESULT_SCHEMA))
+        return _without_checks(spark, "not_run", "ERROR")

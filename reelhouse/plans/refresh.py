@@ -14,15 +14,11 @@ from reelhouse.operators.keyed import join_on
 from reelhouse.operators.standardize import standardize
 from reelhouse.plans.loads import Load, Run, draft_upsert, load_core, load_history, set_rejected_aside
 from reelhouse.schemas import CORE_COLUMNS
-from reelhouse.session import in_parallel, small_frame
+from reelhouse.session import in_parallel
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_GUARD_SCHEMA = """
-    rule_id bigint, observed_before bigint, observed_candidate bigint, status string, outcome string,
-    observed_after bigint"""
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -37,12 +33,13 @@ def refresh(warehouse: Warehouse, run_time: datetime, run_id: str | None = None)
     """Upsert staging into core and version it in history. Empty staging is an error, and nothing is written.
 
     The two tables are independent and are written side by side. A restart under the same `run_id`, by default the
-    run time, redoes only a table that wasn't finished.
+    run time, redoes only a table that wasn't finished. A run older than the last one of either table is refused.
     """
     staging = warehouse.staging.read_for_upsert()
     if staging.isEmpty():
         raise EmptyInputError("staging is empty")
-    run = Run("refresh", run_id or run_time.isoformat())
+    run = Run("refresh", run_time, run_id or run_time.isoformat())
+    run.require_latest(warehouse.core, warehouse.history)
     videos = standardize(staging)
     return Refresh(*in_parallel(
         warehouse.spark,
@@ -92,7 +89,7 @@ def guarded_core_refresh(warehouse: Warehouse, rule_table: DataFrame, run_time:
 
     Returns each rule's value before, on the candidate and afterwards. Rolling back is simply not publishing.
     """
-    guards = rules.read_rules(rule_table.where("suite = 'standard' AND table_name = 'core_videos'"))
+    guards = rule_table.where("suite = 'standard' AND table_name = 'core_videos'")
     core, staging = warehouse.core, warehouse.staging.read_for_upsert()
     videos = upsert.stamped(standardize(staging), run_time)
     (draft, candidate), before, _ = in_parallel(
@@ -101,22 +98,20 @@ def guarded_core_refresh(warehouse: Warehouse, rule_table: DataFrame, run_time:
         lambda: rules.judge_rules(guards, {"core_videos": core.read()}),
         lambda: set_rejected_aside(warehouse, staging, run_time),
     )
-    judged = rules.judge_rules(guards, {"core_videos": candidate.rows.select(*CORE_COLUMNS)})
-    failed = sorted(rule["rule_id"] for rule in judged if rule["status"] == "FAILED")
-    if failed:
-        log.warning("core refresh rolled back: rules %s failed", failed)
-        warehouse.raise_alert("guarded_refresh", run_time, "check_candidate", "core_videos", f"rules {failed} failed")
+    judged = rules.judge_rules(guards, {"core_videos": candidate.rows.select(*CORE_COLUMNS)}, ["core_videos"])
+    if failures := failed_rules(judged):
+        log.warning("core refresh rolled back: %s", failures)
+        warehouse.raise_alert("guarded_refresh", run_time, "check_candidate", "core_videos", failures)
     else:
-        core.publish(draft, drop=core.parts)
-    report = [
-        {
-            "rule_id": new["rule_id"],
-            "observed_before": old["observed"],
-            "observed_candidate": new["observed"],
-            "status": new["status"],
-            "outcome": "ROLLED_BACK" if failed else "PUBLISHED",
-            "observed_after": (old if failed else new)["observed"],
-        }
-        for old, new in zip(before, judged)
-    ]
-    return small_frame(warehouse.spark, report, _GUARD_SCHEMA)
+        core.publish_verified(draft)
+    return before.selectExpr("rule_id", "observed AS observed_before").join(judged, "rule_id").selectExpr(
+        "rule_id", "observed_before", "observed AS observed_candidate", "status",
+        f"'{'ROLLED_BACK' if failures else 'PUBLISHED'}' AS outcome",
+        f"{'observed_before' if failures else 'observed'} AS observed_after",
+    )
+
+
+def failed_rules(judged: DataFrame) -> str | None:
+    """A line that tells how many of the judged rules failed, or None if none did."""
+    count, first = judged.where("status = 'FAILED'").agg(F.count("*"), F.min("rule_id")).first()
+    return f"{count} of the rules failed, first rule {first}" if count else None

@@ -6,15 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators import quota, runs, sketches
+from reelhouse.operators.keyed import only_keys, replace_keys, without_keys
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel
 from reelhouse.sources.tables import KeyedTable
 from reelhouse.sources.warehouse import Warehouse
 
 
+def quota_ledger(warehouse: Warehouse) -> KeyedTable:
+    """The ledger. An account's days are replaced together, since a late call changes its later running totals."""
+    return warehouse.keyed("quota_ledger", ["account_id"])
+
+
 def update_quota_ledger(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
-    """Write `quota_ledger` anew from the whole call log, keeping all days, and return it."""
-    table = warehouse.table("quota_ledger")
-    table.overwrite(quota.ledger(calls))
-    return table.read()
+    """Add a delivery of the call log to the ledger, which keeps all days, and return the ledger.
+
+    The attempts counted so far are kept, so deliveries may overlap, repeat or come late. Only the accounts in the
+    delivery are written, and only the attempts of its days are read.
+    """
+    ledger, counted = quota_ledger(warehouse), warehouse.table("quota_attempts")
+    delivered = quota.priced_attempts(calls)
+    attempts = new = delivered
+    if counted.parts:
+        first_day, last_day = delivered.agg(F.min("day"), F.max("day")).first()
+        known = counted.read().where(F.col("day").between(first_day, last_day))
+        new = without_keys(delivered, known, ["call_id", "attempt"])
+        attempts = only_keys(known, delivered.select(*quota.BUDGET).distinct(), quota.BUDGET).unionByName(new)
+    usage = quota.usage_of(attempts)
+    if ledger.parts:
+        usage = replace_keys(ledger.read_keys_of(usage).select(*usage.columns), usage, quota.BUDGET)
+    in_parallel(warehouse.spark, lambda: ledger.patch(quota.ledger(usage)), lambda: counted.append(new))
+    return ledger.read()
 
 
 def update_run_reports(warehouse: Warehouse, task_runs: DataFrame) -> DataFrame:
@@ -36,9 +58,16 @@ def _sketch_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def update_coverage_sketches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Store a summary for each day in the feed, replacing that day's earlier one, and return all summaries."""
-    table = _sketch_table(warehouse)
-    table.patch(sketches.daily_sketches(feed))
+    """Add a delivery of the feed to the summaries of its days, and return all summaries.
+
+    A day's rows count again only if they differ from those of every earlier delivery, so a delivery may be repeated.
+    Deliveries that overlap in part of a day overstate its rows, but not its videos or channels.
+    """
+    table, delivered = _sketch_table(warehouse), sketches.daily_sketches(feed)
+    if table.parts:
+        delivered = materialize(delivered)
+        delivered = sketches.add_delivery(table.read_keys_of(delivered), delivered)
+    table.patch(delivered)
     return table.read()
 
 

@@ -1,9 +1,11 @@
 """The on-demand writer: requests and their results, into the archive and the raw, core and history tables.
 
 Its batches are small and frequent compared with the tables, so it writes only the rows of the videos it has seen.
+Of what is stored it reads only its own days of the raw table, and the open versions of the history.
 """
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +15,12 @@ from reelhouse.errors import JOB_ERRORS
 from reelhouse.functions.names import extraction_key
 from reelhouse.operators import fetch, history, results, upsert
 from reelhouse.operators.envelopes import RECORDS_PER_SHEET
-from reelhouse.operators.keyed import replace_keys
 from reelhouse.plans.archive import Archive
-from reelhouse.plans.loads import Load, publish_versions, verify_upsert
+from reelhouse.plans.loads import publish_versions, verify_upsert
+from reelhouse.schemas import SAVE_ORDER
 from reelhouse.scratch import materialize
 from reelhouse.session import in_parallel
-from reelhouse.sources.tables import PATCHES, Notes, Table
+from reelhouse.sources.tables import PATCHES, DailyTable, Notes
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,36 +28,58 @@ log = logging.getLogger(__name__)
 _FOLLOWED_NOTE = "raw_extractions_version"
 
 
-def raw_extractions(warehouse: Warehouse) -> Table:
-    """Every stored result, whole. The table is apart from staging and only ever grows."""
-    return warehouse.table("raw_extractions")
+def raw_extractions(warehouse: Warehouse) -> DailyTable:
+    """The storage of all results, sheet by sheet and by day. The table is apart from staging and only ever grows."""
+    return warehouse.daily("raw_extractions", "saved_at")
+
+
+def read_raw(warehouse: Warehouse) -> DataFrame:
+    """The raw table with one row per result, which has the whole result in `raw_data`."""
+    return results.whole_raw_rows(raw_extractions(warehouse).read())
 
 
 def append_raw(warehouse: Warehouse, sheets: DataFrame) -> None:
-    """Append the results that the raw table doesn't have yet."""
+    """Append the results that the raw table doesn't have yet. Only their own days are looked through."""
     raw_extractions(warehouse).append_new(results.raw_rows(sheets), ["result_id"])
 
 
 def set_skipped_aside(warehouse: Warehouse, sheets: DataFrame) -> None:
-    """Keep the results with an unreadable count in `skipped_results`."""
+    """Keep the results with an unreadable count in `skipped_results`, for a job that doesn't write the raw table."""
     skipped = sheets.where("NOT readable").drop("readable", "statistics")
     warehouse.table("skipped_results").append_new(skipped, ["result_id"])
 
 
-def replace_in_core(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> Load:
-    """Let each video's last entry replace its core row."""
+def replace_in_core(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> DataFrame:
+    """Let each video's last entry replace its core row. The write reads nothing of core.
+
+    Returns the table afterwards, with each row's `action`.
+    """
     core = warehouse.core
     stored = core.read()
-    draft = core.draft(upsert.replacement_rows(stored, entries), PATCHES)
+    draft = core.draft(upsert.replacement_rows(stored.dtypes, entries), PATCHES)
     load = verify_upsert(core, draft)
     core.publish_patch(draft, notes)
     log.info("%s: %d rows inserted or replaced", core.path, load.upserted)
-    return Load(load.counts, replace_keys(stored.withColumn("action", F.lit("kept")), load.rows, ["video_id"]))
+    return upsert.with_replacements(stored, load.rows)
+
 
+def version_in_history(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> DataFrame:
+    """Version the entries in the history, and return it. The versions of each result are counted in the draft."""
+    table = warehouse.history
+    load = table.next_load
 
-def version_in_history(warehouse: Warehouse, entries: DataFrame, notes: Notes | None = None) -> Load:
-    """Version the entries in the history."""
-    return publish_versions(warehouse.history, history.apply_results, entries, notes, as_patch=True)
+    def note_counters(written: DataFrame) -> None:
+        opened = written.where(f"opened_by_load = {load}").groupBy("result_id").count()
+        counters = entries.select(*SAVE_ORDER).distinct().join(opened, "result_id", "left")
+        _counters(warehouse).append(counters.selectExpr(*SAVE_ORDER, f"{load}L AS load", "zeroifnull(count) AS count"))
+
+    return publish_versions(table, history.apply_results, entries, notes, as_patch=True, on_draft=note_counters).rows
+
+
+def _counters(warehouse: Warehouse) -> DailyTable:
+    """Written before the history is published. If a load fails between the two, that of the later load counts."""
+    schema = "saved_at timestamp_ntz, result_id bigint, load bigint, count bigint"
+    return warehouse.daily("result_counters", "saved_at", schema=schema)
 
 
 def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -69,7 +93,11 @@ def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def _store(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
-    in_parallel(warehouse.spark, partial(append_raw, warehouse, sheets), partial(set_skipped_aside, warehouse, sheets))
+    _, (first_day, last_day) = in_parallel(
+        warehouse.spark,
+        partial(append_raw, warehouse, sheets),
+        sheets.selectExpr("date(min(saved_at))", "date(max(saved_at))").first,
+    )
     _follow_raw_table(warehouse)
     outcomes = results.first_sheets(sheets).select(
         "result_id",
@@ -77,7 +105,8 @@ def _store(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
         F.expr("CASE WHEN videos_count = 0 THEN 'EMPTY' WHEN readable THEN 'STORED' ELSE 'REJECTED' END AS status"),
         F.col("videos_count").alias("total_videos"),
     )
-    inserted = warehouse.history.read().where("result_id IS NOT NULL").groupBy("result_id").count()
+    counters = _counters(warehouse).read_days(first_day or date.max, last_day)
+    inserted = counters.groupBy("result_id").agg(F.max_by("count", "load").alias("count"))
     return outcomes.join(inserted, "result_id", "left").selectExpr(
         *outcomes.columns,
         "if(status = 'STORED', total_videos, 0) AS upserted_count",

@@ -83,7 +83,19 @@ def channel_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It answers "what do we have of this channel?" without listing the archive.
     """
-    return _archived(spark, data_dir, ["metadata"]).manifests.read()
+    return _archived(spark, data_dir, ["metadata"]).manifests.read().select(
+        "channel", "channel_handle", "last_extraction", "daily_usage", "total_videos", "total_views",
+        "most_viewed_video", "total_extractions", "extraction_history",
+    )
+
+
+def channel_manifest_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all results, then look up every handle that a request has typed: its summary and last 50 results.
+
+    Case doesn't matter, but `@` and spaces do, so `found` also shows which callers would be told "unknown".
+    """
+    handles = read_input(spark, data_dir, "fetch_requests").selectExpr("channel_handle AS asked_handle")
+    return _archived(spark, data_dir).look_up(handles)
 
 
 def extraction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +117,18 @@ def log_retention(
     A day's log goes or stays whole, by the time it was last written.
     """
     return _archived(spark, data_dir, ["logs"]).expire_logs(run_time, days_to_keep)
+
+
+def reclaimable_storage(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2025, 4, 12, 12),
+    days_to_keep: int = LOG_DAYS_TO_KEEP,
+) -> DataFrame:
+    """Archive all results and expire the old logs; the folders that no table reads any more, with files and bytes.
+
+    No job deletes table files. This is the list for the storage's lifecycle rules, or for whoever frees the space.
+    """
+    written = _archived(spark, data_dir)
+    written.expire_logs(run_time, days_to_keep)
+    return written.warehouse.reclaimable()

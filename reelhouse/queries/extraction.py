@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import fetch, paging, responses
 from reelhouse.plans import ingest
+from reelhouse.sources import api
 from reelhouse.sources.inputs import read_fetches, read_input
 from reelhouse.sources.warehouse import Warehouse
 
@@ -73,3 +74,12 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark).adopt(data_dir, "staging_videos")
     return ingest.ingest(warehouse, *read_fetches(spark, data_dir)).rows
+
+
+def live_api_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every request anew, from the recorded answers of the API; its status, attempts, units and videos.
+
+    It is the `fetch` job without the network and the waiting: the same retries, paging and quota stops.
+    """
+    tables = [read_input(spark, data_dir, name) for name in ("fetch_requests", "api_calls", "api_answers")]
+    return api.fetch_channels(*tables, api.RetryPolicy(delay_seconds=0)).outcomes()

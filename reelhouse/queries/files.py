@@ -1,12 +1,13 @@
-"""Reading, auditing, writing and loading JSON snapshot files."""
+"""Reading, auditing, writing and loading JSON snapshot files, and exports of the stored tables."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import envelopes, landing
-from reelhouse.plans import ingest, loads, transform
+from reelhouse.plans import export, ingest, loads, transform
 from reelhouse.queries import FIRST_REFRESH
+from reelhouse.scratch import scratch_folder
 from reelhouse.sources.inputs import input_path, read_input
 from reelhouse.sources.snapshot_files import land_bundles, parse_documents, read_bundles
 from reelhouse.sources.warehouse import Warehouse
@@ -56,8 +57,11 @@ def write_snapshot_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It serves readers that want one document per extraction. The round trip loses nothing.
     """
-    written = ingest.export_feed(Warehouse.scratch(spark), read_input(spark, data_dir, "video_snapshots"))
-    return envelopes.envelope_contents(written)
+    feed = read_input(spark, data_dir, "video_snapshots")
+    return ingest.export_feed(Warehouse.scratch(spark), feed, ["video_id", "title", "view_count"]).selectExpr(
+        *envelopes.EXTRACTION, "file_name", "total_videos",
+        "videos.video_id AS video_ids", "videos.title AS titles", "videos.view_count AS view_counts",
+    )
 
 
 def transform_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,16 @@ def export_staging_snapshots(spark: SparkSession, data_dir: str, run_time: datet
         "file_name",
         "channel_handle",
         "extraction_date",
-        "declared_videos AS total_videos",
+        "bigint(declared_total) AS total_videos",
         "videos.video_id AS video_ids",
     )
+
+
+def export_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write core as standard CSV; the catalogue as read back from those files.
+
+    It serves spreadsheets and other databases. All that the round trip loses is the difference of null and empty text.
+    """
+    folder = scratch_folder(spark, "catalogue")
+    export.export_catalogue(read_input(spark, data_dir, "core_videos"), folder)
+    return export.read_catalogue(spark, folder)

@@ -50,8 +50,11 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series of failed runs of a job for a channel, when it ended, and whether it was long enough to escalate."""
-    return runs.failure_streaks(read_input(spark, data_dir, "task_runs"))
+    """Each series of failed runs of a job for a channel, when it ended, and whether it was long enough to escalate.
+
+    It reads the log of the channels on which every job runs every day, where a series is an outage of that many days.
+    """
+    return runs.failure_streaks(read_input(spark, data_dir, "daily_task_runs"))
 
 
 def channel_health(spark: SparkSession, data_dir: str, now: datetime = PERIOD_END) -> DataFrame:

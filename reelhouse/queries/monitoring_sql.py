@@ -76,24 +76,26 @@ WITH runs AS (
     SELECT *, first_value(if(status = 'SUCCESS', {{'at': started_at, 'run': run_id}}, NULL) IGNORE NULLS) OVER (
         PARTITION BY channel_handle, job_name ORDER BY started_at, run_id
         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovery
-    FROM {_FINISHED_RUNS}
+    FROM {_FINISHED_RUNS.replace("task_runs", "daily_task_runs")}
 )
 SELECT channel_handle, job_name, count(*) AS failed_runs, min(started_at) AS first_failed_at,
        max(started_at) AS last_failed_at, recovery['at'] AS recovered_at, count(*) >= 2 AS escalate
 FROM runs WHERE status = 'FAILED' GROUP BY channel_handle, job_name, recovery"""
 
+_CHANNEL = "lower(regexp_replace(channel_handle, '^ *@*| +$', '', 'g')) AS channel"
+
 CHANNEL_HEALTH = f"""
 WITH delivered AS (
-    SELECT lower(channel_handle) AS channel, count(*) AS n_records,
+    SELECT {_CHANNEL}, count(*) AS n_records,
            count(*) FILTER (len({REASONS}) = 0) / count(*) AS valid_share,
            (epoch_us(TIMESTAMP '2025-04-12') - epoch_us(max(extracted_at))) / 3.6e9 AS silent_hours
     FROM {RECORDS} GROUP BY ALL
 ), ran AS (
-    SELECT lower(channel_handle) AS channel, count(*) AS n_runs,
+    SELECT {_CHANNEL}, count(*) AS n_runs,
            count(*) FILTER (status = 'SUCCESS') / count(*) AS success_rate
     FROM {_FINISHED_RUNS} GROUP BY ALL
 ), spent AS (
-    SELECT lower(channel_handle) AS channel, CAST(sum(billed) AS BIGINT) AS units FROM {_BILLED_REQUESTS} GROUP BY ALL
+    SELECT {_CHANNEL}, CAST(sum(billed) AS BIGINT) AS units FROM {_BILLED_REQUESTS} GROUP BY ALL
 )
 SELECT channel, coalesce(n_records, 0) AS records, valid_share, silent_hours, coalesce(n_runs, 0) AS finished_runs,
        success_rate, coalesce(units, 0) AS quota_units, (silent_hours <= 24) IS TRUE AS fresh

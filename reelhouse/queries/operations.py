@@ -1,5 +1,7 @@
 """Running the platform: API quota and retries, and the scheduler's runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import quota, runs
@@ -41,6 +43,15 @@ def fetch_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.estimate_fetches(read_input(spark, data_dir, "fetch_requests"), _calls(spark, data_dir))
 
 
+def planned_fetch_costs(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 11, 18)) -> DataFrame:
+    """What fetching each channel's whole catalogue would cost at a moment, and whether its account has that left.
+
+    No request is made and no quota is used, so a caller can ask before deciding.
+    """
+    core, requests = (read_input(spark, data_dir, name) for name in ("core_videos", "fetch_requests"))
+    return quota.price_plans(quota.catalogue_plans(core, requests, moment), _calls(spark, data_dir), moment)
+
+
 def quota_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quota spent on each channel and endpoint.
 

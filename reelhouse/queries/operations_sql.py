@@ -43,6 +43,22 @@ SELECT request_id, pages AS list_calls, pages AS detail_calls, 1 + 2 * pages AS
        greatest(0, least(50, 9997 - used_before)) AS max_videos_possible
 FROM priced"""
 
+PLANNED_FETCH_COSTS = f"""
+WITH sizes AS (
+    SELECT lower(channel_handle) AS channel, count(*) AS videos, (count(*) + 49) // 50 AS pages
+    FROM core_videos WHERE channel_handle IS NOT NULL GROUP BY ALL
+), payers AS (
+    SELECT lower(channel_handle) AS channel, account_id, 10000 - (
+        SELECT CAST(coalesce(sum(units), 0) AS BIGINT) FROM {ATTEMPTS} a
+        WHERE a.account_id = r.account_id AND day = DATE '2025-04-11' AND called_at < TIMESTAMP '2025-04-11 18:00:00'
+    ) AS remaining
+    FROM fetch_requests r WHERE requested_at < TIMESTAMP '2025-04-11 18:00:00'
+    QUALIFY row_number() OVER (PARTITION BY lower(channel_handle) ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT channel, videos, pages AS list_calls, pages AS detail_calls, 1 + 2 * pages AS estimated_cost, account_id,
+       remaining, estimated_cost <= remaining AS quota_available
+FROM sizes LEFT JOIN payers USING (channel)"""
+
 QUOTA_BY_CHANNEL = f"""
 SELECT *, units / nullif(sum(units) OVER (), 0) AS unit_share
 FROM (SELECT lower(channel_handle) AS channel, endpoint, count(*) AS calls, CAST(sum(units) AS BIGINT) AS units,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import or_no_entries
 from reelhouse.operators import results
 from reelhouse.plans import service
-from reelhouse.plans.loads import Load
 from reelhouse.schemas import SERVICE_TRACKED_FIELDS
 from reelhouse.session import in_parallel
 from reelhouse.sources.inputs import read_fetches, read_input
@@ -20,14 +19,14 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _applied(
-    spark: SparkSession, data_dir: str, table: str, write: Callable[[Warehouse, DataFrame], Load]
+    spark: SparkSession, data_dir: str, table: str, write: Callable[[Warehouse, DataFrame], DataFrame]
 ) -> DataFrame:
     """One stored table after `write` has applied the readable results to it. The others are set aside."""
     warehouse, sheets = Warehouse.scratch(spark).adopt(data_dir, table), _sheets(spark, data_dir)
-    load, _ = in_parallel(
+    rows, _ = in_parallel(
         spark, lambda: write(warehouse, results.entries(sheets)), lambda: service.set_skipped_aside(warehouse, sheets)
     )
-    return load.rows
+    return rows
 
 
 def raw_extraction_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def raw_extraction_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     service.append_raw(warehouse, _sheets(spark, data_dir))
-    raw = service.raw_extractions(warehouse).read().drop("data_source", "first_pos", "readable")
+    raw = service.read_raw(warehouse).drop("data_source", "readable")
     video_ids = F.from_json("raw_data", "videos array<struct<video_id string>>")["videos"]["video_id"]
     return raw.withColumn("video_ids", or_no_entries(video_ids))
 

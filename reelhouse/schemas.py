@@ -52,6 +52,12 @@ SAVE_ORDER = ("saved_at", "result_id")
 
 # Without these, JSON would lose microseconds and could not show that a field is null.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Standard CSV. By default Spark would escape with backslashes, trim values and end a record at any line break.
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "lineSep": "\n",
+    "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": JSON_OPTIONS["timestampNTZFormat"],
+}
 
 _RAW = """
     video_id string, title string, description string, published_at string, duration string,
@@ -118,6 +124,10 @@ TABLES = {
     "quality_rules": """
         rule_id bigint, suite string, table_name string, metric string, column_name string,
         comparator string, threshold bigint, valid_min bigint""",
+    "api_answers": f"""
+        request_id bigint, endpoint string, parameter string, attempt int, http_status int, error_message string,
+        uploads_playlist_id string, next_page_token string, video_ids array<string>, video_items array<{VIDEO_ITEM}>""",
 }
+TABLES["daily_task_runs"] = TABLES["task_runs"]
 
 STORED_TABLES = ("staging_videos", "core_videos", "video_history")

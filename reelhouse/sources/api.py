@@ -1,47 +1,55 @@
-"""Fetching channels from the metered API, in parallel on the executors.
+"""Fetching channels from the metered API, or from a recording of it, in parallel on the executors.
 
 The result has the shape of the recorded tables (requests, list pages, detail responses, call log), so every batch job
 works on it unchanged. Quota is reserved before anything is fetched, which needs no counter shared between tasks and
 lets the requests of one busy account spread over the whole cluster.
 """
 
+import itertools
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 from http.client import HTTPException
 
 import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelhouse.operators import quota
+from reelhouse.operators.keyed import once
 from reelhouse.operators.paging import PAGE_SIZE, SCHEDULE_DEFAULT_VIDEOS, SERVICE_DEFAULT_VIDEOS
 from reelhouse.schemas import VIDEO_ITEM
 from reelhouse.scratch import materialize
 
-# Asks an endpoint with parameters on behalf of an account. Returns the HTTP status (None: no answer) and the body.
-Transport = Callable[[int, str, dict], tuple[int | None, dict]]
+# The crawler travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The low bits of a call's id number it within its request. No day's budget allows more calls than they can count.
-_CALL_NUMBER_BITS = 16
+# Makes one attempt, by its number, to ask an endpoint with parameters for a request. Returns the HTTP status (None: no
+# answer) and the body.
+Transport = Callable[[dict, str, dict, int], tuple[int | None, dict]]
+
+# This many requests of an account's day, in their order, share a task; if the API says its quota is spent, they stop.
+REQUESTS_PER_LANE = 100
 
 _ATTEMPT_SCHEMA = """
-    request_id bigint, account_id bigint, call_no int, attempt int, called_at timestamp_ntz, endpoint string,
-    page_token string, http_status int, body string"""
+    request_id bigint, account_id bigint, call_id bigint, attempt int, called_at timestamp_ntz, endpoint string,
+    page_token string, http_status int, error_message string, body string, status string, videos bigint"""
 
 # The API's answers, in its own field names. A video item has the fields of VIDEO_ITEM in the same order.
-_CHANNEL_ANSWER = "items array<struct<contentDetails struct<relatedPlaylists struct<uploads string>>>>"
-_PAGE_ANSWER = "nextPageToken string, items array<struct<contentDetails struct<videoId string>>>"
-_VIDEOS_ANSWER = """items array<struct<
+_CHANNEL_ITEMS = "array<struct<contentDetails struct<relatedPlaylists struct<uploads string>>>>"
+_PAGE_ITEMS = "array<struct<contentDetails struct<videoId string>>>"
+_VIDEO_ITEMS = """array<struct<
     id string,
     snippet struct<
         title string, publishedAt string, channelId string, channelTitle string, description string,
@@ -60,8 +68,8 @@ class HttpTransport:
     key_variable: str = "REELHOUSE_API_KEY_{account_id}"
     timeout_seconds: float = 30
 
-    def __call__(self, account_id: int, endpoint: str, parameters: dict) -> tuple[int | None, dict]:
-        key = os.environ[self.key_variable.format(account_id=account_id)]
+    def __call__(self, request: dict, endpoint: str, parameters: dict, attempt: int) -> tuple[int | None, dict]:
+        key = os.environ[self.key_variable.format(account_id=request["account_id"])]
         url = f"{self.base_url}/{endpoint}?{urllib.parse.urlencode({**parameters, 'key': key})}"
         status = None
         try:
@@ -79,6 +87,31 @@ class HttpTransport:
             return refusal
 
 
+def recorded_transport(request: dict, endpoint: str, parameters: dict, attempt: int) -> tuple[int | None, dict]:
+    """Answers from the `recording` that `with_recordings` has given the request. What it lacks gets no answer."""
+    call = endpoint, parameters.get("pageToken") or parameters.get("id", ""), attempt
+    for answer in request["recording"] or []:
+        if (answer["endpoint"], answer["parameter"], answer["attempt"]) == call:
+            return answer["http_status"], json.loads(answer["body"])
+    return None, {}
+
+
+def with_recordings(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to each request the `recording` of its rows in `api_answers`, as the bodies that the API would send."""
+    items = {
+        "channels": f"""CAST(transform(array_compact(array(uploads_playlist_id)), id -> struct(struct(struct(id))))
+                        AS {_CHANNEL_ITEMS})""",
+        "playlistItems": f"CAST(transform(video_ids, id -> struct(nvl2(id, struct(id), NULL))) AS {_PAGE_ITEMS})",
+        "videos": f"CAST(video_items AS {_VIDEO_ITEMS})",
+    }
+    rest = "next_page_token AS nextPageToken, nvl2(error_message, struct(error_message AS message), NULL) AS error"
+    bodies = " ".join(f"WHEN '{name}' THEN to_json(struct({value} AS items, {rest}))" for name, value in items.items())
+    call = ["endpoint", "parameter", "attempt"]
+    answer = F.struct(*call, "http_status", F.expr(f"CASE endpoint {bodies} END AS body"))
+    by_request = once(answers, ["request_id", *call]).groupBy("request_id")
+    return requests.join(by_request.agg(F.collect_list(answer).alias("recording")), "request_id", "left")
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a call is tried and how long to wait in between. After a rate limit the wait doubles each time."""
@@ -93,39 +126,59 @@ class RetryPolicy:
         return self.delay_seconds * (2 ** (attempt - 1) if status == 429 else 1)
 
 
+class _Stop(Exception):
+    """Ends a request early. Its argument is the request's status."""
+
+
 @dataclass
 class Crawler:
-    """Makes the calls of one task's requests and notes every attempt. It stops asking for accounts out of quota."""
+    """Makes the calls of one task's requests, with ids from `call_ids`, and notes every attempt."""
 
     transport: Transport
     retries: RetryPolicy
-    spent_accounts: set[int] = field(default_factory=set)
+    call_ids: Iterator[int] = field(default_factory=itertools.count)
+    spent_lanes: set[tuple[int, date, int]] = field(default_factory=set)
 
     def crawl(self, request: dict) -> list[dict]:
-        """Look the channel up, then fetch pages and their details, within the calls reserved for the request."""
-        attempts = []
-        ask = partial(self._call, request, attempts)
-        channels = ask("channels", part="contentDetails", forHandle=request["channel_handle"]).get("items")
-        paging = {"playlistId": channels[0]["contentDetails"]["relatedPlaylists"]["uploads"]} if channels else None
-        for offset in range(0, request["wanted"] if paging else 0, PAGE_SIZE):
-            size = min(PAGE_SIZE, request["wanted"] - offset)
+        """The attempts of one request; the last has its `status` and its number of `videos`."""
+        lane, attempts, videos = (request["account_id"], request["day"], request["lane"]), [], 0
+        if lane in self.spent_lanes:
+            return []
+        try:
+            status, videos = "FETCHED", self._walk(request, partial(self._call, request, lane, attempts))
+        except _Stop as stop:
+            (status,) = stop.args
+        attempts[-1] |= {"status": status, "videos": videos}
+        return attempts
+
+    @staticmethod
+    def _walk(request: dict, ask: Callable[..., dict]) -> int:
+        """Look the channel up, then page on until enough videos have details. Private ones are listed but have none."""
+        channel = ask("channels", part="contentDetails", forHandle=request["channel_handle"])
+        if not (playlists := _texts(channel, "contentDetails", "relatedPlaylists", "uploads")):
+            raise _Stop("NOT_FOUND")
+        paging, tokens, videos = {"playlistId": playlists[0]}, {None, ""}, 0
+        while videos < request["wanted"]:
+            size = min(PAGE_SIZE, request["wanted"] - videos)
             page = ask("playlistItems", part="contentDetails", maxResults=size, **paging)
-            if ids := [item["contentDetails"]["videoId"] for item in page.get("items", [])]:
-                ask("videos", part="snippet,contentDetails,statistics", id=",".join(ids))
-            if not ids or not page.get("nextPageToken"):
+            ids = _texts(page, "contentDetails", "videoId")
+            for batch in (ids[first : first + PAGE_SIZE] for first in range(0, len(ids), PAGE_SIZE)):
+                known = _texts(ask("videos", part="snippet,contentDetails,statistics", id=",".join(batch)), "id")
+                videos += sum(video_id in known for video_id in batch)
+            paging["pageToken"] = page.get("nextPageToken")
+            if not ids or paging["pageToken"] in tokens:
                 break
-            paging["pageToken"] = page["nextPageToken"]
-        return attempts
+            tokens.add(paging["pageToken"])
+        return min(videos, request["wanted"])
 
-    def _call(self, request: dict, attempts: list[dict], endpoint: str, **parameters) -> dict:
-        """The answer to one call; empty if it failed for good, or an earlier call of the request did."""
-        account = request["account_id"]
-        if account in self.spent_accounts or (attempts and attempts[-1]["http_status"] != 200):
-            return {}
+    def _call(self, request: dict, lane: tuple, attempts: list[dict], endpoint: str, **parameters) -> dict:
+        """The answer to one call. Stops the request if there is none, or if its reserved units are used up."""
+        if sum(attempt["http_status"] == 200 for attempt in attempts) >= request["reserved"]:
+            raise _Stop("QUOTA_SPENT")
         call = {
             "request_id": request["request_id"],
-            "account_id": account,
-            "call_no": attempts[-1]["call_no"] + 1 if attempts else 0,
+            "account_id": request["account_id"],
+            "call_id": next(self.call_ids),
             "endpoint": endpoint,
             "page_token": parameters.get("pageToken"),
         }
@@ -133,61 +186,78 @@ class Crawler:
         while pause is not None:
             time.sleep(pause)
             attempt, now = attempt + 1, datetime.now(timezone.utc).replace(tzinfo=None)
-            status, body = self.transport(account, endpoint, parameters)
-            attempts.append(
-                {**call, "attempt": attempt, "called_at": now, "http_status": status, "body": json.dumps(body)}
-            )
+            status, body = self.transport(request, endpoint, parameters, attempt)
+            message = _error_in(body)
+            # An error inside a 200 is a refusal, and is logged as one, so that no ledger bills it.
+            status = 403 if status == 200 and message is not None else status
+            answer = {"http_status": status, "error_message": message, "body": json.dumps(body)}
+            attempts.append({**call, "attempt": attempt, "called_at": now, **answer})
             pause = self.retries.pause(attempt, status)
-        if status == 403 and "quota" in (body.get("error", {}).get("message") or "").lower():
-            self.spent_accounts.add(account)
-        return body if status == 200 else {}
+        if status == 403 and "quota" in (message or "").lower():
+            self.spent_lanes.add(lane)
+            raise _Stop("QUOTA_SPENT")
+        if status != 200:
+            raise _Stop("FAILED")
+        return body
+
+
+def _error_in(body: object) -> str | None:
+    error = body.get("error") if isinstance(body, dict) else "the answer is no JSON object"
+    return None if error is None else str(error.get("message", "") if isinstance(error, dict) else error)
+
+
+def _texts(answer: dict, *path: str) -> list[str]:
+    """The text at a path in each of an answer's items. An item without it fails this request, and no other."""
+    values = answer.get("items") or []
+    for name in path:
+        if not isinstance(values, list) or not all(isinstance(value, dict) for value in values):
+            raise _Stop("FAILED")
+        values = [value.get(name) for value in values]
+    if not all(isinstance(value, str) for value in values):
+        raise _Stop("FAILED")
+    return values
 
 
 @dataclass(frozen=True)
 class Fetch:
-    """The requests with their reservations, and every attempt made for them with its raw answer."""
+    """The requests, and every attempt made for them with its raw answer."""
 
-    planned: DataFrame
+    requests: DataFrame
     attempts: DataFrame
 
-    def _answers(self, endpoint: str, schema: str) -> DataFrame:
+    def _answers(self, endpoint: str, items: str) -> DataFrame:
         answered = self.attempts.where(f"endpoint = '{endpoint}' AND http_status = 200")
-        return answered.withColumn("answer", F.from_json("body", schema))
+        return answered.withColumn("answer", F.from_json("body", f"nextPageToken string, items {items}"))
 
     def _playlists(self) -> DataFrame:
-        return self._answers("channels", _CHANNEL_ANSWER).selectExpr(
+        return self._answers("channels", _CHANNEL_ITEMS).selectExpr(
             "request_id", "get(answer.items, 0).contentDetails.relatedPlaylists.uploads AS uploads_playlist_id"
         )
 
     def outcomes(self) -> DataFrame:
-        """Per request: FETCHED, NOT_FOUND, QUOTA_SPENT or FAILED, with its attempts, units and videos."""
-        items = F.expr("if(http_status = 200, zeroifnull(json_array_length(get_json_object(body, '$.items'))), 0)")
-        made = self.attempts.withColumn("items", items).groupBy("request_id").agg(
+        """Per request: FETCHED, NOT_FOUND, QUOTA_SPENT or FAILED, with its attempts, units and, if fetched, videos."""
+        made = self.attempts.groupBy("request_id").agg(
+            F.expr("max(status) AS status"),
             F.expr("count(*) AS attempts"),
             F.expr("count_if(http_status = 200) AS quota_used"),
-            F.expr("sum(if(endpoint = 'videos', items, 0)) AS videos"),
-            F.expr("max_by(struct(endpoint, http_status, error_message, items), struct(call_id, attempt)) AS last"),
+            F.expr("max(videos) AS videos"),
         )
-        status = """CASE
-            WHEN last IS NULL OR last.http_status = 403 AND last.error_message ILIKE '%quota%' THEN 'QUOTA_SPENT'
-            WHEN NOT last.http_status <=> 200 THEN 'FAILED'
-            WHEN last.endpoint = 'channels' AND last.items = 0 THEN 'NOT_FOUND' ELSE 'FETCHED' END AS status"""
         counters = [f"zeroifnull({name}) AS {name}" for name in ("attempts", "quota_used", "videos")]
-        return self.planned.join(made, "request_id", "left").selectExpr(
-            "request_id", "account_id", "channel_handle", status, *counters
+        return self.requests.join(made, "request_id", "left").selectExpr(
+            "request_id", "account_id", "channel_handle", "coalesce(status, 'QUOTA_SPENT') AS status", *counters
         )
 
     def tables(self) -> dict[str, DataFrame]:
         """The fetch as input tables, by name. Requests that broke off are left out of `fetch_requests`."""
-        finished = self.outcomes().where("status IN ('FETCHED', 'NOT_FOUND')")
-        requests = self.planned.drop("wanted", "reserved").join(finished, "request_id", "left_semi")
+        finished = self.attempts.where("status IN ('FETCHED', 'NOT_FOUND')")
+        requests = self.requests.join(finished, "request_id", "left_semi")
         return {
             "fetch_requests": requests.join(self._playlists(), "request_id"),
-            "playlist_pages": self._answers("playlistItems", _PAGE_ANSWER).selectExpr(
+            "playlist_pages": self._answers("playlistItems", _PAGE_ITEMS).selectExpr(
                 "call_id AS page_fetch_id", "request_id", "called_at AS fetched_at", "page_token",
                 "answer.nextPageToken AS next_page_token", "answer.items.contentDetails.videoId AS video_ids",
             ),
-            "video_responses": self._answers("videos", _VIDEOS_ANSWER).selectExpr(
+            "video_responses": self._answers("videos", _VIDEO_ITEMS).selectExpr(
                 "call_id AS response_id", "request_id", "called_at AS fetched_at",
                 f"CAST(answer.items AS array<{VIDEO_ITEM}>) AS video_items",
             ),
@@ -199,44 +269,48 @@ class Fetch:
 
 
 def reserve_quota(requests: DataFrame, calls: DataFrame, limit: int = quota.DAILY_LIMIT) -> DataFrame:
-    """Add the videos `wanted`, and whether the most that a request can cost is `reserved` for it.
+    """Add the videos `wanted`, the units `reserved` for the request (0 if it cannot be afforded) and its `turn`.
 
-    Requests take their turn in order of time, on top of what the call log shows their account had used by then.
+    A request is admitted for what it costs without private videos. It also gets a share of its account's spare units,
+    for the further pages that private videos make necessary.
     """
     wanted = f"""if(origin = 'schedule', coalesce(nullif(max_results, 0), {SCHEDULE_DEFAULT_VIDEOS}),
                     coalesce(max_results, {SERVICE_DEFAULT_VIDEOS}))"""
-    asked = requests.drop("uploads_playlist_id").withColumn("wanted", F.expr(f"greatest({wanted}, 0)"))
+    asked = requests.withColumn("wanted", F.expr(f"greatest({wanted}, 0)"))
     return quota.reserve(asked, calls, F.expr(f"1 + 2 * ceil(wanted / {PAGE_SIZE})"), limit)
 
 
 def fetch_channels(
     requests: DataFrame,
     calls: DataFrame,
-    transport: Transport,
+    source: Transport | DataFrame,
     retries: RetryPolicy = RetryPolicy(),
     limit: int = quota.DAILY_LIMIT,
     tasks: int | None = None,
 ) -> Fetch:
     """Fetch the requests that their accounts can afford, at most `tasks` at a time.
 
-    The attempts are written to shared storage at once, so that no later step, and no lost executor, repeats the calls
-    of a task that has finished.
+    `source` is a transport, or a recording in the shape of `api_answers` to replay. Calls are numbered from above the
+    greatest id in the log. The attempts are written to shared storage at once, so that no later step, and no lost
+    executor, repeats the calls of a task that has finished.
     """
-    planned = materialize(reserve_quota(requests, calls, limit))
-    schema = StructType.fromDDL(_ATTEMPT_SCHEMA)
-    work = planned.where("reserved").select("request_id", "account_id", "channel_handle", "wanted")
-    spread = work.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
-    attempts = spread.mapInArrow(partial(_crawl_task, transport, retries, to_arrow_schema(schema)), schema)
-    return Fetch(planned, materialize(attempts.withColumns({
-        "call_id": F.expr(f"shiftleft(request_id, {_CALL_NUMBER_BITS}) + call_no"),
-        "error_message": F.expr("if(http_status = 200, NULL, get_json_object(body, '$.error.message'))"),
-    })))
-
-
-def _crawl_task(
-    transport: Transport, retries: RetryPolicy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    crawler = Crawler(transport, retries)
-    for batch in batches:
-        for request in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist(crawler.crawl(request), schema)
+    requests = requests.drop("uploads_playlist_id")
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    work = reserve_quota(requests, calls, limit).where("reserved > 0").selectExpr(
+        "request_id", "account_id", "date(requested_at) AS day", f"turn div {REQUESTS_PER_LANE} AS lane", "turn",
+        "channel_handle", "wanted", "reserved",
+    )
+    if isinstance(source, DataFrame):
+        work, source = with_recordings(work, source), recorded_transport
+    first_id, schema = calls.select(F.zeroifnull(F.max("call_id")) + 1).first()[0], StructType.fromDDL(_ATTEMPT_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def crawl(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crawler = Crawler(source, retries, itertools.count(first_id + TaskContext.get().partitionId(), tasks))
+        for batch in batches:
+            for request in batch.to_struct_array():
+                yield pa.RecordBatch.from_pylist(crawler.crawl(request.as_py()), arrow_schema)
+
+    lane = ["account_id", "day", "lane"]
+    in_turn = work.repartition(tasks, *lane).sortWithinPartitions(*lane, "turn")
+    return Fetch(requests, materialize(in_turn.mapInArrow(crawl, schema)))

@@ -5,12 +5,14 @@ aside whole. They come from a folder of loose JSON files or from bundles: Parque
 which spares the file system billions of small objects.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.errors import MalformedFileError
 from reelhouse.functions.text import or_no_entries
-from reelhouse.schemas import RAW_FIELDS, TABLES
+from reelhouse.schemas import RAW_VIDEO, TABLES
 from reelhouse.sources.files import Folder
 
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,9 +26,14 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
-# A field declared as string takes any JSON value as text. Variants are for fields whose JSON type matters.
-_RECORD = "struct<" + ", ".join(f"{name} {'variant' if name == 'tags' else 'string'}" for name in RAW_FIELDS) + ">"
-_HEADER = "channel_handle string, extraction_date string, total_videos variant"
+# A field declared as string takes any JSON value as text.
+_FIELDS = f"channel_handle string, extraction_date string, total_videos bigint, videos array<{RAW_VIDEO}>"
+
+# A field name that no body can hold, since it is drawn anew in every process.
+_FRAME = f"_{uuid.uuid4().hex}"
+# Put before the text of every JSON string, this tells a string from the other values when all are read as text.
+STRING_MARK = "$"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -59,47 +66,62 @@ def as_file_rows(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _documents(files: DataFrame, fields: str) -> DataFrame:
-    """Add `well_formed`, and the body as a `document` with the given fields, which is null for a malformed file.
+def _framed(fields: str) -> Column:
+    """The body, parsed as the first entry of a list whose second is a sentinel.
 
-    `from_json` ignores whatever follows the first value. So the body is parsed as the first of two list entries, with
-    its hash behind the list: the parser finds that hash only if it has read through to the body's end.
+    `from_json` ignores whatever follows the first value. It finds the sentinel only behind exactly one whole value.
     """
-    hashed = files.withColumn("_hash", F.xxhash64("body").cast("string"))
-    wrapped = F.concat(F.lit('{"_pair":['), "body", F.lit(',null],"_end":'), "_hash", F.lit("}"))
-    schema = f"_pair array<struct<{fields}>>, _end string, {_UNPARSED} string"
-    # The generator keeps later filters from parsing the body a second time.
-    parsed = hashed.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STANDARD_JSON))))
-    document = F.get("_pair", 0)
-    one_object = F.isnull(_UNPARSED) & F.expr("_end <=> _hash AND array_size(_pair) <=> 2") & document.isNotNull()
-    no_null_videos = F.equal_null(F.array_size(document["videos"]), F.array_size(F.array_compact(document["videos"])))
-    checked = parsed.withColumn("well_formed", one_object & no_null_videos)
-    return checked.select(*files.columns, "well_formed", F.when(F.col("well_formed"), document).alias("document"))
+    wrapped = F.concat(F.lit(f'{{"{_FRAME}":['), "body", F.lit(f',{{"{_FRAME}":true}}]}}'))
+    schema = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, {_UNPARSED} string"
+    return F.from_json(wrapped, schema, _STANDARD_JSON)
+
+
+def _read_whole(framed: Column) -> Column:
+    """Whether a framed body was one object in which every declared field had its type, and no video was null."""
+    entries = framed[_FRAME]
+    document = F.get(entries, 0)
+    one_object = (F.array_size(entries) == 2) & document.isNotNull() & F.get(entries, 1)[_FRAME]
+    no_null_videos = F.forall(or_no_entries(document["videos"]), F.isnotnull)
+    return F.equal_null(framed[_UNPARSED].isNull() & one_object & no_null_videos, F.lit(True))
+
+
+def _well_formed() -> Column:
+    """The test of all readers: the body is one JSON object whose `videos` is missing, null or a list of objects."""
+    return F.exists(F.array(_framed(f"videos array<struct<{_FRAME} boolean>>")), _read_whole)
+
+
+def _marked(field: str, kind: str) -> Column:
+    """A top-level field of a well-formed body, in which every name and string starts with `STRING_MARK`."""
+    body = F.regexp_replace("body", _JSON_STRING, f'"\\{STRING_MARK}$1"')
+    return F.from_json(body, f"`{STRING_MARK}{field}` {kind}", _STANDARD_JSON)[STRING_MARK + field]
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per file: `well_formed`, the header and `videos`, all null for a malformed file.
 
-    A file is well-formed if it is one JSON object whose `videos` is missing, null or a list of objects.
+    Most bodies are parsed once. Only if that meets a value of an unexpected type, which it reads as null, is the body
+    tested for its form alone. `declared_total` is the text of a total that is a JSON integer of any size.
+
     `field_names` lists the fields that each record spells out. It tells an explicit null from a missing field,
-    so it is only worked out, by a second parse, for bodies that contain a null or tags that are read as one.
+    so it is only worked out for bodies that contain a null or a value that is read as one.
     """
-    videos = F.transform(
-        or_no_entries("document.videos"), lambda video: video.withField("tags", video["tags"].try_cast("array<string>"))
-    )
+    # The generators keep later steps from parsing the body again for each use.
+    parsed = files.withColumn("_framed", F.explode_outer(F.array(_framed(_FIELDS))))
+    typed, document = _read_whole(F.col("_framed")), F.get(F.col("_framed")[_FRAME], 0)
+    checked = parsed.withColumn("well_formed", F.explode_outer(F.array(typed | _well_formed())))
+    other_total = F.get(F.regexp_extract_all(_marked("total_videos", "string"), F.lit(r"\A-?\d+\z"), 0), 0)
     spelled_out = F.from_json("body", "videos array<map<string, string>>", _STANDARD_JSON)["videos"]
-    has_nulls = F.expr("""well_formed AND (contains(body, 'null')
-        OR exists(document.videos.tags, tags -> tags IS NOT NULL AND try_cast(tags AS array<string>) IS NULL))""")
-    return _documents(files, f"{_HEADER}, videos array<{_RECORD}>").select(
+    contents = {
+        "channel_handle": document["channel_handle"],
+        "extraction_date": document["extraction_date"],
+        "declared_total": F.when(typed, document["total_videos"].cast("string")).otherwise(other_total),
+        "videos": or_no_entries(document["videos"]),
+        "field_names": F.when(~typed | F.contains("body", F.lit("null")), F.transform(spelled_out, F.map_keys)),
+    }
+    return checked.select(
         *[name for name in files.columns if name != "body"],
         "well_formed",
-        "document.channel_handle",
-        "document.extraction_date",
-        F.expr(
-            "if(schema_of_variant(document.total_videos) = 'BIGINT', CAST(document.total_videos AS bigint), NULL)"
-        ).alias("declared_videos"),
-        F.when(F.col("well_formed"), videos).alias("videos"),
-        F.when(has_nulls, F.transform(spelled_out, F.map_keys)).alias("field_names"),
+        *[F.when(F.col("well_formed"), value).alias(name) for name, value in contents.items()],
     )
 
 
@@ -128,6 +150,12 @@ def file_records(documents: DataFrame) -> DataFrame:
 
 
 def untyped_records(files: DataFrame) -> DataFrame:
-    """One row per record of the well-formed files, as a map `record` of all its fields, known or not."""
-    documents = _documents(files, "videos array<map<string, variant>>")
-    return documents.select("file_name", "modified_at", F.explode("document.videos").alias("record"))
+    """One row per record of the well-formed files, with the `names` and `values` of all its fields, known or not.
+
+    Values are JSON text, except that a string is its own text behind `STRING_MARK`.
+    """
+    videos = F.when(_well_formed(), _marked("videos", "array<map<string, string>>"))
+    return files.select("file_name", "modified_at", F.explode(videos).alias("record")).selectExpr(
+        "file_name", "modified_at",
+        "transform(map_keys(record), name -> substring(name, 2)) AS names", "map_values(record) AS values",
+    )

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from reelhouse.errors import EmptyInputError, WriteConflictError
 from reelhouse.functions.timestamps import utc_day
 from reelhouse.operators.keyed import join_on, only_keys, stack, without_keys
-from reelhouse.schemas import JSON_OPTIONS
+from reelhouse.schemas import CSV_OPTIONS, JSON_OPTIONS
 from reelhouse.session import small_frame
 from reelhouse.sources.files import Folder
 
@@ -58,7 +58,7 @@ class Table:
         self.path = self._folder.path
         self._declared_schema = schema
         self._format = file_format
-        self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._options = {"json": JSON_OPTIONS, "csv": CSV_OPTIONS}.get(file_format, {})
         self.version = self._last_version() if version is None else version
         self._state = self._state_at(self.version)
 

@@ -15,12 +15,14 @@ from reelhouse.schemas import STORED_TABLES, TABLES
 from reelhouse.scratch import scratch_folder
 from reelhouse.session import shuffle_partitions, small_frame
 from reelhouse.sources.buckets import read_bucketed, write_bucketed
+from reelhouse.sources.files import Folder
 from reelhouse.sources.inputs import input_path
-from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Table
+from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Notes, Table
 
 CLOSED = "closed"
 
 _BUCKETS_SUFFIX = "-video-buckets-"
+_VERIFIED_NOTE = "version_with_unique_ids"
 
 # The loads that opened and closed a version, and the service result it came from. Null in adopted rows.
 _LINEAGE = {"opened_by_load": "bigint", "closed_by_load": "bigint", "result_id": "bigint", "list_pos": "int"}
@@ -38,6 +40,15 @@ class VideoTable(KeyedTable):
         super().__init__(spark, path, ["video_id"], schema)
         self._bucketed = bucketed
 
+    @property
+    def ids_verified(self) -> bool:
+        """Whether this very version was checked to hold no `video_id` twice before it was published."""
+        return self.notes.get(_VERIFIED_NOTE) == self.version
+
+    def publish_verified(self, draft: Draft, notes: Notes | None = None) -> None:
+        """Replace all rows by a draft that was checked to hold no `video_id` twice."""
+        self.publish(draft, drop=self.parts, notes={**(notes or {}), _VERIFIED_NOTE: self.version + 1})
+
     def read_for_upsert(self) -> DataFrame:
         """All rows, with the key that they are bucketed by if they are."""
         if buckets := self._stored_buckets():
@@ -157,6 +168,31 @@ class Warehouse:
         """The rows of staging, core and history by table name, without the warehouse's own lineage columns."""
         return {name: self.stored(name).read().drop(*_LINEAGE) for name in STORED_TABLES}
 
+    def table_names(self, below: str = "") -> list[str]:
+        """The names of all tables that have been published to, wherever they lie."""
+        names = [] if below else [name for name in self.locations if self.table(name).version]
+        for name in (below + folder for folder in Folder(self.spark, f"{self.root}/{below}").subfolders()):
+            if name not in self.locations:
+                names += [name] if self.table(name).version else self.table_names(f"{name}/")
+        return sorted(names)
+
+    def reclaimable(self, keep_versions: int = 1) -> DataFrame:
+        """The tables' folders that none of their last versions needs, with their size. Nothing is removed.
+
+        Ask while no job is writing, or its unpublished draft is listed too. Files that were adopted never are.
+        """
+        tables = {name: self.table(name) for name in self.table_names()}
+        read = {table.locate(folder) for table in tables.values() for part in table.parts.values() for folder in part}
+        rows = [
+            {"table_name": name, "folder": folder, **dict(zip(("files", "bytes"), Folder(self.spark, folder).usage()))}
+            for name, table in tables.items()
+            for folder in table.unused_folders(keep_versions)
+            if folder not in read
+        ]
+        folders = small_frame(self.spark, rows, "table_name string, folder string, files bigint, bytes bigint")
+        part = F.nullif(F.regexp_extract("folder", "/part=([^/]+)$", 1), F.lit(""))
+        return folders.select("table_name", part.alias("part"), "folder", "files", "bytes")
+
     def adopt(self, data_dir: str, *tables: str) -> Warehouse:
         """Start the named stored tables, by default all three, from those of an input folder."""
         for name in tables or STORED_TABLES:

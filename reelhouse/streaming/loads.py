@@ -2,29 +2,20 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.operators import history
-from reelhouse.operators.keyed import once, stack
+from reelhouse.operators.keyed import once
 from reelhouse.operators.standardize import convert, trackable
 from reelhouse.operators.upsert import merge_file_records
 from reelhouse.plans.loads import set_malformed_aside
-from reelhouse.schemas import (
-    ARRIVAL_ORDER,
-    EVENT_ORDER,
-    RAW_FIELDS,
-    RECORD_KEY,
-    STANDARD_FIELDS,
-    TABLES,
-    TRACKED_FIELDS,
-)
-from reelhouse.session import cached, in_parallel, temporary_settings
+from reelhouse.schemas import ARRIVAL_ORDER, EVENT_ORDER, RECORD_KEY, STANDARD_FIELDS, TABLES, TRACKED_FIELDS
+from reelhouse.session import cached, in_parallel
 from reelhouse.sources import snapshot_files
-from reelhouse.sources.tables import PATCHES, Draft, KeyedTable, Notes, Table
-from reelhouse.sources.warehouse import CLOSED, Warehouse
-from reelhouse.streaming.runner import StreamJob
+from reelhouse.sources.tables import PATCHES, Draft, KeyedTable, Notes
+from reelhouse.sources.warehouse import CLOSED
+from reelhouse.streaming.runner import BATCH_LIMIT, StreamJob
 
 _VIDEO = ["video_id"]
 
@@ -42,7 +33,7 @@ class StagingStream(StreamJob):
 
     def watch_loose_files(self, folder: str) -> DataFrame:
         """Like `watch`, for a folder of loose JSON files instead of bundles."""
-        reader = self.spark.readStream.options(**snapshot_files.LOOSE_FILE_OPTIONS)
+        reader = self.spark.readStream.options(**snapshot_files.LOOSE_FILE_OPTIONS, **BATCH_LIMIT)
         return snapshot_files.as_file_rows(reader.load(str(folder), "binaryFile", snapshot_files.LOOSE_FILE_SCHEMA))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -68,31 +59,26 @@ class _FeedStream(StreamJob):
     source = "video_snapshots"
     arrival = "landed_at"
 
-    @abstractmethod
-    def transform_accepted(self, records: DataFrame) -> DataFrame:
-        """The streaming transformations of the accepted records."""
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What is kept of a batch while it is written, so that its files are read only once. By default all of it."""
+        return batch
 
     @abstractmethod
     def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        """Write what one batch of them changes in the table."""
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Rejected records travel beside the others, in a column of their own, so that one checkpoint covers both."""
-        rejected = stream.where(~trackable()).select(F.struct("*").alias("rejected"))
-        return stack(self.transform_accepted(stream.where(trackable())), rejected)
+        """Write what the accepted records of one batch, standardized, change in the table."""
 
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
-        with cached(batch):
+        with cached(self.condense(batch)) as records:
             draft, _ = in_parallel(
                 self.spark,
-                lambda: self.draft_patch(batch.where("rejected IS NULL").drop("rejected"), table),
-                lambda: self._rejected.put(label, batch.where("rejected IS NOT NULL").select("rejected.*")),
+                lambda: self.draft_patch(convert(records.where(trackable())), table),
+                lambda: self._rejected.patch(records.where(~trackable()).select(*batch.columns)),
             )
         table.publish_patch(draft, notes)
 
     @property
-    def _rejected(self) -> Table:
-        return self.warehouse.table(f"{self.name}_rejected", schema=TABLES[self.source])
+    def _rejected(self) -> KeyedTable:
+        return self.warehouse.keyed(f"{self.name}_rejected", RECORD_KEY, TABLES[self.source])
 
     def rejected(self) -> DataFrame:
         """The rejected records, with their raw values."""
@@ -102,41 +88,37 @@ class _FeedStream(StreamJob):
 class CoreStream(_FeedStream):
     """Keeps each video's most recently extracted record in `live_core`, however late older ones arrive.
 
-    This is a streaming aggregation with one row of state per video. Spark emits the videos that a batch has touched,
-    so the stored table is never read for a lookup. Copies and arrival order cannot affect a minimum or maximum.
-
-    The state is spread over `state_partitions`, by default the session's shuffle partitions. That number is fixed for
-    the life of the checkpoint, and every batch pays for each of them.
+    The stream has no state of its own. Each batch is reduced to one row per video and merged with the stored rows of
+    those videos, which carry their place in the feed. Copies and arrival order cannot affect a minimum or maximum.
     """
 
     name = "core_stream"
-    output_mode = "update"
     _COLUMNS = (*STANDARD_FIELDS, "channel_handle", "extracted_at", "created_at", "updated_at")
-
-    def __init__(self, warehouse: Warehouse, state_partitions: int | None = None):
-        super().__init__(warehouse)
-        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-
-    def start(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
-        """A stream takes its own copy of the settings as it starts."""
-        with temporary_settings(self.spark, self._settings):
-            return super().start(stream, checkpoint, every)
+    _SCHEMA = f"{TABLES['core_videos']}, extracted_at timestamp_ntz, extraction_id bigint, list_pos int"
 
     @property
     def table(self) -> KeyedTable:
-        return self.warehouse.keyed("live_core", _VIDEO, f"{TABLES['core_videos']}, extracted_at timestamp_ntz")
+        return self.warehouse.keyed("live_core", _VIDEO, self._SCHEMA)
 
-    def transform_accepted(self, records: DataFrame) -> DataFrame:
-        values = F.struct(*RAW_FIELDS, "channel_handle", "extracted_at")
-        videos = records.groupBy(_VIDEO).agg(
-            F.max_by(values, F.struct(*EVENT_ORDER)).alias("newest"),
-            F.min("landed_at").alias("created_at"),
-            F.max("landed_at").alias("updated_at"),
-        )
-        return convert(videos.select("newest.*", "created_at", "updated_at")).select(*self._COLUMNS)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """One row per video, and each rejected record by itself."""
+        stamped = batch.selectExpr("*", "landed_at AS created_at", "landed_at AS updated_at")
+        return self._newest(stamped, F.when(~trackable(), F.struct(*RECORD_KEY)))
 
     def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        return table.draft(accepted, PATCHES)
+        videos = accepted.select(*self._COLUMNS, *RECORD_KEY)
+        if table.parts:
+            videos = self._newest(videos.unionByName(table.read_keys_of(videos).select(*videos.columns)))
+        return table.draft(videos, PATCHES)
+
+    @staticmethod
+    def _newest(rows: DataFrame, *apart: Column) -> DataFrame:
+        values = F.struct(*rows.drop("created_at", "updated_at").columns)
+        return rows.groupBy(*_VIDEO, *apart).agg(
+            F.max_by(values, F.struct(*EVENT_ORDER)).alias("newest"),
+            F.min("created_at").alias("created_at"),
+            F.max("updated_at").alias("updated_at"),
+        ).select("newest.*", "created_at", "updated_at")
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self._COLUMNS)
@@ -162,11 +144,9 @@ class HistoryStream(_FeedStream):
     def table(self) -> KeyedTable:
         return self.warehouse.keyed("live_history", _VIDEO, self._SCHEMA)
 
-    def transform_accepted(self, records: DataFrame) -> DataFrame:
-        return convert(records).select("video_id", *TRACKED_FIELDS, "extracted_at", *ARRIVAL_ORDER)
-
     def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        rows = history.apply_arrivals(table.read_keys_of(accepted), accepted)
+        arrivals = accepted.select("video_id", *TRACKED_FIELDS, "extracted_at", *ARRIVAL_ORDER)
+        rows = history.apply_arrivals(table.read_keys_of(arrivals), arrivals)
         part = F.when(F.isnull("version_no"), self._STALE).when(F.isnull("valid_to"), PATCHES).otherwise(CLOSED)
         return table.draft(rows, part)
 

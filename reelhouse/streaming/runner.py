@@ -14,6 +14,9 @@ from reelhouse.scratch import scratch_folder, scratch_scope
 from reelhouse.sources.tables import Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 
+# A backlog is worked off in batches of about this size, so that none outgrows the cluster's memory.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(16 << 30)}
+
 
 class StreamJob(ABC):
     """A job that applies micro-batches to warehouse tables, each exactly once.
@@ -57,7 +60,8 @@ class StreamJob(ABC):
         return StructType([declared[name] for name in self.columns or declared.names])
 
     def watch(self, folder: str, **options: str) -> DataFrame:
-        """The stream of rows in the Parquet files that appear in a folder."""
+        """The stream of rows in the Parquet files that appear in a folder. `options` can set another batch size."""
+        options = options if "maxFilesPerTrigger" in options else BATCH_LIMIT | options
         return self.spark.readStream.schema(self.schema).options(**options).parquet(str(folder))
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:

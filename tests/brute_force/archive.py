@@ -140,6 +140,18 @@ def channel_manifest(tables):
         }
 
 
+def channel_manifest_lookup(tables):
+    by_channel = {rows[0]["channel"]: rows for rows in grouped(results(tables), "channel").values()}
+    for handle in {request["channel_handle"] for request in tables["fetch_requests"]}:
+        rows = by_channel.get(handle.lower(), [])
+        last = rows[-1] if rows else {}
+        yield {
+            "asked_handle": handle, "found": bool(rows), "extractions_count": len(files(rows)),
+            "last_extraction": last.get("extraction_date"), **pick(last.get("statistics", {}), statistics([{}])),
+            "extraction_history": [pick(row, ["extraction_date", "videos_count", "file_name"]) for row in rows[-50:]],
+        }
+
+
 def extraction_log(tables):
     for day, rows in grouped(results(tables), "day").items():
         for entry_no, row in enumerate(rows, 1):
@@ -156,3 +168,9 @@ def log_retention(tables):
             "log_day": day, "entries": len(rows), "last_written_at": rows[-1]["saved_at"], "expired": expired,
             "entries_left": 0 if expired else len(rows),
         }
+
+
+def reclaimable_storage(tables):
+    """Without the names and sizes of the folders, which differ from run to run."""
+    expired = [day["log_day"] for day in log_retention(tables) if day["expired"]]
+    return [{"table_name": "archive/logs", "part": str(day)} for day in expired]

@@ -5,11 +5,21 @@ import re
 
 from reelhouse.schemas import RAW_FIELDS, STAGING_COLUMNS
 from tests.brute_force.store import Store
-from tests.brute_force.values import grouped, in_order, pick, readable, stamp, standardized
+from tests.brute_force.values import fitting, grouped, in_order, pick, readable, stamp, standardized
 
 NAME = re.compile(r"video_data_(.+)_([0-9]{8})_[0-9]{6}\.json", re.DOTALL)
+
+
+class Object(dict):
+    """A JSON object that also remembers its fields as they were written, repeats included."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
 JSON_TYPES = {
-    type(None): "null", str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"
+    type(None): "null", str: "string", int: "number", float: "number", bool: "boolean", list: "array", Object: "object"
 }
 
 
@@ -20,7 +30,7 @@ def refuse(constant):
 def document(file):
     """The parsed body with a list in `videos`, or None if the file is malformed."""
     try:
-        parsed = json.loads(file["body"] or "", parse_constant=refuse)
+        parsed = json.loads(file["body"] or "", parse_constant=refuse, object_pairs_hook=Object)
     except ValueError:
         return None
     if not isinstance(parsed, dict):
@@ -31,10 +41,14 @@ def document(file):
     return {**parsed, "videos": videos}
 
 
+def compact(value):
+    if isinstance(value, Object):
+        return "{" + ",".join(f"{compact(name)}:{compact(field)}" for name, field in value.pairs) + "}"
+    return f"[{','.join(map(compact, value))}]" if isinstance(value, list) else json.dumps(value, ensure_ascii=False)
+
+
 def text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else compact(value)
 
 
 def header(parsed):
@@ -87,7 +101,7 @@ def snapshot_file_audit(tables):
             "name_channel": name and name[1],
             "name_day": name and name[2],
             "status": status,
-            "declared_videos": declared, "actual_videos": actual, "distinct_ids": ids,
+            "declared_videos": declared and fitting(declared), "actual_videos": actual, "distinct_ids": ids,
         }
 
 

@@ -14,7 +14,7 @@ from reelhouse.queries import (
     streams_sql,
 )
 from reelhouse.schemas import TABLES
-from tests.brute_force import archive, files, loading, requests
+from tests.brute_force import archive, files, live, loading, requests
 from tests.helpers import read_tables
 
 STATEMENTS = {
@@ -32,6 +32,7 @@ STATEMENTS = {
     "legacy_channel_fetch": extraction_sql.LEGACY_CHANNEL_FETCH,
     "unavailable_videos": extraction_sql.UNAVAILABLE_VIDEOS,
     "export_staging_snapshots": files_sql.EXPORT_STAGING_SNAPSHOTS,
+    "export_catalogue_csv": files_sql.EXPORT_CATALOGUE_CSV,
     "history_rebuild": history_sql.HISTORY_REBUILD,
     "history_late_corrections": history_sql.HISTORY_LATE_CORRECTIONS,
     "history_repair": history_sql.HISTORY_REPAIR,
@@ -51,6 +52,7 @@ STATEMENTS = {
     "api_retry_outcomes": operations_sql.API_RETRY_OUTCOMES,
     "quota_ledger": operations_sql.QUOTA_LEDGER,
     "fetch_cost_estimates": operations_sql.FETCH_COST_ESTIMATES,
+    "planned_fetch_costs": operations_sql.PLANNED_FETCH_COSTS,
     "quota_by_channel": operations_sql.QUOTA_BY_CHANNEL,
     "run_reports": operations_sql.RUN_REPORTS,
     "failure_alerts": operations_sql.FAILURE_ALERTS,
@@ -86,8 +88,11 @@ BRUTE_FORCE = {
     "archive_extractions": archive.archive_extractions,
     "daily_archive": archive.daily_archive,
     "channel_manifest": archive.channel_manifest,
+    "channel_manifest_lookup": archive.channel_manifest_lookup,
     "extraction_log": archive.extraction_log,
     "log_retention": archive.log_retention,
+    "reclaimable_storage": archive.reclaimable_storage,
+    "live_api_extraction": live.live_api_extraction,
     "extract_channel_snapshots": requests.extract_channel_snapshots,
     "daily_ingest": requests.daily_ingest,
     "read_snapshot_files": files.read_snapshot_files,

@@ -48,6 +48,15 @@ BROKEN_BODIES = [
     "{}{}", "{},{}", "{}]}", '{"videos": [null]}', '{"videos": [{"video_id": "a"}, 3]}', '{"videos": {}}',
     '{"videos": ""}', '{"videos": "[]"}', '{"videos": [[]]}', "{'videos': []}", '{"total_videos": NaN}',
     '{"videos": [],}', '{"total_videos": 01}', "{},null]} ", "{} // note",
+    '{}],"_pair":[{"videos":[{"video_id":"e"}]}', '{},null],"x":[{}', '{"videos": [{"tags": 5}, 3]}',
+]
+RARE_BODIES = [
+    '{"videos": [{"video_id": "b", "tags": [{"k": 1, "k": 2}]}]}',
+    '{"videos": [{"video_id": "c", "title": 1.0, "tags": [1.0, {"z": 1, "a": [2.5]}]}]}',
+    '{"videos": [{"video_id": "d", "extra": {"k": 1, "k": 2}, "title": 1, "title": "\\"$\\\\"}], "total_videos": 1}',
+    '{"videos": [{"tags": {"a": [{}]}, "video_id": "f"}, {"video_id": "g"}], "total_videos": {"k": 1, "k": 2}}',
+    '{"videos": [{"video_id": "h"}], "total_videos": 18446744073709551617}',
+    json.dumps({"videos": [{"video_id": "i", "description": '"\\' * 20_000}], "total_videos": -(10**45)}),
 ]
 BARE_BODIES = ["{}", ' {"videos": null}\n', '{"videos": [], "total_videos": 2}', '{"Videos": 5}', '{"videos": [{}]}']
 
@@ -147,7 +156,7 @@ class OddTables:
             return json.dumps(document, indent=self.one_of(None, 2), ensure_ascii=self.one_of(True, False))
 
         rows = []
-        for number, text in enumerate([*BROKEN_BODIES, *BARE_BODIES, *(body() for _ in range(45))]):
+        for number, text in enumerate([*BROKEN_BODIES, *RARE_BODIES, *BARE_BODIES, *(body() for _ in range(45))]):
             name = f"video_data_{self.skewed(HANDLES)}_{self.moment():%Y%m%d}_{number:06}.json"
             name = self.mostly(
                 name,
@@ -302,6 +311,32 @@ class OddTables:
 
         return self.with_copies([attempt(task_run_id) for task_run_id in self.numbers(300)])
 
+    def daily_task_runs(self):
+        return self.task_runs()
+
+    def api_answers(self):
+        rows = {}
+
+        def record(request_id, endpoint, parameter, **answer):
+            passing = [(None, None), (429, "quota per minute"), (500, "fault")]
+            refusals = [(403, "closed"), (403, "QUOTA spent"), (200, "quota"), (200, "")]
+            for attempt in self.mostly([1, 2, 3], [[], [2]], 0.04):
+                status, message = self.mostly((200, None), passing * 4 + refusals, 0.15)
+                call = {"request_id": request_id, "endpoint": endpoint, "parameter": parameter, "attempt": attempt}
+                rows[tuple(call.values())] = {**call, **answer, "http_status": status, "error_message": message}
+
+        for request_id in range(62):
+            record(request_id, "channels", "", uploads_playlist_id=self.mostly("uploads", [None], 0.1))
+            tokens = ["", *(f"t{n}" for n in range(self.one_of(0, 1, 4))), self.one_of(None, "", "t0")]
+            for token, next_token in zip(tokens, tokens[1:]):
+                size = self.one_of(0, 4, 4, 60)
+                ids = [self.mostly(f"v{self.random.randrange(99)}", [None], 0.001) for _ in range(size)]
+                record(request_id, "playlistItems", token, next_page_token=next_token, video_ids=ids or None)
+                for batch in ([name or "" for name in ids[start : start + 50]] for start in (0, 50)):
+                    items = [self.mostly({"id": name}, [None, {}], 0.001) for name in batch[::-1] if name[-1:] != "7"]
+                    record(request_id, "videos", ",".join(batch), video_items=items)
+        return self.with_copies(list(rows.values()))
+
     def quality_rules(self):
         columns = [
             "video_id", "title", "tags", "view_count", "duration_seconds", "version_id", "valid_to", "Title",

@@ -1,14 +1,18 @@
 """The command line."""
 
+import csv
+import io
 import json
 from pathlib import Path
 
 from reelhouse import queries
 from reelhouse.cli import main
+from reelhouse.plans.export import read_catalogue
 from reelhouse.plans.ingest import envelope_table
+from reelhouse.plans.reporting import quota_ledger
 from reelhouse.sources.warehouse import Warehouse
 from tests.expected import expected_rows
-from tests.helpers import assert_same_rows, column, march, stage, tuples, video
+from tests.helpers import assert_same_rows, column, frame, march, stage, tuples, video
 
 
 def test_a_shut_gate_gives_a_failing_exit_status(warehouse):
@@ -39,6 +43,29 @@ def test_queries_are_listed_and_run(spark, tmp_path, odd_dir, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_no_output_is_cut(spark, warehouse, tmp_path, capsys):
+    rows = [{"video_id": str(n), "channel_handle": "a", "title": "long " * 50} for n in range(150)]
+    warehouse.core.overwrite(frame(spark, "core_videos", *rows))
+    show = ["show-videos", "--warehouse", warehouse.root, "--channel", "a", "--count", "150"]
+    assert main(show) == main([*show, "--output", str(tmp_path / "out")]) == 0
+    assert [json.loads(line)["title"] for line in capsys.readouterr().out.splitlines()] == ["long " * 50] * 150
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 150
+
+
+def test_a_standard_reader_accepts_the_catalogue_and_a_rerun_replaces_it(spark, warehouse, tmp_path, capsys):
+    texts = ['a,"b"', '"', "\\", '\\"', "a\rb", "a\r\nb\n", "\n", " x ", "\t", "#x", "\0", '\0"', "\ufeffé🎬", "null"]
+    folder = str(tmp_path / "export")
+    for kept in (texts[:1], texts):
+        rows = [{"video_id": text, "duration": text, "tags": [text, None], "created_at": march(1)} for text in kept]
+        warehouse.core.overwrite(frame(spark, "core_videos", *rows))
+        assert main(["export-catalogue", "--warehouse", warehouse.root, "--output", folder]) == 0
+        files = Path(json.loads(capsys.readouterr().out)["files"].removeprefix("file:"))
+    lines = [row for file in files.glob("*.csv") for row in csv.DictReader(io.StringIO(file.read_bytes().decode(), ""))]
+    found = [(row["video_id"], json.loads(row["tags"]), row["view_count"], row["created_at"]) for row in lines]
+    assert sorted(found) == [(text, [text, None], "", "2025-03-01T00:00:00.000000") for text in sorted(texts)]
+    assert tuples(read_catalogue(spark, folder), "video_id", "duration") == {(text, text) for text in texts}
+
+
 def test_a_day_in_the_life_of_a_warehouse(warehouse, odd_dir, tmp_path, capsys):
     where, inputs = ["--warehouse", warehouse.root], ["--inputs", odd_dir]
 
@@ -56,9 +83,14 @@ def test_a_day_in_the_life_of_a_warehouse(warehouse, odd_dir, tmp_path, capsys):
     assert "busy_one_2025" in printed("show-archive", *where, "--channel", "BUSY_ONE")
     assert "extraction_20250313_" in printed("show-archive", *where, "--day", "2025-03-13")
     assert "total" in printed("show-archive", *where)
+    unknown, busy = map(json.loads, printed("show-manifest", *where, "--handles", "BUSY_one", "?").split("\n")[:2])
+    assert (unknown["found"], busy["found"], len(busy["extraction_history"])) == (False, True, 50)
+    assert json.loads(printed("show-cost", *inputs, "--account", "99", "--videos", "101"))["estimated_cost"] == 7
+    assert "part=2025-03-13" in printed("expire-logs", *where, "--run-time", "2025-05-01")
+    assert "archive/logs" in printed("show-reclaimable", *where)
 
     printed("update-reports", *where, *inputs)
-    assert_same_rows(warehouse.table("quota_ledger").read(), expected_rows("quota_ledger", odd_dir))
+    assert_same_rows(quota_ledger(warehouse).read(), expected_rows("quota_ledger", odd_dir))
 
     versions = json.loads(printed("rebuild-history", *where, *inputs))["versions"]
     assert versions == len(expected_rows("history_rebuild", odd_dir))

@@ -5,7 +5,7 @@ import pytest
 from reelhouse.errors import QualityGateError
 from reelhouse.operators import checks
 from reelhouse.plans import gated, quality, reporting
-from reelhouse.plans.refresh import guarded_core_refresh
+from reelhouse.plans.refresh import guarded_core_refresh, refresh
 from reelhouse.sources.inputs import read_input
 from tests.helpers import column, fail_once, frame, march, record, stage, tuples, video
 
@@ -74,6 +74,29 @@ def test_a_suite_that_cannot_run_does_not_stop_the_others(spark, warehouse, monk
     assert warehouse.core.version == 1
 
 
+def test_any_number_of_rules_is_checked(spark, warehouse):
+    """Each rule has a minimum of its own, and as many rows lie below it as it says, up to all fifty."""
+    stage(warehouse, *(video(str(views), views) for views in range(50)))
+    refresh(warehouse, march(1))
+    declared = [{**NO_NEGATIVE_VIEWS, "rule_id": n, "valid_min": n} for n in range(1, 10_002)]
+    rules = frame(spark, "quality_rules", *declared)
+    report = quality.quality_report(warehouse, rules, march(1))
+    assert tuples(report.where("suite = 'rules'"), "check_name", "observed", "status", "overall_status") == {
+        (f"rule_{n}", min(n, 50), "FAILED", "FAILED") for n in range(1, 10_002)
+    }
+    assert column(guarded_core_refresh(warehouse, rules, march(2)), "outcome") == ["ROLLED_BACK"] * 10_001
+
+
+def test_ids_are_counted_again_once_a_verified_table_has_changed(spark, warehouse):
+    stage(warehouse, video("a"))
+    refresh(warehouse, march(1))
+    assert warehouse.core.ids_verified
+    warehouse.core.append(warehouse.core.read())
+    rules = frame(spark, "quality_rules", {**NO_NEGATIVE_VIEWS, "metric": "duplicate_count", "column_name": "video_id"})
+    failed = quality.quality_report(warehouse, rules, march(1)).where("status = 'FAILED'")
+    assert column(failed, "check_name") == ["duplicate_video_id", "rule_1"]
+
+
 def test_a_scan_without_rules_is_skipped(spark, warehouse):
     status, results = quality.rule_scan(warehouse, frame(spark, "quality_rules"), march(1))
     assert status == "SKIPPED" and results.isEmpty()

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from reelhouse.operators import envelopes, paging, quota
-from tests.helpers import column, frame, march, record
+from reelhouse.operators import paging, quota
+from reelhouse.plans import ingest
+from tests.helpers import dicts, frame, march, record
 
 
 def test_a_long_page_chain_that_ends_in_a_cycle(spark):
@@ -33,9 +34,26 @@ def test_an_account_with_far_more_calls_than_quota(spark):
     assert sorted(row["call_id"] for row in decided if row["admitted"]) == [*range(3333), 50_000]
 
 
-def test_an_outsized_extraction_is_nested_in_bounded_sheets(spark):
+def test_a_day_of_very_many_calls_with_refunds_equals_the_plain_loop(spark):
+    calls = spark.range(400_000).selectExpr(
+        "id AS call_id", "1 AS attempt", "1L AS account_id", "TIMESTAMP_NTZ'2025-03-01' AS called_at",
+        "'videos' AS endpoint", "pmod(hash(id), 6) - 2 AS n_requests",
+    )
+    decided, used = quota.admit_calls(calls).toArrow().sort_by("call_id"), 0
+    assert decided["call_id"].to_pylist() == list(range(400_000))
+    for cost, *verdict in zip(*(decided[name].to_pylist() for name in ("cost", "used_before", "admitted"))):
+        assert verdict == [used, used + cost <= quota.DAILY_LIMIT]
+        used += cost * verdict[1]
+
+
+def test_an_outsized_extraction_is_one_envelope_in_bounded_sheets(spark, warehouse):
     one = frame(spark, "video_snapshots", record(1, "a", 5, march(1)))
     feed = one.withColumn("list_pos", F.explode(F.sequence(F.lit(24_999), F.lit(0))))
-    nested = envelopes.nest_feed(feed.union(feed).withColumn("video_id", F.col("list_pos").cast("string")))
-    assert column(nested.select("total_videos"), "total_videos") == [5_000, 10_000, 10_000]
-    assert envelopes.envelope_contents(nested).first().video_ids == [str(place) for place in range(25_000)]
+    ingest.export_feed(warehouse, feed.union(feed).withColumn("video_id", F.col("list_pos").cast("string")))
+    stored = ingest.envelope_table(warehouse, ingest.FEED_ENVELOPES).read()
+    assert sorted(stored.selectExpr("sheet_no", "n_sheets", "total_videos", "size(videos)").collect()) == [
+        (0, 3, 25_000, 10_000), (1, 3, 25_000, 10_000), (2, 3, 25_000, 5_000)
+    ]
+    (envelope,) = dicts(ingest.find_envelopes(warehouse, "Chan", march(1).date(), name=ingest.FEED_ENVELOPES))
+    assert envelope["total_videos"] == 25_000
+    assert [video["video_id"] for video in envelope["videos"]] == [str(place) for place in range(25_000)]

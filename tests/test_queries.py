@@ -1,4 +1,4 @@
-"""Every query with an exact result, against its SQL statement or its brute-force version."""
+"""Every query against its declared columns and, if its result is exact, its SQL statement or brute-force version."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +8,7 @@ import pytest
 from reelhouse import queries
 from reelhouse.errors import EmptyInputError
 from reelhouse.session import temporary_settings
+from tests.columns import COLUMNS
 from tests.expected import BRUTE_FORCE, STATEMENTS, expected_rows
 from tests.helpers import SPLIT_TINY_KEYS, assert_same_rows, dicts
 
@@ -27,7 +28,7 @@ WITH_SPLIT_PLAN = [
     "history_repair", "history_integrity", "history_change_log", "backfill_daily_refreshes", "channel_archive_listing",
     "channel_views_timeline", "daily_archive", "extraction_log", "quota_admission", "fetch_cost_estimates",
     "run_metrics", "counter_anomalies", "extraction_diff", "stream_history", "stream_quota_alerts", "failure_streaks",
-    "page_fetch_audit", "export_staging_snapshots", "history_late_corrections",
+    "page_fetch_audit", "export_staging_snapshots", "history_late_corrections", "live_api_extraction",
 ]
 
 
@@ -37,7 +38,9 @@ def results(request, spark):
     data_dir = request.getfixturevalue(request.cls.tables)
 
     def run(name):
-        rows = dicts(QUERIES[name](spark, data_dir))
+        result = QUERIES[name](spark, data_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == " ".join(COLUMNS[name].split())
+        rows = dicts(result.select("table_name", "part") if name == "reclaimable_storage" else result)
         if name == "raw_extraction_append":
             return [{**row, "raw_data": json.loads(row["raw_data"])} for row in rows]
         return rows
@@ -49,7 +52,7 @@ def results(request, spark):
 
 
 def test_no_query_goes_unchecked():
-    assert sorted(EXACT + ESTIMATES) == sorted(QUERIES)
+    assert sorted(EXACT + ESTIMATES) == sorted(QUERIES) == sorted(COLUMNS)
 
 
 class TestOnOddRows:
@@ -59,6 +62,10 @@ class TestOnOddRows:
     def test_result(self, results, odd_dir, name):
         assert_same_rows(results[name].result(), expected_rows(name, odd_dir))
 
+    @pytest.mark.parametrize("name", ESTIMATES)
+    def test_columns(self, results, name):
+        results[name].result()
+
 
 class TestWithHotKeysSplit:
     tables, settings = "odd_dir", SPLIT_TINY_KEYS

@@ -5,13 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from reelhouse.operators import paging
-from reelhouse.operators.results import from_raw_rows
 from reelhouse.plans import service
 from reelhouse.plans.archive import Archive
 from reelhouse.plans.refresh import refresh
 from reelhouse.sources.inputs import read_fetches, read_input
-from reelhouse.sources.tables import KeyedTable
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.tables import KeyedTable, Table
+from reelhouse.sources.warehouse import CLOSED, Warehouse
 from tests.brute_force import archive as expected
 from tests.brute_force import requests
 from tests.helpers import assert_same_rows, column, dicts, fail_once, frame, march, read_tables, stage, tuples, video
@@ -68,6 +67,21 @@ def test_expiry_drops_whole_days_from_the_log_only(spark, warehouse):
     assert [folder.rsplit("=")[-1] for folder in archive.log.unused_folders()] == ["2025-03-01"]
 
 
+def test_what_is_reclaimable_is_read_by_no_table(spark, warehouse):
+    archive = Archive(warehouse)
+    archive.save(results(spark, (1, "a", march(1)), (2, "a", march(3))))
+    assert warehouse.reclaimable().isEmpty()
+    archive.save(results(spark, (3, "a", march(3, 1))))
+    archive.expire_logs(march(4), days_to_keep=2)
+    found = dicts(warehouse.reclaimable())
+    assert tuples(found, "table_name", "part") == {
+        ("archive/logs", "2025-03-01"), ("archive/daily_extractions", "2025-03-03")
+    }
+    in_use = [*archive.log.read().inputFiles(), *archive.daily_files().inputFiles()]
+    assert all(row["bytes"] and not any(row["folder"].partition(":")[2] in file for file in in_use) for row in found)
+    assert warehouse.reclaimable(keep_versions=3).isEmpty()
+
+
 @pytest.mark.parametrize("failing_table", ["raw_extractions", "core_videos", "video_history"])
 def test_no_result_is_stored_twice(spark, warehouse, odd_dir, monkeypatch, failing_table):
     everything, tables = read_input(spark, odd_dir, "service_extractions"), read_tables(odd_dir)
@@ -107,19 +121,16 @@ def test_results_cut_into_sheets_are_stored_like_whole_ones(spark, tmp_path, odd
         outcomes = service.serve_requests(cut, *inputs, sheet_size=2)
     assert_same_rows(outcomes, requests.service_channel_requests(read_tables(odd_dir)))
 
-    sheets = dicts(Archive(cut).channel_files())
+    sheets = dicts(cut.table("archive/channels", file_format="json").read())
     assert max(len(sheet["videos"]) for sheet in sheets) == 2 < max(sheet["videos_count"] for sheet in sheets)
-
-    def listed(documents):
-        videos = documents.selectExpr("result_id", "first_pos", "posexplode(videos) AS (pos, video)")
-        return videos.selectExpr("result_id", "first_pos + pos AS list_pos", "video")
+    assert all(sheet["n_sheets"] == max(-(-sheet["videos_count"] // 2), 1) for sheet in sheets)
 
     for read in (
         lambda house: Archive(house).index.read(),
         lambda house: Archive(house).inventory(),
-        lambda house: listed(Archive(house).channel_files()),
-        lambda house: listed(Archive(house).daily_files()),
-        lambda house: listed(from_raw_rows(service.raw_extractions(house).read())),
+        lambda house: Archive(house).channel_files(),
+        lambda house: Archive(house).daily_files(),
+        lambda house: service.read_raw(house),
         lambda house: house.core.read(),
         lambda house: house.history.read().drop("version_id"),
     ):
@@ -141,3 +152,18 @@ def test_a_small_batch_writes_only_its_own_videos(spark, warehouse, monkeypatch)
         ("a", 0, march(2)), ("a", 1, march(3)), ("a", 2, None), ("other", 10, None),
     }
     assert tuples(warehouse.core.read(), "video_id", "view_count") == {("a", 2), ("other", 10)}
+
+
+def test_a_later_batch_reads_neither_core_nor_closed_versions_nor_other_days(spark, warehouse, monkeypatch):
+    """Reading any of these folders is made to fail, as soon as Spark takes a row from it."""
+    service.store_results(warehouse, results(spark, (1, "Chan", march(1)), (2, "Chan", march(2))))
+    raw, history, core = service.raw_extractions(warehouse), warehouse.history, warehouse.core
+    barred, load = {*raw.parts["2025-03-01"], *history.parts[CLOSED], *sum(core.parts.values(), [])}, Table._load
+
+    def guarded(table, folders, *arguments):
+        rows = load(table, folders, *arguments)
+        return rows.where("raise_error('a barred folder was read') IS NULL") if barred & set(folders) else rows
+
+    monkeypatch.setattr(Table, "_load", guarded)
+    outcomes = service.store_results(warehouse, results(spark, (2, "Chan", march(2)), (3, "Chan", march(2, 1))))
+    assert tuples(outcomes, "result_id", "inserted_count") == {(2, 1), (3, 1)}

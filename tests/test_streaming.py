@@ -1,12 +1,12 @@
 """Streams give the same result however their input is cut, stopped and repeated."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelhouse.queries import PERIOD_END
-from reelhouse.session import SETTINGS, temporary_settings
 from reelhouse.sources.inputs import read_input
 from reelhouse.sources.tables import KeyedTable
 from reelhouse.streaming.loads import CoreStream, HistoryStream, StagingStream
@@ -72,14 +72,8 @@ def test_stale_and_rejected_records_are_set_aside(spark, warehouse):
     assert column(job.stale(), "extraction_id") == [2] and column(job.rejected(), "extraction_id") == [4]
 
 
-@pytest.fixture
-def cluster_state_store(spark):
-    with temporary_settings(spark, {name: value for name, value in SETTINGS.items() if "stateStore" in name}):
-        yield
-
-
-def test_the_state_store_catches_up_with_a_batch_that_the_table_has(spark, warehouse, cluster_state_store, monkeypatch):
-    job, inbox, apply = CoreStream(warehouse, state_partitions=2), warehouse.path("inbox"), CoreStream.apply
+def test_the_core_stream_keeps_no_state_and_resumes_from_its_table(spark, warehouse, monkeypatch):
+    job, inbox, apply = CoreStream(warehouse), warehouse.path("inbox"), CoreStream.apply
 
     def apply_and_crash(*arguments):
         apply(*arguments)
@@ -93,4 +87,4 @@ def test_the_state_store_catches_up_with_a_batch_that_the_table_has(spark, wareh
     job.start(job.watch(inbox)).awaitTermination()
     assert tuples(job.result(), "view_count", "created_at", "updated_at") == {(9, march(2), march(4))}
     assert column(job.rejected(), "extraction_id") == [3]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert not Path(warehouse.path("checkpoints/core_stream/state")).exists()
