@@ -30,6 +30,8 @@ TOXIC_SCORE = 0.3
 SIGNIFICANCE = 0.05
 
 _STEM_BYTES = 4
+# In its stem's counts a word weighs at most this many documents, so only a family of words makes a stem suspect.
+_STEM_VOTES = 2
 # A token is evidence only if it at least doubles the odds, and its counts are this many deviations from chance.
 _LEAST_LOG_ODDS = math.log(2)
 _LEAST_DEVIATIONS = 3.5
@@ -202,24 +204,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem, in how many documents it is `seen`, and how many of these are `toxic`."""
+    """For each word, in how many documents it is `seen`, and how many of these are `toxic`."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTED_BYTES):
             words, labels = plain_words(batch["text"][part]), batch["toxic"][part].to_numpy()
-            (own, stems), owners = _tokens(words), owners_of(words.counts)
-            for hashes in (own, stems):
-                tokens, kinds = np.unique(hashes, return_inverse=True)
-                stem_of = np.empty_like(tokens)
-                stem_of[kinds] = stems
-                kinds, texts = np.divmod(distinct(kinds * len(labels) + owners), len(labels))
-                toxic = np.bincount(kinds[labels[texts] == 1], minlength=len(tokens))
-                yield pa.record_batch({"token": tokens, "stem": stem_of, "toxic": toxic, "seen": np.bincount(kinds)})
+            hashes, stems = _tokens(words)
+            tokens, kinds = np.unique(hashes, return_inverse=True)
+            stem_of = np.empty_like(tokens)
+            stem_of[kinds] = stems
+            kinds, texts = np.divmod(distinct(kinds * len(labels) + owners_of(words.counts)), len(labels))
+            toxic = np.bincount(kinds[labels[texts] == 1], minlength=len(tokens))
+            yield pa.record_batch({"token": tokens, "stem": stem_of, "toxic": toxic, "seen": np.bincount(kinds)})
 
 
 def _telling_tokens(examples: DataFrame) -> tuple[pd.DataFrame, float]:
     """The counts of the tokens that may be evidence and of the words of such stems; and the toxic share of all."""
     found = examples.mapInArrow(_count_tokens, "token long, stem long, toxic long, seen long")
-    counts, totals = store_measured(
+    words, totals = store_measured(
         found.groupBy("token").agg(*map(F.expr, ("min(stem) AS stem", "sum(toxic) AS toxic", "sum(seen) AS seen"))),
         share=F.expr("(zeroifnull(sum(toxic)) + 1) / (zeroifnull(sum(seen)) + 2)"),
     )
@@ -229,9 +230,11 @@ def _telling_tokens(examples: DataFrame) -> tuple[pd.DataFrame, float]:
     deviance = f"""2 * (toxic * ln(toxic / ({others} * {share}D))
         + zeroifnull(({others} - toxic) * ln(({others} - toxic) / ({others} * {1 - share}D))))"""
     telling = F.expr(f"toxic >= {others} * {_least_share(share)}D AND {deviance} >= {_LEAST_DEVIATIONS**2}")
-    stems = store_for_join(counts.where(telling).where("token = stem").select("stem", F.lit(True).alias("wanted")))
-    chosen = counts.join(stems, "stem", "left").where(telling | F.col("wanted")).drop("wanted")
-    return chosen.toArrow().to_pandas().set_index("token"), share
+    votes = (f"round(sum({name} * least(1, {_STEM_VOTES} / seen)), 3) AS {name}" for name in ("toxic", "seen"))
+    stems = store_for_join(words.groupBy("stem").agg(*map(F.expr, votes)).where(telling))
+    chosen = words.join(stems.selectExpr("stem", "true AS wanted"), "stem", "left").where(telling | F.col("wanted"))
+    counts = chosen.drop("wanted").unionByName(stems.withColumn("token", F.col("stem")))
+    return counts.toArrow().to_pandas().set_index("token"), share
 
 
 def _least_share(base_share: float) -> float:
@@ -242,7 +245,7 @@ def _least_share(base_share: float) -> float:
 def _estimate(counts: pd.DataFrame, base_share: float, prior: float, drift: float) -> Lexicon:
     toxic = np.clip(counts.toxic, 0, counts.seen)
     deviance = 2 * sum(
-        found * np.log(found.clip(1) / (counts.seen.clip(1) * share))
+        found * np.log(found.clip(1e-9) / (counts.seen.clip(1) * share))
         for found, share in ((toxic, base_share), (counts.seen - toxic, 1 - base_share))
     )
     telling = (deviance >= _LEAST_DEVIATIONS**2) & (toxic >= counts.seen * _least_share(base_share))
