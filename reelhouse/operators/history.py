@@ -6,11 +6,11 @@ which version it closes, can then be read from its neighbours, with one shuffle
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import only_keys, stack
-from reelhouse.operators.skew import find_hot_keys
+from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from reelhouse.operators.standardize import convert, trackable
 from reelhouse.operators.timeline import (
     Timeline,
@@ -68,26 +68,26 @@ def apply_results(open_versions: DataFrame, entries: DataFrame, load: int) -> Da
     values = F.struct(*SERVICE_TRACKED_FIELDS)
     # A stored version acts like a result that lists its video once.
     stored = open_versions.withColumn("_candidates", F.struct(values.alias("last"), values.alias("other")))
-    incoming = _opened_by(_with_candidates(entries, values).withColumnRenamed("saved_at", "valid_from"), load)
-    timeline = _with_newest_values(Timeline.of(stack(stored, incoming), ["video_id"], VERSION_RANK))
+    hot = find_hot_keys(stack(open_versions, entries), ["video_id"])
+    incoming = _opened_by(_with_candidates(entries, values, hot).withColumnRenamed("saved_at", "valid_from"), load)
+    timeline = _with_newest_values(Timeline.of(stack(stored, incoming), ["video_id"], VERSION_RANK, hot=hot))
     changes = timeline.where(F.isnotnull("version_id") | ~F.equal_null("_newest", values))
     return _close_superseded(changes, load).select(open_versions.columns)
 
 
-def _with_candidates(entries: DataFrame, values: Column) -> DataFrame:
+def _with_candidates(entries: DataFrame, values: Column, hot_videos: HotKeys) -> DataFrame:
     """Give a video's last entry in each result the two `_candidates` for its newest values after that result.
 
     `last` is that entry's own values. `other` is those of the last entry unlike it, or `last` again if none is.
     """
     listings = (
-        Window.partitionBy("result_id", "video_id")
-        .orderBy("list_pos")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        Timeline.of(entries, ["result_id", "video_id"], ["list_pos"], hot=None if hot_videos else NO_HOT_KEYS)
+        .add(_before=previous(values), _next=following("list_pos"))
+        .derive(_unlike=F.nullif("_before", values))
+        .add(_earlier_unlike=last_known_before("_unlike"))
     )
-    marked = entries.withColumns({"_last": F.last(values).over(listings), "_end": F.last("list_pos").over(listings)})
-    other = F.last(F.when(values != F.col("_last"), values), ignorenulls=True).over(listings)
-    candidates = F.struct(values.alias("last"), F.coalesce(other, values).alias("other"))
-    return marked.withColumn("_candidates", F.when(F.expr("list_pos = _end"), candidates)).drop("_last", "_end")
+    candidates = F.struct(values.alias("last"), F.coalesce("_unlike", "_earlier_unlike", values).alias("other"))
+    return listings.rows.select(*entries.columns, F.when(F.isnull("_next"), candidates).alias("_candidates"))
 
 
 def _with_newest_values(timeline: Timeline) -> Timeline:
