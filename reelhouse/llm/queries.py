@@ -121,3 +121,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+QUERIES = (
+    near_copies, source_mix, repeated_passages, toxicity_scores, token_counts, exact_copies, benchmark_leaks,
+    language_model_scores, page_languages, document_shards,
+)

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from reelhouse.llm import queries, queries_sql
+from reelhouse.llm.__main__ import main
 from reelhouse.llm.language_model import Smoothing
 from reelhouse.scratch import materialize
 from tests.helpers import assert_same_rows, column, dicts
@@ -20,11 +21,7 @@ from tests.llm.test_mixing import assert_sound
 from tests.llm.test_near_copies import all_pairs_components, shingles
 
 TABLES = ("documents", "labels", "benchmark", "pages")
-QUERIES = [
-    corpus_pipeline.run, queries.near_copies, queries.source_mix, queries.repeated_passages, queries.toxicity_scores,
-    queries.token_counts, queries.exact_copies, queries.benchmark_leaks, queries.language_model_scores,
-    queries.page_languages, queries.document_shards,
-]
+QUERIES = [corpus_pipeline.run, *queries.QUERIES]
 
 
 def read(folder, table):
@@ -100,6 +97,11 @@ def test_a_query_equals_its_statement(results, corpus_dir, query, statement):
         assert_same_rows(results[query].to_pylist(), [dict(zip(expected.columns, row)) for row in expected.fetchall()])
 
 
+def test_the_command_writes_a_query(results, corpus_dir, tmp_path):
+    main(["exact_copies", "--inputs", corpus_dir, "--output", str(tmp_path / "copies.parquet")])
+    assert_same_rows(read(tmp_path, "copies").to_pylist(), results[queries.exact_copies].to_pylist())
+
+
 def test_language_model_scores(results, texts):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     model = CountedModel([text for doc_id, text in texts.items() if doc_id not in held_out], Smoothing())
