@@ -114,10 +114,13 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with the `results` added or put in place of those of the same name."""
-    pending = {name.lower(): value.alias(name) for name, value in results.items()}
-    names = rows.schema["original"].dataType.names
-    own = [pending.pop(name.lower(), F.col("original")[name].alias(name)) for name in names]
-    return rows.select(*own, *pending.values())
+    # Columns are picked by place, since the caller's may share a name.
+    own = rows.schema["original"].dataType.names
+    columns = [F.col(f"_{place}").alias(name) for place, name in enumerate([*own, *results])]
+    flat = rows.select("original.*", *results.values()).toDF(*(f"_{place}" for place in range(len(columns))))
+    pending = dict(zip(map(str.lower, results), columns[len(own) :]))
+    kept = [pending.pop(name.lower(), column) for name, column in zip(own, columns)]
+    return flat.select(*kept, *pending.values())
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:
