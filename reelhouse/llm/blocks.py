@@ -3,7 +3,8 @@
 The corpus is stored as blocks of a few megabytes of text, in which words are numbers. A block sends its distinct keys,
 with its own counts, to the shards that their hashes name. Each shard adds the counts up and answers every block in the
 order in which it asked, so the answers need no keys. Questions and answers are packed arrays, one for each block and
-shard. However common a key is, a block sends it once.
+shard. However common a key is, a block sends it once. The blocks are stored in buckets, so the answers come to them and
+they are never shuffled themselves.
 """
 
 import math
@@ -14,19 +15,24 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import bounds_of, slices
-from reelhouse.llm.frames import store, store_measured
+from reelhouse.llm.frames import store
 from reelhouse.llm.words import spaced_words
+from reelhouse.scratch import scratch_folder
 from reelhouse.session import shuffle_partitions
+from reelhouse.sources.buckets import read_bucketed, write_bucketed
 
 BLOCK_BYTES = 4 << 20
 # There is a shard for every so many words of the corpus, which bounds the keys that one task adds up.
 SHARD_KEYS = 1_500_000
+# Eight blocks in a row are a bundle: they share a file, and meet their answers together.
+_BUNDLE = "block div 8"
 
 _BLOCKS = "block long, doc_ids array<long>, marks array<boolean>, lengths array<long>, vocabulary binary, words binary"
 _QUESTIONS = "shard long, block long, keys binary, counts array<binary>"
@@ -100,20 +106,26 @@ class Block:
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """The stored blocks of a corpus, and the number of shards that suits it."""
+    """The stored blocks of a corpus, the shards that suit it, and the words and ends of its marked documents."""
 
     blocks: DataFrame
     shards: int
+    marked_tokens: int
 
     @classmethod
     def of(cls, docs: DataFrame, mark: Column, block_bytes: int = BLOCK_BYTES) -> "BlockedCorpus":
         """Store the words of `docs`, each document with a boolean `mark`, for which null is false."""
         rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(mark, F.lit(False)).alias("mark"))
-        blocks, measured = store_measured(
-            rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS),
-            words=F.expr("zeroifnull(sum(aggregate(lengths, 0L, (total, length) -> total + length + 1)))"),
-        )
-        return cls(blocks, max(math.ceil(measured["words"] / SHARD_KEYS), shuffle_partitions(docs.sparkSession)))
+        made = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS).withColumn("bundle", F.expr(_BUNDLE))
+        spark, partitions = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+        folder = scratch_folder(spark, "blocks")
+        buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        write_bucketed(made, folder, "bundle", buckets)
+        blocks = read_bucketed(spark, folder, made.schema, "bundle", buckets)
+        tokens, marked = blocks.selectExpr("inline(arrays_zip(marks, lengths))").selectExpr(
+            "zeroifnull(sum(lengths + 1))", "zeroifnull(sum(lengths + 1) FILTER (WHERE marks))"
+        ).first()
+        return cls(blocks, max(math.ceil(tokens / SHARD_KEYS), partitions), marked)
 
     def count(self, ask: Callable[[Block, pa.Table | None], pa.Table], answers: DataFrame | None = None) -> DataFrame:
         """Store the answers to what each block asks, given its earlier `answers`."""
@@ -127,12 +139,12 @@ class BlockedCorpus:
         """What `function` makes of each block and its answers."""
         shards = self.shards
 
-        def with_answers(block: pa.Table, own: pa.Table) -> pa.Table:
-            return function(_open(shards, block), own)
+        def with_answers(bundle: pa.Table, own: pa.Table) -> pa.Table:
+            blocks = (_open(shards, bundle.slice(index, 1)) for index in range(bundle.num_rows))
+            return pa.concat_tables(function(one, own.filter(pc.equal(own["block"], one.number))) for one in blocks)
 
-        # A fresh column name keeps Spark from confusing the two sides.
-        sides = self.blocks.groupBy("block").cogroup(answers.withColumnRenamed("block", "asker").groupBy("asker"))
-        return sides.applyInArrow(with_answers, schema)
+        addressed = answers.withColumn("addressee", F.expr(_BUNDLE)).groupBy("addressee")
+        return self.blocks.groupBy("bundle").cogroup(addressed).applyInArrow(with_answers, schema)
 
 
 def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

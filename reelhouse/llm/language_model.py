@@ -117,9 +117,7 @@ def score_texts(
     answers = {}
     for n in range(smoothing.order, 0, -1):
         answers[n] = corpus.count(partial(_ask, n), answers.get(n + 1))
-    vocabulary = answers[1].agg(F.zeroifnull(F.sum("n_first"))).first()[0]
-    trained = corpus.blocks.selectExpr("inline(arrays_zip(marks, lengths))").where("marks")
-    tokens = trained.selectExpr("zeroifnull(sum(lengths + 1))").first()[0]
+    tokens, vocabulary = corpus.marked_tokens, answers[1].agg(F.zeroifnull(F.sum("n_first"))).first()[0]
 
     everything = stack(*(frame.withColumn("n", F.lit(n)) for n, frame in answers.items()))
     scores = corpus.apply(partial(_score, smoothing, tokens, vocabulary), everything, _SCORES)
