@@ -1,14 +1,10 @@
-"""Corpus-wide counts for every word or n-gram of every document, without a row for each and without a broadcast.
+"""A corpus as blocks of a few megabytes of text, in which words are numbers.
 
-The corpus is stored as blocks of a few megabytes of text, in which words are numbers. A block sends its distinct keys,
-with its own counts, to the shards that their hashes name. Each shard adds the counts up and answers every block in the
-order in which it asked, so the answers need no keys. Questions and answers are packed arrays, one for each block and
-shard. However common a key is, a block sends it once. The blocks are stored in buckets, so the answers come to them and
-they are never shuffled themselves.
+Each block can ask for the corpus-wide counts of its words or n-grams (see `exchange`). The blocks are stored in
+buckets, so the answers come to them and they are never shuffled themselves.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -16,12 +12,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import bounds_of, slices
+from reelhouse.llm.arrays import slices
+from reelhouse.llm.exchange import QUESTIONS, Exchange, pack, pack_sorted, unpack, unpack_sorted
 from reelhouse.llm.frames import store
 from reelhouse.llm.words import spaced_words
 from reelhouse.scratch import scratch_folder
@@ -29,40 +25,10 @@ from reelhouse.session import shuffle_partitions
 from reelhouse.sources.buckets import read_bucketed, write_bucketed
 
 BLOCK_BYTES = 4 << 20
-# There is a shard for every so many words of the corpus, which bounds the keys that one task adds up.
-SHARD_KEYS = 1_500_000
-# Eight blocks in a row are a bundle: they share a file, and meet their answers together.
-_BUNDLE = "block div 8"
 
+# Eight blocks in a row are a bundle: they share a file, and meet their answers together.
+_BUNDLE_BITS = 3
 _BLOCKS = "block long, doc_ids array<long>, marks array<boolean>, lengths array<long>, vocabulary binary, words binary"
-_QUESTIONS = "shard long, block long, keys binary, counts array<binary>"
-_ANSWERS = "shard long, block long, totals array<binary>, first binary, n_first long"
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Numbers that aren't negative, in the narrowest type and compressed byte plane by byte plane."""
-    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packet: bytes) -> np.ndarray:
-    """The numbers that `pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], -1)
-    return planes.T.ravel().view(f"<u{packet[0]}")
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    """The gaps between sorted hashes are a few bytes shorter than the hashes."""
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packet: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packet), dtype=np.uint64)
-
-
-def _unpack_all(packets: Iterable[bytes]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint8), *map(unpack, packets)])
 
 
 @dataclass(frozen=True)
@@ -75,75 +41,56 @@ class Block:
     lengths: np.ndarray
     vocabulary: np.ndarray
     words: np.ndarray
-    shards: int
-
-    def ask(self, keys: np.ndarray, counts: Sequence[np.ndarray], key_bits: int = 64) -> pa.Table:
-        """The questions for distinct hashes. Told apart in a shard by fewer `key_bits`, a few share their totals."""
-        order, shards, bounds = self._routes(keys)
-        short = keys >> max(64 - key_bits - self.shards.bit_length(), 0)
-        parts = [order[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
-        return pa.table({
-            "shard": shards,
-            "block": np.full(len(shards), self.number),
-            "keys": pa.array([_pack_sorted(short[part]) for part in parts], pa.binary()),
-            "counts": pa.array([[pack(column[part]) for column in counts] for part in parts], pa.list_(pa.binary())),
-        })
-
-    def read_answers(self, keys: np.ndarray, answers: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the keys asked: the totals of each count, and whether this is the first block that counted the key."""
-        order, rows = self._routes(keys)[0], answers.sort_by("shard").to_pylist()
-        totals, first = np.zeros((columns, len(keys)), np.int64), np.zeros(len(keys), bool)
-        for column in range(columns):
-            totals[column, order] = _unpack_all(row["totals"][column] for row in rows)
-        first[order] = _unpack_all(row["first"] for row in rows)
-        return totals, first
-
-    def _routes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order of the keys, the shards in use, and their bounds in that order. A shard is a range of hashes."""
-        sizes = np.bincount(((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64))
-        return np.argsort(keys), np.flatnonzero(sizes), bounds_of(sizes[sizes > 0])
+
+
+# From a block and its earlier answers, if it has any: distinct hashes, and one or more counts for each.
+Asking = Callable[[Block, pa.Table | None], tuple[np.ndarray, Sequence[np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """The stored blocks of a corpus, the shards that suit it, and the words and ends of its marked documents."""
+    """The stored blocks of a corpus, and the words and ends of all its documents and of the marked ones."""
 
     blocks: DataFrame
-    shards: int
+    tokens: int
     marked_tokens: int
 
     @classmethod
     def of(cls, docs: DataFrame, mark: Column, block_bytes: int = BLOCK_BYTES) -> "BlockedCorpus":
         """Store the words of `docs`, each document with a boolean `mark`, for which null is false."""
         rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(mark, F.lit(False)).alias("mark"))
-        made = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS).withColumn("bundle", F.expr(_BUNDLE))
-        spark, partitions = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+        made = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCKS)
+        bundled, spark = made.withColumn("bundle", F.shiftright("block", _BUNDLE_BITS)), docs.sparkSession
         folder = scratch_folder(spark, "blocks")
-        buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        write_bucketed(made, folder, "bundle", buckets)
-        blocks = read_bucketed(spark, folder, made.schema, "bundle", buckets)
-        tokens, marked = blocks.selectExpr("inline(arrays_zip(marks, lengths))").selectExpr(
+        buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        write_bucketed(bundled, folder, "bundle", buckets)
+        blocks = read_bucketed(spark, folder, bundled.schema, "bundle", buckets)
+        return cls(blocks, *blocks.selectExpr("inline(arrays_zip(marks, lengths))").selectExpr(
             "zeroifnull(sum(lengths + 1))", "zeroifnull(sum(lengths + 1) FILTER (WHERE marks))"
-        ).first()
-        return cls(blocks, max(math.ceil(tokens / SHARD_KEYS), partitions), marked)
+        ).first())
 
-    def count(self, ask: Callable[[Block, pa.Table | None], pa.Table], answers: DataFrame | None = None) -> DataFrame:
+    def count(self, asking: Asking, answers: DataFrame | None = None, bits_in_shard: int = 64) -> DataFrame:
         """Store the answers to what each block asks, given its earlier `answers`."""
+        exchange = Exchange.sized(self.tokens, shuffle_partitions(self.blocks.sparkSession), bits_in_shard)
+
+        def ask(block: Block, earlier: pa.Table | None) -> pa.Table:
+            return exchange.ask(block.number, *asking(block, earlier))
+
+        def ask_afresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part for batch in batches for block in _open(batch) for part in ask(block, None).to_batches())
+
         if answers is None:
-            questions = self.blocks.mapInArrow(partial(_each_block, self.shards, ask), _QUESTIONS)
-        else:
-            questions = self.apply(ask, answers, _QUESTIONS)
-        return store(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+            return store(exchange.answer(self.blocks.mapInArrow(ask_afresh, QUESTIONS)))
+        return store(exchange.answer(self.apply(ask, answers, QUESTIONS)))
 
     def apply(self, function: Callable[[Block, pa.Table], pa.Table], answers: DataFrame, schema: str) -> DataFrame:
         """What `function` makes of each block and its answers."""
-        shards = self.shards
 
-        def with_answers(bundle: pa.Table, own: pa.Table) -> pa.Table:
-            blocks = (_open(shards, bundle.slice(index, 1)) for index in range(bundle.num_rows))
-            return pa.concat_tables(function(one, own.filter(pc.equal(own["block"], one.number))) for one in blocks)
+        def with_answers(bundle: pa.Table, rows: pa.Table) -> pa.Table:
+            made = (function(block, rows.filter(pc.equal(rows["asker"], block.number))) for block in _open(bundle))
+            return pa.concat_tables(made)
 
-        addressed = answers.withColumn("addressee", F.expr(_BUNDLE)).groupBy("addressee")
+        addressed = answers.withColumn("addressee", F.shiftright("asker", _BUNDLE_BITS)).groupBy("addressee")
         return self.blocks.groupBy("bundle").cogroup(addressed).applyInArrow(with_answers, schema)
 
 
@@ -159,42 +106,15 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"][part]),
                 "marks": pa.ListArray.from_arrays(whole, batch["mark"][part]),
                 "lengths": pa.ListArray.from_arrays(whole, words.counts),
-                "vocabulary": [_pack_sorted(vocabulary)],
+                "vocabulary": [pack_sorted(vocabulary)],
                 "words": [pack(places)],
             })
 
 
-def _open(shards: int, row: pa.Table | pa.RecordBatch) -> Block:
-    ids, marks, lengths = (row[name][0].values for name in ("doc_ids", "marks", "lengths"))
-    vocabulary, words = _unpack_sorted(row["vocabulary"][0].as_py()), unpack(row["words"][0].as_py()).astype(np.int64)
-    return Block(row["block"][0].as_py(), ids, np.asarray(marks), np.asarray(lengths), vocabulary, words, shards)
-
-
-def _each_block(
-    shards: int, function: Callable[[Block, None], pa.Table], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from function(_open(shards, batch.slice(index, 1)), None).to_batches()
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up one shard's counts. Of the blocks that counted a key at all, the lowest is told that it is the first."""
-    rows = questions.sort_by("block").to_pylist()
-    asked = [_unpack_sorted(row["keys"]) for row in rows]
-    bounds = bounds_of([len(keys) for keys in asked])
-    keys, kinds = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = [_unpack_all(column) for column in zip(*(row["counts"] for row in rows))]
-    totals = [np.bincount(kinds, column).astype(np.int64)[kinds] for column in counts]
-    counted, earliest = np.flatnonzero(counts[0]), np.full(len(keys), len(kinds))
-    np.minimum.at(earliest, kinds[counted], counted)
-    first = np.zeros(len(kinds) + 1, bool)
-    first[earliest] = True
-    parts = list(map(slice, bounds[:-1], bounds[1:]))
-    return pa.table({
-        "shard": [row["shard"] for row in rows],
-        "block": [row["block"] for row in rows],
-        "totals": [[pack(column[part]) for column in totals] for part in parts],
-        "first": [pack(first[part]) for part in parts],
-        "n_first": [int(first[part].sum()) for part in parts],
-    })
+def _open(rows: pa.Table | pa.RecordBatch) -> Iterator[Block]:
+    for index in range(rows.num_rows):
+        ids, marks, lengths = (rows[name][index].values for name in ("doc_ids", "marks", "lengths"))
+        number, vocabulary, words = (rows[name][index].as_py() for name in ("block", "vocabulary", "words"))
+        yield Block(
+            number, ids, np.asarray(marks), np.asarray(lengths), unpack_sorted(vocabulary), unpack(words).astype(int)
+        )

@@ -5,7 +5,7 @@ log-probability. A failure arc drops the context's oldest word at the price of t
 from left to right, carrying the state and adding up the weights.
 
 The counts cover all training text and nothing is pruned, so the automaton is as large as the corpus and is never in one
-place. Each block of documents fetches the counts of the states and arcs that its own text can reach (see `blocks`).
+place. Each block of documents fetches the counts of the states and arcs that its own text can reach (see `exchange`).
 
 With `c` for counts and `T(h)` for the number of distinct words after the context `h`, the smoothing interpolates as
 absolute discounting and Witten-Bell do, and ends in an even choice among the known words and one unknown word:
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import bounds_of, extend_hash
 from reelhouse.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
+from reelhouse.llm.exchange import read_answers
 from reelhouse.operators.keyed import stack
 
 # Stands for the hash of the token that ends a text. As a context, it is the start of the next one.
@@ -150,14 +151,14 @@ def _grams(block: Block, order: int) -> list[_Grams]:
     return levels
 
 
-def _ask(n: int, block: Block, longer_answers: pa.Table | None) -> pa.Table:
+def _ask(n: int, block: Block, longer_answers: pa.Table | None) -> tuple[np.ndarray, list[np.ndarray]]:
     """Report each n-gram's count and its distinct followers. A follower is reported by the first block that has it."""
     if longer_answers is None:
         grams = _grams(block, n)[-1]
-        return block.ask(grams.hashes, [grams.trained])
+        return grams.hashes, [grams.trained]
     grams, longer = _grams(block, n + 1)[-2:]
-    _, first = block.read_answers(longer.hashes, longer_answers, 0)
-    return block.ask(grams.hashes, [grams.trained, np.bincount(longer.context[first], minlength=len(grams.hashes))])
+    _, first = read_answers(longer.hashes, longer_answers, 0)
+    return grams.hashes, [grams.trained, np.bincount(longer.context[first], minlength=len(grams.hashes))]
 
 
 def _automaton(
@@ -186,7 +187,7 @@ def _automaton(
 def _score(smoothing: Smoothing, tokens: int, vocabulary: int, block: Block, answers: pa.Table) -> pa.Table:
     levels, stream = _grams(block, smoothing.order), _stream(block)
     totals = [
-        block.read_answers(grams.hashes, answers.filter(pc.equal(answers["n"], n)), 1 + (n < smoothing.order))[0]
+        read_answers(grams.hashes, answers.filter(pc.equal(answers["n"], n)), 1 + (n < smoothing.order))[0]
         for n, grams in enumerate(levels, 1)
     ]
     weights = _automaton(smoothing, levels, totals, tokens, vocabulary).read(stream, smoothing.order - 1)[1:]

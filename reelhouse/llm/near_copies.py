@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.arrays import bounds_of, distinct, lists, owners_of, places_of
 from reelhouse.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
 from reelhouse.llm.components import connected_components
+from reelhouse.llm.exchange import read_answers
 from reelhouse.llm.frames import (
     join_salted,
     joined_by_id,
@@ -82,7 +83,8 @@ def find_near_copies(
     `tree_shingles` and `block_bytes` bound a task's memory, and don't change the result.
     """
     corpus = BlockedCorpus.of(docs, F.lit(True), block_bytes)
-    frequencies = corpus.count(partial(_ask_frequencies, similarity))
+    # Short keys halve the shuffle. They can only overstate a frequency, and do so alike everywhere, which is harmless.
+    frequencies = corpus.count(partial(_ask_frequencies, similarity), bits_in_shard=32)
     profiles = store(corpus.apply(partial(_profile, similarity), frequencies, _PROFILES))
 
     linkable = profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL")
@@ -115,10 +117,9 @@ def _shingle_sets(similarity: Similarity, block: Block) -> tuple[np.ndarray, np.
     return shingles, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _ask_frequencies(similarity: Similarity, block: Block, _: None) -> pa.Table:
-    # Short keys halve the shuffle. They can only overstate a frequency, and do so alike everywhere, which is harmless.
+def _ask_frequencies(similarity: Similarity, block: Block, _: None) -> tuple[np.ndarray, list[np.ndarray]]:
     shingles, _, kinds = _shingle_sets(similarity, block)
-    return block.ask(shingles, [np.bincount(kinds)], key_bits=32)
+    return shingles, [np.bincount(kinds)]
 
 
 def _profile(similarity: Similarity, block: Block, answers: pa.Table) -> pa.Table:
@@ -128,7 +129,7 @@ def _profile(similarity: Similarity, block: Block, answers: pa.Table) -> pa.Tabl
     A document's `oddity` is low if its shingles are common, which in a crowd of near copies marks the middle.
     """
     shingles, owners, kinds = _shingle_sets(similarity, block)
-    frequency = block.read_answers(shingles, answers, 1)[0][0]
+    frequency = read_answers(shingles, answers, 1)[0][0]
     documents, threshold = len(block.lengths), similarity.fraction
     sizes, is_shared = np.bincount(owners, minlength=documents), frequency[kinds] > 1
     oddity = np.bincount(owners, 1 / frequency[kinds], documents) / (sizes + 1)

@@ -82,10 +82,13 @@ def test_the_automaton_gives_what_the_formula_gives(spark, smoothing, learn_from
         assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-9)
 
 
-def test_unseen_text_is_likelier_than_its_words_shuffled(spark):
+def test_unseen_text_is_likelier_than_its_words_shuffled(spark, monkeypatch):
+    """The counts go by relays here, as those of a very large corpus do."""
+    monkeypatch.setattr("reelhouse.llm.exchange.HOP_BITS", 2)
     rng = random.Random(3)
     fluent = chained(rng, 300)
     texts = [fluent, " ".join(rng.sample(fluent.split(), 300)), *(chained(rng, 200) for _ in range(50))]
     found = by_id(score_texts(documents(spark, numbered(texts)), F.col("doc_id") > 1))
     assert found[0]["log10"] > found[0]["unigram_log10"] > found[1]["log10"]
+    assert found[0]["log10"] == pytest.approx(CountedModel(texts[2:], Smoothing()).scores(fluent)["log10"])
     assert 5 * found[0]["perplexity"] < found[1]["perplexity"]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelhouse.llm.arrays import slices
-from reelhouse.llm.blocks import pack, unpack
+from reelhouse.llm.exchange import pack, unpack
 from reelhouse.llm.words import plain_words, spaced_words
 from tests.llm.corpus import ODD_TEXTS, words_of
 
