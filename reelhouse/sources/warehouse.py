@@ -177,7 +177,7 @@ class Warehouse:
         return sorted(names)
 
     def reclaimable(self, keep_versions: int = 1) -> DataFrame:
-        """The tables' folders that none of their last versions needs, with their size. Nothing is removed.
+        """The tables' folders with data that none of their last versions needs, and their size. Nothing is removed.
 
         Ask while no job is writing, or its unpublished draft is listed too. Files that were adopted never are.
         """
@@ -191,7 +191,7 @@ class Warehouse:
         ]
         folders = small_frame(self.spark, rows, "table_name string, folder string, files bigint, bytes bigint")
         part = F.nullif(F.regexp_extract("folder", "/part=([^/]+)$", 1), F.lit(""))
-        return folders.select("table_name", part.alias("part"), "folder", "files", "bytes")
+        return folders.where("bytes > 0").select("table_name", part.alias("part"), "folder", "files", "bytes")
 
     def adopt(self, data_dir: str, *tables: str) -> Warehouse:
         """Start the named stored tables, by default all three, from those of an input folder."""
