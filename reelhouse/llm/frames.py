@@ -1,14 +1,14 @@
 """DataFrame steps that the operators share. They stay balanced when one key holds a large part of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import readable
 from reelhouse.operators.keyed import join_on, top
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, scratch_folder, scratch_scope
 from reelhouse.session import temporary_settings
 
 # A frame of a few numbers a row is broadcast only if it was counted and has at most this many rows.
@@ -33,6 +33,15 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     return stored, observation.get
 
 
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` gives, and remove the tables that it has stored on its way there."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def store_for_join(rows: DataFrame) -> DataFrame:
     """Store narrow rows, marked for broadcast if they turn out to be few. Otherwise a join shuffles as usual."""
     stored, measured = store_measured(rows, written=F.count("*"))

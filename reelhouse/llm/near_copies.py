@@ -36,6 +36,7 @@ from reelhouse.llm.frames import (
     salts_in_use,
     store,
     store_measured,
+    store_only_result,
     unpacked,
     with_group_values,
 )
@@ -82,6 +83,18 @@ def find_near_copies(
     id are in one component. Rows without an id link to nothing and have no component. Other columns are ignored.
     `tree_shingles` and `block_bytes` bound a task's memory, and don't change the result.
     """
+    return store_only_result(docs.sparkSession, partial(_components, docs, similarity, tree_shingles, block_bytes))
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each component, with the smallest id, unchanged. Rows without an id all stay."""
+    surplus = find_near_copies(docs, similarity).where("doc_id != component_id")
+    rows = packed(docs, doc_id=docs["doc_id"].cast("long"))
+    one_each = top(rows.where("doc_id IS NOT NULL"), ["doc_id"], [F.hash("original.text")], 1, "rank").drop("rank")
+    return unpacked(one_each.join(surplus, "doc_id", "left_anti").unionByName(rows.where("doc_id IS NULL")))
+
+
+def _components(docs: DataFrame, similarity: Similarity, tree_shingles: int, block_bytes: int) -> DataFrame:
     corpus = BlockedCorpus.of(docs, F.lit(True), block_bytes)
     # Short keys halve the shuffle. They can only overstate a frequency, and do so alike everywhere, which is harmless.
     frequencies = corpus.count(partial(_ask_frequencies, similarity), bits_in_shard=32)
@@ -97,14 +110,6 @@ def find_near_copies(
     return found.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component, with the smallest id, unchanged. Rows without an id all stay."""
-    surplus = find_near_copies(docs, similarity).where("doc_id != component_id")
-    rows = packed(docs, doc_id=docs["doc_id"].cast("long"))
-    one_each = top(rows.where("doc_id IS NOT NULL"), ["doc_id"], [F.hash("original.text")], 1, "rank").drop("rank")
-    return unpacked(one_each.join(surplus, "doc_id", "left_anti").unionByName(rows.where("doc_id IS NULL")))
-
-
 def _shingle_sets(similarity: Similarity, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct shingles, and each distinct pair of document and shingle, as places in the two."""
     n = similarity.shingle_words
