@@ -89,11 +89,9 @@ class HttpTransport:
 
 def recorded_transport(request: dict, endpoint: str, parameters: dict, attempt: int) -> tuple[int | None, dict]:
     """Answers from the `recording` that `with_recordings` has given the request. What it lacks gets no answer."""
-    call = endpoint, parameters.get("pageToken") or parameters.get("id", ""), attempt
-    for answer in request["recording"] or []:
-        if (answer["endpoint"], answer["parameter"], answer["attempt"]) == call:
-            return answer["http_status"], json.loads(answer["body"])
-    return None, {}
+    parameter = parameters.get("pageToken") or parameters.get("id", "")
+    answer = (request["recording"] or {}).get(f"{endpoint} {attempt} {parameter}")
+    return (answer["http_status"], json.loads(answer["body"])) if answer else (None, {})
 
 
 def with_recordings(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -106,10 +104,14 @@ def with_recordings(requests: DataFrame, answers: DataFrame) -> DataFrame:
     }
     rest = "next_page_token AS nextPageToken, nvl2(error_message, struct(error_message AS message), NULL) AS error"
     bodies = " ".join(f"WHEN '{name}' THEN to_json(struct({value} AS items, {rest}))" for name, value in items.items())
-    call = ["endpoint", "parameter", "attempt"]
-    answer = F.struct(*call, "http_status", F.expr(f"CASE endpoint {bodies} END AS body"))
-    by_request = once(answers, ["request_id", *call]).groupBy("request_id")
-    return requests.join(by_request.agg(F.collect_list(answer).alias("recording")), "request_id", "left")
+    entries = answers.selectExpr(
+        "request_id",
+        "concat_ws(' ', endpoint, attempt, parameter) AS call",
+        f"struct(http_status, CASE endpoint {bodies} END AS body) AS answer",
+    )
+    recording = F.expr("map_from_entries(collect_list(struct(call, answer))) AS recording")
+    recordings = once(entries, ["request_id", "call"]).groupBy("request_id").agg(recording)
+    return requests.join(recordings, "request_id", "left")
 
 
 @dataclass(frozen=True)
@@ -309,7 +311,7 @@ def fetch_channels(
         crawler = Crawler(source, retries, itertools.count(first_id + TaskContext.get().partitionId(), tasks))
         for batch in batches:
             for request in batch.to_struct_array():
-                yield pa.RecordBatch.from_pylist(crawler.crawl(request.as_py()), arrow_schema)
+                yield pa.RecordBatch.from_pylist(crawler.crawl(request.as_py(maps_as_pydicts="strict")), arrow_schema)
 
     lane = ["account_id", "day", "lane"]
     in_turn = work.repartition(tasks, *lane).sortWithinPartitions(*lane, "turn")
