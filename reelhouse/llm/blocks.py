@@ -26,8 +26,8 @@ from reelhouse.sources.buckets import read_bucketed, write_bucketed
 
 BLOCK_BYTES = 4 << 20
 
-# Eight blocks in a row are a bundle: they share a file, and meet their answers together.
-_BUNDLE_BITS = 3
+# Four blocks in a row are a bundle: they share a file, and meet their answers together.
+_BUNDLE_BITS = 2
 _BLOCKS = "block long, doc_ids array<long>, marks array<boolean>, lengths array<long>, vocabulary binary, words binary"
 
 
