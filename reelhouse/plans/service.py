@@ -5,7 +5,6 @@ Of what is stored it reads only its own days of the raw table, and the open vers
 """
 
 import logging
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +16,9 @@ from reelhouse.operators import fetch, history, results, upsert
 from reelhouse.operators.envelopes import RECORDS_PER_SHEET
 from reelhouse.plans.archive import Archive
 from reelhouse.plans.loads import publish_versions, verify_upsert
-from reelhouse.schemas import SAVE_ORDER
 from reelhouse.scratch import materialize
 from reelhouse.session import in_parallel
-from reelhouse.sources.tables import PATCHES, DailyTable, Notes
+from reelhouse.sources.tables import PATCHES, DailyTable, Notes, Table
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,16 +68,24 @@ def version_in_history(warehouse: Warehouse, entries: DataFrame, notes: Notes |
 
     def note_counters(written: DataFrame) -> None:
         opened = written.where(f"opened_by_load = {load}").groupBy("result_id").count()
-        counters = entries.select(*SAVE_ORDER).distinct().join(opened, "result_id", "left")
-        _counters(warehouse).append(counters.selectExpr(*SAVE_ORDER, f"{load}L AS load", "zeroifnull(count) AS count"))
+        counters = entries.select("result_id").distinct().join(opened, "result_id", "left")
+        rows, stored = counters.selectExpr("result_id", f"{load}L AS load", "count"), _counters(warehouse)
+        stored.publish(stored.draft(rows.fillna(0), " ".join(_day_span(entries))))
 
     return publish_versions(table, history.apply_results, entries, notes, as_patch=True, on_draft=note_counters).rows
 
 
-def _counters(warehouse: Warehouse) -> DailyTable:
-    """Written before the history is published. If a load fails between the two, that of the later load counts."""
-    schema = "saved_at timestamp_ntz, result_id bigint, load bigint, count bigint"
-    return warehouse.daily("result_counters", "saved_at", schema=schema)
+def _counters(warehouse: Warehouse) -> Table:
+    """The versions that each result opened, in parts that are named after the first and last day of their results.
+
+    They are written before the history is published. If a load fails between the two, those of the later load count.
+    """
+    return warehouse.table("result_counters", schema="result_id bigint, load bigint, count bigint")
+
+
+def _day_span(rows: DataFrame) -> tuple[str, str]:
+    """The first and the last day on which the rows were saved; empty texts without rows."""
+    return rows.selectExpr(*(f"coalesce(string(date({end}(saved_at))), '')" for end in ("min", "max"))).first()
 
 
 def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -93,11 +99,7 @@ def store_results(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def _store(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
-    _, (first_day, last_day) = in_parallel(
-        warehouse.spark,
-        partial(append_raw, warehouse, sheets),
-        sheets.selectExpr("date(min(saved_at))", "date(max(saved_at))").first,
-    )
+    _, (first, last) = in_parallel(warehouse.spark, partial(append_raw, warehouse, sheets), partial(_day_span, sheets))
     _follow_raw_table(warehouse)
     outcomes = results.first_sheets(sheets).select(
         "result_id",
@@ -105,7 +107,8 @@ def _store(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
         F.expr("CASE WHEN videos_count = 0 THEN 'EMPTY' WHEN readable THEN 'STORED' ELSE 'REJECTED' END AS status"),
         F.col("videos_count").alias("total_videos"),
     )
-    counters = _counters(warehouse).read_days(first_day or date.max, last_day)
+    stored = _counters(warehouse)
+    counters = stored.read_parts(span for span in stored.parts if span[:10] <= last and first <= span[-10:])
     inserted = counters.groupBy("result_id").agg(F.max_by("count", "load").alias("count"))
     return outcomes.join(inserted, "result_id", "left").selectExpr(
         *outcomes.columns,

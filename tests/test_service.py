@@ -33,7 +33,10 @@ def test_overlapping_batches_and_a_failure_give_the_archive_of_one_run(spark, wa
         archive.save(everything)
     archive.save(everything)
     assert_same_rows(archive.inventory(), expected.archive_extractions(tables))
-    assert_same_rows(archive.manifests.read(), expected.channel_manifest(tables))
+    manifests = list(expected.channel_manifest(tables))
+    assert_same_rows(archive.manifests.read().select(*manifests[0]), manifests)
+    handles = read_input(spark, odd_dir, "fetch_requests").selectExpr("channel_handle AS asked_handle")
+    assert_same_rows(archive.look_up(handles), expected.channel_manifest_lookup(tables))
     assert_same_rows(archive.log.read().drop("files_saved"), expected.extraction_log(tables))
 
 
