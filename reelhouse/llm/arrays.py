@@ -41,6 +41,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of integers that aren't negative, and the place of each value among them.
+
+    Where a value and its index fit into one integer together, sorting those is much faster than an indirect sort.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    ordered, places = np.sort(values << bits | np.arange(len(values))), np.empty_like(values)
+    new = changes(ordered >> bits)
+    places[ordered & ((1 << bits) - 1)] = np.cumsum(new) - 1
+    return ordered[new] >> bits, places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit integers one to one, by the finalizer of SplitMix64."""
     mixed = values ^ (values >> 30)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import bounds_of, extend_hash
+from reelhouse.llm.arrays import bounds_of, distinct_with_places, extend_hash
 from reelhouse.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
 from reelhouse.llm.exchange import read_answers
 from reelhouse.operators.keyed import stack
@@ -140,7 +140,7 @@ def _grams(block: Block, order: int) -> list[_Grams]:
     levels = [_Grams(words, root, np.arange(len(words)), root, np.bincount(stream[counted], minlength=len(words)))]
     ending_at = stream
     for n in range(2, order + 1):
-        keys, kinds = np.unique(ending_at[:-1] * len(words) + stream[n - 1 :], return_inverse=True)
+        keys, kinds = distinct_with_places(ending_at[:-1] * len(words) + stream[n - 1 :])
         context, word = np.divmod(keys, len(words))
         shorter = np.empty_like(keys)
         shorter[kinds] = ending_at[1:]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelhouse.llm.arrays import slices
+from reelhouse.llm.arrays import distinct_with_places, slices
 from reelhouse.llm.exchange import pack, unpack
 from reelhouse.llm.words import plain_words, spaced_words
 from tests.llm.corpus import ODD_TEXTS, words_of
@@ -46,6 +46,13 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert len(set(spaced_words(pa.array(texts)).hashes())) == len(texts)
 
 
+@repeatable
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1), max_size=20))
+def test_values_are_numbered_in_order(values):
+    found, places = distinct_with_places(np.array(values, np.int64))
+    assert found.tolist() == sorted(set(values)) and found[places].tolist() == values
+
+
 def test_slices_cover_all_texts_once():
     texts = pa.array(ODD_TEXTS * 3)
     assert sum((texts[part].to_pylist() for part in slices(texts, 20)), []) == ODD_TEXTS * 3
