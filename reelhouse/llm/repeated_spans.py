@@ -4,6 +4,9 @@ A span starts at every sentence. All spans are hashed and joined on their hash a
 every span but the first of its kind are cut out of their texts. The first is in the document with the smallest id, and
 there the earliest.
 
+Where sentences are so long that a whole passage holds no span, as in transcripts and other unpunctuated text, runs of
+words stand in for spans. They are picked by winnowing (Schleimer and others, 2003), so all copies pick the same ones.
+
 A span that repeats within a batch cannot be the first in the corpus. So only each batch's first goes to the join under
 its hash, and a passage that fills a third of the corpus sends one row per batch to its task.
 """
@@ -15,16 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import slices
+from reelhouse.llm.arrays import distinct, slices
 from reelhouse.llm.frames import id_and_text, joined_by_id, packed, store, unpacked
-from reelhouse.llm.words import Words, readable, spaced_words
+from reelhouse.llm.words import Words, ngram_hashes, readable, spaced_words
 
 # The marks that end a sentence, and those that may still follow them.
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
+# Runs are ranked by a hash of so many of their first words.
+_RANKED_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -33,15 +39,26 @@ class SpanRule:
 
     The least length keeps short phrases, which repeat by chance, from counting. Long sentences need no such proof, so
     a span also ends as soon as it has `enough_words`.
+
+    A verbatim repeat of `passage_words` words is always noticed, wherever its sentences end: a stretch of that length
+    that holds no span gets a run of half as many words in its place.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence and a word, and enough_words may not be below min_words")
+        if self.run_words < self.min_words:
+            raise ValueError("half of passage_words may not be below min_words")
+
+    @property
+    def run_words(self) -> int:
+        """The length of a run, at which those of neighbouring stretches leave no word between them."""
+        return self.passage_words // 2 + 1
 
 
 def find_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -102,8 +119,8 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _spans_of(rule: SpanRule, docs: pa.RecordBatch) -> pa.RecordBatch:
-    words = spaced_words(docs["text"])
+def _sentence_spans(rule: SpanRule, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each span, and the first after it."""
     bounds = _sentence_bounds(words)
     firsts = bounds[:-1]
     reach = np.clip(
@@ -111,11 +128,38 @@ def _spans_of(rule: SpanRule, docs: pa.RecordBatch) -> pa.RecordBatch:
         np.searchsorted(bounds, firsts + rule.min_words),
         np.searchsorted(bounds, firsts + rule.enough_words),
     )
-    ends, texts = np.append(bounds, bounds[-1] + 1)[reach], words.texts_of(firsts)
-    whole = ends <= words.bounds[texts + 1]
-    firsts, ends, texts = firsts[whole], ends[whole], texts[whole]
-    hashes = memoryview(words.hashes())
-    digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
+    ends = np.append(bounds, bounds[-1] + 1)[reach]
+    whole = ends <= words.bounds[words.texts_of(firsts) + 1]
+    return firsts[whole], ends[whole]
+
+
+def _word_runs(rule: SpanRule, words: Words, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first word of the lowest-ranked run in each stretch that holds none of these spans.
+
+    A span at the very edge of a stretch doesn't count, since the text around the stretch decides whether it is one.
+    """
+    places = np.arange(len(hashes))
+    stretches = places[places + rule.passage_words <= np.repeat(words.bounds[1:], words.counts)]
+    next_ends = np.append(ends, len(hashes))[np.searchsorted(firsts, stretches, "right")]
+    bare = stretches[next_ends >= stretches + rule.passage_words]
+    if not len(bare):
+        return bare
+    # With its place in the low bits, the lowest rank also says where it is, and ties go to the left.
+    ranks = ngram_hashes(hashes, min(_RANKED_WORDS, rule.run_words)).view(np.int64) << 32
+    ranks |= places[: len(ranks)]
+    lowest = sliding_window_view(ranks, len(ranks) - rule.passage_words + rule.run_words).min(axis=0)
+    return distinct(lowest[bare] & 0xFFFFFFFF)
+
+
+def _spans_of(rule: SpanRule, docs: pa.RecordBatch) -> pa.RecordBatch:
+    words = spaced_words(docs["text"])
+    hashes, (firsts, ends) = words.hashes(), _sentence_spans(rule, words)
+    runs = _word_runs(rule, words, hashes, firsts, ends)
+    firsts, ends = np.append(firsts, runs), np.append(ends, runs + rule.run_words)
+    order = np.argsort(firsts, kind="stable")
+    firsts, ends = firsts[order], ends[order]
+    texts, hashed = words.texts_of(firsts), memoryview(hashes)
+    digests = [xxhash.xxh3_128_digest(hashed[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
     # A span takes the white space after it along.
     stops = np.minimum(np.append(words.starts, len(words.data))[ends], words.offsets[texts + 1] - 1)
     return pa.record_batch({

@@ -5,7 +5,7 @@ import pytest
 
 from reelhouse.llm.repeated_spans import SpanRule, remove_repeats
 from tests.helpers import dicts
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, sentences, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, sentences, words_of
 
 
 def words_left(texts, rule):
@@ -52,3 +52,30 @@ def test_the_first_stays_and_lines_stay_apart(spark):
         (None, passage),
     }
     assert next(row["removed"] for row in found if row["doc_id"] == 1) == [{"start": 9, "end": 10 + len(passage)}]
+
+
+def test_every_long_repeat_is_noticed_wherever_its_sentences_end(spark):
+    rng = random.Random(3)
+
+    def punctuated(length, share):
+        marks = rng.choices([" ", ". ", "\n"], [1 - share, share / 2, share / 2], k=length)
+        return "".join(word + mark for word, mark in zip(prose(rng, length).split(), marks))
+
+    texts = []
+    for share in [0, 0.01, 0.03, 0.06, 0.1, 0.3] * 60:
+        passage = punctuated(SpanRule().passage_words, share).rstrip()
+        for after in " \n":
+            texts.append(punctuated(rng.randrange(70), share) + passage + after + punctuated(rng.randrange(70), share))
+    found = by_id(remove_repeats(documents(spark, numbered(texts))))
+    assert [found[number]["has_repeat"] for number in range(len(texts))] == [False, True] * 360
+
+
+def test_only_the_repeat_is_cut_out_of_an_endless_sentence(spark):
+    rng = random.Random(4)
+    passage, before, after = prose(rng, 400), prose(rng, 3000), prose(rng, 3000)
+    texts = [f"{prose(rng, 77)} {passage} end", f"{before} {passage} {after}", "ha " * 60, "oh " + "ha " * 99]
+    found = by_id(remove_repeats(documents(spark, numbered(texts))))
+    assert found[0]["text"] == texts[0] and len(found[1]["removed"]) == 1
+    assert found[1]["text"].startswith(before) and found[1]["text"].endswith(after)
+    assert 400 - 2 * SpanRule().run_words < found[1]["removed_words"] <= 400
+    assert found[3]["removed_words"] > 99 - 2 * SpanRule().run_words
