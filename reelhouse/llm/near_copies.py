@@ -8,21 +8,24 @@ first cut into neighbourhoods, each with trees of its own:
 2. Equal sets are represented by one document.
 3. Each of those first shingles elects a leader among its documents. A neighbourhood is all documents that have a
    shingle with the same leader, so a document travels once for each leader and not once for each shingle.
-4. A dual traversal of the neighbourhood's tree finds its links, and gives only enough of them to span each component.
+4. A dual traversal of the neighbourhood's tree finds its links. `join_similar` gives them all, and
+   `find_near_copies` looks only for enough of them to span each component.
 
 A neighbourhood that is too large for a task is dealt into blocks, which are first joined with themselves and the
 leader. Then block meets block, except where their sizes are too far apart or both lie in one component already.
 No link is lost, and no step has a cap. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import bounds_of, distinct, lists, owners_of, places_of
@@ -52,6 +55,9 @@ _WEIGHT = "greatest(n_shingles, 100)"
 _NO_WORD = np.uint64(1)
 _PROFILES = "doc_id long, n_shingles long, digest binary, oddity float, prefix array<long>, shared binary"
 _LINKS = "node long, other long"
+_PAIRS = "class_id long, other_id long, similarity double"
+_LINKABLE = "doc_id IS NOT NULL AND digest IS NOT NULL"
+_MEMBER = ("leader", "doc_id", "n_shingles")
 
 
 @dataclass(frozen=True)
@@ -70,6 +76,17 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+class SimilarityJoin(NamedTuple):
+    """The result of `join_similar`. Documents with equal sets of shingles are a class, named by its smallest id.
+
+    `pairs` has each two linked classes once: `class_id`, the greater `other_id`, and their `similarity`. `members` has
+    a row for each document: `doc_id`, `n_shingles`, `class_id`, and `n_links`, the number of other rows it links to.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def find_near_copies(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -94,18 +111,59 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return unpacked(one_each.join(surplus, "doc_id", "left_anti").unionByName(rows.where("doc_id IS NULL")))
 
 
-def _components(docs: DataFrame, similarity: Similarity, tree_shingles: int, block_bytes: int) -> DataFrame:
+def join_similar(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tree_shingles: int = TREE_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
+) -> SimilarityJoin:
+    """Every link that `find_near_copies` would follow, with its exact similarity. Copies are not expanded into pairs.
+
+    The pairs of a crowd of different texts grow with its square; ask for components if they are all that is needed.
+    A text without words is a class of its own with no links. Rows without an id have no class and no links, and
+    repeated rows each count. Classes that get one name, because different texts share an id, are taken for one.
+    """
+    profiles, equals, sets = _distinct_sets(docs, similarity, block_bytes)
+    dealt, split = _neighbourhoods(sets, tree_shingles)
+    found = _list_pairs(_own_blocks(dealt.where("blocks = 1")), sets, similarity)
+    if split:
+        crowded = dealt.where("blocks > 1").selectExpr(*_MEMBER, "doc_id AS label")
+        found = found.union(_list_pairs(_block_pairs(crowded, similarity, tree_shingles), sets, similarity))
+    pairs = store(found.where("class_id < other_id").groupBy("class_id", "other_id").agg(
+        F.max("similarity").alias("similarity")
+    ))
+    alone = profiles.where(~F.expr(_LINKABLE)).selectExpr("doc_id", "n_shingles", "doc_id AS class_id", "0L AS n_links")
+    return SimilarityJoin(pairs, alone.unionByName(_with_link_counts(store(equals), pairs)))
+
+
+def _with_link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add `n_links`: the other rows of a row's own class, and all rows of the classes that this is paired with."""
+    classes = members.groupBy("class_id").agg(F.count("*").alias("size"), salts_in_use(["doc_id"]))
+    ends = pairs.selectExpr("stack(2, class_id, other_id, other_id, class_id) AS (class_id, partner)")
+    paired = ends.groupBy("class_id").agg(salts_in_use(["partner"])).join(classes.drop("_salts"), "class_id")
+    reached = join_salted(ends, paired, ["class_id"], ["partner"]).groupBy(F.col("partner").alias("class_id"))
+    counted = classes.join(reached.agg(F.sum("size").alias("reached")), "class_id", "left")
+    links = counted.selectExpr("class_id", "_salts", "size - 1 + zeroifnull(reached) AS n_links")
+    return join_salted(members, links, ["class_id"], ["doc_id"])
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of all documents, the `class_id` of those that can link, and one profile for each class."""
     corpus = BlockedCorpus.of(docs, F.lit(True), block_bytes)
     # Short keys halve the shuffle. They can only overstate a frequency, and do so alike everywhere, which is harmless.
     frequencies = corpus.count(partial(_ask_frequencies, similarity), bits_in_shard=32)
     profiles = store(corpus.apply(partial(_profile, similarity), frequencies, _PROFILES))
 
-    linkable = profiles.where("doc_id IS NOT NULL AND digest IS NOT NULL")
-    digests = linkable.selectExpr("doc_id AS node", "digest")
-    equals = with_group_values(digests, ["digest"], ["node"], other=F.min("node"))
-    sets = store(top(linkable, ["digest"], [F.col("doc_id")], 1, "rank").drop("digest", "rank"))
-    components = _join_neighbourhoods(sets, equals.drop("digest"), similarity, tree_shingles)
+    linkable = profiles.where(_LINKABLE)
+    digests = linkable.select("doc_id", "n_shingles", "digest")
+    equals = with_group_values(digests, ["digest"], ["doc_id"], class_id=F.min("doc_id")).drop("digest")
+    return profiles, equals, store(top(linkable, ["digest"], [F.col("doc_id")], 1, "rank").drop("digest", "rank"))
 
+
+def _components(docs: DataFrame, similarity: Similarity, tree_shingles: int, block_bytes: int) -> DataFrame:
+    profiles, equals, sets = _distinct_sets(docs, similarity, block_bytes)
+    known = equals.selectExpr("doc_id AS node", "class_id AS other")
+    components = _join_neighbourhoods(sets, known, similarity, tree_shingles)
     found = joined_by_id(profiles.select("doc_id", "n_shingles"), components.withColumnRenamed("node", "doc_id"))
     return found.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
@@ -159,24 +217,34 @@ def _profile(similarity: Similarity, block: Block, answers: pa.Table) -> pa.Tabl
     })
 
 
-def _join_neighbourhoods(sets: DataFrame, known: DataFrame, similarity: Similarity, tree_shingles: int) -> DataFrame:
-    """The components of the `known` links and of all links between the sets."""
+def _neighbourhoods(sets: DataFrame, tree_shingles: int) -> tuple[DataFrame, bool]:
+    """The members of each leader's neighbourhood, dealt into blocks; and whether any has more than one block."""
     postings = sets.selectExpr("doc_id", "oddity", "n_shingles", "explode(prefix) AS shingle")
     elected = with_group_values(
         postings, ["shingle"], ["doc_id"], "voters > 1", voters=F.count("*"), best=F.min(F.struct("oddity", "doc_id"))
     )
     members = store(elected.selectExpr("best.doc_id AS leader", "doc_id", "n_shingles").distinct())
     dealt, measured = store_measured(_dealt(members, ["leader"], tree_shingles), split=F.expr("count_if(blocks > 1)"))
-    visits = dealt.selectExpr(
-        "leader", "doc_id", "n_shingles", "doc_id AS label", "3 AS side",
+    return dealt, measured["split"] > 0
+
+
+def _own_blocks(dealt: DataFrame) -> DataFrame:
+    """Send each member to its own block, and the leader to all."""
+    return dealt.selectExpr(
+        *_MEMBER, "doc_id AS label", "3 AS side",
         "explode(if(doc_id = leader, sequence(0, blocks - 1), array(block))) AS tile",
     )
-    components = connected_components(known.unionByName(_search(visits, sets, similarity)))
-    if not measured["split"]:
+
+
+def _join_neighbourhoods(sets: DataFrame, known: DataFrame, similarity: Similarity, tree_shingles: int) -> DataFrame:
+    """The components of the `known` links and of all links between the sets."""
+    dealt, split = _neighbourhoods(sets, tree_shingles)
+    components = connected_components(known.unionByName(_search(_own_blocks(dealt), sets, similarity)))
+    if not split:
         return components
 
     crowded = dealt.where("blocks > 1").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = store(crowded.selectExpr(*members.columns, "coalesce(component, doc_id) AS label"))
+    labelled = store(crowded.selectExpr(*_MEMBER, "coalesce(component, doc_id) AS label"))
     visits = _block_pairs(labelled, similarity, tree_shingles)
     more, measured = store_measured(_search(visits, sets, similarity), links=F.count("*"))
     return connected_components(more.union(components)) if measured["links"] else components
@@ -221,14 +289,40 @@ def _search(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     threshold = similarity.fraction
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        shared = [np.frombuffer(part, np.int64) for part in tile["shared"].to_pylist()]
-        sizes, sides, known = (tile[name].to_numpy() for name in ("n_shingles", "side", "label"))
-        # Sets of like size with the same smallest hash are mostly alike, and so make tight nodes.
-        order = np.lexsort((known, sizes, [part.min() for part in shared], np.log2(sizes).astype(int), sides))
-        listed = np.array([len(shared[index]) for index in order])
-        tree = SignatureTree(sizes[order], listed, np.concatenate([shared[index] for index in order]), sides[order])
-        before, after = known[order], tree.components(threshold, known[order])
+        tree, before, _ = _tree_of(tile)
+        after = tree.components(threshold, before)
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
+    return _tiles(visits, sets).applyInArrow(search_tile, _LINKS)
+
+
+def _list_pairs(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like `_search`, but give every similar pair. A tile's pairs leave its task in portions, as they are found."""
+    threshold = similarity.fraction
+
+    def list_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, labels, sizes = _tree_of(pa.Table.from_batches(batches))
+        for left, right, overlaps in tree.pairs(threshold):
+            yield pa.record_batch({
+                "class_id": np.minimum(labels[left], labels[right]),
+                "other_id": np.maximum(labels[left], labels[right]),
+                "similarity": overlaps / (sizes[left] + sizes[right] - overlaps),
+            })
+
+    return _tiles(visits, sets).applyInArrow(list_tile, _PAIRS)
+
+
+def _tiles(visits: DataFrame, sets: DataFrame) -> GroupedData:
     filled = visits.join(sets.select("doc_id", "n_shingles", "shared"), ["doc_id", "n_shingles"])
-    return filled.groupBy("leader", "tile").applyInArrow(search_tile, _LINKS)
+    return filled.groupBy("leader", "tile")
+
+
+def _tree_of(tile: pa.Table) -> tuple[SignatureTree, np.ndarray, np.ndarray]:
+    """The tree of a tile's sets, and the label and size of each leaf."""
+    shared = [np.frombuffer(part, np.int64) for part in tile["shared"].to_pylist()]
+    sizes, sides, labels = (tile[name].to_numpy() for name in ("n_shingles", "side", "label"))
+    # Sets of like size with the same smallest hash are mostly alike, and so make tight nodes.
+    order = np.lexsort((labels, sizes, [part.min() for part in shared], np.log2(sizes).astype(int), sides))
+    listed = np.array([len(shared[index]) for index in order])
+    tree = SignatureTree(sizes[order], listed, np.concatenate([shared[index] for index in order]), sides[order])
+    return tree, labels[order], sizes[order]

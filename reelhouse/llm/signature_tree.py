@@ -4,7 +4,7 @@ A leaf is a set's bitmap and size. A node has the OR of its children's bitmaps a
 nodes follows the most that any two sets below them can overlap; if that is too little, neither is opened.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -61,6 +61,7 @@ class SignatureTree:
         self._levels = [_Level(bitmaps, usable - _count_bits(bitmaps), sizes, usable, sides)]
         while len(self._levels[-1].hidden) > 1:
             self._levels.append(self._levels[-1].parents())
+        self._bit_for_each = np.count_nonzero(uses > 1) < 64 * width
         self.pairs_tested = 0
 
     def components(self, threshold: Fraction, known: np.ndarray) -> np.ndarray:
@@ -70,17 +71,41 @@ class SignatureTree:
         """
         labels = known.copy()
         spans = self._label_spans(labels)
+
+        def apart(depth: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            lowest, highest = spans[depth]
+            return np.minimum(lowest[left], lowest[right]) != np.maximum(highest[left], highest[right])
+
+        for left, right in self._candidates(threshold, apart):
+            if self._link(labels, left, right, threshold):
+                spans = self._label_spans(labels)
+        return labels
+
+    def pairs(self, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every pair of similar sets once, with its overlap, in portions of bounded size."""
+        leaves = self._levels[0].bitmaps
+        for left, right in self._candidates(threshold, lambda depth, left, right: (left != right) | (depth > 0)):
+            if self._bit_for_each:
+                overlaps = _count_bits(leaves[left] & leaves[right])
+            else:
+                overlaps = np.fromiter(map(self._overlap, left, right), np.int64, len(left))
+            similar = overlaps >= least_overlap(self._sizes[left] + self._sizes[right], threshold)
+            if similar.any():
+                yield left[similar], right[similar], overlaps[similar]
+
+    def _candidates(
+        self, threshold: Fraction, wanted: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of leaves that no bound rules out, below the pairs of nodes that are `wanted` at their depth."""
         pending = [(len(self._levels) - 1, np.zeros(1, int), np.zeros(1, int))]
         while pending:
             depth, left, right = pending.pop()
-            lowest, highest = spans[depth]
-            apart = np.minimum(lowest[left], lowest[right]) != np.maximum(highest[left], highest[right])
-            left, right = self._promising(self._levels[depth], left[apart], right[apart], threshold)
+            chosen = wanted(depth, left, right)
+            left, right = self._promising(self._levels[depth], left[chosen], right[chosen], threshold)
             if depth:
                 pending.extend(reversed(list(self._children(depth, left, right))))
-            elif self._link(labels, left, right, threshold):
-                spans = self._label_spans(labels)
-        return labels
+            else:
+                yield left, right
 
     def _promising(
         self, level: _Level, left: np.ndarray, right: np.ndarray, threshold: Fraction
@@ -111,12 +136,15 @@ class SignatureTree:
         for pair in zip(left.tolist(), right.tolist()):
             low, high = sorted(labels[index] for index in pair)
             if low != high:
-                sets = (self._tokens[self._bounds[index] : self._bounds[index + 1]] for index in pair)
                 needed = least_overlap(self._sizes[pair[0]] + self._sizes[pair[1]], threshold)
-                if len(np.intersect1d(*sets, assume_unique=True)) >= needed:
+                if self._overlap(*pair) >= needed:
                     labels[labels == high], merged = low, True
         return merged
 
+    def _overlap(self, one: int, other: int) -> int:
+        sets = (self._tokens[self._bounds[index] : self._bounds[index + 1]] for index in (one, other))
+        return len(np.intersect1d(*sets, assume_unique=True))
+
     def _label_spans(self, labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each level, the lowest and the highest label below each node."""
         firsts = (np.arange(0, len(labels), 1 << depth) for depth in range(len(self._levels)))

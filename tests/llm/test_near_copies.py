@@ -1,22 +1,28 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from reelhouse.llm.near_copies import Similarity, drop_near_copies, find_near_copies
+from reelhouse.llm.near_copies import Similarity, drop_near_copies, find_near_copies, join_similar
 from reelhouse.llm.signature_tree import SignatureTree
 from tests.helpers import assert_same_rows, column
-from tests.llm.corpus import ODD_TEXTS, WORDS, documents, edited, numbered, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, WORDS, documents, edited, numbered, prose, with_clashing_columns, words_of
 
 
-def all_pairs_components(sets, threshold):
-    labels = list(range(len(sets)))
+def all_links(sets, threshold):
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and len(first & second) >= threshold * len(first | second):
-            low, high = sorted([labels[one], labels[other]])
-            labels = [low if label == high else label for label in labels]
+            yield one, other, len(first & second)
+
+
+def all_pairs_components(sets, threshold):
+    labels = list(range(len(sets)))
+    for one, other, _ in all_links(sets, threshold):
+        low, high = sorted([labels[one], labels[other]])
+        labels = [low if label == high else label for label in labels]
     return labels
 
 
@@ -38,6 +44,8 @@ def test_the_traversal_finds_all_links_even_when_tokens_share_bits(seed, bits):
     sets = [rng.choice(bases) | set(rng.sample(range(400), rng.randrange(9))) for _ in range(rng.randint(1, 150))]
     found = tree_of(sets, bits=bits).components(Fraction(4, 5), np.arange(len(sets)))
     assert found.tolist() == all_pairs_components(sets, Fraction(4, 5))
+    pairs = [pair for portion in tree_of(sets, bits=bits).pairs(Fraction(4, 5)) for pair in zip(*portion)]
+    assert sorted(pairs) == list(all_links(sets, Fraction(4, 5)))
 
 
 @pytest.mark.parametrize("crowds", [1, 64])
@@ -48,11 +56,14 @@ def test_crowds_of_near_copies_are_not_compared_pair_by_pair(crowds):
     assert tree.pairs_tested < 0.03 * 4096**2 / 2
 
 
-@pytest.mark.parametrize("similarity, options", [
+whole_and_split = pytest.mark.parametrize("similarity, options", [
     (Similarity(3, 0.9), {}),
     (Similarity(5, 0.8), {"tree_shingles": 900, "block_bytes": 5000}),
 ])
-def test_components_equal_those_of_all_pairs(spark, similarity, options):
+
+
+@pytest.fixture(scope="module")
+def texts():
     rng = random.Random(3)
     crowd, footer, drifting = prose(rng, 90), prose(rng, 60), [prose(rng, 120)]
     for _ in range(12):
@@ -61,7 +72,11 @@ def test_components_equal_those_of_all_pairs(spark, similarity, options):
     texts += [f"{prose(rng, rng.randrange(14))} {footer}" for _ in range(40)]
     texts += [edited(rng, text, 1) for text in rng.sample(texts[-110:], 40)] + [crowd.upper(), "ka " * 50, "ka " * 9]
     rng.shuffle(texts)
+    return texts
+
 
+@whole_and_split
+def test_components_equal_those_of_all_pairs(spark, texts, similarity, options):
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     expected = [
         {"doc_id": number, "n_shingles": len(sets[number]), "component_id": label}
@@ -70,6 +85,33 @@ def test_components_equal_those_of_all_pairs(spark, similarity, options):
     assert_same_rows(find_near_copies(documents(spark, numbered(texts)), similarity, **options), expected)
 
 
+@whole_and_split
+def test_the_join_has_every_link_between_different_sets(spark, texts, similarity, options):
+    sets = [shingles(text, similarity.shingle_words) for text in texts]
+    classes = [sets.index(one) if one else number for number, one in enumerate(sets)]
+    links = list(all_links(sets, similarity.fraction))
+    n_links = Counter(number for link in links for number in link[:2])
+    joined = join_similar(documents(spark, numbered(texts)), similarity, **options)
+    assert_same_rows(joined.pairs, [
+        {"class_id": one, "other_id": other, "similarity": overlap / len(sets[one] | sets[other])}
+        for one, other, overlap in links
+        if (classes[one], classes[other]) == (one, other)
+    ])
+    assert_same_rows(joined.members, [
+        {"doc_id": number, "n_shingles": len(one), "class_id": classes[number], "n_links": n_links[number]}
+        for number, one in enumerate(sets)
+    ])
+
+
+def test_the_join_of_repeated_rows_rows_without_an_id_and_no_rows(spark):
+    rows = numbered(" ".join(words) for words in [WORDS[:14], WORDS[:12], []])
+    docs = with_clashing_columns(documents(spark, [*rows, rows[0], {"doc_id": None, "text": rows[0]["text"]}]))
+    pairs, members = join_similar(docs)
+    assert pairs.collect() == [(0, 1, 0.8)]
+    assert Counter(members.collect()) == {(0, 10, 0, 2): 2, (1, 8, 1, 2): 1, (2, 0, 2, 0): 1, (None, 10, None, 0): 1}
+    assert all(rows.isEmpty() for rows in join_similar(documents(spark, [])))
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     """Of five-word shingles, the second text has 8 of the first's 10, and the fourth 7 of the third's 9."""
     rows = numbered(" ".join(words) for words in [WORDS[:14], WORDS[:12], WORDS[20:33], WORDS[20:31], [], []])
