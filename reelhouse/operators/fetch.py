@@ -24,6 +24,7 @@ def scheduled_extractions(
 
     `status` is NOT_FOUND for an unknown channel, FAILED if a page is missing before enough videos were found,
     and otherwise SAVED. `quota_used` counts the channel lookup, the pages, and a detail call per page with ids.
+    The videos are not stored on the way, so store the result if it is read more than once.
     """
     scheduled = requests.where("origin = 'schedule'").selectExpr(
         "request_id", "channel_handle", "requested_at", "uploads_playlist_id",
@@ -31,16 +32,29 @@ def scheduled_extractions(
     )
     wishes = scheduled.where("uploads_playlist_id IS NOT NULL").select("request_id", "wanted")
     chains = paging.page_chains(pages, stop_after_empty=True)
-    chains = chains.with_rows(materialize(chains.rows.join(wishes, "request_id")))
+    many_sheets = F.col("wanted") > sheet_size
+    reached, all_fit = in_parallel(
+        requests.sparkSession,
+        partial(materialize, chains.rows.join(wishes, "request_id")),
+        wishes.where(many_sheets).isEmpty,
+    )
+    chains = chains.with_rows(reached)
     walks = chains.rows.groupBy("request_id").agg(
         F.expr("1 + count(*) + count_if(array_size(video_ids) > 0) AS quota_used"),
         F.expr("bool_or(dangling) AS dangling"),
     )
-    found = responses.with_items(chains.ids(), details).where("list_pos < wanted")
-    records = found.select("request_id", "list_pos", *responses.full_record())
+    walked, total = scheduled.join(walks, "request_id", "left"), F.size("videos").cast("bigint")
+    if not all_fit:
+        # Only a request with several sheets can't tell its size from a sheet. It is counted from the ids alone.
+        counts = _wanted_items(chains.with_rows(reached.where(many_sheets)), details).groupBy("request_id").count()
+        walked, total = walked.join(materialize(counts), "request_id", "left"), F.coalesce("count", total)
+    records = _wanted_items(chains, details).select("request_id", "list_pos", *responses.full_record())
     nested = envelopes.sheets(records, ["request_id"], sheet_size)
-    walked = scheduled.join(walks, "request_id", "left")
-    return _with_status(materialize(_with_sheets(walked, nested, chains.hot).selectExpr("*", "size(videos) AS held")))
+    return _with_status(_with_sheets(walked, nested, chains.hot).withColumn("total_videos", total), sheet_size)
+
+
+def _wanted_items(chains: paging.Listing, details: DataFrame) -> DataFrame:
+    return responses.with_items(chains.ids(), details).where("list_pos < wanted")
 
 
 def _with_sheets(requests: DataFrame, sheets: DataFrame, hot: HotKeys) -> DataFrame:
@@ -55,11 +69,11 @@ def _with_sheets(requests: DataFrame, sheets: DataFrame, hot: HotKeys) -> DataFr
     return rows.withColumns({"sheet_no": F.zeroifnull("sheet_no"), "videos": or_no_entries("videos")})
 
 
-def _with_status(sheets: DataFrame) -> DataFrame:
-    """Give every sheet the size and the status of its whole request."""
-    totals = sheets.groupBy("request_id").agg(F.count("*").alias("n_sheets"), F.sum("held").alias("total_videos"))
-    return sheets.join(totals, "request_id").selectExpr(
-        "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no", "n_sheets",
+def _with_status(sheets: DataFrame, sheet_size: int) -> DataFrame:
+    """Give every sheet the number of sheets and the status of its whole request."""
+    return sheets.selectExpr(
+        "request_id AS extraction_id", "channel_handle", "requested_at AS extracted_at", "sheet_no",
+        f"greatest(ceil(total_videos / {sheet_size}), 1) AS n_sheets",
         """CASE WHEN uploads_playlist_id IS NULL THEN 'NOT_FOUND'
                 WHEN coalesce(dangling, true) AND total_videos < wanted THEN 'FAILED' ELSE 'SAVED' END AS status""",
         "total_videos", "coalesce(quota_used, 1) AS quota_used", "videos",

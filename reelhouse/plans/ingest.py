@@ -11,6 +11,7 @@ from reelhouse.operators import envelopes, fetch
 from reelhouse.operators.upsert import overwrite_staging_rows
 from reelhouse.plans.loads import Load, publish_upsert
 from reelhouse.schemas import RAW_FIELDS
+from reelhouse.scratch import materialize
 from reelhouse.sources.tables import DailyTable
 from reelhouse.sources.warehouse import Warehouse
 
@@ -72,12 +73,17 @@ def extract_snapshots(
         requests = requests.where(F.col("channel_handle") == channel)
     if max_videos is not None:
         requests = requests.withColumn("max_results", F.lit(max_videos))
-    extractions = fetch.scheduled_extractions(requests, pages, details)
-    saved = envelopes.with_header(extractions.where("status = 'SAVED'"), F.col("quota_used"))
-    envelope_table(warehouse).append_new(saved, envelopes.ENVELOPE_KEY)
+    extractions = materialize(fetch.scheduled_extractions(requests, pages, details))
+    _land(warehouse, requests, extractions)
     return fetch.extraction_outcomes(extractions)
 
 
+def _land(warehouse: Warehouse, requests: DataFrame, extractions: DataFrame) -> None:
+    landing, times = envelope_table(warehouse), requests.selectExpr("requested_at AS extracted_at")
+    saved = envelopes.with_header(extractions.where("status = 'SAVED'"), F.col("quota_used"))
+    landing.append(landing.new_rows(saved, envelopes.ENVELOPE_KEY, times))
+
+
 def load_landed(warehouse: Warehouse) -> Load:
     """Upsert into staging the envelopes that have landed since its last such load.
 
@@ -98,5 +104,5 @@ def load_landed(warehouse: Warehouse) -> Load:
 
 def ingest(warehouse: Warehouse, requests: DataFrame, pages: DataFrame, details: DataFrame) -> Load:
     """The daily ingest: extract the scheduled requests to the landing table, then load it into staging."""
-    extract_snapshots(warehouse, requests, pages, details)
+    _land(warehouse, requests, fetch.scheduled_extractions(requests, pages, details))
     return load_landed(warehouse)

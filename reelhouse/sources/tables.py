@@ -293,10 +293,17 @@ class DailyTable(Table):
         """Add rows to their days."""
         self.publish(self.draft_days(rows), notes=notes)
 
+    def new_rows(self, rows: DataFrame, keys: Sequence[str], times: DataFrame | None = None) -> DataFrame:
+        """The rows whose key isn't stored on their day yet.
+
+        If the rows are costly to make, a cheaper frame that has all their `times` can tell the days to look through.
+        """
+        days = self.stored_days_of(rows if times is None else times)
+        return without_keys(rows, self.read_parts(days), keys) if days else rows
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored on their day yet."""
-        days = self.stored_days_of(rows)
-        self.append(without_keys(rows, self.read_parts(days), keys) if days else rows)
+        self.append(self.new_rows(rows, keys))
 
     def replace_days(self, rows: DataFrame) -> list[str]:
         """Replace the days on which the rows fall, and return those days."""
