@@ -388,7 +388,10 @@ def _parser() -> argparse.ArgumentParser:
                 "--location", nargs=2, action="append", default=[], metavar=("TABLE", "FOLDER"),
                 help="keep a table outside the warehouse's root folder",
             )
-            options.add_argument("--bucketed", action="store_true", help="write staging and core bucketed by video")
+            options.add_argument(
+                "--bucketed", action=argparse.BooleanOptionalAction,
+                help="write staging and core bucketed by video; by default they are on a cluster",
+            )
     return parser
 
 

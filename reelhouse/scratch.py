@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.errors import ReelhouseError
+from reelhouse.session import on_cluster
 from reelhouse.sources.files import Folder
 
 _SCRATCH_LOCK = threading.Lock()
@@ -28,7 +29,7 @@ def scratch_root(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if not context.master.startswith("local"):
+        if on_cluster(spark):
             raise ReelhouseError("set spark.checkpoint.dir to a folder that all executors can reach")
         made = tempfile.mkdtemp(prefix="reelhouse-")
         atexit.register(shutil.rmtree, made, ignore_errors=True)

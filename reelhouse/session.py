@@ -72,6 +72,11 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def on_cluster(spark: SparkSession) -> bool:
+    """Whether tasks may run on other machines."""
+    return not spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -13,7 +13,7 @@ from reelhouse.functions.timestamps import instant
 from reelhouse.operators.upsert import VIDEO_KEY, with_video_key
 from reelhouse.schemas import STORED_TABLES, TABLES
 from reelhouse.scratch import scratch_folder
-from reelhouse.session import shuffle_partitions, small_frame
+from reelhouse.session import on_cluster, shuffle_partitions, small_frame
 from reelhouse.sources.buckets import read_bucketed, write_bucketed
 from reelhouse.sources.files import Folder
 from reelhouse.sources.inputs import input_path
@@ -116,13 +116,13 @@ class Warehouse:
     """Opens tables by name, each as it is at that moment.
 
     `locations` places tables outside the root. `bucketed` makes upserts write staging and core in buckets, which pays
-    off once shuffling them takes longer than writing them.
+    off once shuffling them takes longer than writing them. Left open, it is on for a cluster and off for one machine.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
-    bucketed: bool = False
+    bucketed: bool | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -136,12 +136,16 @@ class Warehouse:
     @property
     def staging(self) -> VideoTable:
         """One raw row per video."""
-        return VideoTable(self.spark, self.path("staging_videos"), TABLES["staging_videos"], self.bucketed)
+        return self._videos("staging_videos")
 
     @property
     def core(self) -> VideoTable:
         """One typed row per video."""
-        return VideoTable(self.spark, self.path("core_videos"), TABLES["core_videos"], self.bucketed)
+        return self._videos("core_videos")
+
+    def _videos(self, name: str) -> VideoTable:
+        bucketed = on_cluster(self.spark) if self.bucketed is None else self.bucketed
+        return VideoTable(self.spark, self.path(name), TABLES[name], bucketed)
 
     @property
     def history(self) -> HistoryTable:

@@ -8,13 +8,14 @@ import pytest
 
 from reelhouse import queries
 from reelhouse.functions.timestamps import instant
-from reelhouse.operators import envelopes, history, upsert
+from reelhouse.operators import envelopes, fetch, history, upsert
 from reelhouse.operators.standardize import standardize
 from reelhouse.plans.loads import load_feed
 from reelhouse.plans.refresh import refresh
 from reelhouse.session import shuffle_partitions, temporary_settings
-from reelhouse.sources.inputs import read_input
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.inputs import read_fetches, read_input
+from reelhouse.sources.warehouse import VideoTable, Warehouse
+from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, march
 
 QUERIES = queries.by_name()
@@ -81,6 +82,31 @@ def test_a_bucketed_warehouse_refreshes_core_without_a_shuffle(spark, warehouse,
     assert not spark.catalog.listTables()
 
 
+@pytest.mark.parametrize("name", [
+    "daily_ingest", "load_staging_from_files", "staging_merge", "core_upsert", "refresh_core_and_history",
+    "daily_run_end_to_end", "gated_load_by_channel", "refresh_with_rollback",
+])
+def test_on_a_cluster_loads_write_buckets_and_give_the_same_rows(spark, sample_dir, monkeypatch, name):
+    folders, draft_upserted = [], VideoTable.draft_upserted
+
+    def noted(table, merged):
+        draft = draft_upserted(table, merged)
+        folders.extend(draft.folders.values())
+        return draft
+
+    monkeypatch.setattr("reelhouse.sources.warehouse.on_cluster", lambda _: True)
+    monkeypatch.setattr(VideoTable, "draft_upserted", noted)
+    assert_same_rows(QUERIES[name](spark, sample_dir), expected_rows(name, sample_dir))
+    assert folders and all("buckets" in folder for folder in folders)
+
+
+@pytest.mark.parametrize("sheet_size", [2, envelopes.RECORDS_PER_SHEET])
+def test_snapshots_are_made_without_a_stored_copy_of_their_videos(spark, sample_dir, sheet_size):
+    sheets = fetch.scheduled_extractions(*read_fetches(spark, sample_dir), sheet_size)
+    wide = [schema for schema in re.findall("ReadSchema: (.*)", plan_of(sheets)) if "description:" in schema]
+    assert len(wide) == 1 and "video_items:" in wide[0]
+
+
 @pytest.mark.parametrize("name", [
     "content_type_summary", "recent_channel_videos", "trending_videos", "history_as_of", "flatten_items_full",
     "latest_snapshot_file", "extraction_statistics",
