@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import distinct, slices
+from reelhouse.llm.arrays import changes, distinct, slices
 from reelhouse.llm.frames import id_and_text, joined_by_id, packed, store, unpacked
 from reelhouse.llm.words import Words, ngram_hashes, readable, spaced_words
 
@@ -173,14 +173,31 @@ def _spans_of(rule: SpanRule, docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All spans. Those that stand elsewhere earlier in their batch lose their digest."""
+    """All spans. Those that stand elsewhere earlier in their batch are merged, and lose their digest."""
     for batch in batches:
         spans = pa.concat_batches([_spans_of(rule, batch[part]) for part in slices(batch["text"])])
         kinds = spans["digest"].dictionary_encode().indices.to_numpy()
         earliest = np.unique(kinds, return_index=True)[1][kinds]
         ids, starts = spans["doc_id"].to_numpy(), spans["start"].to_numpy()
         lost = (ids != ids[earliest]) | (starts != starts[earliest])
-        yield spans.set_column(0, "digest", spans["digest"].take(pa.array(earliest, mask=lost)))
+        yield spans.filter(~lost)
+        yield _as_passages(spans.filter(lost))
+
+
+def _as_passages(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """One row without a digest for each series of spans in which one begins within the one before it."""
+    ids, starts, ends, end_words = (spans[name].to_numpy() for name in ("doc_id", "start", "end", "end_word"))
+    opens = changes(ids)
+    opens[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    firsts = np.flatnonzero(opens)
+    return pa.record_batch({
+        "digest": pa.nulls(len(firsts), pa.binary()),
+        "doc_id": ids[firsts],
+        "start": starts[firsts],
+        "end": np.maximum.reduceat(ends, firsts),
+        "first_word": spans["first_word"].take(firsts),
+        "end_word": np.maximum.reduceat(end_words, firsts),
+    })
 
 
 def _cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
