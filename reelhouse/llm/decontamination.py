@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited: seed and extend.
 
 1. A bitmap of the items' word n-grams screens the corpus, so that only likely hits leave the scan.
-2. The hits are counted over all documents. An item's rare n-grams are its seeds, and join it to passages.
-3. Smith-Waterman alignment of the item with each such passage gives the score that decides.
+2. Every n-gram that a document shares with an item is a seed, however common it is, and joins the item to a passage.
+3. Smith-Waterman alignment of the item with each such passage gives the score that decides. It is skipped only where
+   an upper bound proves that the score falls short.
 
 Case and punctuation don't matter. A matched word scores 2; a changed, added or missing word costs 1.
 """
@@ -13,10 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import slices
+from reelhouse.llm.arrays import extend_hash, slices
 from reelhouse.llm.frames import (
     id_and_text,
     join_salted,
@@ -28,7 +30,7 @@ from reelhouse.llm.frames import (
     store_measured,
     unpacked,
 )
-from reelhouse.llm.words import ngram_hashes, plain_words, readable
+from reelhouse.llm.words import Words, ngram_hashes, plain_words, readable
 
 MATCH, PENALTY = 2, 1
 
@@ -45,16 +47,14 @@ class LeakRule:
     The alignment must score as much as `share` of the item's words would if they were matched without a fault. That
     is raised to `min_words`, or the whole of a shorter item, and lowered to `enough_words` for a long one.
 
-    An n-gram of `seed_words` words is rare if it joins at most `rare_pairs` places to items. An item gives up common
-    n-grams, the commonest first, but fewer than an intact passage of the needed length has. So an item is found
-    however often it was copied. A document must share two seeds with an item, if the item has two.
+    A document must share two seeds, n-grams of `seed_words` words, with an item, if the item has two. Whether it copies
+    the item depends on these two texts alone, not on what else is in the corpus or among the items.
     """
 
     share: float = 0.5
     min_words: int = 8
     enough_words: int = 50
     seed_words: int = 3
-    rare_pairs: int = 100
 
     def needed_words(self) -> str:
         """As SQL, the words that an item of `n_words` words needs matched."""
@@ -164,14 +164,11 @@ def _grams(n: int, screen: np.ndarray | None, batches: Iterator[pa.RecordBatch])
 def _seeded_regions(hits: DataFrame, item_grams: DataFrame, rule: LeakRule) -> DataFrame:
     """Where seeds say that an item starts in a document: between `earliest` and `latest`, in characters."""
     spread = ["doc_id", "place"]
-    in_corpus = hits.groupBy("gram").agg(F.count("*").alias("places"), salts_in_use(spread).alias("hit_salts"))
-    in_items = item_grams.groupBy("gram").agg(F.count("*").alias("uses"), salts_in_use(["id"]))
-    costed = join_salted(item_grams, in_items.join(in_corpus, "gram"), ["gram"], ["id"])
-    commonest_first = Window.partitionBy("id").orderBy(F.desc(F.col("places") * F.col("uses")), "place")
-    spare = f"least({rule.needed_words()} * 2 / 3, {rule.needed_words()} - {rule.seed_words} - 1)"
-    seeds = costed.withColumn("rank", F.row_number().over(commonest_first)).where(
-        f"places * uses <= {rule.rare_pairs} OR rank > {spare}"
-    ).selectExpr("gram", "id AS item_no", "n_words", "place AS item_place", "hit_salts AS _salts")
+    in_corpus = hits.groupBy("gram").agg(salts_in_use(spread).alias("hit_salts"))
+    in_items = item_grams.groupBy("gram").agg(salts_in_use(["id"]))
+    seeds = join_salted(item_grams, in_items.join(in_corpus, "gram"), ["gram"], ["id"]).selectExpr(
+        "gram", "id AS item_no", "n_words", "place AS item_place", "hit_salts AS _salts"
+    )
 
     # Seeds that put the item's start near one another share an alignment. A word has about eight characters.
     matched = join_salted(hits, seeds, ["gram"], spread).withColumn("begin", F.expr("place - item_place"))
@@ -183,17 +180,30 @@ def _seeded_regions(hits: DataFrame, item_grams: DataFrame, rule: LeakRule) -> D
     return regions.withColumn("shared", shared).where(enough).drop("band", "seeds", "shared")
 
 
+def _score_ceilings(items: Words, passages: Words) -> np.ndarray:
+    """For each pair, a score that no alignment exceeds: that of the passage's best stretch if word order were free."""
+    in_items, in_passages = (
+        extend_hash(words.hashes(), np.repeat(np.arange(len(words.counts), dtype=np.uint64), words.counts))
+        for words in (items, passages)
+    )
+    steps = np.where(pc.is_in(in_passages, pa.array(in_items)), MATCH, -PENALTY)
+    # A step down before each passage, deeper than any stretch can climb, keeps stretches within their passages.
+    totals = np.insert(steps, passages.bounds[:-1], -MATCH * passages.counts.max(initial=0)).cumsum()
+    firsts = passages.bounds[:-1] + np.arange(len(passages.counts))
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals), firsts)
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of item and passage whose alignment reaches the score `needed`."""
     for batch in batches:
         for part in slices(batch["passage"]):
             pairs = batch[part]
             items, passages = plain_words(pairs["item"]), plain_words(pairs["passage"])
-            sequences = (np.split(words.hashes(), words.bounds[1:-1]) for words in (items, passages))
-            found = []
-            for row, (item, passage, needed) in enumerate(zip(*sequences, pairs["needed"].to_pylist())):
-                score, start, end = smith_waterman(item, passage)
-                if score >= needed:
+            item_words, passage_words = (np.split(words.hashes(), words.bounds[1:-1]) for words in (items, passages))
+            needed, found = pairs["needed"].to_numpy(), []
+            for row in np.flatnonzero(_score_ceilings(items, passages) >= needed):
+                score, start, end = smith_waterman(item_words[row], passage_words[row])
+                if score >= needed[row]:
                     found.append((row, score, passages.bounds[row] + start, passages.bounds[row] + end - 1))
             rows, scores, firsts, lasts = np.array(found, np.int64).reshape(-1, 4).T
             origins = pairs["origin"].to_numpy()[rows]

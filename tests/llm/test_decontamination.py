@@ -2,9 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from reelhouse.llm import decontamination
 from reelhouse.llm.decontamination import MATCH, PENALTY, drop_leaks, find_leaks, smith_waterman
+from reelhouse.llm.words import plain_words
 from reelhouse.session import small_frame
 from tests.helpers import column, dicts, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
@@ -67,3 +69,36 @@ def test_an_item_is_found_however_common_it_is_and_a_common_phrase_is_no_leak(sp
     texts = [f"{prose(rng, 9)} {[items[0], items[-1], opening][number % 3]} {prose(rng, 9)}" for number in range(450)]
     docs = documents(spark, [*numbered(texts), {"doc_id": None, "text": items[0]}])
     assert column(drop_leaks(docs, benchmark(spark, items)), "doc_id") == [None, *range(2, 450, 3)]
+
+
+def test_an_edited_copy_is_found_however_many_documents_or_items_share_its_seeds(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, 40) for _ in range(3)]
+    # Copies with every fourth word changed, made up for the test.
+    repeated, beside_verbatim, of_many_items = (
+        " ".join("changed" if place % 4 == 3 else word for place, word in enumerate(item.split())) for item in originals
+    )
+    items = [*originals, *[originals[2]] * 110]
+    parts = [*[repeated] * 110, beside_verbatim, *[originals[1]] * 110, of_many_items]
+    texts = [f"{prose(rng, 5)} {part} {prose(rng, 5)}" for part in parts]
+    scores = {(text, item): full_table_score(item.split(), text.split()) for text in texts for item in originals}
+    expected = {
+        (doc_id, item_id, scores[text, item])
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if scores[text, item] >= MATCH * 20
+    }
+    assert {found[0] for found in expected} == set(range(len(texts)))
+    leaks = find_leaks(documents(spark, numbered(texts)), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id", "score") == expected
+
+
+def test_no_alignment_scores_above_its_ceiling():
+    rng = random.Random(6)
+    items, passages = (
+        [" ".join(rng.choices("abcdefgh", k=rng.randrange(length))) for _ in range(400)] for length in (12, 30)
+    )
+    words = (plain_words(pa.array(texts)) for texts in ([*items, "a b", "a b", "a"], [*passages, "a x b", "x y", ""]))
+    ceilings = decontamination._score_ceilings(*words).tolist()
+    assert all(full_table_score(a.split(), b.split()) <= ceiling for a, b, ceiling in zip(items, passages, ceilings))
+    assert ceilings[400:] == [2 * MATCH - PENALTY, 0, 0]
