@@ -58,26 +58,39 @@ def train(labelled: DataFrame, path: str) -> None:
 def predict(videos: DataFrame, path: str) -> DataFrame:
     """Add `predicted_category` and its `confidence` from a saved model; both are null if the model is empty.
 
-    The categories that share a word with a video compete for it. Without any, it gets the most frequent one.
+    All categories compete for every video, also those that share no word with it.
     """
     pairs, categories = (videos.sparkSession.read.parquet(f"{path}/{name}") for name in ("words", "categories"))
-    commonest, share = categories.selectExpr(
-        "min_by(category, struct(-prior, category))", f"max(exp(prior / {_SCALE})) / sum(exp(prior / {_SCALE}))"
-    ).first()
-    words = videos.select("video_id", _words().alias("words")).selectExpr(
-        "video_id", "size(words) AS n_words", "explode(words) AS word"
+    texts = videos.select("video_id", _words().alias("words")).withColumn("n_words", F.size("words"))
+    lengths = texts.select("video_id", "n_words").distinct()
+
+    # Before its gains, a score depends only on the number of words, so videos of one length share that contest.
+    by_length = lengths.select("n_words").distinct().crossJoin(categories).selectExpr(
+        "n_words", "category", "prior + n_words * unseen AS score", "1D AS weight"
     )
+    without_gains = lengths.join(_contest(by_length, "n_words"), "n_words").drop("n_words")
+
+    # A category with gains enters once more, weighted by the share of its likelihood that the gains add.
+    words = texts.select("video_id", "n_words", F.explode("words").alias("word"))
     gains = words.join(pairs, "word").groupBy("video_id", "n_words", "category").agg(F.sum("gain").alias("gain"))
-    scores = gains.join(categories, "category").withColumn("score", F.expr("prior + n_words * unseen + gain"))
-    best = scores.groupBy("video_id").agg(
-        F.expr("min_by(category, struct(-score, category)) AS best_category"),
-        F.expr("sort_array(collect_list(score), false) AS scores"),
+    with_gains = gains.join(categories, "category").selectExpr(
+        "video_id", "category", "prior + n_words * unseen + gain AS score", f"-expm1(-gain / {_SCALE}) AS weight"
+    )
+    best = _contest(without_gains.unionByName(with_gains), "video_id").selectExpr(
+        "video_id", "category AS predicted_category", "least(1 / weight, 1D) AS confidence"
+    )
+    return join_on(videos, best, ["video_id"], "left")
+
+
+def _contest(entries: DataFrame, key: str) -> DataFrame:
+    """For each key the best `category`, its `score`, and the `weight` of all entries in units of its likelihood."""
+    best = entries.groupBy(key).agg(
+        F.expr("min_by(category, struct(-score, category)) AS category"),
+        F.expr("sort_array(collect_list(struct(score, weight)), false) AS ranked"),
     )
-    confidence = F.expr(f"1 / aggregate(scores, 0D, (total, score) -> total + exp((score - scores[0]) / {_SCALE}))")
-    return join_on(videos, best, ["video_id"], "left").select(
-        *videos.columns,
-        F.coalesce("best_category", F.lit(commonest)).alias("predicted_category"),
-        F.coalesce(confidence, F.lit(share)).alias("confidence"),
+    added = f"total + entry.weight * exp((entry.score - ranked[0].score) / {_SCALE})"
+    return best.selectExpr(
+        key, "category", "ranked[0].score AS score", f"aggregate(ranked, 0D, (total, entry) -> {added}) AS weight"
     )
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.models.category import suggest_categories
+from reelhouse.models.category import predict, suggest_categories, train
 from reelhouse.models.forecast import backtest_forecast
 from reelhouse.plans import reporting
 from reelhouse.queries import analytics
@@ -144,6 +144,27 @@ def test_the_rarest_of_very_many_categories_is_learned(spark, warehouse):
     assert tuples(suggestions, "category_id", "predicted_category") == {(str(n), str(n)) for n in range(1001)}
 
 
+def test_categories_compete_for_a_video_without_sharing_a_word_with_it(spark, tmp_path):
+    examples = [*[("common", "music")] * 60, *[("middle", "music news today")] * 5, ("rare", "zebra"), ("mute", "")]
+    labelled = [{"category_id": category, "title": title} for category, title in examples]
+    train(frame(spark, "core_videos", *labelled), str(tmp_path))
+    titles = ["zebra", "zebra unheard", "zebra music", "news today", "unheard of words", ""]
+    videos = frame(spark, "core_videos", *({"video_id": title or None, "title": title} for title in titles))
+    rows = dicts(predict(videos, str(tmp_path)))
+    assert sorted(row["title"] for row in rows) == sorted(titles)
+
+    vocabulary = len({word for _, title in examples for word in title.split()}) + 1
+    for row in rows:
+        weights = Counter(category for category, _ in examples)
+        for category in weights:
+            seen = Counter(word for label, title in examples if label == category for word in title.split())
+            for word in row["title"].split():
+                weights[category] *= (seen[word] + 0.1) / (seen.total() + 0.1 * vocabulary)
+        ((best, weight),) = weights.most_common(1)
+        assert row["predicted_category"] == best
+        assert row["confidence"] == pytest.approx(weight / weights.total(), abs=1e-5)
+
+
 def test_every_video_seen_on_both_sides_gets_a_forecast(spark, data_dir):
     expected = set()
     for video_id, readings in grouped([row for row in measured(data_dir) if row["video_id"]], "video_id").items():
