@@ -29,11 +29,6 @@ class Folder:
         entries = self._system.listStatus(self._entry(".")) if self.exists() else []
         return sorted(status.getPath().getName() for status in entries if status.isDirectory())
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        summary = self._system.getContentSummary(self._entry("."))
-        return summary.getFileCount(), summary.getLength()
-
     def read_text(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._entry(name))

@@ -27,6 +27,9 @@ from reelhouse.sources.files import Folder
 MAIN = "main"
 PATCHES = "patches"
 
+# Spark's listing skips the folders of unfinished writes unless they are named.
+_DATA_FOLDERS = "{data,data/*/_temporary,data/*/_temporary/*/_temporary}"
+
 Notes = dict[str, Any]
 
 
@@ -146,13 +149,25 @@ class Table:
         self.publish(draft, drop=[part])
         return self.read_draft(draft)
 
+    def data_files(self) -> DataFrame:
+        """The `folder` and `length` of each of the table's own data files, published or not. No file is opened."""
+        if not self._folder.exists("data"):
+            return small_frame(self.spark, [], "folder string, length bigint")
+        files = self.spark.read.load(f"{self.path}/{_DATA_FOLDERS}", "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract(F.substr("path", F.lit(len(self.path) + 1)), "^/data/[^/]+(/part=[^/]+)?", 0)
+        return files.select(F.concat(F.lit(self.path), folder).alias("folder"), "length")
+
+    def used_folders(self, keep_versions: int = 1) -> set[str]:
+        """The folders that the table's last versions need, named as in `parts`."""
+        versions = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        return {folder for version in versions for folder in _folders(self._state_at(version))}
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The table's own folders that none of its last versions needs, for the storage's lifecycle rules to remove.
 
         These hold replaced or expired rows, and drafts that were never published. Ask while no job is writing.
         """
-        versions = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
-        used = {folder for version in versions for folder in _folders(self._state_at(version))}
+        used = self.used_folders(keep_versions)
         unused = []
         for name in self._folder.names("data") if self._folder.exists("data") else []:
             write = f"data/{name}"

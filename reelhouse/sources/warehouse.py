@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import instant
+from reelhouse.operators.keyed import stack
 from reelhouse.operators.upsert import VIDEO_KEY, with_video_key
 from reelhouse.schemas import STORED_TABLES, TABLES
 from reelhouse.scratch import scratch_folder
@@ -22,6 +23,7 @@ from reelhouse.sources.tables import MAIN, DailyTable, Draft, KeyedTable, Notes,
 CLOSED = "closed"
 
 _BUCKETS_SUFFIX = "-video-buckets-"
+_PART_SUFFIX = "/part=([^/]+)$"
 _VERIFIED_NOTE = "version_with_unique_ids"
 
 # The loads that opened and closed a version, and the service result it came from. Null in adopted rows.
@@ -183,18 +185,27 @@ class Warehouse:
     def reclaimable(self, keep_versions: int = 1) -> DataFrame:
         """The tables' folders with data that none of their last versions needs, and their size. Nothing is removed.
 
-        Ask while no job is writing, or its unpublished draft is listed too. Files that were adopted never are.
+        Ask while no job is writing, or its unpublished draft is listed too. Files that were adopted never are. Only
+        data files count, not the markers and checksums beside them.
         """
         tables = {name: self.table(name) for name in self.table_names()}
-        read = {table.locate(folder) for table in tables.values() for part in table.parts.values() for folder in part}
-        rows = [
-            {"table_name": name, "folder": folder, **dict(zip(("files", "bytes"), Folder(self.spark, folder).usage()))}
-            for name, table in tables.items()
-            for folder in table.unused_folders(keep_versions)
-            if folder not in read
+        files = stack(
+            small_frame(self.spark, [], "table_name string, folder string, length bigint"),
+            *(table.data_files().withColumn("table_name", F.lit(name)) for name, table in tables.items()),
+        )
+        named = [
+            {"folder": table.locate(folder)}
+            for table in tables.values()
+            for folder in table.used_folders(max(keep_versions, 1))
         ]
-        folders = small_frame(self.spark, rows, "table_name string, folder string, files bigint, bytes bigint")
-        part = F.nullif(F.regexp_extract("folder", "/part=([^/]+)$", 1), F.lit(""))
+        # The folder around a part that is in use must stay too, whatever a dead task has left in it.
+        used = small_frame(self.spark, named, "folder string").select(
+            F.explode(F.array("folder", F.regexp_replace("folder", _PART_SUFFIX, ""))).alias("folder")
+        )
+        folders = files.join(used, "folder", "left_anti").groupBy("table_name", "folder").agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+        part = F.nullif(F.regexp_extract("folder", _PART_SUFFIX, 1), F.lit(""))
         return folders.where("bytes > 0").select("table_name", part.alias("part"), "folder", "files", "bytes")
 
     def adopt(self, data_dir: str, *tables: str) -> Warehouse:

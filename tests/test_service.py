@@ -85,6 +85,30 @@ def test_what_is_reclaimable_is_read_by_no_table(spark, warehouse):
     assert warehouse.reclaimable(keep_versions=3).isEmpty()
 
 
+def test_reclaimable_folders_are_sized_by_a_scan_that_sees_unfinished_writes(spark, warehouse, tmp_path):
+    assert warehouse.reclaimable().isEmpty()
+    table, root = warehouse.table("café numbers"), tmp_path / "warehouse" / "café numbers"
+    table.overwrite(spark.range(9, numPartitions=3))
+    (replaced,) = table.parts["main"]
+    rows = spark.range(2)
+    table.publish(table.draft(rows, rows["id"]), drop=table.parts)
+    (dropped,), (kept,) = table.parts["0"], table.parts["1"]
+    table.publish(None, drop=["0"])
+    # What dead tasks leave behind, made up for the test. The last lies beside a part that is still read.
+    unfinished = ["data/dead/_temporary/0/task_0/a", "data/dead/_temporary/0/_temporary/attempt_1/part=0/b"]
+    for name in [*unfinished, kept.replace("part=1", "_temporary/0/task_2/c")]:
+        (root / name).parent.mkdir(parents=True)
+        (root / name).write_text("rows")
+
+    expected = {(None, table.locate("data/dead"), 2, 8)}
+    for part, folder in [(None, replaced), ("0", dropped)]:
+        sizes = [file.stat().st_size for file in (root / folder).glob("part-*")]
+        expected.add((part, table.locate(folder), len(sizes), sum(sizes)))
+    report = warehouse.reclaimable()
+    assert report.inputFiles()
+    assert tuples(report, "part", "folder", "files", "bytes") == expected
+
+
 @pytest.mark.parametrize("failing_table", ["raw_extractions", "core_videos", "video_history"])
 def test_no_result_is_stored_twice(spark, warehouse, odd_dir, monkeypatch, failing_table):
     everything, tables = read_input(spark, odd_dir, "service_extractions"), read_tables(odd_dir)
