@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import extraction_key, snapshot_file_name
 from reelhouse.functions.timestamps import instant, iso_text
+from reelhouse.operators.skew import find_hot_keys
 from reelhouse.operators.timeline import Timeline, position
 from reelhouse.schemas import JSON_OPTIONS, RAW_FIELDS, RAW_VIDEO
 from reelhouse.scratch import materialize
@@ -35,9 +36,12 @@ def sheets(
     """
     if video is None:
         video = F.struct(*RAW_FIELDS).cast(RAW_VIDEO)
-    sheet_no = F.floor(F.col("list_pos") / size).alias("sheet_no")
     in_order = F.sort_array(F.collect_set(F.struct("list_pos", video.alias("video"))))
-    return records.groupBy(*keys, sheet_no).agg(in_order["video"].alias("videos"))
+    return records.groupBy(*keys, _sheet_no(size).alias("sheet_no")).agg(in_order["video"].alias("videos"))
+
+
+def _sheet_no(size: int) -> Column:
+    return F.floor(F.col("list_pos") / size)
 
 
 def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFrame:
@@ -54,20 +58,37 @@ def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFram
 
 
 def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
-    """The feed as the sheets of envelopes. Only an extraction beyond its first sheet needs totals from elsewhere."""
-    nested = sheets(feed, EXTRACTION, size).selectExpr("*", "1L AS n_sheets", "bigint(size(videos)) AS total_videos")
+    """The feed as the sheets of envelopes, partitioned by time.
+
+    Only an extraction beyond its first sheet needs totals from elsewhere.
+    """
+    nested = sheets(_by_time(feed, size), EXTRACTION, size).selectExpr(
+        "*", "1L AS n_sheets", "bigint(size(videos)) AS total_videos"
+    )
     places = feed.select(*EXTRACTION, "list_pos")
     beyond = places.where(f"list_pos < 0 OR list_pos >= {size}").select(*EXTRACTION)
     if beyond.isEmpty():
         return with_header(nested)
     totals = places.join(beyond.distinct(), list(EXTRACTION), "left_semi").distinct().groupBy(*EXTRACTION).agg(
-        F.count_distinct(F.floor(F.col("list_pos") / size)).alias("all_sheets"), F.count("*").alias("all_videos")
+        F.count_distinct(_sheet_no(size)).alias("all_sheets"), F.count("*").alias("all_videos")
     )
     return with_header(nested.join(materialize(totals), list(EXTRACTION), "left").withColumns({
         "n_sheets": F.coalesce("all_sheets", "n_sheets"), "total_videos": F.coalesce("all_videos", "total_videos")
     }))
 
 
+def _by_time(feed: DataFrame, size: int) -> DataFrame:
+    """The records in ranges of time that hold whole sheets, so that one shuffle serves nesting and writing by day.
+
+    Copies travel along, except those of hot extractions, which could crowd one task.
+    """
+    records = feed.select(*EXTRACTION, "list_pos", *RAW_FIELDS)
+    if hot := find_hot_keys(records, ["extraction_id"]):
+        ordinary, crowded = hot.split(records)
+        records = ordinary.unionByName(crowded.distinct())
+    return records.repartitionByRange("extracted_at", "extraction_id", _sheet_no(size))
+
+
 def envelope_records(envelopes: DataFrame) -> DataFrame:
     """One row per record; `sheet_no` and `sheet_pos` give its place in the extraction."""
     entries = envelopes.select(*ENVELOPE_KEY, F.posexplode("videos").alias("sheet_pos", "video"))
@@ -80,10 +101,12 @@ def across_sheets(values: str) -> Column:
 
 
 def whole_envelopes(stored: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """One envelope per extraction, from its sheets. Only the given `fields` of the videos are brought together."""
+    """One envelope per extraction, with the given `fields` of its videos. Only those of several sheets are shuffled."""
     header = [name for name in stored.columns if name not in ("sheet_no", "n_sheets", "videos")]
     narrowed = F.transform("videos", lambda video: F.struct(*(video[name].alias(name) for name in fields)))
-    return stored.withColumn("videos", narrowed).groupBy(*header).agg(across_sheets("videos").alias("videos"))
+    rows = stored.withColumn("videos", narrowed)
+    joined = rows.where("NOT n_sheets <=> 1").groupBy(*header).agg(across_sheets("videos").alias("videos"))
+    return rows.where("n_sheets = 1").select(*header, "videos").unionByName(joined)
 
 
 def staging_as_files(staging: DataFrame, taken_at: datetime, size: int = RECORDS_PER_SHEET) -> DataFrame:

@@ -12,6 +12,7 @@ from reelhouse.operators.upsert import overwrite_staging_rows
 from reelhouse.plans.loads import Load, publish_upsert
 from reelhouse.schemas import RAW_FIELDS
 from reelhouse.scratch import materialize
+from reelhouse.session import sized_for
 from reelhouse.sources.tables import DailyTable
 from reelhouse.sources.warehouse import Warehouse
 
@@ -24,12 +25,13 @@ _LOADED_NOTE = "landing_version"
 
 
 def envelope_table(warehouse: Warehouse, name: str = LANDING) -> DailyTable:
-    """The storage of envelopes: a sheet per line of UTF-8 JSON, in a folder per day, ordered by channel and time."""
+    """The stored envelopes: a sheet per line of gzipped UTF-8 JSON, a folder per day, ordered by channel and time."""
     return warehouse.daily(
         name,
         "extracted_at",
         schema=envelopes.ENVELOPE_SCHEMA,
         file_format="json",
+        compression="gzip",
         sort_by=["channel_handle", "extracted_at"],
     )
 
@@ -45,7 +47,11 @@ def find_envelopes(
 def export_feed(warehouse: Warehouse, feed: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Add the feed's extractions to `feed_envelopes`, each once. Returns all envelopes, with the videos' `fields`."""
     table = envelope_table(warehouse, FEED_ENVELOPES)
-    table.append_new(envelopes.nest_feed(feed), envelopes.ENVELOPE_KEY)
+    with sized_for(feed):
+        nested = envelopes.nest_feed(feed)
+        new = table.new_rows(nested, envelopes.ENVELOPE_KEY, feed)
+        # The sheets come partitioned by time. Only a join with stored ones can scatter their days again.
+        table.publish(table.draft_days(new, gather=new is not nested))
     return envelopes.whole_envelopes(table.read(), fields)
 
 

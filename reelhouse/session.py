@@ -1,5 +1,6 @@
 """The Spark session, and small helpers for running jobs on it."""
 
+import math
 import os
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+TASK_ROWS_SETTING = "spark.reelhouse.taskRows"
+_DEFAULT_TASK_ROWS = 200_000
+
 # Recommended settings. They affect speed only: results are the same in a default session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -83,6 +87,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """The number of tasks that so many rows need for each to sort its share in memory."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
+@contextmanager
+def sized_for(rows: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run within a block enough partitions for these rows. None gets fewer.
+
+    Spark splits files by their compressed size, which says little about rows that repeat their texts day after day.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, rows.count())
+    scans = "spark.sql.files.minPartitionNum"
+    usual = {
+        scans: int(spark.conf.get(scans, None) or spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": shuffle_partitions(spark),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_partitions(spark),
+    }
+    with temporary_settings(spark, {name: str(tasks) for name, partitions in usual.items() if partitions < tasks}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need; partitions of a lost executor are computed again."""

@@ -45,6 +45,7 @@ class Table:
     """A table as of the moment it was opened, or as of an earlier `version`.
 
     Without a declared `schema`, that of the rows last written applies. Each table has one writer at a time.
+    `compression` applies to new files; those written with another, or none, stay readable.
     """
 
     def __init__(
@@ -54,6 +55,7 @@ class Table:
         schema: str | None = None,
         *,
         file_format: str = "parquet",
+        compression: str | None = None,
         version: int | None = None,
     ):
         self.spark = spark
@@ -62,6 +64,8 @@ class Table:
         self._declared_schema = schema
         self._format = file_format
         self._options = {"json": JSON_OPTIONS, "csv": CSV_OPTIONS}.get(file_format, {})
+        if compression:
+            self._options = {**self._options, "compression": compression}
         self.version = self._last_version() if version is None else version
         self._state = self._state_at(self.version)
 
@@ -331,6 +335,6 @@ class DailyTable(Table):
         days = self.stored_days_of(rows)
         return self.replace_days(combine(self.read_parts(days).unionByName(rows) if days else rows))
 
-    def draft_days(self, rows: DataFrame) -> Draft:
-        """Write rows by day without showing them."""
-        return self.draft(rows, self._day, self._sort_by, gather=True)
+    def draft_days(self, rows: DataFrame, gather: bool = True) -> Draft:
+        """Write rows by day without showing them. Rows that are partitioned by time already need no `gather`."""
+        return self.draft(rows, self._day, self._sort_by, gather)
