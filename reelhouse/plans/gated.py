@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from reelhouse.errors import JOB_ERRORS, IntegrityError
 from reelhouse.functions.counts import counts_readable
 from reelhouse.operators import checks
-from reelhouse.operators.keyed import join_on, once, without_keys
+from reelhouse.operators.copies import without_copies
+from reelhouse.operators.keyed import join_on, without_keys
 from reelhouse.operators.standardize import standardize
 from reelhouse.plans.loads import load_core
 from reelhouse.schemas import RECORD_KEY
 from reelhouse.scratch import materialize
-from reelhouse.session import in_parallel, small_frame
+from reelhouse.session import in_parallel, small_frame, temporary_settings
 from reelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# A task keeps a file open for each of the two parts. Spark would sort all its rows on reaching this number.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _REPORT_SCHEMA = """
     status string, total_records bigint, failed_checks array<string>, records_validated bigint,
     records_saved bigint, total_core_records bigint, alert boolean"""
@@ -100,11 +104,12 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     table = warehouse.table("screened_records")
     part = F.when(F.array_size("reasons") == 0, ACCEPTED).otherwise(QUARANTINED)
-    draft, expected = in_parallel(
-        warehouse.spark,
-        lambda: table.draft(checks.with_reasons(once(feed, RECORD_KEY)), part),
-        feed.select(*RECORD_KEY).distinct().count,
-    )
+    with temporary_settings(feed.sparkSession, _UNSORTED_WRITE):
+        draft, expected = in_parallel(
+            warehouse.spark,
+            lambda: table.draft(checks.with_reasons(without_copies(feed, RECORD_KEY)), part),
+            feed.select(*RECORD_KEY).distinct().count,
+        )
     written = table.read_draft(draft).count()
     if written != expected:
         raise IntegrityError(f"{written} records were accepted or quarantined, but {expected} came in")

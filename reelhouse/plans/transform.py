@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators import landing
-from reelhouse.operators.keyed import once, only_keys, stack, without_keys
+from reelhouse.operators.copies import without_copies
+from reelhouse.operators.keyed import once, stack
 from reelhouse.operators.standardize import rejected, standardize
 from reelhouse.plans.loads import set_malformed_aside
 from reelhouse.schemas import RECORD_KEY
-from reelhouse.scratch import materialize
 from reelhouse.session import cached, in_parallel
 from reelhouse.sources import snapshot_files
 from reelhouse.sources.warehouse import Warehouse
 
-# The most keys of repeated records that are broadcast. This only chooses between two exact plans.
-_BROADCAST_KEYS = 1_000_000
-
 
 def read_records(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> DataFrame:
     """The raw records of snapshot files. Malformed files are named in `malformed_files` or, if `strict`, an error."""
@@ -32,22 +29,13 @@ def standardize_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False
 
     Records with an unreadable count are kept raw in `rejected_records` or, if `strict`, fail whatever reads the result.
     """
-    steps = [lambda: _distinct_records(feed)]
+    steps = [lambda: without_copies(feed, RECORD_KEY)]
     if not strict:
         aside = warehouse.table("rejected_records")
         steps.append(lambda: aside.append_new(once(rejected(feed), RECORD_KEY), RECORD_KEY))
     return standardize(in_parallel(warehouse.spark, *steps)[0], strict)
 
 
-def _distinct_records(feed: DataFrame) -> DataFrame:
-    """Each record once. The key columns tell which have copies; if those are few, no other row is shuffled."""
-    repeated = materialize(feed.groupBy(*RECORD_KEY).count().where("count > 1").drop("count"))
-    if repeated.count() > _BROADCAST_KEYS:
-        return once(feed, RECORD_KEY)
-    few = F.broadcast(repeated)
-    return without_keys(feed, few, RECORD_KEY).unionByName(once(only_keys(feed, few, RECORD_KEY), RECORD_KEY))
-
-
 def transform_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Standardize whole documents into the JSON table `processed_files`, keeping header and nesting.
 

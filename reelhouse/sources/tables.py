@@ -110,7 +110,10 @@ class Table:
             rows.write.save(target, self._format, **self._options)
             return Draft({part: folder}, rows.schema)
         parted = rows.withColumn("part", part)
-        parted = (parted.hint("rebalance", "part") if gather else parted).sortWithinPartitions("part", *sort_by)
+        if gather:
+            parted = parted.hint("rebalance", "part")
+        if sort_by:
+            parted = parted.sortWithinPartitions("part", *sort_by)
         parted.write.save(target, self._format, partitionBy="part", **self._options)
         return Draft(self._part_folders(folder), rows.schema)
 
