@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import only_keys, stack
-from reelhouse.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from reelhouse.operators.skew import HotKeys, find_hot_keys
 from reelhouse.operators.standardize import convert, trackable
 from reelhouse.operators.timeline import (
     Timeline,
@@ -81,7 +81,7 @@ def _with_candidates(entries: DataFrame, values: Column, hot_videos: HotKeys) ->
     `last` is that entry's own values. `other` is those of the last entry unlike it, or `last` again if none is.
     """
     listings = (
-        Timeline.of(entries, ["result_id", "video_id"], ["list_pos"], hot=None if hot_videos else NO_HOT_KEYS)
+        Timeline.of(entries, ["result_id", "video_id"], ["list_pos"], hot=None if hot_videos else hot_videos)
         .add(_before=previous(values), _next=following("list_pos"))
         .derive(_unlike=F.nullif("_before", values))
         .add(_earlier_unlike=last_known_before("_unlike"))

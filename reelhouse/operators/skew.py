@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import only_keys, without_keys
-from reelhouse.session import shuffle_partitions, small_frame
+from reelhouse.session import shuffle_partitions, small_frame, tasks_for
 
 HOT_KEY_SETTING = "spark.reelhouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -24,9 +24,13 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The `values` of at most `MAX_HOT_KEYS` large keys, one column per key column. False if there are none."""
+    """The `values` of at most `MAX_HOT_KEYS` large keys, one column per key column. False if there are none.
+
+    `all_rows` estimates the rows of all keys together. It is 0 if they are few or were not looked at.
+    """
 
     values: DataFrame | None = None
+    all_rows: float = 0
 
     def __bool__(self) -> bool:
         return self.values is not None
@@ -54,8 +58,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], above: int | None = None
     sizes = sample.rollup("key").agg((F.count("*") / fraction).alias("size")).where(F.col("size") > least)
     # The rollup adds the total, under a null key. No size is greater, so the first row has its value.
     largest = sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1)
-    if largest and not above:
-        share = largest[0].size / shuffle_partitions(spark)
+    all_rows = largest[0].size if largest else 0
+    if not above:
+        share = all_rows / max(shuffle_partitions(spark), tasks_for(spark, all_rows))
         least = min(max(share, least), least * _ALWAYS_HOT_FACTOR)
     hot = [row.key.asDict() for row in largest if row.key is not None and row.size > least]
-    return HotKeys(small_frame(spark, hot, rows.select(*keys).schema)) if hot else NO_HOT_KEYS
+    return HotKeys(small_frame(spark, hot, rows.select(*keys).schema) if hot else None, all_rows)

@@ -3,6 +3,7 @@
 A plain window sends all rows of a key to one task. That is what `Timeline` does for ordinary keys. The rows of hot keys
 are instead range-partitioned into blocks of consecutive rows. The window then runs within each block, and a second,
 tiny window over one summary row per block supplies what lies beyond the block's edges. Both ways give the same result.
+The number of tasks grows with the rows, so that what one of them sorts does not.
 
     changes = (
         Timeline.of(readings, ["video_id"], ["read_at"])
@@ -19,14 +20,14 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import as_column
 from reelhouse.operators.keyed import join_on, once
 from reelhouse.operators.skew import HotKeys, find_hot_keys
 from reelhouse.scratch import materialize
-from reelhouse.session import shuffle_partitions
+from reelhouse.session import shuffle_partitions, tasks_for
 
 # Blocks are hashed to tasks; several to a task even out the collisions.
 _BLOCKS_PER_TASK = 8
@@ -129,6 +130,7 @@ class Timeline:
     _order: Sequence[str]
     _ordinary: DataFrame
     _blocks: DataFrame | None = None
+    _tasks: int | None = None
 
     @classmethod
     def of(
@@ -147,13 +149,13 @@ class Timeline:
         """
         if hot is None:
             hot = find_hot_keys(rows, keys)
-        blocks = None
+        blocks, tasks = None, _task_count(rows.sparkSession, hot.all_rows)
         if hot:
             rows, hot_rows = hot.split(rows)
             place = [*keys, *order]
-            blocks = _cut_into_blocks(once(hot_rows, place) if drop_copies else hot_rows, place)
-        rows = rows.repartition(*keys)
-        return cls(keys, order, _without_ties(rows, keys, order) if drop_copies else rows, blocks)
+            blocks = _cut_into_blocks(once(hot_rows, place) if drop_copies else hot_rows, place, tasks)
+        rows = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+        return cls(keys, order, _without_ties(rows, keys, order) if drop_copies else rows, blocks, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -185,7 +187,8 @@ class Timeline:
 
     def _add_to_blocks(self, functions: Mapping[str, WindowFunction]) -> DataFrame:
         block = [*self._keys, "_block"]
-        inside = self._blocks.withColumns(
+        dealt = self._blocks.repartition(self._tasks, *block) if self._tasks else self._blocks
+        inside = dealt.withColumns(
             {name: function.gather(function.value, block, self._order) for name, function in functions.items()}
         )
         summaries = self._blocks.groupBy(block).agg(
@@ -202,14 +205,21 @@ class Timeline:
         return join_on(inside, F.broadcast(outside), block, "left").withColumns(merged).drop("_outside")
 
 
-def _cut_into_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _task_count(spark: SparkSession, row_count: float) -> int | None:
+    """The number of tasks for so many rows, or None if they are few enough to let Spark merge small partitions."""
+    needed, usual = tasks_for(spark, row_count), shuffle_partitions(spark)
+    return max(needed, usual) if needed > min(usual, spark.sparkContext.defaultParallelism) else None
+
+
+def _cut_into_blocks(rows: DataFrame, order: Sequence[str], tasks: int | None) -> DataFrame:
     """Add `_block`, which never falls along the order.
 
     Spark draws new range bounds for every action, so the rows' places are written down for all later steps to agree on.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    in_order = ranges.sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("_row_id", F.monotonically_increasing_id()))
-    blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    blocks = min(_BLOCKS_PER_TASK * (tasks or shuffle_partitions(rows.sparkSession)), _MAX_BLOCKS)
     block_rows = max(2, math.ceil(placed.count() / blocks))
     return placed.withColumn("_block", F.expr(f"_row_id div {block_rows}")).drop("_row_id")
 
