@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelhouse.errors import IntegrityError
 from reelhouse.operators import history, history_reads
 from reelhouse.operators.keyed import only_keys
-from reelhouse.session import in_parallel
+from reelhouse.scratch import materialize
+from reelhouse.session import in_parallel, sized_for
 from reelhouse.sources.tables import PATCHES, KeyedTable
 from reelhouse.sources.warehouse import Warehouse
 
@@ -42,11 +43,14 @@ def correct_history(warehouse: Warehouse, feed: DataFrame, late: DataFrame) -> D
     """
     table = event_history(warehouse)
     before = table.read()
-    draft = table.draft(history.rebuild_affected(feed, late), PATCHES)
-    corrected = table.read_draft(draft)
-    verify_one_open_version(corrected)
-    table.publish_patch(draft)
-    return history.compare_histories(only_keys(before, corrected.where("valid_to IS NULL"), ["video_id"]), corrected)
+    with sized_for(feed):
+        draft = table.draft(history.rebuild_affected(feed, late), PATCHES)
+        corrected = table.read_draft(draft)
+        verify_one_open_version(corrected)
+        replaced = only_keys(before, corrected.where("valid_to IS NULL"), ["video_id"])
+        changes = materialize(history.compare_histories(replaced, corrected))
+        table.publish_patch(draft)
+    return changes
 
 
 def repair_history(warehouse: Warehouse) -> DataFrame:

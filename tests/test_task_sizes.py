@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.operators.timeline import Timeline, position
+from reelhouse.plans import history
 from reelhouse.session import TASK_ROWS_SETTING, temporary_settings
+from reelhouse.sources.tables import PATCHES
 from reelhouse.streaming.loads import HistoryStream
 from reelhouse.streaming.runner import replay
 from tests.helpers import frame, march, record, tuples
@@ -50,3 +52,19 @@ def test_a_large_batch_of_the_history_stream_is_versioned_in_small_tasks(warehou
     job = HistoryStream(warehouse)
     assert tuples(replay(job, feed), "video_id", "version_no", "view_count") == ALL_VERSIONS
     assert most_rows(job.table.read_parts(job.table.parts), F.input_file_name()) < 2 * TASK_ROWS
+
+
+def test_late_records_are_folded_in_and_compared_in_small_tasks(spark, warehouse, feed):
+    history.rebuild_history(warehouse, feed.where("extraction_id <> 2"))
+    nothing_is_small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with temporary_settings(spark, nothing_is_small):
+        changes = history.correct_history(warehouse, feed, feed.where("extraction_id = 2"))
+    assert sorted(changes.groupBy("extraction_id", "change").count().collect()) == [
+        (1, "reclosed", VIDEOS), (2, "added", VIDEOS)
+    ]
+    for written in (history.event_history(warehouse).read_parts([PATCHES]), changes):
+        assert most_rows(written, F.input_file_name()) < 2 * TASK_ROWS
