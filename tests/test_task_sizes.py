@@ -1,5 +1,6 @@
 """What one task sorts stays bounded however few partitions the session has. The feed is made up for these tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,22 @@ def test_late_records_are_folded_in_and_compared_in_small_tasks(spark, warehouse
     ]
     for written in (history.event_history(warehouse).read_parts([PATCHES]), changes):
         assert most_rows(written, F.input_file_name()) < 2 * TASK_ROWS
+
+
+def test_a_rebuild_reads_and_versions_a_well_compressed_feed_in_small_tasks(
+    spark, warehouse, feed, tmp_path, monkeypatch
+):
+    scanned, rebuild = [], history.history.rebuild
+
+    def noted(rows):
+        scanned.append(most_rows(rows, F.spark_partition_id()))
+        return rebuild(rows)
+
+    monkeypatch.setattr(history.history, "rebuild", noted)
+    pq.write_table(feed.toArrow(), tmp_path / "feed.parquet", row_group_size=100, compression="zstd")
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "2"}):
+        versions = history.rebuild_history(warehouse, spark.read.parquet(str(tmp_path / "feed.parquet")))
+    assert tuples(versions, "video_id", "version_no", "view_count") == ALL_VERSIONS
+    assert most_rows(versions, F.input_file_name()) < 2 * TASK_ROWS
+    # The file's footer takes up splits that hold no rows.
+    assert max(scanned) < 3 * TASK_ROWS
