@@ -24,11 +24,11 @@ def staging_states(staging: DataFrame, records: DataFrame, first_day: date) -> D
     landed = records.selectExpr(
         *RAW_FIELDS, "channel_handle", "landed_at AS ingested_at", "date(landed_at) AS day", *ARRIVAL_ORDER
     )
-    values = RAW_FIELDS[1:]
-    hot = find_hot_keys(records, ["video_id"])
+    rows, values = stack(stored, landed), RAW_FIELDS[1:]
+    hot = find_hot_keys(rows, ["video_id"])
     # The stored row has no arrival and so comes first. Copies repeat a state, which only matters for skew.
     timeline = (
-        Timeline.of(stack(stored, landed), ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=bool(hot))
+        Timeline.of(rows, ["video_id"], ARRIVAL_ORDER, hot=hot, drop_copies=bool(hot))
         .add(next_day=following("day"), **{f"_{name}": last_known_before(name) for name in values})
         .where("NOT next_day <=> day")
         .derive(**{name: F.coalesce(name, f"_{name}") for name in values})

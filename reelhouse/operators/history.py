@@ -5,6 +5,7 @@ which version it closes, can then be read from its neighbours, with one shuffle
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,21 +43,33 @@ def apply_observations(
     observations: DataFrame,
     load: int,
     tracked: Sequence[str] = TRACKED_FIELDS,
+    observed_rows: int = 0,
 ) -> DataFrame:
     """What becomes of the open versions when standardized videos are observed at their `valid_from`.
 
     An observation that differs in a tracked column from its video's newest open version closes that version alone
-    and is inserted. A video may be observed at several times, such as once for each day of a backfill.
+    and is inserted. A video may be observed at several times, such as once for each day of a backfill. The open
+    versions then say little about the tasks needed, so tell about how many `observed_rows` there are.
     """
     incoming = observations.select(*STANDARD_FIELDS, "channel_handle", "valid_from")
     rows = stack(open_versions, _opened_by(incoming, load))
-    values = F.struct(*tracked)
-    timeline = (
-        Timeline.of(rows, ["video_id"], VERSION_RANK, hot=find_hot_keys(open_versions, ["video_id"]))
-        .add(_before=previous(values))
-        .where(F.isnotnull("version_id") | ~F.equal_null("_before", values))
-    )
-    return _close_superseded(timeline, load).select(open_versions.columns)
+    hot = find_hot_keys(open_versions, ["video_id"])
+    timeline = Timeline.of(rows, ["video_id"], VERSION_RANK, hot=replace(hot, all_rows=hot.all_rows + observed_rows))
+    changes = _with_repeats(timeline, tracked).where("version_id IS NOT NULL OR NOT _repeats")
+    return _close_superseded(changes, load).select(open_versions.columns)
+
+
+def _with_repeats(timeline: Timeline, names: Sequence[str]) -> Timeline:
+    """Add `_repeats`: whether the row before has nulls in the same of these columns, and equal values in the others.
+
+    Comparing one struct of them would be shorter, but the sort would then hold every text twice.
+    """
+    nulls = F.array(*map(F.isnull, names))
+    repeats = F.equal_null("_nulls_before", nulls)
+    for name in names:
+        repeats &= F.isnull(name) | F.equal_null(f"_{name}_before", name)
+    known = {f"_{name}_before": last_known_before(name) for name in names}
+    return timeline.add(_nulls_before=previous(nulls), **known).derive(_repeats=repeats)
 
 
 def apply_results(open_versions: DataFrame, entries: DataFrame, load: int) -> DataFrame:

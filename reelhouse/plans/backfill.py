@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.functions.timestamps import utc_day
@@ -13,7 +13,7 @@ from reelhouse.operators.history import apply_observations
 from reelhouse.operators.upsert import upsert_core
 from reelhouse.plans.loads import publish_upsert, publish_versions
 from reelhouse.scratch import materialize
-from reelhouse.session import in_parallel
+from reelhouse.session import in_parallel, scan_settings, temporary_settings
 from reelhouse.sources.tables import Table
 from reelhouse.sources.warehouse import HistoryTable, VideoTable, Warehouse
 
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 _NOTE = "backfilled_through"
 
+# A task keeps one file for open versions and one for closed ones. Spark would sort its rows on reaching this number.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def last_finished_day(table: Table) -> date:
     """The last day that a backfill has applied to a table; `date.min` if there was none."""
@@ -35,19 +38,22 @@ def backfill(
     Each table is written once, however many days there are, and notes the last day it has got. Staging, from which
     the other two are derived, is published last, so a restart applies no day twice. Returns the days applied.
     """
-    staging = warehouse.staging
+    spark, staging = warehouse.spark, warehouse.staging
     landed = f"date(landed_at) BETWEEN DATE'{first_day}' AND DATE'{last_day}'"
     records = feed.where(f"{landed} AND date(landed_at) > DATE'{last_finished_day(staging)}'")
-    days = sorted(row[0] for row in records.select(utc_day("landed_at")).distinct().collect())
+    landings = dict(records.groupBy(utc_day("landed_at")).count().collect())
+    days = sorted(landings)
     if not days:
         return []
-    states = materialize(daily_states.staging_states(staging.read(), records, days[0]))
-    draft, *_ = in_parallel(
-        warehouse.spark,
-        partial(staging.draft, daily_states.final_staging(states)),
-        partial(_catch_up_core, warehouse.core, states, days),
-        partial(_catch_up_history, warehouse.history, states, days[-1]),
-    )
+    with temporary_settings(spark, scan_settings(spark, sum(landings.values())) | _UNSORTED_WRITE):
+        states, written = daily_states.staging_states(staging.read(), records, days[0]), Observation()
+        states = materialize(states.observe(written, F.expr("count(*) AS states")))
+        draft, *_ = in_parallel(
+            spark,
+            partial(staging.draft, daily_states.final_staging(states)),
+            partial(_catch_up_core, warehouse.core, states, days),
+            partial(_catch_up_history, warehouse.history, states, written.get["states"], days[-1]),
+        )
     staging.publish(draft, drop=staging.parts, notes={_NOTE: days[-1].isoformat()})
     log.info("backfilled %d days, from %s through %s", len(days), days[0], days[-1])
     return days
@@ -59,8 +65,9 @@ def _catch_up_core(core: VideoTable, states: DataFrame, days: list[date]) -> Non
         publish_upsert(core, merged, {_NOTE: days[-1].isoformat()})
 
 
-def _catch_up_history(history: HistoryTable, states: DataFrame, through: date) -> None:
+def _catch_up_history(history: HistoryTable, states: DataFrame, state_count: int, through: date) -> None:
     done = last_finished_day(history)
     if done < through:
         observed = daily_states.observations(states.where(F.expr(f"day > DATE'{done}'")))
-        publish_versions(history, apply_observations, observed, {_NOTE: through.isoformat()})
+        apply = partial(apply_observations, observed_rows=state_count)
+        publish_versions(history, apply, observed, {_NOTE: through.isoformat()})

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 TASK_ROWS_SETTING = "spark.reelhouse.taskRows"
 _DEFAULT_TASK_ROWS = 200_000
@@ -92,6 +93,16 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
 
 
+def _scan_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SCAN_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+def scan_settings(spark: SparkSession, row_count: float) -> dict[str, str]:
+    """The settings that give scans enough partitions for so many rows, and leave shuffles and buckets as they are."""
+    tasks = tasks_for(spark, row_count)
+    return {_SCAN_PARTITIONS: str(tasks)} if _scan_partitions(spark) < tasks else {}
+
+
 @contextmanager
 def sized_for(rows: DataFrame) -> Iterator[None]:
     """Give the scans and shuffles that run within a block enough partitions for these rows. None gets fewer.
@@ -100,9 +111,8 @@ def sized_for(rows: DataFrame) -> Iterator[None]:
     """
     spark = rows.sparkSession
     tasks = tasks_for(spark, rows.count())
-    scans = "spark.sql.files.minPartitionNum"
     usual = {
-        scans: int(spark.conf.get(scans, None) or spark.sparkContext.defaultParallelism),
+        _SCAN_PARTITIONS: _scan_partitions(spark),
         "spark.sql.shuffle.partitions": shuffle_partitions(spark),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_partitions(spark),
     }

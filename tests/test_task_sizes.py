@@ -1,17 +1,26 @@
 """What one task sorts stays bounded however few partitions the session has. The feed is made up for these tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelhouse.operators.backfill import staging_states
+from reelhouse.operators.history import apply_observations
 from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.operators.timeline import Timeline, position
 from reelhouse.plans import history
+from reelhouse.plans.backfill import backfill
+from reelhouse.queries.loading import backfill_daily_refreshes
 from reelhouse.session import TASK_ROWS_SETTING, temporary_settings
 from reelhouse.sources.tables import PATCHES
 from reelhouse.streaming.loads import HistoryStream
 from reelhouse.streaming.runner import replay
-from tests.helpers import frame, march, record, tuples
+from tests.expected import expected_rows
+from tests.helpers import assert_same_rows, frame, march, record, tuples
+from tests.test_plans import plan_of
 
 TASK_ROWS = 500
 VIDEOS, DAYS = 2000, 5
@@ -88,3 +97,58 @@ def test_a_rebuild_reads_and_versions_a_well_compressed_feed_in_small_tasks(
     assert most_rows(versions, F.input_file_name()) < 2 * TASK_ROWS
     # The file's footer takes up splits that hold no rows.
     assert max(scanned) < 3 * TASK_ROWS
+
+
+def test_a_backfill_of_many_days_is_versioned_in_small_tasks(warehouse, feed):
+    backfill(warehouse, feed)
+    versions = warehouse.history.read_parts(warehouse.history.parts)
+    assert tuples(versions, "video_id", "valid_from", "view_count") == {
+        (video, march(number + 1), views) for video, number, views in ALL_VERSIONS
+    }
+    assert most_rows(versions, F.input_file_name()) < 2 * TASK_ROWS
+
+
+def test_a_backfill_of_few_records_takes_the_stored_rows_in_small_tasks(spark, feed):
+    staging = feed.where("extraction_id = 0").withColumnRenamed("landed_at", "ingested_at")
+    states = staging_states(staging, frame(spark, "video_snapshots", record(9, "7", 1, march(9))), march(9).date())
+    assert states.count() == VIDEOS
+    assert most_rows(states, F.spark_partition_id()) < 1.5 * TASK_ROWS
+
+
+def test_a_backfill_sorts_its_versions_once_and_with_one_copy_of_their_texts(spark, warehouse, feed, monkeypatch):
+    writes, save, settings = [], DataFrameWriter.save, spark.conf.getAll
+
+    def noted(writer, *args, **kwargs):
+        if "partitionBy" in kwargs:
+            writes.append((plan_of(writer._df), int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    backfill(warehouse, feed)
+    ((plan, open_files),) = writes
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+    assert "struct(title" not in plan
+    assert open_files > len(warehouse.history.parts) == 2
+    assert spark.conf.getAll == settings
+
+
+def test_a_backfill_in_tiny_tasks_keeps_null_ids_copies_and_unreadable_counts_right(spark, odd_dir):
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "50"}):
+        versions = backfill_daily_refreshes(spark, odd_dir)
+    assert_same_rows(versions, expected_rows("backfill_daily_refreshes", odd_dir))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100", "1"])
+def test_an_observation_is_compared_with_the_row_just_before_nulls_included(spark, warehouse, hot_key_rows):
+    titles = ["a", None, "a", "a", None, None, "", "a"]
+    rows = [
+        {"video_id": video, "version_id": day, "valid_from": march(day), "title": title}
+        for video in (None, "v") for day, title in enumerate(titles, 1)
+    ]
+    versions = frame(spark, "video_history", *rows, {"video_id": "all null", "valid_from": march(9)})
+    stored = warehouse.history.read_open().unionByName(versions.where("version_id <= 2"), allowMissingColumns=True)
+    with temporary_settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+        applied = apply_observations(stored, versions.where("version_id > 2 OR version_id IS NULL"), 1)
+    assert tuples(applied.where("opened_by_load = 1"), "video_id", "valid_from") == {
+        ("all null", march(9)), *((video, march(day)) for video in (None, "v") for day in (3, 5, 7, 8))
+    }
