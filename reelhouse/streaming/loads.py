stream_history: read, screen and standardize each batch once

Symptom: Parts of every batch were read twice, and each step that used a batch checked its counts all over again.
Evidence: On 1.6 million feed rows, two writes raced to fill the same cache and read 0.32 million rows again; the cache held all 20 raw columns, which were screened three or four times a batch.
Fix: Cache a batch screened, standardized and cut to the needed columns, and let the write of rejected records fill the cache before the history uses it; stream_core_upsert shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1328 -> 845 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 5.41 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5041 -> 3797 s, shuffle 10.05 -> 10.06 GB, spill 6.72 -> 6.38 GB, read 85.79 -> 33.10 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 965 -> 832 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 5.44 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -58,22 +58,28 @@ class _FeedStream(StreamJob):
 
     source = "video_snapshots"
     arrival = "landed_at"
+    # The columns of an accepted record that `draft_patch` gets.
+    needed: tuple[str, ...]
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """What is kept of a batch while it is written, so that its files are read only once. By default all of it."""
+        """What is kept of a batch while it is written, so that its files are read only once. By default all rows."""
         return batch
 
     @abstractmethod
-    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        """Write what the accepted records of one batch, standardized, change in the table."""
+    def draft_patch(self, accepted: DataFrame, stored: DataFrame, table: KeyedTable) -> Draft:
+        """Write what the accepted records of one batch, standardized, change in the `stored` rows of their videos."""
 
     def apply(self, batch: DataFrame, label: str, table: KeyedTable, notes: Notes) -> None:
-        with cached(self.condense(batch)) as records:
-            draft, _ = in_parallel(
+        screened = self.condense(batch).withColumn("rejected", F.when(~trackable(), F.struct(*batch.columns)))
+        with cached(convert(screened).select(*self.needed, "rejected")) as records:
+            accepted = records.where("rejected IS NULL").drop("rejected")
+            # One write fills the cache while the table's files are listed. Two at once would both read the batch.
+            stored, _ = in_parallel(
                 self.spark,
-                lambda: self.draft_patch(convert(records.where(trackable())), table),
-                lambda: self._rejected.patch(records.where(~trackable()).select(*batch.columns)),
+                lambda: table.read_keys_of(accepted),
+                lambda: self._rejected.patch(records.where("rejected IS NOT NULL").select("rejected.*")),
             )
+            draft = self.draft_patch(accepted, stored, table)
         table.publish_patch(draft, notes)
 
     @property
@@ -95,6 +101,7 @@ class CoreStream(_FeedStream):
     name = "core_stream"
     _COLUMNS = (*STANDARD_FIELDS, "channel_handle", "extracted_at", "created_at", "updated_at")
     _SCHEMA = f"{TABLES['core_videos']}, extracted_at timestamp_ntz, extraction_id bigint, list_pos int"
+    needed = (*_COLUMNS, *RECORD_KEY)
 
     @property
     def table(self) -> KeyedTable:
@@ -105,11 +112,10 @@ class CoreStream(_FeedStream):
         stamped = batch.selectExpr("*", "landed_at AS created_at", "landed_at AS updated_at")
         return self._newest(stamped, F.when(~trackable(), F.struct(*RECORD_KEY)))
 
-    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        videos = accepted.select(*self._COLUMNS, *RECORD_KEY)
+    def draft_patch(self, accepted: DataFrame, stored: DataFrame, table: KeyedTable) -> Draft:
         if table.parts:
-            videos = self._newest(videos.unionByName(table.read_keys_of(videos).select(*videos.columns)))
-        return table.draft(videos, PATCHES)
+            accepted = self._newest(accepted.unionByName(stored.select(*self.needed)))
+        return table.draft(accepted, PATCHES)
 
     @staticmethod
     def _newest(rows: DataFrame, *apart: Column) -> DataFrame:
@@ -139,14 +145,14 @@ class HistoryStream(_FeedStream):
         valid_from timestamp_ntz, valid_to timestamp_ntz,
         seen struct<extracted_at timestamp_ntz, landed_at timestamp_ntz, extraction_id bigint, list_pos int>"""
     _STALE = "stale"
+    needed = ("video_id", *TRACKED_FIELDS, "extracted_at", *ARRIVAL_ORDER)
 
     @property
     def table(self) -> KeyedTable:
         return self.warehouse.keyed("live_history", _VIDEO, self._SCHEMA)
 
-    def draft_patch(self, accepted: DataFrame, table: KeyedTable) -> Draft:
-        arrivals = accepted.select("video_id", *TRACKED_FIELDS, "extracted_at", *ARRIVAL_ORDER)
-        rows = history.apply_arrivals(table.read_keys_of(arrivals), arrivals)
+    def draft_patch(self, accepted: DataFrame, stored: DataFrame, table: KeyedTable) -> Draft:
+        rows = history.apply_arrivals(stored, accepted)
         part = F.when(F.isnull("version_no"), self._STALE).when(F.isnull("valid_to"), PATCHES).otherwise(CLOSED)
         return table.draft(rows, part)
 

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelhouse.queries import PERIOD_END
 from reelhouse.sources.inputs import read_input
 from reelhouse.sources.tables import KeyedTable
+from reelhouse.streaming import loads
 from reelhouse.streaming.loads import CoreStream, HistoryStream, StagingStream
 from reelhouse.streaming.monitors import FreshnessGaps, QualityWindows, QuotaAlerts
 from reelhouse.streaming.runner import deliveries, replay
@@ -72,6 +74,35 @@ def test_stale_and_rejected_records_are_set_aside(spark, warehouse):
     assert column(job.stale(), "extraction_id") == [2] and column(job.rejected(), "extraction_id") == [4]
 
 
+def test_the_history_stream_screens_each_record_once(spark, warehouse, monkeypatch):
+    screened, trackable = spark.sparkContext.accumulator(0), loads.trackable
+
+    @F.udf("boolean")
+    def counted(verdict):
+        screened.add(1)
+        return verdict
+
+    monkeypatch.setattr(loads, "trackable", lambda: counted(trackable()))
+    rows = [record(day, "a" if day % 4 else None, day, march(day)) for day in range(1, 21)]
+    assert replay(HistoryStream(warehouse), frame(spark, "video_snapshots", *rows)).count() == 15
+    assert screened.value == len(rows)
+
+
+@pytest.mark.parametrize("stream", [CoreStream, HistoryStream])
+def test_rejected_records_keep_all_their_raw_values(spark, warehouse, stream):
+    # The broken values are made up for this test.
+    bad = [
+        record(1, None, 5, march(1), title=" padded ", tags=["x", None]),
+        record(2, "", " 7", march(2), title=None, duration="P9999999999999999999999W"),
+        record(3, "a", "9" * 30, march(3), description="", published_at="soon"),
+    ]
+    good = record(4, "a", 5, march(4), title=None, like_count=None)
+    job = stream(warehouse)
+    result = replay(job, frame(spark, "video_snapshots", *bad, good, *bad, good))
+    assert_same_rows(result.select("title", "like_count"), [{"title": "", "like_count": 0}])
+    assert_same_rows(job.rejected(), frame(spark, "video_snapshots", *bad))
+
+
 def test_the_core_stream_keeps_no_state_and_resumes_from_its_table(spark, warehouse, monkeypatch):
     job, inbox, apply = CoreStream(warehouse), warehouse.path("inbox"), CoreStream.apply
 
