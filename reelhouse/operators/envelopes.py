write_snapshot_envelopes: plan the export from one pass over the keys

Symptom: The export scanned the whole feed four times and the written JSON twice.
Evidence: For 1.6 million feed rows it read 6.49 million: to count them, to find hot extractions, to sample range bounds with all columns, and to shuffle them; the JSON was unpacked once more in search of envelopes with several sheets.
Fix: One pass over the key columns now sizes each day, which gives the task count, the ranges, the days to search for hot extractions and the new days that hold only whole envelopes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 707 s, shuffle 4.61 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.06 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 3659 -> 3383 s, shuffle 27.82 -> 28.13 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 12.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 683 -> 730 s, shuffle 4.63 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 67 MB.

@@ -5,18 +5,21 @@ outsized extraction in one row or task. Every sheet carries the header of the wh
 number of sheets, `n_sheets`. Readers get one envelope per extraction from `whole_envelopes`.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import extraction_key, snapshot_file_name
-from reelhouse.functions.timestamps import instant, iso_text
-from reelhouse.operators.skew import find_hot_keys
+from reelhouse.functions.timestamps import instant, iso_text, utc_day
+from reelhouse.operators.skew import find_hot_keys, hot_key_rows
 from reelhouse.operators.timeline import Timeline, position
 from reelhouse.schemas import JSON_OPTIONS, RAW_FIELDS, RAW_VIDEO
 from reelhouse.scratch import materialize
+from reelhouse.session import shuffle_partitions, tasks_for
 
 RECORDS_PER_SHEET = 10_000
 
@@ -57,18 +60,46 @@ def with_header(nested: DataFrame, quota_used: Column | None = None) -> DataFram
     )
 
 
-def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
-    """The feed as the sheets of envelopes, partitioned by time.
+def feed_days(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> list[Row]:
+    """All that nesting has to know of the feed beforehand, from one pass over its keys: a row per UTC `day`, in order.
+
+    A day is `crowded` if one of its extractions is large enough to be hot, and `beyond` if one has records outside its
+    first sheet. `rows` counts all copies, `records` leaves out those that a hot extraction is certain to have.
+    """
+    extractions = feed.groupBy(*EXTRACTION).agg(
+        F.expr("count(*) AS n"),
+        F.expr("bigint(max(list_pos)) - min(list_pos) + 1 AS places"),
+        F.expr(f"count(*) > {hot_key_rows(feed.sparkSession)} AS crowded"),
+        F.expr(f"min(list_pos) < 0 OR max(list_pos) >= {size} AS beyond"),
+    )
+    days = extractions.groupBy(_day_no().alias("day_no")).agg(
+        F.max(utc_day("extracted_at")).cast("string").alias("day"),
+        F.expr("sum(n) AS rows"),
+        F.expr("sum(if(crowded, least(n, places), n)) AS records"),
+        F.expr("bool_or(crowded) AS crowded"),
+        F.expr("bool_or(beyond) AS beyond"),
+    )
+    return sorted(days.collect())
+
+
+def _day_no() -> Column:
+    return F.zeroifnull(F.unix_date(utc_day("extracted_at")))
+
+
+def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET, days: Sequence[Row] | None = None) -> DataFrame:
+    """The feed as the sheets of envelopes, partitioned by time. Pass its `feed_days` if they are known already.
 
     Only an extraction beyond its first sheet needs totals from elsewhere.
     """
-    nested = sheets(_by_time(feed, size), EXTRACTION, size).selectExpr(
+    if days is None:
+        days = feed_days(feed, size)
+    nested = sheets(_by_time(feed, size, days), [*EXTRACTION, "_task"], size).selectExpr(
         "*", "1L AS n_sheets", "bigint(size(videos)) AS total_videos"
     )
+    if not any(day.beyond for day in days):
+        return with_header(nested)
     places = feed.select(*EXTRACTION, "list_pos")
     beyond = places.where(f"list_pos < 0 OR list_pos >= {size}").select(*EXTRACTION)
-    if beyond.isEmpty():
-        return with_header(nested)
     totals = places.join(beyond.distinct(), list(EXTRACTION), "left_semi").distinct().groupBy(*EXTRACTION).agg(
         F.count_distinct(_sheet_no(size)).alias("all_sheets"), F.count("*").alias("all_videos")
     )
@@ -77,16 +108,33 @@ def nest_feed(feed: DataFrame, size: int = RECORDS_PER_SHEET) -> DataFrame:
     }))
 
 
-def _by_time(feed: DataFrame, size: int) -> DataFrame:
-    """The records in ranges of time that hold whole sheets, so that one shuffle serves nesting and writing by day.
+def _by_time(feed: DataFrame, size: int, days: Sequence[Row]) -> DataFrame:
+    """The records in ranges of days that hold whole sheets, so that one shuffle serves nesting and writing by day.
 
-    Copies travel along, except those of hot extractions, which could crowd one task.
+    Copies travel along, except those of hot extractions, which could crowd one task. The ranges, numbered in `_task`,
+    are cut by the known sizes of the days, whereas `repartitionByRange` would read all records once more to find them.
     """
-    records = feed.select(*EXTRACTION, "list_pos", *RAW_FIELDS)
-    if hot := find_hot_keys(records, ["extraction_id"]):
+    spark, records = feed.sparkSession, feed.select(*EXTRACTION, "list_pos", *RAW_FIELDS)
+    on_crowded_days = records.where(_day_no().isin([day.day_no for day in days if day.crowded]))
+    if hot := find_hot_keys(on_crowded_days, ["extraction_id"], above=hot_key_rows(spark)):
         ordinary, crowded = hot.split(records)
         records = ordinary.unionByName(crowded.distinct())
-    return records.repartitionByRange("extracted_at", "extraction_id", _sheet_no(size))
+    total = max(sum(day.records for day in days), 1)
+    tasks = max(tasks_for(spark, total), min(shuffle_partitions(spark), math.ceil(total / size)))
+    task = (_place(days, size) / total * tasks).cast("int")
+    return records.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def _place(days: Sequence[Row], size: int) -> Column:
+    """A place for each sheet among all records: after those of earlier days, and within its own day by hash."""
+
+    def of_day(values: list[int]) -> Column:
+        day_nos = [day.day_no for day in days]
+        return F.map_from_arrays(F.lit(day_nos), F.lit(values)).cast("map<int, bigint>")[_day_no()]
+
+    counts = [day.records for day in days]
+    starts = list(accumulate(counts, initial=0))[:-1]
+    return of_day(starts) + F.pmod(F.xxhash64(*EXTRACTION, _sheet_no(size)), of_day(counts))
 
 
 def envelope_records(envelopes: DataFrame) -> DataFrame:
@@ -100,13 +148,16 @@ def across_sheets(values: str) -> Column:
     return F.expr(f"flatten(sort_array(collect_list(struct(sheet_no, {values} AS entries))).entries)")
 
 
-def whole_envelopes(stored: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """One envelope per extraction, with the given `fields` of its videos. Only those of several sheets are shuffled."""
+def whole_envelopes(stored: DataFrame, fields: Sequence[str] = RAW_FIELDS, cut: DataFrame | None = None) -> DataFrame:
+    """One envelope per extraction, with the given `fields` of its videos. Only those of several sheets are shuffled.
+
+    Finding these takes a second scan. If they are known to lie in one part of `stored`, pass that as `cut`.
+    """
     header = [name for name in stored.columns if name not in ("sheet_no", "n_sheets", "videos")]
     narrowed = F.transform("videos", lambda video: F.struct(*(video[name].alias(name) for name in fields)))
-    rows = stored.withColumn("videos", narrowed)
-    joined = rows.where("NOT n_sheets <=> 1").groupBy(*header).agg(across_sheets("videos").alias("videos"))
-    return rows.where("n_sheets = 1").select(*header, "videos").unionByName(joined)
+    several = (stored if cut is None else cut).where("NOT n_sheets <=> 1").withColumn("videos", narrowed)
+    joined = several.groupBy(*header).agg(across_sheets("videos").alias("videos"))
+    return stored.where("n_sheets = 1").select(*header, narrowed.alias("videos")).unionByName(joined)
 
 
 def staging_as_files(staging: DataFrame, taken_at: datetime, size: int = RECORDS_PER_SHEET) -> DataFrame:

@@ -46,13 +46,16 @@ def find_envelopes(
 
 def export_feed(warehouse: Warehouse, feed: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Add the feed's extractions to `feed_envelopes`, each once. Returns all envelopes, with the videos' `fields`."""
-    table = envelope_table(warehouse, FEED_ENVELOPES)
-    with sized_for(feed):
-        nested = envelopes.nest_feed(feed)
+    table, days = envelope_table(warehouse, FEED_ENVELOPES), envelopes.feed_days(feed)
+    # A day that is stored already may have envelopes of several sheets from an earlier feed.
+    uncut_days = {day.day for day in days if not day.beyond} - set(table.parts)
+    with sized_for(feed, sum(day.rows for day in days)):
+        nested = envelopes.nest_feed(feed, days=days)
         new = table.new_rows(nested, envelopes.ENVELOPE_KEY, feed)
         # The sheets come partitioned by time. Only a join with stored ones can scatter their days again.
         table.publish(table.draft_days(new, gather=new is not nested))
-    return envelopes.whole_envelopes(table.read(), fields)
+    cut = table.read_parts(day for day in table.parts if day not in uncut_days)
+    return envelopes.whole_envelopes(table.read(), fields, cut)
 
 
 def export_staging(

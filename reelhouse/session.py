@@ -104,13 +104,14 @@ def scan_settings(spark: SparkSession, row_count: float) -> dict[str, str]:
 
 
 @contextmanager
-def sized_for(rows: DataFrame) -> Iterator[None]:
+def sized_for(rows: DataFrame, row_count: int | None = None) -> Iterator[None]:
     """Give the scans and shuffles that run within a block enough partitions for these rows. None gets fewer.
 
     Spark splits files by their compressed size, which says little about rows that repeat their texts day after day.
+    The rows are counted unless their `row_count` is given.
     """
     spark = rows.sparkSession
-    tasks = tasks_for(spark, rows.count())
+    tasks = tasks_for(spark, rows.count() if row_count is None else row_count)
     usual = {
         _SCAN_PARTITIONS: _scan_partitions(spark),
         "spark.sql.shuffle.partitions": shuffle_partitions(spark),

@@ -2,11 +2,14 @@
 
 import gzip
 import json
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from reelhouse.operators import envelopes
+from reelhouse.operators.skew import HOT_KEY_SETTING
 from reelhouse.plans import ingest
 from reelhouse.session import TASK_ROWS_SETTING, shuffle_partitions, sized_for, temporary_settings
 from tests.helpers import column, dicts, frame, march, record
@@ -53,6 +56,58 @@ def test_envelopes_of_one_and_of_several_sheets_come_back_whole(spark, splitting
     assert column(whole, "total_videos") == [1, 2, 5]
 
 
+def test_the_feed_is_read_twice_and_the_envelopes_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    feed = frame(spark, "video_snapshots", *[record(n, "a", n, march(1 + n % 10)) for n in range(100)])
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "20"}):
+        written = ingest.export_feed(warehouse, feed.where(counted.asNondeterministic()("extraction_id")))
+    assert reads.value == 2 * 100
+    assert steps(written).count("Scan") == 1 and "Exchange" not in steps(written)
+    assert column(written, "extraction_id") == list(range(100))
+
+
+def test_a_busy_day_and_a_crowd_of_copies_leave_the_tasks_even(spark):
+    records = [record(n, "a", n, march(5 if n % 2 else 1 + n % 9)) for n in range(2000)]
+    feed = frame(spark, "video_snapshots", *records, *[records[0]] * 2000)
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "200", HOT_KEY_SETTING: "100"}):
+        nested = envelopes.nest_feed(feed)
+        found = dicts(nested.select("total_videos", F.spark_partition_id().alias("task")))
+    assert column(found, "total_videos") == [1] * 2000
+    assert max(Counter(column(found, "task")).values()) < 1.25 * 200
+
+
+def test_envelopes_that_an_earlier_export_cut_still_come_back_whole(spark, warehouse):
+    far = envelopes.RECORDS_PER_SHEET
+    cut = [record(n, str(at), 5, march(n), list_pos=at) for n in (1, 2) for at in (0, far)]
+    ingest.export_feed(warehouse, frame(spark, "video_snapshots", *cut))
+    later = frame(spark, "video_snapshots", record(3, "a", 5, march(1)), record(4, "b", 5, march(3)))
+    for feed in (later, later, later.limit(0)):
+        written = ingest.export_feed(warehouse, feed).select("extraction_id", "videos.video_id")
+        assert sorted(written.collect()) == [(1, ["0", str(far)]), (2, ["0", str(far)]), (3, ["a"]), (4, ["b"])]
+
+
+def test_null_keys_texts_and_times_survive_an_export(spark, warehouse):
+    records = [
+        record(1, None, 5, march(1), title=None), record(1, None, 5, march(1), title="", list_pos=1),
+        record(2, "a", 5, None), record(None, "b", 5, march(2), channel_handle=None),
+        record(3, "c", 5, march(3), list_pos=None),
+        record(4, "d", 5, march(4), list_pos=-(2**31)), record(4, "d", 5, march(4), list_pos=2**31 - 1),
+    ]
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "2"}):
+        written = dicts(ingest.export_feed(warehouse, frame(spark, "video_snapshots", *records * 2)))
+    assert len(written) == 5
+    assert {row["extraction_id"]: [(one["video_id"], one["title"]) for one in row["videos"]] for row in written} == {
+        1: [(None, None), (None, "")], 2: [("a", "Plain")], None: [("b", "Plain")], 3: [("c", "Plain")],
+        4: [("d", "Plain")] * 2,
+    }
+
+
 def test_partitions_follow_the_rows_within_a_block_only(spark):
     with temporary_settings(spark, {TASK_ROWS_SETTING: "10"}):
         before, usual = spark.conf.getAll, shuffle_partitions(spark)
